@@ -1,0 +1,29 @@
+"""Rehearsing recovery: a table whose next merge dies while it writes.
+
+Run this against a new storage system to see that an interrupted load is harmless there.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+
+from statefold.sources.table import StateTable
+from statefold.sources.versions import SUCCESS_MARKER_OPTION, Save, VersionedFolder
+
+
+class WriteInterrupted(Exception):
+    """The drill has stopped a write."""
+
+
+def failing_mid_write(table: StateTable) -> StateTable:
+    """``table``, except that a merge leaves half its files behind and raises."""
+    return replace(table, files=_DyingFolder(**vars(table.files)))
+
+
+class _DyingFolder(VersionedFolder):
+    def replace_partitions(self, rows: DataFrame, save: Save = DataFrameWriter.save) -> None:
+        """Leave what a crash would: the files of some tasks in place, and no marker."""
+        finished_tasks = rows.where(F.spark_partition_id() % 2 == 0)
+        save(self.next_writer(finished_tasks, "some").option(SUCCESS_MARKER_OPTION, "false"))
+        raise WriteInterrupted(f"Stopped while writing to {self.location}.")
