@@ -28,7 +28,7 @@ def status_rank(status: Column) -> Column:
 
 def ranked_status(rank: Column) -> Column:
     """The inverse of :func:`status_rank`."""
-    return F.element_at(F.lit(list(PRECEDENCE)), rank)
+    return F.coalesce(*[F.when(rank == place, name) for place, name in enumerate(PRECEDENCE, 1)])
 
 
 def audit_columns(event_time: Column) -> dict[str, Column]:

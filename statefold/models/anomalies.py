@@ -51,21 +51,22 @@ def rank_unusual_activity(events: DataFrame) -> DataFrame:
 
 def _patterns(events: DataFrame) -> DataFrame:
     """Each distinct event with what it changed, and its ``pattern``: the step before and its own."""
+    # Only whether a value changed matters, so numbers stand in for the texts in the shuffles.
     distinct = (
         with_payload(attributed_events(events), "email", "phone")
+        .withColumns({"email": email_key(F.col("email")), "phone": phone_key(F.col("phone"))})
         .select(
             "id",
             "event_time",
-            "reason",
-            email_key(F.col("email")).alias("email"),
-            phone_key(F.col("phone")).alias("phone"),
+            status_rank(status_of(F.col("reason"))).alias("status"),
+            F.when(F.col("email").isNotNull(), F.xxhash64("email")).alias("email"),
+            F.when(F.col("phone").isNotNull(), F.xxhash64("phone")).alias("phone"),
         )
         .distinct()
-        .withColumn("status", status_of(F.col("reason")))
     )
     changed = {f"{field}_changed": F.col(field) != F.col(f"known_{field}") for field in _CHANGES}
     steps = (
-        Timeline.of(distinct, ["id"], ["event_time", "reason", "email", "phone"])
+        Timeline.of(distinct, ["id"], ["event_time", *_CHANGES])
         .annotate(
             time_before=previous("event_time"),
             **{f"known_{field}": last_known(field) for field in _CHANGES},

@@ -134,6 +134,7 @@ def _stand_ins(accounts: DataFrame) -> DataFrame:
         .groupBy("field", "value")
         .count()
     )
+    # One row for each field.
     usual = F.broadcast(holders.groupBy("field").agg(F.avg("count").alias("usual")))
     frequent = holders.join(usual, "field").where(F.col("count") > F.col("usual") * _STAND_IN_FACTOR)
     return frequent.select("value", F.lit("common").alias("frequent"))
@@ -141,7 +142,7 @@ def _stand_ins(accounts: DataFrame) -> DataFrame:
 
 def _compare(candidates: DataFrame, accounts: Staged) -> DataFrame:
     """Each pair's level of agreement in each field."""
-    anchors = Staged(with_suffix(accounts.frame, "a"), accounts.row_count, accounts.byte_count)
+    anchors = accounts.renamed(*with_suffix(accounts.frame, "a").columns)
     pairs = lookup_join(
         candidates.join(with_suffix(accounts.frame, "b"), "id_b"), anchors, ["id_a"], "inner"
     )

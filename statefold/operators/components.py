@@ -1,56 +1,66 @@
 """Connected components of a graph with hubs and chains of any length."""
 
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statefold.functions.values import record
+from statefold.operators.flatten import with_column_once
 from statefold.operators.joins import lookup_join
 from statefold.staging import Staged, stage
 
+# How far a node follows its leader's leaders in one pass, where a broadcast makes that cheap.
+_BROADCAST_HOPS = 3
 
-def connected_components(edges: DataFrame) -> Staged:
-    """Map nodes of the undirected edges ``(a, b)`` to one ``leader`` for each component.
 
-    Returns ``(node, leader)``, for :func:`relabel`; a node that is not listed leads itself.
+def with_component(rows: DataFrame, column: str, edges: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by a label that is equal just for connected nodes.
 
-    In each pass every node joins its neighbour with the lowest hash, and the edges are renamed
-    to run between the groups so formed. Hashes are drawn anew in each pass, so the graph loses a
-    steady share of its nodes whatever their names are, and the number of passes is logarithmic
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    ``edges`` has the undirected edges ``(a, b)``. In each pass every node joins its neighbour with
+    the lowest hash, and the edges are renamed to run between the groups so formed. Hashes are
+    drawn anew each time, so the graph loses a steady share of its nodes whatever their names are,
+    and the number of passes is logarithmic (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020).
     """
+    passes: list[Staged] = []
     remaining = stage(_simple(edges))
-    passes = [stage(_leaders(remaining.frame, seed=0))]
-    while (remaining := stage(_between_groups(remaining.frame, passes[-1]))).row_count:
+    while remaining.row_count:
         passes.append(stage(_leaders(remaining.frame, seed=len(passes))))
+        hops = _hops(passes[-1])
+        remaining = stage(_simple(_follow(_follow(remaining.frame, "a", hops), "b", hops)))
 
-    # Going back from the last, smallest pass touches each pass's nodes once.
-    leaders = passes.pop()
-    for earlier in reversed(passes):
-        leaders = stage(relabel(earlier.frame, "leader", leaders))
-    return leaders
-
-
-def relabel(rows: DataFrame, column: str, leaders: Staged) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders."""
-    renamed = leaders.frame.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    found = lookup_join(rows, replace(leaders, frame=renamed), [column])
-    return found.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    # Resolving from the last, smallest pass backwards shuffles each large pass's nodes only once.
+    route: list[Staged] = []
+    for leaders in reversed(passes):
+        if leaders.fits_broadcast or not route:
+            route = [*_hops(leaders), *route]
+        else:
+            route = [stage(_follow(leaders.frame, "leader", route))]
+    return _follow(rows, column, route)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's choice among itself and its neighbours."""
+    """Each ``node`` with its ``leader``, chosen among itself and its neighbours."""
     ends = [record(draw=F.xxhash64(F.lit(seed), end), node=F.col(end)) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
 
 
-def _between_groups(edges: DataFrame, leaders: Staged) -> DataFrame:
-    return _simple(relabel(relabel(edges, "a", leaders), "b", leaders))
+def _hops(leaders: Staged) -> list[Staged]:
+    return [leaders] * (_BROADCAST_HOPS if leaders.fits_broadcast else 1)
+
+
+def _follow(rows: DataFrame, column: str, route: Sequence[Staged]) -> DataFrame:
+    """Replace the nodes in ``column`` by their leaders, once for each step of ``route``."""
+    for leaders in route:
+        found = lookup_join(rows, leaders.renamed(column, "_leader"), [column])
+        rows = found.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    return rows
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops, repeats or null ends."""
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    ends = F.sort_array(F.array("a", "b"))
+    ordered = with_column_once(edges, "ends", ends).selectExpr("ends[0] AS a", "ends[1] AS b")
+    return ordered.where("a <> b").distinct()

@@ -1,6 +1,6 @@
 """Turning JSON text into columns, parsing each document once."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from statefold.functions.values import named
 from statefold.schema import text_struct
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FEW_KEYS = 3
 
 
 class JsonField(NamedTuple):
@@ -49,7 +50,8 @@ def flatten_json(rows: DataFrame, column: str, fields: Mapping[str, JsonField])
     encoded as a string. Whatever is missing or has another shape is null.
     """
     keys = dict.fromkeys(field.key for field in fields.values())
-    parsed = with_parsed_json(rows, "_document", F.col(column), text_struct(*keys))
+    text = _if_it_may_hold(F.col(column), keys)
+    parsed = with_parsed_json(rows, "_document", text, text_struct(*keys))
     document = F.col("_document")
 
     inner_keys: dict[tuple[str, int], list[str]] = {}
@@ -71,3 +73,14 @@ def flatten_json(rows: DataFrame, column: str, fields: Mapping[str, JsonField])
         for name, (key, index, inner) in fields.items()
     }
     return parsed.select(*rows.columns, *named(values))
+
+
+def _if_it_may_hold(text: Column, keys: Collection[str]) -> Column:
+    """``text``, or null where a search, which is far cheaper than a parse, rules out all ``keys``."""
+    if len(keys) > _FEW_KEYS:
+        return text
+    # A key that does not appear as it is could still be written with escapes.
+    possible = text.contains("\\")
+    for key in keys:
+        possible = text.contains(key) | possible
+    return F.when(possible, text)

@@ -26,7 +26,7 @@ def lookup_join(
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup join is inner or left, not {how!r}.")
     if lookup.fits_broadcast:
-        return _equi_join(facts, lookup.for_join(), on, how, condition)
+        return _equi_join(facts, F.broadcast(lookup.frame), on, how, condition)
 
     # Row numbers are stored before they are used, so a retried task salts its rows the same way.
     numbered = stage(facts.withColumn("_salt", F.monotonically_increasing_id()))
@@ -39,7 +39,8 @@ def lookup_join(
     shares = F.coalesce("_shares", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(heavy.for_join(), F.struct(*on) == F.col("_heavy_key"), "left")
+        # There are fewer heavy keys than shares, however large the data is.
+        marked = side.join(F.broadcast(heavy.frame), F.struct(*on) == F.col("_heavy_key"), "left")
         return marked.withColumn("_salt", salt).drop("_heavy_key", "_shares")
 
     spread = salted(numbered.frame, F.pmod(F.xxhash64("_salt"), shares))

@@ -21,20 +21,22 @@ def one_edit_apart(values: DataFrame, label: str, text: str, within: Sequence[st
     ``values`` has one row for each distinct ``(within, text)``, told apart by ``label``, and is
     read several times. Columns are returned with the suffixes ``_a`` and ``_b``.
 
-    A text is listed under every pattern made by putting a wildcard over one of its characters or
-    into one of its gaps. Two different texts share a pattern just if they are one edit apart, so
-    the join meets true pairs only, however many rows are equal ``within``.
+    A text is listed under itself and under each text made by deleting one of its characters (the
+    deletion neighbourhood of Bocek, Hunt and Stiller, 2007). Two texts are one edit apart just if
+    they meet there, one of them whole or both cut at the same place. So the work depends on the
+    number of close texts, not on how many rows are equal ``within``.
     """
-    cut, skipped = F.col("cut"), F.col("skipped")
-    head, tail = F.left(F.col(text), cut), F.substr(F.col(text), cut + skipped + 1)
-    patterns = (
-        values.withColumn("skipped", F.explode(F.lit([0, 1])))
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .where(cut + skipped <= F.length(text))
-        .select(label, F.xxhash64(*within, cut, head, tail).alias("pattern"))
+    cut, whole = F.col("cut"), F.col(text)
+    remainder = F.concat(F.left(whole, cut - 1), F.substr(whole, cut + 1))
+    patterns = values.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(whole)))).select(
+        label, cut, F.xxhash64(*within, remainder).alias("pattern")
     )
     label_a, label_b = f"{label}_a", f"{label}_b"
-    meet = (F.col("pattern_a") == F.col("pattern_b")) & (F.col(label_a) < F.col(label_b))
+    meet = [
+        F.col("pattern_a") == F.col("pattern_b"),
+        F.col(label_a) < F.col(label_b),
+        F.expr("cut_a = cut_b OR cut_a = 0 OR cut_b = 0"),
+    ]
     # Spark sizes the patterns by the rows they came from, and might broadcast them on that guess.
     met = with_suffix(patterns, "a").join(with_suffix(patterns, "b").hint("merge"), meet)
     pairs = (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statefold.staging import Staged
 
 SAMPLED_PER_SHARE = 16
-_SHARES_PER_TASK = 4
+_SHARES_PER_TASK = 8
 
 
 def task_count(spark: SparkSession) -> int:

@@ -94,7 +94,7 @@ class Timeline:
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    few_slices: bool
+    has_cuts: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -113,21 +113,25 @@ class Timeline:
             .groupBy("_key_hash")
             .agg(F.sort_array(F.collect_list("place")).alias("_cuts"))
         )
-        marked = staged.frame.join(cuts.for_join(), F.xxhash64(key) == F.col("_key_hash"), "left")
-        sliced = _with_slice(marked, place).select(
-            *rows.columns, "_slice", F.col("_key_hash").isNotNull().alias("_is_cut")
-        )
-        return cls(sliced, tuple(keys), tuple(order), cuts.fits_broadcast)
+        sliced = staged.frame.withColumns({"_slice": F.lit(0), "_is_cut": F.lit(False)})
+        if cuts.row_count:
+            # There is about one cut for each share at most, however large the data is.
+            own_cuts = F.xxhash64(key) == F.col("_key_hash")
+            marked = staged.frame.join(F.broadcast(cuts.frame), own_cuts, "left")
+            sliced = _with_slice(marked, place).select(
+                *rows.columns, "_slice", F.col("_key_hash").isNotNull().alias("_is_cut")
+            )
+        return cls(sliced, tuple(keys), tuple(order), has_cuts=cuts.row_count > 0)
 
     def annotate(self, **scans: Scan) -> Self:
         """Add a column for each scan."""
-        in_slice = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        # With ``_is_cut`` in the window, Spark skips the ordinary keys when it makes summaries.
+        in_slice = Window.partitionBy(*self.keys, "_is_cut", "_slice").orderBy(*self.order)
         own = self.sliced.withColumns({name: scan.within(in_slice) for name, scan in scans.items()})
-        inherited = self._inherited(scans)
+        if not self.has_cuts:
+            return replace(self, sliced=own)
         same_slice = (_key(self.keys) == F.col("_key")) & (F.col("_slice") == F.col("_heir"))
-        joined = own.join(
-            F.broadcast(inherited) if self.few_slices else inherited, same_slice, "left"
-        )
+        joined = own.join(F.broadcast(self._inherited(scans)), same_slice, "left")
         final = {
             name: scan.combine(F.col(name), F.col(f"_inherited_{name}"))
             for name, scan in scans.items()
@@ -147,19 +151,19 @@ class Timeline:
         return self.sliced.drop("_slice", "_is_cut")
 
     def _inherited(self, scans: dict[str, Scan]) -> DataFrame:
-        """One row for each slice of a cut key: at most two for each cut."""
+        """One row for each slice of a cut key: at most two for each cut, so few enough to broadcast."""
         place = F.struct(*self.order)
         summaries = (
             self.sliced.where("_is_cut")
-            .groupBy(_key(self.keys).alias("_key"), F.col("_slice").alias("_heir"))
+            .groupBy(*self.keys, "_is_cut", F.col("_slice").alias("_heir"))
             .agg(*[scan.summary(place).alias(name) for name, scan in scans.items()])
         )
-        slices = Window.partitionBy("_key").orderBy("_heir")
+        slices = Window.partitionBy(*self.keys, "_is_cut").orderBy("_heir")
         inherited = [
             scan.across(F.col(name), slices).alias(f"_inherited_{name}")
             for name, scan in scans.items()
         ]
-        return summaries.select("_key", "_heir", *inherited)
+        return summaries.select(_key(self.keys).alias("_key"), "_heir", *inherited)
 
 
 def _key(keys: Sequence[str]) -> Column:
@@ -171,7 +175,7 @@ def _with_slice(rows: DataFrame, place: Column) -> DataFrame:
     """Count the cuts at or before each row, by a binary search unrolled into projections."""
     passed = F.col("_passed")
     rows = rows.withColumn("_passed", F.lit(0))
-    for bit in reversed(range(share_count(rows.sparkSession).bit_length())):
+    for bit in reversed(range((share_count(rows.sparkSession) - 1).bit_length())):
         stride = 1 << bit
         beyond = F.get("_cuts", passed + (stride - 1)) <= place
         rows = rows.withColumn("_passed", passed + F.when(beyond, stride).otherwise(0))

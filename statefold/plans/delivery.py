@@ -16,9 +16,8 @@ from statefold.staging import stage
 
 def coverage_by_day(events: DataFrame, runs: DataFrame) -> DataFrame:
     """For each event day, how many events a run saw, came too late for, or never asked for."""
-    covered = interval_join(
-        timed_events(events), "event_time", _last_run_by_span(runs), "first_at", "last_at", "left"
-    )
+    spans = _last_run_by_span(runs)
+    covered = interval_join(_times(events), "event_time", spans, "first_at", "last_at", "left")
     last_run_at = F.col("last_run_at")
     return covered.groupBy(utc_day("event_time").alias("event_day")).agg(
         F.count_if(last_run_at >= F.col("received_at")).alias("seen_count"),
@@ -42,7 +41,7 @@ def outages(events: DataFrame, longer_than: timedelta) -> DataFrame:
     )
     gaps = stage(pauses.where(F.col("gap_end") > shifted("gap_start", longer_than))).frame
     backlogs = (
-        interval_join(timed_events(events), "event_time", gaps, "gap_start", "gap_end")
+        interval_join(_times(events), "event_time", gaps, "gap_start", "gap_end")
         .where("event_time > gap_start AND event_time < gap_end AND received_at >= gap_end")
         .groupBy("gap_start")
         .count()
@@ -89,6 +88,10 @@ def line_counts_by_file(lines: DataFrame) -> DataFrame:
     )
 
 
+def _times(events: DataFrame) -> DataFrame:
+    return timed_events(events).select("event_time", "received_at")
+
+
 def _last_run_by_span(runs: DataFrame) -> DataFrame:
     """Disjoint spans of event time, each with the start of the last run that asked for it.
 

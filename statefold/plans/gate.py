@@ -85,10 +85,11 @@ def gate_report(batch: DataFrame) -> DataFrame:
     return results.withColumns(verdicts).drop("failure")
 
 
-def with_faults(events: DataFrame) -> DataFrame:
+def with_faults(events: DataFrame, *attributes: str) -> DataFrame:
     """Add ``event_time`` and ``faults``: the names of all that is wrong, empty for a sound event.
 
-    Events without faults pass the gate in any combination.
+    Events without faults pass the gate in any combination. ``attributes`` are further payload
+    attributes to add from the same parse.
     """
     needed = ("email", "email_verification_status", "verified_text")
     faults = {
@@ -99,8 +100,9 @@ def with_faults(events: DataFrame) -> DataFrame:
         "bad_email": ~is_well_formed(F.col("email")),
         "missing_verified_at": is_verified() & parse_instant(F.col("verified_text")).isNull(),
     }
-    examined = with_payload(with_event_time(events), *needed)
-    return with_column_once(examined, "faults", names_where(faults)).drop(*needed)
+    examined = with_payload(with_event_time(events), *needed, *attributes)
+    unwanted = [name for name in needed if name not in attributes]
+    return with_column_once(examined, "faults", names_where(faults)).drop(*unwanted)
 
 
 def rejected(events: DataFrame) -> DataFrame:

@@ -24,32 +24,23 @@ from statefold.plans.events import attributed_events, status_events, with_payloa
 from statefold.staging import stage
 
 
+def status_changes(events: DataFrame) -> DataFrame:
+    """Each instant, ``valid_from``, at which a consumer went from ``old_status`` to ``status``.
+
+    A consumer's first status has a null ``old_status``. Events that repeat a status are no change.
+    """
+    return _changes(events).rows().select("id", "valid_from", "old_status", "status")
+
+
 def status_periods(events: DataFrame) -> DataFrame:
     """Each consumer's unbroken periods in one status, from ``valid_from`` to before ``valid_to``.
 
     The last period is open: its ``valid_to`` and ``next_status`` are null.
     """
-    instants = (
-        status_events(attributed_events(events))
-        .groupBy("id", F.col("event_time").alias("valid_from"))
-        .agg(F.max(status_rank(F.col("status"))).alias("rank"))
-    )
-    periods = (
-        Timeline.of(instants, ["id"], ["valid_from"])
-        .annotate(rank_before=previous("rank"))
-        .where(~F.col("rank").eqNullSafe(F.col("rank_before")))
-        .annotate(
-            period_no=position(), valid_to=following("valid_from"), next_rank=following("rank")
-        )
-    )
-    return periods.rows().select(
-        "id",
-        "period_no",
-        ranked_status(F.col("rank")).alias("status"),
-        "valid_from",
-        "valid_to",
-        ranked_status(F.col("next_rank")).alias("next_status"),
+    periods = _changes(events).annotate(
+        period_no=position(), valid_to=following("valid_from"), next_status=following("status")
     )
+    return periods.rows().select("id", "period_no", "status", "valid_from", "valid_to", "next_status")
 
 
 def email_changes(stored: DataFrame, events: DataFrame) -> DataFrame:
@@ -69,30 +60,27 @@ def email_changes(stored: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def status_at_other_events(events: DataFrame, periods: DataFrame) -> DataFrame:
+def status_at_other_events(events: DataFrame, changes: DataFrame) -> DataFrame:
     """Each event that sets no status, with the status that was in force at its time."""
     others = attributed_events(events).where(status_of(F.col("reason")).isNull())
-    starts = periods.selectExpr("id", "status AS status_then", "valid_from AS status_since")
+    starts = changes.selectExpr("id", "status AS status_then", "valid_from AS status_since")
     return as_of_join(
         others.select("id", "reason", "event_time"), "event_time", starts, "status_since", ["id"]
     )
 
 
-def daily_census(periods: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def daily_census(changes: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """How many consumers entered, left and ended each day in each status.
 
-    Only a period's two ends are counted; the days between follow from a running sum.
+    Only the changes are counted; the days between them follow from a running sum.
     """
     eve = first_day - DAY
-    ends = F.array(
-        record(day=utc_day("valid_from"), entered_count=1, left_count=0),
-        record(day=utc_day("valid_to"), entered_count=0, left_count=1),
-    )
-    moves = (
-        periods.select("status", F.inline(ends))
-        .where("day IS NOT NULL")
-        .withColumn("day", F.greatest("day", F.lit(eve)))
+    sides = F.array(
+        record(status=F.col("status"), entered_count=1, left_count=0),
+        record(status=F.col("old_status"), entered_count=0, left_count=1),
     )
+    day = F.greatest(utc_day("valid_from"), F.lit(eve)).alias("day")
+    moves = changes.select(day, F.inline(sides)).where("status IS NOT NULL")
     so_far = Window.partitionBy("status").orderBy("day")
     return (
         daily_totals(moves, eve, last_day)
@@ -121,17 +109,13 @@ def transitions(periods: DataFrame) -> DataFrame:
     return shares.join(exact_median(moves, pair, "seconds", "median_seconds"), pair)
 
 
-def retention(periods: DataFrame, first_month: date, last_month: date) -> DataFrame:
+def retention(changes: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """Of the consumers first enabled in a month, how many are enabled at each month's end."""
-    ends = F.array(
-        record(month=utc_month("valid_from"), change=1),
-        record(month=utc_month("valid_to"), change=-1),
-    )
+    change = F.when(F.col("status") == ENABLED, 1).when(F.col("old_status") == ENABLED, -1)
     # Netting by month first leaves a consumer one row a month at most, however often it flips.
     by_consumer = (
-        periods.where(F.col("status") == ENABLED)
-        .select("id", F.inline(ends))
-        .where(F.col("month") <= last_month)
+        changes.select("id", utc_month("valid_from").alias("month"), change.alias("change"))
+        .where(F.col("change").isNotNull() & (F.col("month") <= last_month))
         .groupBy("id", "month")
         .agg(F.sum("change").alias("change"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("id")))
@@ -182,9 +166,9 @@ def reactivation_curve(periods: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def flapping(periods: DataFrame, within: timedelta = DAY, min_flips: int = 3) -> DataFrame:
+def flapping(changes: DataFrame, within: timedelta = DAY, min_flips: int = 3) -> DataFrame:
     """The consumers whose status changed at least ``min_flips`` times ``within`` one span."""
-    flips = periods.where("period_no > 1")
+    flips = changes.where("old_status IS NOT NULL")
     counted = trailing_count(flips, ["id"], "valid_from", within, "recent_flips")
     peak_at = F.min(F.struct(-F.col("recent_flips"), "valid_from"))["valid_from"]
     return (
@@ -196,3 +180,18 @@ def flapping(periods: DataFrame, within: timedelta = DAY, min_flips: int = 3) ->
         )
         .where(F.col("peak_flips") >= min_flips)
     )
+
+
+def _changes(events: DataFrame) -> Timeline:
+    instants = (
+        status_events(attributed_events(events))
+        .groupBy("id", F.col("event_time").alias("valid_from"))
+        .agg(F.max(status_rank(F.col("status"))).alias("rank"))
+    )
+    rank, old_rank = F.col("rank"), F.col("old_rank")
+    return (
+        Timeline.of(instants, ["id"], ["valid_from"])
+        .annotate(old_rank=previous("rank"))
+        .where(~rank.eqNullSafe(old_rank))
+        .with_columns(status=ranked_status(rank), old_status=ranked_status(old_rank))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from statefold.functions.contacts import email_key, name_key, phone_key
 from statefold.functions.status import ENABLED
 from statefold.functions.values import is_blank, record
-from statefold.operators.components import connected_components, relabel
+from statefold.operators.components import with_component
 from statefold.operators.joins import lookup_join
 from statefold.operators.pairs import member_pairs, one_edit_apart
 from statefold.operators.timeline import Timeline, overall
@@ -95,6 +95,6 @@ def _with_cluster(consumers: DataFrame, *columns: str) -> DataFrame:
     """
     email = F.concat(F.lit("e"), email_key(F.col("email")))
     phone = F.concat(F.lit("p"), phone_key(F.col("phone")))
-    leaders = connected_components(consumers.select(email.alias("a"), phone.alias("b")))
+    edges = consumers.select(email.alias("a"), phone.alias("b"))
     node = F.coalesce(email, phone, F.concat(F.lit("i"), "id"))
-    return relabel(consumers.select(*columns, node.alias("cluster")), "cluster", leaders)
+    return with_component(consumers.select(*columns, node.alias("cluster")), "cluster", edges)

@@ -22,16 +22,6 @@ from statefold.plans.events import (
 )
 from statefold.plans.gate import REQUIRED_FIELDS, is_verified
 
-# The first character of a JSON value tells its kind; any other starts a number.
-_JSON_KINDS = {
-    '"': "string",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-    "[": "array",
-    "{": "object",
-}
-
 
 def completeness_by_day(events: DataFrame) -> DataFrame:
     """For each delivery day and required envelope field, how many events lacked it."""
@@ -121,13 +111,18 @@ def lifecycle_findings(stored: DataFrame) -> DataFrame:
 def payload_keys_by_month(events: DataFrame) -> DataFrame:
     """Which top-level payload keys arrive each month with which kind of value, and how often."""
     any_object = MapType(StringType(), VariantType())
-    parsed = with_parsed_json(events, "payload", F.col("event"), any_object)
-    kinds = F.transform_values("payload", lambda key, value: _json_kind(value))
+    keys = F.map_keys("payload")
+    parsed = with_parsed_json(events, "payload", F.col("event"), any_object).where(keys.isNotNull())
+    spark_type = F.coalesce(F.schema_of_variant("value"), F.lit("VOID")).alias("spark_type")
     return (
-        parsed.select(utc_month("received_at").alias("received_month"), kinds.alias("kinds"))
-        .withColumn("payload_key", F.explode(F.array_distinct(F.map_keys("kinds"))))
-        .groupBy("received_month", "payload_key", F.expr("kinds[payload_key]").alias("value_kind"))
-        .agg(F.count("*").alias("event_count"))
+        parsed.withColumn("has_repeats", F.size(F.array_distinct(keys)) < F.size(keys))
+        .select("*", F.posexplode("payload").alias("place", "payload_key", "value"))
+        .where("NOT has_repeats OR array_position(map_keys(payload), payload_key) = place + 1")
+        .groupBy(utc_month("received_at").alias("received_month"), "payload_key", spark_type)
+        .count()
+        .withColumn("value_kind", _json_kind(F.col("spark_type")))
+        .groupBy("received_month", "payload_key", "value_kind")
+        .agg(F.sum("count").alias("event_count"))
         .withColumn("known", F.col("payload_key").isin([f.key for f in PAYLOAD_FIELDS.values()]))
     )
 
@@ -183,7 +178,8 @@ def _by_origin(events: DataFrame, stored: DataFrame, *columns: str) -> DataFrame
     )
 
 
-def _json_kind(value: Column) -> Column:
-    opening = F.left(F.coalesce(F.to_json(value), F.lit("null")), F.lit(1))
-    kinds = F.create_map(*[F.lit(text) for entry in _JSON_KINDS.items() for text in entry])
-    return F.coalesce(kinds[opening], F.lit("number"))
+def _json_kind(spark_type: Column) -> Column:
+    """JSON's name for the kind of value that Spark describes as, say, ``ARRAY<BIGINT>``."""
+    name = F.lower(F.substring_index(spark_type, "<", 1))
+    same_name = name.isin("string", "boolean", "array", "object")
+    return F.when(same_name, name).when(name == "void", "null").otherwise("number")

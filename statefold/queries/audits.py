@@ -15,6 +15,7 @@ from statefold.sources.dataset import (
     read_event_lines,
     read_event_log,
     read_load_runs,
+    spread_if_small,
 )
 
 
@@ -66,7 +67,7 @@ DROPPED_ATTRIBUTE_AUDIT_SQL = over_views(f"""
 def dropped_attribute_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact values that events delivered but the merge does not keep."""
     stored, history = read_consumers(spark, data_dir), read_history(spark, data_dir)
-    return audits.dropped_attributes(stored, history)
+    return audits.dropped_attributes(stored, spread_if_small(history))
 
 
 RECONCILE_TABLE_WITH_LOG_SQL = over_views(f"""

@@ -40,7 +40,7 @@ STATUS_AS_OF_EVENT_SQL = over_views("""
 def status_as_of_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status in force at each event that sets none, to reveal activity on inactive accounts."""
     events = read_event_log(spark, data_dir)
-    return history.status_at_other_events(events, history.status_periods(events))
+    return history.status_at_other_events(events, history.status_changes(events))
 
 
 DAILY_STATUS_COUNTS_SQL = over_views(f"""
@@ -58,7 +58,7 @@ DAILY_STATUS_COUNTS_SQL = over_views(f"""
 
 def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many consumers were enabled, disabled and closed at the end of each day."""
-    return history.daily_census(_periods(spark, data_dir), FIRST_DAY, LAST_DAY)
+    return history.daily_census(_changes(spark, data_dir), FIRST_DAY, LAST_DAY)
 
 
 STATUS_TRANSITIONS_SQL = over_views("""
@@ -92,7 +92,7 @@ COHORT_RETENTION_SQL = over_views("""
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the consumers first enabled in a month, how many are enabled at each later month's end."""
-    return history.retention(_periods(spark, data_dir), FIRST_DAY, LAST_DAY.replace(day=1))
+    return history.retention(_changes(spark, data_dir), FIRST_DAY, LAST_DAY.replace(day=1))
 
 
 TIME_TO_REACTIVATION_SQL = over_views("""
@@ -126,7 +126,7 @@ STATUS_FLAPPING_SQL = over_views("""
 
 def status_flapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumers whose status flips three times or more within a day."""
-    return history.flapping(_periods(spark, data_dir))
+    return history.flapping(_changes(spark, data_dir))
 
 
 AGENT_ACTIVITY_SQL = over_views("""
@@ -169,5 +169,9 @@ def verification_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.verification_steps(read_event_log(spark, data_dir))
 
 
+def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.status_changes(read_event_log(spark, data_dir))
+
+
 def _periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_periods(read_event_log(spark, data_dir))

@@ -25,7 +25,12 @@ from statefold.queries.sql_views import (
 from statefold.queries.tables import archived_events
 from statefold.queries.workspace import empty_table, event_files, stored_table
 from statefold.schema import ADDRESS_COLUMNS, VERIFICATION_COLUMNS
-from statefold.sources.dataset import read_consumers, read_event_log, read_load_runs
+from statefold.sources.dataset import (
+    read_consumers,
+    read_event_log,
+    read_load_runs,
+    spread_if_small,
+)
 from statefold.sources.json_lines import read_json_events
 from statefold.sources.table import StateTable
 from statefold.sources.versions import publish
@@ -194,7 +199,7 @@ QUARANTINE_LOAD_SQL = over_views(f"""
 def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole history despite bad events, which are set aside with their faults."""
     table = stored_table(spark, data_dir)
-    events = read_event_log(spark, data_dir)
+    events = spread_if_small(read_event_log(spark, data_dir))
     load_with_quarantine(table, events, HISTORY, new_folder(spark, "quarantine"))
     return table.read()
 
@@ -234,7 +239,8 @@ FOLD_PARTIAL_EVENTS_SQL = over_views(f"""
 
 def fold_partial_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each consumer's fullest profile, pieced together from the table and all partial events."""
-    return rebuild.fold_profiles(read_consumers(spark, data_dir), read_event_log(spark, data_dir))
+    events = spread_if_small(read_event_log(spark, data_dir))
+    return rebuild.fold_profiles(read_consumers(spark, data_dir), events)
 
 
 REPLAY_EVENT_BY_EVENT_SQL = over_views(f"""

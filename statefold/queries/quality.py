@@ -8,7 +8,7 @@ from statefold.queries.dates import NOW
 from statefold.queries.sql_views import check_results, over_views, well_formed
 from statefold.queries.steps import read_history
 from statefold.schema import CONSUMER
-from statefold.sources.dataset import read_consumers, read_event_log
+from statefold.sources.dataset import read_consumers, read_event_log, spread_if_small
 
 QUALITY_REPORT_SQL = over_views(f"""
     SELECT *, violations = 0 AS passed,
@@ -111,7 +111,7 @@ REJECTED_EVENTS_SQL = over_views(
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every faulty event with all its faults, also those that a load would drop silently."""
-    return gate.rejected(read_event_log(spark, data_dir))
+    return gate.rejected(spread_if_small(read_event_log(spark, data_dir)))
 
 
 LIFECYCLE_AUDIT_SQL = over_views("""
@@ -149,7 +149,7 @@ PAYLOAD_KEY_DRIFT_SQL = over_views("""
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload keys and kinds of value that arrive each month, and which the table ignores."""
-    return quality.payload_keys_by_month(read_event_log(spark, data_dir))
+    return quality.payload_keys_by_month(spread_if_small(read_event_log(spark, data_dir)))
 
 
 CONFLICTING_EVENTS_SQL = over_views("""

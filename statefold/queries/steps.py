@@ -14,7 +14,7 @@ from statefold.queries.dates import CATCH_UP, HISTORY
 from statefold.queries.sql_views import CONSUMER_COLUMNS, over_views, within
 from statefold.queries.workspace import event_files
 from statefold.schema import ADDRESS_COLUMNS, CONSUMER
-from statefold.sources.dataset import read_consumers, read_event_log
+from statefold.sources.dataset import read_consumers, read_event_log, spread_if_small
 from statefold.sources.json_lines import read_json_events
 
 SCAN_JSON_EVENTS_SQL = over_views("""
@@ -115,7 +115,7 @@ TRANSFORM_EVENTS_SQL = over_views(f"SELECT {CONSUMER_COLUMNS} FROM log")
 
 def transform_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event as a typed row with the columns of the consumer table."""
-    return events.change_rows(read_event_log(spark, data_dir))
+    return events.change_rows(spread_if_small(read_event_log(spark, data_dir)))
 
 
 LATEST_PER_KEY_SQL = over_views(f"""
@@ -239,7 +239,7 @@ def _history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _payload_texts(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    log = read_event_log(spark, data_dir)
+    log = spread_if_small(read_event_log(spark, data_dir))
     return events.with_payload(log, *names).select("id", "timestamp", *names)
 
 

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from statefold.queries.dates import NOW
 from statefold.queries.sql_views import CONSUMER_COLUMNS, address_of, over_views
 from statefold.queries.workspace import stored_table
-from statefold.sources.dataset import read_consumers, read_event_lines, read_event_log
+from statefold.sources.dataset import (
+    read_consumers,
+    read_event_lines,
+    read_event_log,
+    spread_if_small,
+)
 from statefold.sources.json_lines import write_lines
 from statefold.sources.replay import deliveries
 from statefold.staging import new_folder
@@ -29,7 +34,7 @@ def stream_ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn arriving JSON event files into change rows, each line exactly once."""
     job, inbox = ChangeIngest(spark, new_folder(spark, "changes")), new_folder(spark, "inbox")
     for delivery in deliveries(read_event_lines(spark, data_dir), _DELIVERIES):
-        write_lines(delivery, inbox)
+        write_lines(spread_if_small(delivery), inbox)
         job.catch_up(stream_lines(spark, inbox))
     return job.result()
 
@@ -126,6 +131,6 @@ def stream_verification_reminders(spark: SparkSession, data_dir: str) -> DataFra
 def _replayed(job: StreamJob, data_dir: str) -> StreamJob:
     inbox = new_folder(job.spark, "inbox")
     for delivery in deliveries(read_event_log(job.spark, data_dir), _DELIVERIES):
-        delivery.write.mode("append").parquet(inbox)
+        spread_if_small(delivery).write.mode("append").parquet(inbox)
         job.catch_up(stream_event_log(job.spark, inbox))
     return job

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from statefold.schema import CONSUMER, EVENT_LINES, EVENT_LOG, LOAD_RUNS
+from statefold.storage import file_size
+
+_SMALL_BYTES_PER_CORE = 16 * 1024**2
 
 
 def read_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +27,17 @@ def read_consumers(spark: SparkSession, data_dir: str, *, as_found: bool = False
 def read_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests to run the load: when each started, and its command-line arguments."""
     return spark.read.schema(LOAD_RUNS).parquet(f"{data_dir}/load_runs.parquet")
+
+
+def spread_if_small(scan: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores before costly work on each row, such as parsing it.
+
+    A scan cannot split a row group, so a few small files would keep only a few cores busy. A table
+    with enough files or bytes to be scanned in parallel is returned as it is, without a shuffle.
+    """
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return scan
+    is_small = sum(file_size(spark, file) for file in files) < cores * _SMALL_BYTES_PER_CORE
+    return scan.repartition(cores) if is_small else scan

@@ -5,7 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,9 @@ class Staged:
         """Whether the uncompressed rows are within the session's broadcast threshold."""
         return self.byte_count <= _broadcast_threshold(self.frame.sparkSession)
 
-    def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast only if their measured size allows it."""
-        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+    def renamed(self, *columns: str) -> Self:
+        """The same rows under other column names."""
+        return replace(self, frame=self.frame.toDF(*columns))
 
 
 def stage(frame: DataFrame) -> Staged:

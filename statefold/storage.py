@@ -1,4 +1,6 @@
-"""The two file-system calls that the DataFrame API lacks, on any storage that Spark can reach."""
+"""The few file-system calls that the DataFrame API lacks, on any storage that Spark can reach."""
+
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +11,12 @@ def list_matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def file_size(spark: SparkSession, file: str) -> int:
+    """The length in bytes of the file at a URI, as ``DataFrame.inputFiles`` gives it."""
+    file_system, path = _resolve(spark, unquote(file))
+    return file_system.getFileStatus(path).getLen()
+
+
 def remove_on_exit(spark: SparkSession, folder: str) -> None:
     """Remove a scratch folder that this application has just made, when the application ends."""
     file_system, path = _resolve(spark, folder)

@@ -1,7 +1,9 @@
 """Passing arriving events on: as change rows, without copies, or into the consumer table."""
 
+from collections.abc import Iterator
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,7 +18,6 @@ from statefold.plans.events import (
     status_events,
     timed_events,
     with_event_time,
-    with_payload,
 )
 from statefold.plans.gate import with_faults
 from statefold.plans.state import LAST_LOAD_WINS
@@ -24,8 +25,11 @@ from statefold.schema import CONSUMER, EVENT_LOG, text_struct
 from statefold.sources.json_lines import is_blank_line, with_envelope
 from statefold.sources.table import StateTable
 from statefold.staging import cached
+from statefold.storage import list_matching
 from statefold.streaming.job import BatchOutput, StreamJob
 
+_UNIQUE_EVENT = text_struct("id", "reason").add("event_time", "timestamp").add("event", "string")
+
 
 def _standing(side: str) -> str:
     statuses = ", ".join(f"'{status}'" for status in PRECEDENCE)
@@ -85,14 +89,15 @@ class StateUpsert(StreamJob):
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         """Merge one batch of events."""
-        with cached(with_faults(events)) as examined:
+        with cached(with_faults(events, "source", "agent")) as examined:
             self._rejected.write(examined.where("faults <> ''"), batch_id)
-            usable = with_payload(status_events(examined.where("faults = ''")), "source", "agent")
+            usable = status_events(examined.where("faults = ''"))
             ranked = usable.withColumn("rank", status_rank(F.col("status")))
             order = ["event_time", "rank", "source", "agent"]
             greatest = latest_per_key(ranked, ["id"], order, carry=["reason", "event"])
-            with cached(self._table.align(change_rows(greatest.drop("source", "agent")))) as changes:
-                self._table.merge(changes, GREATEST_WINS)
+            changes = change_rows(greatest.drop("source", "agent"))
+            with cached(self._table.align(changes)) as aligned:
+                self._table.merge(aligned, GREATEST_WINS)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -103,29 +108,40 @@ class StateUpsert(StreamJob):
 
 
 class EventDeduplication(StreamJob):
-    """Passes each event on once, however late its copies come. Needs a stream of files.
+    """Passes each event on once, however late its copies come.
 
-    The state holds a digest of each event, not its payload. Copies are first dropped within the
-    piece of a file that they arrive in, so that a flood of one event does not meet in one task.
+    The state holds a digest of each event, not its payload.
     """
 
     large_state = True
 
-    _COLUMNS = ("id", "reason", "event_time", "event")
-
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        piece = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+        events = attributed_events(stream).select(_UNIQUE_EVENT.names)
         identity = digest("id", "reason", F.unix_micros("event_time").alias("micros"), "event")
         return (
-            attributed_events(stream.withColumn("piece", piece))
-            .select(*self._COLUMNS, "piece", identity.alias("digest"))
-            .dropDuplicates(["digest", "piece"])
+            _distinct_within_tasks(events)
+            .withColumn("digest", identity)
             .dropDuplicates(["digest"])
-            .select(*self._COLUMNS)
+            .drop("digest")
             .writeStream.format("parquet")
             .option("path", f"{self.location}/events")
         )
 
     def result(self) -> DataFrame:
-        schema = "id STRING, reason STRING, event_time TIMESTAMP, event STRING"
-        return self.spark.read.schema(schema).parquet(f"{self.location}/events")
+        written = list_matching(self.spark, f"{self.location}/events")
+        return self.spark.read.schema(_UNIQUE_EVENT).parquet(*written)
+
+
+def _distinct_within_tasks(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together, so that a flood of one row is never shuffled.
+
+    A streaming ``dropDuplicates`` has no such step of its own.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            groups = table.group_by(table.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -22,7 +22,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with connect(data_dir) as connection:
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def plain(result: DataFrame | pa.Table) -> pa.Table:
