@@ -1,11 +1,18 @@
 """Small expressions about values of any kind."""
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of ``conditions`` holds."""
+    return reduce(operator.or_, conditions)
+
+
 def is_blank(text: Column) -> Column:
     """Whether text is empty or only spaces; null for null."""
     return F.trim(text) == ""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statefold.functions.contacts import email_key, phone_key
-from statefold.functions.status import status_of
+from statefold.functions.status import status_of, status_rank
 from statefold.functions.times import DAY, HOUR, shifted
 from statefold.operators.joins import lookup_join
 from statefold.operators.timeline import Timeline, last_known, position, previous

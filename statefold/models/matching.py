@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.functions.contacts import email_key, name_key, phone_key
+from statefold.functions.values import any_of
+from statefold.operators.columns import with_suffix
 from statefold.operators.joins import lookup_join
-from statefold.operators.pairs import one_edit_apart, with_suffix
+from statefold.operators.pairs import one_edit_apart
 from statefold.plans.identity import namesakes
 from statefold.staging import Staged, stage
 
@@ -104,9 +106,7 @@ def _comparable(consumers: DataFrame) -> DataFrame:
 def _fingerprint(fields: tuple[str, ...], suffix: str = "") -> Column:
     """A hash of the names and values of ``fields``; null unless all of them are known."""
     values = [F.col(field + suffix) for field in fields]
-    known = F.lit(True)
-    for value in values:
-        known &= value.isNotNull()
+    known = ~any_of(value.isNull() for value in values)
     return F.when(known, F.xxhash64(F.lit(" ".join(fields)), *values))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statefold.functions.values import record
-from statefold.operators.flatten import with_column_once
+from statefold.operators.columns import with_columns_once
 from statefold.operators.joins import lookup_join
 from statefold.staging import Staged, stage
 
@@ -61,6 +61,5 @@ def _follow(rows: DataFrame, column: str, route: Sequence[Staged]) -> DataFrame:
 
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops, repeats or null ends."""
-    ends = F.sort_array(F.array("a", "b"))
-    ordered = with_column_once(edges, "ends", ends).selectExpr("ends[0] AS a", "ends[1] AS b")
+    ordered = with_columns_once(edges, a=F.least("a", "b"), b=F.greatest("a", "b"))
     return ordered.where("a <> b").distinct()

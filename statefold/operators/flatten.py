@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from statefold.functions.values import named
+from statefold.functions.values import any_of, named
+from statefold.operators.columns import with_columns_once
 from statefold.schema import text_struct
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -22,37 +23,25 @@ class JsonField(NamedTuple):
     inner: str | None = None
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is computed once for each row, however often it is used.
-
-    Spark copies an ordinary column's expression into every filter that mentions it. It leaves
-    a generated column alone, and still pushes filters on other columns down to the scan.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_parsed_json(rows: DataFrame, name: str, text: Column, data_type: DataType) -> DataFrame:
-    """Add ``text`` parsed as ``data_type``; null unless it is exactly one such JSON value.
-
-    Spark stops reading after the first value and would accept any text behind it. Parsing the
-    value as the first of two array elements makes it read to the end.
-    """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    elements = F.from_json(wrapped, ArrayType(data_type), _STANDARD_JSON)
-    parsed = with_column_once(rows, name, elements)
-    return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    """Add ``text`` parsed as ``data_type``; null unless it is exactly one such JSON value."""
+    parsed, document = _parse(rows, text, data_type)
+    return with_columns_once(parsed, **{name: document}).select(*rows.columns, name)
 
 
-def flatten_json(rows: DataFrame, column: str, fields: Mapping[str, JsonField]) -> DataFrame:
+def flatten_json(
+    rows: DataFrame, column: str, fields: Mapping[str, JsonField], *, for_filters: bool = True
+) -> DataFrame:
     """Add a text column for each of ``fields`` from the JSON object in ``column``.
 
     Strings are unescaped and other values become compact JSON text. An array may itself be
     encoded as a string. Whatever is missing or has another shape is null.
+
+    Turn ``for_filters`` off if no filter will use the columns. Spark can then skip the parsing of
+    what is never read, whereas each filter would make it parse again.
     """
     keys = dict.fromkeys(field.key for field in fields.values())
-    text = _if_it_may_hold(F.col(column), keys)
-    parsed = with_parsed_json(rows, "_document", text, text_struct(*keys))
-    document = F.col("_document")
+    parsed, document = _parse(rows, _if_it_may_hold(F.col(column), keys), text_struct(*keys))
 
     inner_keys: dict[tuple[str, int], list[str]] = {}
     for key, index, inner in dict.fromkeys(fields.values()):
@@ -63,24 +52,33 @@ def flatten_json(rows: DataFrame, column: str, fields: Mapping[str, JsonField])
     for (key, index), wanted in inner_keys.items():
         # The elements of one array differ in shape, so they are split as text first.
         text = F.get(F.from_json(document[key], "array<string>", _STANDARD_JSON), index)
-        element = F.from_json(text, text_struct(*wanted), _STANDARD_JSON)
         name = f"_element{len(elements)}"
-        parsed = with_column_once(parsed, name, element)
+        parsed = parsed.withColumn(name, F.from_json(text, text_struct(*wanted), _STANDARD_JSON))
         elements[key, index] = F.col(name)
 
     values = {
         name: document[key] if index is None else elements[key, index][inner]
         for name, (key, index, inner) in fields.items()
     }
+    if for_filters:
+        return with_columns_once(parsed, **values).select(*rows.columns, *fields)
     return parsed.select(*rows.columns, *named(values))
 
 
+def _parse(rows: DataFrame, text: Column, data_type: DataType) -> tuple[DataFrame, Column]:
+    """``rows`` with a working column, and the expression that takes the parsed value from it.
+
+    Spark stops reading after the first value and would accept any text behind it. Parsing the
+    value as the first of two array elements makes it read to the end.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    parsed = rows.withColumn("_json", F.from_json(wrapped, ArrayType(data_type), _STANDARD_JSON))
+    return parsed, F.expr("CASE WHEN size(_json) = 2 THEN _json[0] END")
+
+
 def _if_it_may_hold(text: Column, keys: Collection[str]) -> Column:
-    """``text``, or null where a search, which is far cheaper than a parse, rules out all ``keys``."""
-    if len(keys) > _FEW_KEYS:
+    """``text``, or null where a search, far cheaper than a parse, rules out all ``keys``."""
+    if len(keys) > _FEW_KEYS or not all(key.isidentifier() for key in keys):
         return text
-    # A key that does not appear as it is could still be written with escapes.
-    possible = text.contains("\\")
-    for key in keys:
-        possible = text.contains(key) | possible
-    return F.when(possible, text)
+    # A key that does not appear as it is could still be written with Unicode escapes.
+    return F.when(any_of(text.contains(sought) for sought in (*keys, "\\u")), text)

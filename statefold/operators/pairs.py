@@ -5,16 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statefold.operators.columns import with_suffix
 from statefold.operators.skew import task_count
 
 _BLOCK_ROWS = 64
 
 
-def with_suffix(rows: DataFrame, suffix: str) -> DataFrame:
-    """``rows`` with every column renamed, to stand for one side of a pair."""
-    return rows.toDF(*[f"{name}_{suffix}" for name in rows.columns])
-
-
 def one_edit_apart(values: DataFrame, label: str, text: str, within: Sequence[str]) -> DataFrame:
     """The pairs of rows that are equal ``within`` and whose texts differ by exactly one edit.
 

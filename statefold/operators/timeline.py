@@ -14,9 +14,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from statefold.operators.flatten import with_column_once
+from statefold.operators.columns import with_columns_once
 from statefold.operators.skew import SAMPLED_PER_SHARE, sample_shares, share_count
-from statefold.staging import stage
+from statefold.staging import Staged, stage
 
 
 @dataclass(frozen=True)
@@ -104,24 +104,19 @@ class Timeline:
         staged here, because the slices and their summaries each read them.
         """
         staged = stage(rows)
-        key, place = _key(keys), F.struct(*order)
-        cuts = stage(
-            sample_shares(staged)
-            .select(F.xxhash64(key).alias("_key_hash"), place.alias("place"))
-            .withColumn("n", F.row_number().over(Window.partitionBy("_key_hash").orderBy("place")))
-            .where(F.col("n") % SAMPLED_PER_SHARE == 0)
-            .groupBy("_key_hash")
-            .agg(F.sort_array(F.collect_list("place")).alias("_cuts"))
+        key_hash, place = F.xxhash64(_key(keys)), F.struct(*order)
+        # Rows that could be sent to every task are few enough for one task to sort.
+        cuts = None if staged.fits_broadcast else _cuts(staged, key_hash, place)
+        if cuts is None or not cuts.row_count:
+            whole = staged.frame.withColumns({"_slice": F.lit(0), "_is_cut": F.lit(False)})
+            return cls(whole, tuple(keys), tuple(order), has_cuts=False)
+
+        # There is about one cut for each share at most, however large the data is.
+        marked = staged.frame.join(F.broadcast(cuts.frame), key_hash == F.col("_key_hash"), "left")
+        sliced = _with_slice(marked, place).select(
+            *rows.columns, "_slice", F.col("_key_hash").isNotNull().alias("_is_cut")
         )
-        sliced = staged.frame.withColumns({"_slice": F.lit(0), "_is_cut": F.lit(False)})
-        if cuts.row_count:
-            # There is about one cut for each share at most, however large the data is.
-            own_cuts = F.xxhash64(key) == F.col("_key_hash")
-            marked = staged.frame.join(F.broadcast(cuts.frame), own_cuts, "left")
-            sliced = _with_slice(marked, place).select(
-                *rows.columns, "_slice", F.col("_key_hash").isNotNull().alias("_is_cut")
-            )
-        return cls(sliced, tuple(keys), tuple(order), has_cuts=cuts.row_count > 0)
+        return cls(sliced, tuple(keys), tuple(order), has_cuts=True)
 
     def annotate(self, **scans: Scan) -> Self:
         """Add a column for each scan."""
@@ -151,7 +146,7 @@ class Timeline:
         return self.sliced.drop("_slice", "_is_cut")
 
     def _inherited(self, scans: dict[str, Scan]) -> DataFrame:
-        """One row for each slice of a cut key: at most two for each cut, so few enough to broadcast."""
+        """One row for each slice of a cut key. That is two for each cut at most."""
         place = F.struct(*self.order)
         summaries = (
             self.sliced.where("_is_cut")
@@ -171,6 +166,18 @@ def _key(keys: Sequence[str]) -> Column:
     return F.struct(*keys) if keys else F.lit(True)
 
 
+def _cuts(rows: Staged, key_hash: Column, place: Column) -> Staged:
+    """For each heavy key, the places that divide its rows into slices of about one share."""
+    return stage(
+        sample_shares(rows)
+        .select(key_hash.alias("_key_hash"), place.alias("place"))
+        .withColumn("n", F.row_number().over(Window.partitionBy("_key_hash").orderBy("place")))
+        .where(F.col("n") % SAMPLED_PER_SHARE == 0)
+        .groupBy("_key_hash")
+        .agg(F.sort_array(F.collect_list("place")).alias("_cuts"))
+    )
+
+
 def _with_slice(rows: DataFrame, place: Column) -> DataFrame:
     """Count the cuts at or before each row, by a binary search unrolled into projections."""
     passed = F.col("_passed")
@@ -179,7 +186,7 @@ def _with_slice(rows: DataFrame, place: Column) -> DataFrame:
         stride = 1 << bit
         beyond = F.get("_cuts", passed + (stride - 1)) <= place
         rows = rows.withColumn("_passed", passed + F.when(beyond, stride).otherwise(0))
-    return with_column_once(rows.drop("_cuts"), "_slice", passed)
+    return with_columns_once(rows.drop("_cuts"), _slice=passed)
 
 
 def _neighbour(column: str, shift: Callable, edge: Callable) -> Scan:

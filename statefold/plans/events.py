@@ -14,7 +14,8 @@ from statefold.functions.status import (
 )
 from statefold.functions.times import instant, parse_date, parse_instant
 from statefold.interval import Interval
-from statefold.operators.flatten import JsonField, flatten_json, with_column_once
+from statefold.operators.columns import with_columns_once
+from statefold.operators.flatten import JsonField, flatten_json
 from statefold.operators.latest import latest_per_key
 from statefold.schema import CONSUMER
 
@@ -45,7 +46,7 @@ def with_event_time(events: DataFrame) -> DataFrame:
     """Add ``event_time``, null where ``timestamp`` is unreadable, unless it is there already."""
     if "event_time" in events.columns:
         return events
-    return with_column_once(events, "event_time", parse_instant(F.col("timestamp")))
+    return with_columns_once(events, event_time=parse_instant(F.col("timestamp")))
 
 
 def timed_events(events: DataFrame) -> DataFrame:
@@ -100,7 +101,8 @@ def change_rows(
         **audit_columns(event_time),
         **lifecycle_columns(status, event_time),
     }
-    return with_payload(with_event_time(events)).withColumns(derived).select(*CONSUMER.names, *keep)
+    flat = flatten_json(with_event_time(events), "event", PAYLOAD_FIELDS, for_filters=False)
+    return flat.withColumns(derived).select(*CONSUMER.names, *keep)
 
 
 def latest_changes(events: DataFrame, by: Sequence[str] = (), **tallies: Column) -> DataFrame:

@@ -16,7 +16,7 @@ from statefold.operators.checks import (
     run_checks,
     uniqueness,
 )
-from statefold.operators.flatten import with_column_once
+from statefold.operators.columns import with_columns_once
 from statefold.plans.events import latest_changes, with_event_time, with_payload
 
 # The envelope fields that every event needs, in the order in which they are checked.
@@ -102,7 +102,7 @@ def with_faults(events: DataFrame, *attributes: str) -> DataFrame:
     }
     examined = with_payload(with_event_time(events), *needed, *attributes)
     unwanted = [name for name in needed if name not in attributes]
-    return with_column_once(examined, "faults", names_where(faults)).drop(*unwanted)
+    return with_columns_once(examined, faults=names_where(faults)).drop(*unwanted)
 
 
 def rejected(events: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from statefold.functions.contacts import email_key, name_key, phone_key
 from statefold.functions.status import ENABLED
-from statefold.functions.values import is_blank, record
+from statefold.functions.values import is_blank, named, record
+from statefold.operators.checks import duplicate_keys
 from statefold.operators.components import with_component
 from statefold.operators.joins import lookup_join
 from statefold.operators.pairs import member_pairs, one_edit_apart
-from statefold.operators.timeline import Timeline, overall
 from statefold.plans.audience import newest_first
 from statefold.staging import stage
 
@@ -56,45 +56,71 @@ def near_duplicates(consumers: DataFrame) -> DataFrame:
 
 def clusters(consumers: DataFrame) -> DataFrame:
     """Each account with the least id and the size of the group that shared contacts link it to."""
-    timeline = Timeline.of(_with_cluster(consumers, "id"), ["cluster"], ["id"]).annotate(
-        cluster_id=overall(F.min, F.col("id")), cluster_size=overall(F.sum, F.lit(1))
+    linked, alone = _split_by_links(consumers, "id")
+    totals = linked.groupBy("cluster").agg(
+        F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return timeline.rows().drop("cluster")
+    described = lookup_join(linked, stage(totals), ["cluster"]).drop("cluster")
+    return described.union(alone.select("id", F.col("id").alias("cluster_id"), F.lit(1)))
 
 
 def merged_records(consumers: DataFrame) -> DataFrame:
     """One contact record for each cluster, each value taken from the newest account that has it."""
+    surviving = {
+        name: F.when(~is_blank(F.col(name).cast("string")), F.col(name))
+        for name in _SURVIVING_COLUMNS
+    }
+    is_enabled = F.col("status") == ENABLED
+    linked, alone = _split_by_links(
+        consumers, "id", "status", "created_at", "updated_at", *surviving
+    )
 
-    def newest_value(name: str) -> Column:
-        filled = ~is_blank(F.col(name).cast("string"))
-        return F.min(F.when(filled, newest_first("updated_at", name)))[name].alias(name)
+    def newest(name: str) -> Column:
+        holder = F.when(surviving[name].isNotNull(), newest_first("updated_at", name))
+        return F.min(holder)[name].alias(name)
 
     primary = F.min(newest_first("updated_at", "status"))
-    columns = ("id", "status", "created_at", "updated_at", *_SURVIVING_COLUMNS)
-    return (
-        _with_cluster(consumers, *columns)
-        .groupBy("cluster")
-        .agg(
-            F.min("id").alias("cluster_id"),
-            primary["id"].alias("primary_id"),
-            primary["status"].alias("status"),
-            *map(newest_value, _SURVIVING_COLUMNS),
-            F.count("*").alias("account_count"),
-            F.min("created_at").alias("created_at"),
-            F.bool_and(F.col("status") == ENABLED).alias("all_enabled"),
-        )
-        .drop("cluster")
+    merged = linked.groupBy("cluster").agg(
+        F.min("id").alias("cluster_id"),
+        primary["id"].alias("primary_id"),
+        primary["status"].alias("status"),
+        *map(newest, surviving),
+        F.count("*").alias("account_count"),
+        F.min("created_at").alias("created_at"),
+        F.bool_and(is_enabled).alias("all_enabled"),
+    )
+    unmerged = alone.select(
+        F.col("id").alias("cluster_id"),
+        F.col("id").alias("primary_id"),
+        "status",
+        *named(surviving),
+        F.lit(1).alias("account_count"),
+        "created_at",
+        is_enabled.alias("all_enabled"),
     )
+    return merged.drop("cluster").unionByName(unmerged)
 
 
-def _with_cluster(consumers: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` and a label that accounts share if a chain of emails and phones joins them.
+def _split_by_links(consumers: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """``columns`` of the accounts that share a contact, with their ``cluster``, and of the rest.
 
-    The contacts are the nodes of the graph and each account is one edge, from its email to its
-    phone. An address held by a million accounts is thus one node, not half a trillion pairs.
+    Shared contacts are the nodes of the graph, and an account is an edge if both its email and its
+    phone are shared. An address held by a million accounts is thus one node, not half a trillion
+    pairs, and the many accounts that share nothing never enter the graph.
     """
-    email = F.concat(F.lit("e"), email_key(F.col("email")))
-    phone = F.concat(F.lit("p"), phone_key(F.col("phone")))
-    edges = consumers.select(email.alias("a"), phone.alias("b"))
-    node = F.coalesce(email, phone, F.concat(F.lit("i"), "id"))
-    return with_component(consumers.select(*columns, node.alias("cluster")), "cluster", edges)
+    contacts = consumers.select(
+        *columns,
+        F.concat(F.lit("e"), email_key(F.col("email"))).alias("email_contact"),
+        F.concat(F.lit("p"), phone_key(F.col("phone"))).alias("phone_contact"),
+    )
+    held = contacts.select(F.explode(F.array("email_contact", "phone_contact")).alias("contact"))
+    repeated = duplicate_keys(held.where("contact IS NOT NULL"), "contact")
+    # Staging fixes the numbers, so a task that is run again sees the same nodes.
+    nodes = stage(repeated.select("contact", F.monotonically_increasing_id().alias("node")))
+
+    for contact, end in (("email_contact", "a"), ("phone_contact", "b")):
+        contacts = lookup_join(contacts, nodes.renamed(contact, end), [contact]).drop(contact)
+    accounts = stage(contacts).frame
+    placed = accounts.select(*columns, F.coalesce("a", "b").alias("cluster"))
+    linked, alone = placed.where("cluster IS NOT NULL"), placed.where("cluster IS NULL")
+    return with_component(linked, "cluster", accounts.select("a", "b")), alone.drop("cluster")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statefold.functions.values import any_of
 from statefold.operators.merge import net_changes
 from statefold.plans.events import EVENT_ORDER, attributed_events, change_rows, status_events
 from statefold.plans.state import LAST_LOAD_WINS
@@ -22,9 +23,7 @@ _PROFILE_PARTS = (
 
 def newest_known(columns: Sequence[str], order: Sequence[str]) -> Column:
     """Aggregate: ``order`` and ``columns`` of the last row in which any of ``columns`` is set."""
-    known = F.lit(False)
-    for name in columns:
-        known |= F.col(name).isNotNull()
+    known = any_of(F.col(name).isNotNull() for name in columns)
     return F.max(F.when(known, F.struct(*order, *columns)))
 
 
