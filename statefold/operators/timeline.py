@@ -122,9 +122,11 @@ class Timeline:
         """Add a column for each scan."""
         # With ``_is_cut`` in the window, Spark skips the ordinary keys when it makes summaries.
         in_slice = Window.partitionBy(*self.keys, "_is_cut", "_slice").orderBy(*self.order)
-        own = self.sliced.withColumns({name: scan.within(in_slice) for name, scan in scans.items()})
+        within = {name: scan.within(in_slice) for name, scan in scans.items()}
         if not self.has_cuts:
-            return replace(self, sliced=own)
+            final = {name: scan.combine(within[name], F.lit(None)) for name, scan in scans.items()}
+            return self.with_columns(**final)
+        own = self.sliced.withColumns(within)
         same_slice = (_key(self.keys) == F.col("_key")) & (F.col("_slice") == F.col("_heir"))
         joined = own.join(F.broadcast(self._inherited(scans)), same_slice, "left")
         final = {
