@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 # The accepted email format: a plain local part, an at sign, then anything.
 EMAIL_PATTERN = "^[A-Za-z0-9+_.-]+@(.+)$"
 
-PENDING, VERIFIED = "pending", "verified"
+# The states of an email verification.
+PENDING, VERIFIED, FAILED = "pending", "verified", "failed"
 
 
 def is_well_formed(email: Column) -> Column:

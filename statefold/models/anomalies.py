@@ -50,7 +50,7 @@ def rank_unusual_activity(events: DataFrame) -> DataFrame:
 
 
 def _patterns(events: DataFrame) -> DataFrame:
-    """Each distinct event with what it changed, and its ``pattern``: the step before and its own."""
+    """Each distinct event with what it changed, and its ``pattern``: the last step and its own."""
     # Only whether a value changed matters, so numbers stand in for the texts in the shuffles.
     distinct = (
         with_payload(attributed_events(events), "email", "phone")

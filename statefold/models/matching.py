@@ -136,7 +136,7 @@ def _stand_ins(accounts: DataFrame) -> DataFrame:
     )
     # One row for each field.
     usual = F.broadcast(holders.groupBy("field").agg(F.avg("count").alias("usual")))
-    frequent = holders.join(usual, "field").where(F.col("count") > F.col("usual") * _STAND_IN_FACTOR)
+    frequent = holders.join(usual, "field").where(f"count > usual * {_STAND_IN_FACTOR}")
     return frequent.select("value", F.lit("common").alias("frequent"))
 
 

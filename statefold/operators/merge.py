@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statefold.functions.values import named
+
 # The column of a routed change that lists the names of the rules it applies.
 RULES = "rules"
 
@@ -43,11 +45,7 @@ class MergePolicy:
 
 def route(changes: DataFrame, policy: MergePolicy) -> DataFrame:
     """The changes that have an effect, each with the rules it applies in the column ``rules``."""
-    if RULES in changes.columns:
-        return changes
-    rule = policy.rule_name()
-    effective = changes.where(F.col(policy.key).isNotNull() & rule.isNotNull())
-    return effective.withColumn(RULES, F.array(rule))
+    return _with_rules(changes, policy).where(F.col(RULES).isNotNull())
 
 
 def net_changes(changes: DataFrame, policy: MergePolicy, order: Sequence[str]) -> DataFrame:
@@ -89,16 +87,21 @@ def net_changes(changes: DataFrame, policy: MergePolicy, order: Sequence[str]) -
 
 
 def upsert(
-    stored: DataFrame, changes: DataFrame, policy: MergePolicy, *, before: str | None = None
+    stored: DataFrame, changes: DataFrame, policy: MergePolicy, **extra: Column
 ) -> DataFrame:
     """``stored`` after the merge, computed by one join for all rules, inserts included.
 
-    Both sides must have at most one row for a key, so the join cannot be skewed. ``before`` names
-    an extra struct column for the row as it was, whose fields are all null for a new key.
+    Both sides must have at most one row for a key, so the join cannot be skewed. ``extra`` columns
+    are added from the same join, and may use ``stored.<column>`` and ``change.<column>``.
     """
-    extra = [F.struct("stored.*").alias(before)] if before else []
-    paired = _pair(stored, route(changes, policy), policy.key, "full")
-    return paired.select(*_merged_columns(stored.columns, policy), *extra)
+    paired = _pair(stored, _with_rules(changes, policy), policy.key, "full")
+    kept = paired.where(f"stored.{policy.key} IS NOT NULL OR change.{RULES} IS NOT NULL")
+    return kept.select(*_merged_columns(stored.columns, policy), *named(extra))
+
+
+def row_before() -> Column:
+    """An extra column of :func:`upsert`: the row as it was, with null fields for a new key."""
+    return F.struct("stored.*")
 
 
 def update(stored: DataFrame, changes: DataFrame, policy: MergePolicy) -> DataFrame:
@@ -115,34 +118,39 @@ def merge_actions(
     ``merge_action`` is ``<rule>_insert``, ``<rule>_update``, ``ignored`` for a change without
     effect, or ``untouched`` for a stored row without a change.
     """
-    keyed = changes.where(F.col(policy.key).isNotNull()).withColumn("_rule", policy.rule_name())
-    is_new = F.col(f"stored.{policy.key}").isNull()
+    rule, is_new = F.col(RULES)[0], F.col(f"stored.{policy.key}").isNull()
     action = (
         F.when(F.col(f"change.{policy.key}").isNull(), "untouched")
-        .when(is_new, F.concat("_rule", F.lit("_insert")))
-        .when(F.expr(policy.guard), F.concat("_rule", F.lit("_update")))
+        .when(is_new, F.concat(rule, F.lit("_insert")))
+        .when(F.expr(policy.guard), F.concat(rule, F.lit("_update")))
     )
     described = [
         F.when(is_new, F.col(f"change.{name}")).otherwise(F.col(f"stored.{name}")).alias(name)
         for name in (policy.key, *columns)
     ]
-    return _pair(stored, keyed, policy.key, "full").select(
+    return _pair(stored, _with_rules(changes, policy), policy.key, "full").select(
         *described, F.coalesce(action, F.lit("ignored")).alias("merge_action")
     )
 
 
+def _with_rules(changes: DataFrame, policy: MergePolicy) -> DataFrame:
+    """The changes that have a key, with ``rules``, which is null for a change without effect."""
+    if RULES in changes.columns:
+        return changes
+    rule = policy.rule_name()
+    keyed = changes.where(F.col(policy.key).isNotNull())
+    return keyed.withColumn(RULES, F.when(rule.isNotNull(), F.array(rule)))
+
+
 def _merged_columns(columns: Sequence[str], policy: MergePolicy) -> Iterator[Column]:
-    is_new = F.col(f"stored.{policy.key}").isNull()
-    applies = {
-        rule.name: F.array_contains(f"change.{RULES}", rule.name) & F.expr(policy.guard)
-        for rule in policy.rules
-    }
+    is_new = f"stored.{policy.key} IS NULL"
     for name in columns:
-        overwrite = is_new
-        for rule in policy.rules_setting(name):
-            overwrite |= applies[rule.name]
-        value = F.when(overwrite, F.col(f"change.{name}")).otherwise(F.col(f"stored.{name}"))
-        yield value.alias(name)
+        updates = [
+            f"array_contains(change.{RULES}, '{rule.name}') AND ({policy.guard})"
+            for rule in policy.rules_setting(name)
+        ]
+        overwrite = " OR ".join([is_new, *updates])
+        yield F.expr(f"if({overwrite}, change.`{name}`, stored.`{name}`) AS `{name}`")
 
 
 def _pair(stored: DataFrame, changes: DataFrame, key: str, how: str) -> DataFrame:

@@ -24,8 +24,19 @@ def one_edit_apart(values: DataFrame, label: str, text: str, within: Sequence[st
     """
     cut, whole = F.col("cut"), F.col(text)
     remainder = F.concat(F.left(whole, cut - 1), F.substr(whole, cut + 1))
-    patterns = values.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(whole)))).select(
-        label, cut, F.xxhash64(*within, remainder).alias("pattern")
+
+    def repeats(place: Column) -> Column:
+        return (place > 0) & (F.substring(whole, place, 1) == F.substring(whole, place + 1, 1))
+
+    # All cuts in a run of one letter leave the same text. It is listed once, as meeting any cut.
+    patterns = (
+        values.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(whole))))
+        .where(~repeats(cut))
+        .select(
+            label,
+            F.when(repeats(cut - 1), 0).otherwise(cut).alias("cut"),
+            F.xxhash64(*within, remainder).alias("pattern"),
+        )
     )
     label_a, label_b = f"{label}_a", f"{label}_b"
     meet = [

@@ -5,10 +5,11 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statefold.functions.contacts import VERIFIED, email_key, is_well_formed
+from statefold.functions.contacts import FAILED, VERIFIED, email_key, is_well_formed
 from statefold.functions.status import CLOSED, DISABLED, ENABLED
 from statefold.functions.times import instant
 from statefold.functions.values import record
+from statefold.operators.merge import row_before
 from statefold.operators.timeline import Timeline, overall, position
 from statefold.plans.state import apply_events
 
@@ -54,7 +55,7 @@ def mailing_list_changes(stored: DataFrame, events: DataFrame) -> DataFrame:
     )
     is_old, old_id, new_id = F.col("is_old"), F.col("old_id"), F.col("new_id")
     owners = (
-        apply_events(stored, events, before="old")
+        apply_events(stored, events, old=row_before())
         .select("id", F.inline(claims))
         .where("mail_to IS NOT NULL")
         .groupBy("mail_to")
@@ -105,6 +106,26 @@ def segment_sizes(consumers: DataFrame, today: date) -> DataFrame:
     return sizes.select("rolled_up", *sizes.columns[:-1])
 
 
+def domain_health(consumers: DataFrame) -> DataFrame:
+    """Accounts and mailable addresses by mail domain, with the share of verifications that failed.
+
+    A high ``failure_rate`` marks a domain whose bounces would hurt the sender's reputation.
+    """
+    email, verification = F.col("email"), F.col("email_verification_status")
+    return (
+        consumers.where(is_well_formed(email))
+        .groupBy(F.substring_index(email_key(email), "@", -1).alias("domain"))
+        .agg(
+            F.count("*").alias("account_count"),
+            F.count_if(verification == VERIFIED).alias("verified_count"),
+            F.count_if(verification == FAILED).alias("failed_count"),
+            F.count_if(F.col("status") == CLOSED).alias("closed_count"),
+            F.count_distinct(mail_to()).alias("address_count"),
+        )
+        .selectExpr("*", "try_divide(failed_count, verified_count + failed_count) AS failure_rate")
+    )
+
+
 def with_holdout(audience: DataFrame, one_in: int = 10, campaign: str = "") -> DataFrame:
     """Mark exactly one in ``one_in`` addresses of each state, rounded down, as the control group.
 

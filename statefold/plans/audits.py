@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from statefold.functions.status import status_of
 from statefold.functions.values import record
 from statefold.operators.latest import latest_per_key
-from statefold.plans.events import EVENT_ORDER, attributed_events, status_events, with_payload
+from statefold.operators.merge import upsert
+from statefold.plans.events import (
+    EVENT_ORDER,
+    attributed_events,
+    latest_changes,
+    status_events,
+    with_payload,
+)
 from statefold.plans.rebuild import newest_known
-from statefold.plans.state import apply_events
+from statefold.plans.state import LAST_LOAD_WINS
 
 CONTACT_ATTRIBUTES = (
     "email",
@@ -44,23 +51,19 @@ def masked_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def dropped_attributes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The newest contact values in ``batch`` that the table does not hold after merging it."""
-    delivered = (
-        with_payload(attributed_events(batch), *CONTACT_ATTRIBUTES)
-        .groupBy("id")
-        .agg(*[newest_known([n], EVENT_ORDER).alias(f"newest_{n}") for n in CONTACT_ATTRIBUTES])
-    )
+    newest = {f"newest_{name}": newest_known([name], EVENT_ORDER) for name in CONTACT_ATTRIBUTES}
+    changes = latest_changes(with_payload(attributed_events(batch), *CONTACT_ATTRIBUTES), **newest)
     comparisons = [
         record(
             attribute_name=name,
-            event_value=F.col(f"newest_{name}.{name}"),
-            event_time=F.col(f"newest_{name}.event_time"),
+            event_value=F.col(f"delivered.newest_{name}.{name}"),
+            event_time=F.col(f"delivered.newest_{name}.event_time"),
             table_value=F.col(name),
         )
         for name in CONTACT_ATTRIBUTES
     ]
     return (
-        apply_events(stored, batch)
-        .join(delivered, "id")
+        upsert(stored, changes, LAST_LOAD_WINS, delivered=F.struct(*newest))
         .select("id", F.inline(F.array(*comparisons)))
         .where("event_value IS NOT NULL AND event_value IS DISTINCT FROM table_value")
     )

@@ -12,7 +12,7 @@ from statefold.plans.events import in_interval, status_events
 
 
 def daily_totals(amounts: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Sum the other columns of ``amounts`` for every ``day`` and ``status``, with zeros for none."""
+    """Sum the other columns of ``amounts`` for every ``day`` and ``status``; zero for none."""
     measures = [name for name in amounts.columns if name not in ("day", "status")]
     calendar = (
         amounts.sparkSession.range(1, numPartitions=1)

@@ -40,7 +40,8 @@ def status_periods(events: DataFrame) -> DataFrame:
     periods = _changes(events).annotate(
         period_no=position(), valid_to=following("valid_from"), next_status=following("status")
     )
-    return periods.rows().select("id", "period_no", "status", "valid_from", "valid_to", "next_status")
+    columns = ["id", "period_no", "status", "valid_from", "valid_to", "next_status"]
+    return periods.rows().select(columns)
 
 
 def email_changes(stored: DataFrame, events: DataFrame) -> DataFrame:

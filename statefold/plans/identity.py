@@ -17,7 +17,7 @@ _SURVIVING_COLUMNS = ("email", "phone", "name1", "date_of_birth")
 
 
 def namesakes(accounts: DataFrame) -> DataFrame:
-    """One staged row for each ``date_of_birth`` and ``name``: its least id as ``group``, its size."""
+    """One staged row for each ``date_of_birth`` and ``name``, with its least id as ``group``."""
     return stage(
         accounts.where("date_of_birth IS NOT NULL AND name IS NOT NULL")
         .groupBy("date_of_birth", "name")

@@ -12,12 +12,12 @@ from statefold.functions.values import named
 from statefold.interval import Interval
 from statefold.operators.checks import completeness, is_timely, run_checks
 from statefold.operators.merge import MergePolicy, route, upsert
-from statefold.plans.events import in_interval
+from statefold.plans.events import in_interval, status_events
 from statefold.plans.gate import accepted, gate, rejected, tallied_changes
-from statefold.plans.state import LAST_LOAD_WINS
+from statefold.plans.state import LAST_LOAD_WINS, NEWEST_WINS
 from statefold.schema import CONSUMER
 from statefold.sources.table import StateTable
-from statefold.sources.versions import VersionedFolder
+from statefold.sources.versions import publish
 from statefold.staging import cached
 
 log = logging.getLogger(__name__)
@@ -91,7 +91,7 @@ def load(
 
     ``max_age`` also demands an event younger than that at the interval's end. ``strict`` also
     demands the table's NOT NULL columns of every row that the batch writes. ``preview`` prints
-    the first rows of each stage.
+    the row count and the first rows of each stage.
     """
     batch = in_interval(events, interval)
     with cached(table.align(tallied_changes(batch))) as changes:
@@ -99,9 +99,9 @@ def load(
         is_recent = is_timely(F.col("updated_at"), interval.end, max_age or timedelta(0))
         verdict = gate(changes, recent_count=F.count_if(is_recent)).first()
         if preview:
-            _show("Table before", table.read())
-            _show("Events", batch)
-            _show("Changes", changes.select(CONSUMER.names))
+            _show("Table before", rows_before, table.read())
+            _show("Events", verdict.event_count, batch)
+            _show("Changes", verdict.change_count, changes.select(CONSUMER.names))
 
         def failures() -> Iterator[Failure]:
             if found := verdict.failure:
@@ -121,7 +121,7 @@ def load(
     if failure:
         raise QualityError(report)
     if preview:
-        _show("Table after", table.read())
+        _show("Table after", rows_after, table.read())
     return report
 
 
@@ -143,12 +143,17 @@ def load_with_quarantine(
     under the interval of the load, so running that load again replaces its own rows only.
     """
     label = f"{interval.start:%Y%m%dT%H%M%S}-{interval.end:%Y%m%dT%H%M%S}"
-    set_aside = rejected(events).withColumn("load_interval", F.lit(label))
-    quarantine = VersionedFolder(
-        table.spark, quarantine_location, set_aside.schema, partition_by=("load_interval",)
-    )
-    quarantine.replace_partitions(set_aside)
-    return load(table, accepted(events), interval, **options), quarantine.read()
+    quarantine = publish(rejected(events), f"{quarantine_location}/{label}")
+    return load(table, accepted(events), interval, **options), quarantine
+
+
+def repair(table: StateTable, events: DataFrame, interval: Interval) -> LoadReport:
+    """Give each consumer the status that the log says, unless the table knows a newer one.
+
+    This makes up for all that ordinary loads lose: late events, failed batches, backfills, and
+    status changes hidden by a later event without status. Faulty events are passed over.
+    """
+    return load(table, accepted(status_events(events)), interval, policy=NEWEST_WINS)
 
 
 def stage_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -175,6 +180,6 @@ def _missing_values(
             yield Failure("merged rows", "schema", result.column_name, result.violations)
 
 
-def _show(title: str, rows: DataFrame) -> None:
-    print(title)
+def _show(stage: str, row_count: int, rows: DataFrame) -> None:
+    print(f"{stage}: {row_count:,} rows")
     rows.show(PREVIEW_ROWS)

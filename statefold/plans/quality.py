@@ -129,9 +129,9 @@ def payload_keys_by_month(events: DataFrame) -> DataFrame:
 
 def simultaneous_events(events: DataFrame) -> DataFrame:
     """The instants at which one consumer has different events, so that time picks no winner."""
-    timed = attributed_events(events)
+    timed, reason = attributed_events(events), F.col("reason")
     versions = timed.select("id", "event_time", "reason", digest("event")).distinct()
-    sets_status = [F.max(F.col("reason").eqNullSafe(name).cast("long")) for name in STATUS_OF_REASON]
+    sets_status = [F.max(reason.eqNullSafe(name).cast("long")) for name in STATUS_OF_REASON]
     conflicts = (
         versions.groupBy("id", "event_time")
         .agg(F.count("*").alias("version_count"), sum(sets_status).alias("status_count"))

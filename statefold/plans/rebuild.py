@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.functions.values import any_of
-from statefold.operators.merge import net_changes
+from statefold.operators.merge import net_changes, upsert
 from statefold.plans.events import EVENT_ORDER, attributed_events, change_rows, status_events
 from statefold.plans.state import LAST_LOAD_WINS
 from statefold.schema import ADDRESS_COLUMNS, CONSUMER, VERIFICATION_COLUMNS
@@ -28,21 +28,13 @@ def newest_known(columns: Sequence[str], order: Sequence[str]) -> Column:
 
 
 def replay(events: DataFrame) -> DataFrame:
-    """The table that loading every event on its own, in time order, would build from nothing.
+    """The table that loading every event on its own, in time order, would build from nothing."""
+    return _net_effect(events).select(CONSUMER.names)
 
-    Only a consumer's first event and the last under each merge rule leave a trace. They are picked
-    in one aggregate, and no other payload is parsed.
-    """
-    event = F.struct(*EVENT_ORDER)
-    last_by_rule = [F.max(F.when(F.expr(rule.condition), event)) for rule in LAST_LOAD_WINS.rules]
-    deciding = (
-        status_events(attributed_events(events))
-        .groupBy("id")
-        .agg(F.array(F.min(event), *last_by_rule).alias("events"))
-        .select("id", F.inline(F.array_distinct(F.array_compact("events"))))
-    )
-    changes = change_rows(deciding, keep=EVENT_ORDER)
-    return net_changes(changes, LAST_LOAD_WINS, EVENT_ORDER).select(CONSUMER.names)
+
+def roll_forward(snapshot: DataFrame, events: DataFrame) -> DataFrame:
+    """``snapshot`` after loading every event on its own, in time order."""
+    return upsert(snapshot, _net_effect(events), LAST_LOAD_WINS)
 
 
 def fold_profiles(stored: DataFrame, events: DataFrame) -> DataFrame:
@@ -63,3 +55,21 @@ def fold_profiles(stored: DataFrame, events: DataFrame) -> DataFrame:
     )
     attributes = [f"newest_{part[0]}.{name}" for part in _PROFILE_PARTS for name in part]
     return newest.select("id", *attributes, "created_at", "updated_at")
+
+
+def _net_effect(events: DataFrame) -> DataFrame:
+    """One change for each consumer that does what all its events would.
+
+    Only a consumer's first event and the last under each merge rule leave a trace. They are picked
+    in one aggregate, and no other payload is parsed.
+    """
+    event = F.struct(*EVENT_ORDER)
+    last_by_rule = [F.max(F.when(F.expr(rule.condition), event)) for rule in LAST_LOAD_WINS.rules]
+    deciding = (
+        status_events(attributed_events(events))
+        .groupBy("id")
+        .agg(F.array(F.min(event), *last_by_rule).alias("events"))
+        .select("id", F.inline(F.array_distinct(F.array_compact("events"))))
+    )
+    changes = change_rows(deciding, keep=EVENT_ORDER)
+    return net_changes(changes, LAST_LOAD_WINS, EVENT_ORDER)

@@ -2,14 +2,21 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.functions.status import CLOSED, status_of
 from statefold.functions.times import utc_year
 from statefold.functions.values import names_where
 from statefold.operators.latest import latest_per_key
-from statefold.operators.merge import MergePolicy, UpdateRule, merge_actions, upsert
+from statefold.operators.merge import (
+    MergePolicy,
+    UpdateRule,
+    merge_actions,
+    route,
+    row_before,
+    upsert,
+)
 from statefold.plans.events import attributed_events, latest_changes
 from statefold.schema import CONSUMER
 
@@ -33,13 +40,13 @@ LAST_LOAD_WINS = MergePolicy("id", (CLOSING, STATUS_CHANGE))
 NEWEST_WINS = replace(LAST_LOAD_WINS, guard="change.updated_at >= stored.updated_at")
 
 
-def apply_events(stored: DataFrame, events: DataFrame, *, before: str | None = None) -> DataFrame:
+def apply_events(stored: DataFrame, events: DataFrame, **extra: Column) -> DataFrame:
     """``stored`` after merging each consumer's latest event, unchecked.
 
     The latest event counts even if it sets no status; that consumer then stays as it is.
-    ``before`` names an extra struct column for each row as it was.
+    ``extra`` columns are those of :func:`~statefold.operators.merge.upsert`.
     """
-    return upsert(stored, latest_changes(events), LAST_LOAD_WINS, before=before)
+    return upsert(stored, route(latest_changes(events), LAST_LOAD_WINS), LAST_LOAD_WINS, **extra)
 
 
 def action_counts(stored: DataFrame, events: DataFrame) -> DataFrame:
@@ -66,7 +73,7 @@ def change_feed(stored: DataFrame, events: DataFrame) -> DataFrame:
     existed = old["id"].isNotNull()
     changed = {name: existed & ~old[name].eqNullSafe(F.col(name)) for name in CONSUMER.names}
     erased = {name: old[name].isNotNull() & F.col(name).isNull() for name in CONSUMER.names}
-    feed = apply_events(stored, events, before="old").select(
+    feed = apply_events(stored, events, old=row_before()).select(
         "id",
         F.when(existed, "update").otherwise("insert").alias("change_type"),
         old["status"].alias("old_status"),

@@ -8,7 +8,7 @@ from statefold.plans import audits, delivery, state
 from statefold.plans.events import in_interval
 from statefold.queries.dates import CATCH_UP, FIRST_DAY, LAST_DAY
 from statefold.queries.sql_views import latest, over_views, status_days, within
-from statefold.queries.steps import read_history
+from statefold.queries.workspace import read_history
 from statefold.schema import CONSUMER
 from statefold.sources.dataset import (
     read_consumers,
@@ -145,4 +145,4 @@ FILE_INGEST_AUDIT_SQL = over_views("""
 
 def file_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every delivered file, also those that a load drops silently."""
-    return delivery.line_counts_by_file(read_event_lines(spark, data_dir))
+    return delivery.line_counts_by_file(spread_if_small(read_event_lines(spark, data_dir)))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statefold.plans import activity, history
 from statefold.queries.dates import FIRST_DAY, LAST_DAY, NOW
 from statefold.queries.sql_views import address_of, over_views, status_days
+from statefold.queries.workspace import read_payloads
 from statefold.sources.dataset import read_consumers, read_event_log
 
 STATUS_HISTORY_SQL = over_views("SELECT id, period_no, status, valid_from, valid_to FROM periods")
@@ -28,7 +29,7 @@ EMAIL_HISTORY_SQL = over_views(f"""
 
 def email_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a consumer's email address, for mailing lists to follow."""
-    return history.email_changes(read_consumers(spark, data_dir), read_event_log(spark, data_dir))
+    return history.email_changes(read_consumers(spark, data_dir), read_payloads(spark, data_dir))
 
 
 STATUS_AS_OF_EVENT_SQL = over_views("""
@@ -145,7 +146,7 @@ AGENT_ACTIVITY_SQL = over_views("""
 
 def agent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten agents who disabled or closed the most consumers."""
-    return activity.top_agents(read_event_log(spark, data_dir))
+    return activity.top_agents(read_payloads(spark, data_dir))
 
 
 VERIFICATION_FUNNEL_SQL = over_views("""
@@ -166,7 +167,7 @@ VERIFICATION_FUNNEL_SQL = over_views("""
 
 def verification_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """By starting month: from a pending verification to a verified address to being enabled."""
-    return activity.verification_steps(read_event_log(spark, data_dir))
+    return activity.verification_steps(read_payloads(spark, data_dir))
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:

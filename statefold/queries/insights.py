@@ -12,6 +12,7 @@ from statefold.models.segments import behaviour_segments
 from statefold.plans import estimates
 from statefold.queries.dates import LAST_DAY, NOW
 from statefold.queries.sql_views import over_views, status_days
+from statefold.queries.workspace import read_payloads
 from statefold.sources.dataset import read_consumers, read_event_log
 
 LAST_QUARTER_START = datetime(2024, 10, 1, tzinfo=UTC)
@@ -29,12 +30,12 @@ def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumers, agents and email addresses that flood the log."""
-    return estimates.heavy_hitters(read_event_log(spark, data_dir))
+    return estimates.heavy_hitters(read_payloads(spark, data_dir))
 
 
 def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many consumers each pair of channels reaches together, and has in common."""
-    return estimates.source_overlap(read_event_log(spark, data_dir))
+    return estimates.source_overlap(read_payloads(spark, data_dir))
 
 
 def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +78,4 @@ def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_consumer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """All consumers, ranked by how unusual their status flips and contact changes are."""
-    return rank_unusual_activity(read_event_log(spark, data_dir))
+    return rank_unusual_activity(read_payloads(spark, data_dir))

@@ -10,7 +10,8 @@ from statefold.interval import Interval
 from statefold.plans import rebuild
 from statefold.plans.backlog import Backlog
 from statefold.plans.drill import WriteInterrupted, failing_mid_write
-from statefold.plans.load import load_with_quarantine, try_load
+from statefold.plans.events import in_interval
+from statefold.plans.load import load_with_quarantine, repair, try_load
 from statefold.plans.state import NEWEST_WINS
 from statefold.queries.dates import CATCH_UP, CATCH_UP_ARGUMENTS, HISTORY, NOW
 from statefold.queries.sql_views import (
@@ -18,25 +19,27 @@ from statefold.queries.sql_views import (
     check_results,
     latest,
     loaded,
+    merged,
     merged_columns,
     over_views,
     within,
 )
-from statefold.queries.tables import archived_events
-from statefold.queries.workspace import empty_table, event_files, stored_table
-from statefold.schema import ADDRESS_COLUMNS, VERIFICATION_COLUMNS
-from statefold.sources.dataset import (
-    read_consumers,
-    read_event_log,
-    read_load_runs,
-    spread_if_small,
+from statefold.queries.workspace import (
+    archived_events,
+    empty_table,
+    event_files,
+    read_payloads,
+    stored_table,
 )
+from statefold.schema import ADDRESS_COLUMNS, VERIFICATION_COLUMNS
+from statefold.sources.dataset import read_consumers, read_event_log, read_load_runs, table_path
 from statefold.sources.json_lines import read_json_events
 from statefold.sources.table import StateTable
 from statefold.sources.versions import publish
 from statefold.staging import new_folder
 
 _NO_ROWS = "(FROM stored WHERE false)"
+_NOT_OLDER = "c.updated_at >= t.updated_at"
 _UNTIL_NOW = Interval.from_arguments(CATCH_UP_ARGUMENTS[:1], NOW)
 _UNTIL_AUGUST = replace(HISTORY, end=CATCH_UP.end)
 _UNTIL_APRIL = replace(CATCH_UP, end=datetime(2024, 4, 1))
@@ -48,11 +51,15 @@ INCREMENTAL_LOAD_SQL = over_views(f"FROM {loaded('stored', 'feed', CATCH_UP)}")
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The everyday job: load an interval of the JSON event files, showing each stage on the way."""
     table = stored_table(spark, data_dir)
-    events = read_json_events(spark, event_files(spark, data_dir))
-    try_load(table, events, Interval.from_arguments(CATCH_UP_ARGUMENTS), preview=True)
+    interval = Interval.from_arguments(CATCH_UP_ARGUMENTS, NOW)
+    with event_files(spark, data_dir) as folder:
+        try_load(table, read_json_events(spark, folder), interval, preview=True)
     return table.read()
 
 
+LOAD_FROM_ARCHIVE_SQL = INCREMENTAL_LOAD_SQL
+
+
 def load_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same load from the monthly archive, of which only the interval's months are read."""
     table = stored_table(spark, data_dir)
@@ -65,30 +72,67 @@ INITIAL_LOAD_SQL = over_views(f"FROM {loaded(_NO_ROWS, 'feed', HISTORY)}")
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first load, without arguments: create the table and fill it from the event files."""
-    table = empty_table(spark)
-    events = read_json_events(spark, event_files(spark, data_dir))
-    try_load(table, events, Interval.from_arguments([], NOW))
+    table = empty_table(spark, sized_for=table_path(data_dir, "event_lines"))
+    with event_files(spark, data_dir) as folder:
+        try_load(table, read_json_events(spark, folder), Interval.from_arguments([], NOW))
     return table.read()
 
 
-OPEN_ENDED_LOAD_SQL = over_views(f"""
-    WITH batch AS (FROM log WHERE {within(_UNTIL_NOW)}), changes AS {latest("batch")},
-    failure AS (
-        FROM {check_results("batch", "changes")} WHERE violations > 0 ORDER BY check_no LIMIT 1)
+def _outcome(interval: Interval, more_checks: str = "") -> str:
+    """The one-row report of loading ``interval`` of the log."""
+    return over_views(f"""
+    WITH batch AS (FROM log WHERE {within(interval)}), changes AS {latest("batch")},
+    results AS (FROM {check_results("batch", "changes")} {more_checks}),
+    failure AS (FROM results WHERE violations > 0 ORDER BY check_no LIMIT 1)
     SELECT if(check_no IS NULL, 'loaded', 'failed') AS outcome, check_name AS failed_check,
         column_name AS failed_column, violations, rows_before,
         (SELECT count(*) FROM batch) AS event_count,
         if(stage = 'events', NULL, (SELECT count(*) FROM changes)) AS change_count,
-        (SELECT count(*) FROM {loaded("stored", "log", _UNTIL_NOW)}) AS rows_after
+        if(check_no IS NULL, (SELECT count(*) FROM {merged("stored", "changes")}), rows_before)
+            AS rows_after
     FROM (SELECT count(*) AS rows_before FROM stored) LEFT JOIN failure ON true""")
 
 
+OPEN_ENDED_LOAD_SQL = _outcome(_UNTIL_NOW)
+
+
 def open_ended_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load from a start until now, and report the outcome in one row."""
     table = stored_table(spark, data_dir)
     return try_load(table, read_event_log(spark, data_dir), _UNTIL_NOW).as_frame(spark)
 
 
+STRICT_LOAD_SQL = _outcome(
+    CATCH_UP,
+    f"""
+    UNION ALL SELECT unnest([9, 10]), 'merged rows', 'schema', unnest(['email', 'phone']),
+        unnest([count(*) - count(email), count(*) - count(phone)])
+    FROM {merged("stored", "changes")}
+    WHERE id IN (SELECT id FROM changes WHERE status IS NOT NULL)""",
+)
+
+
+def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of a load that also refuses to write a null into a NOT NULL column."""
+    table = stored_table(spark, data_dir)
+    return try_load(table, read_event_log(spark, data_dir), CATCH_UP, strict=True).as_frame(spark)
+
+
+def _merged_in_turn(changes: str) -> str:
+    """The stored table after merging ``changes`` one by one, in the order of their ``turn``."""
+    return f"""(
+    WITH RECURSIVE applied AS (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY turn) AS step
+        FROM (SELECT 0 AS turn, * FROM stored
+              UNION ALL SELECT turn, {CONSUMER_COLUMNS} FROM {changes} WHERE status IS NOT NULL)),
+    states AS (
+        SELECT step, {CONSUMER_COLUMNS} FROM applied WHERE step = 1
+        UNION ALL
+        SELECT c.step, {merged_columns()}
+        FROM states t JOIN applied c ON c.id = t.id AND c.step = t.step + 1)
+    SELECT DISTINCT ON (id) {CONSUMER_COLUMNS} FROM states ORDER BY step DESC)"""
+
+
 _RUN_BATCHES = f"""
     batches AS (
         SELECT turn, log.* FROM log
@@ -107,18 +151,7 @@ _RUN_BATCHES = f"""
         WHERE failure IS NOT NULL GROUP BY turn),
     passed AS (FROM changes ANTI JOIN failures USING (turn))"""
 
-SCHEDULED_LOADS_SQL = over_views(f"""
-    WITH RECURSIVE {_RUN_BATCHES},
-    applied AS (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY turn) AS step
-        FROM (SELECT 0 AS turn, * FROM stored
-              UNION ALL SELECT turn, {CONSUMER_COLUMNS} FROM passed WHERE status IS NOT NULL)),
-    states AS (
-        SELECT step, {CONSUMER_COLUMNS} FROM applied WHERE step = 1
-        UNION ALL
-        SELECT c.step, {merged_columns()}
-        FROM states t JOIN applied c ON c.id = t.id AND c.step = t.step + 1)
-    SELECT DISTINCT ON (id) {CONSUMER_COLUMNS} FROM states ORDER BY step DESC""")
+SCHEDULED_LOADS_SQL = over_views(f"WITH {_RUN_BATCHES} FROM {_merged_in_turn('passed')}")
 
 
 def scheduled_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +213,31 @@ def backfill_older_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+ROLL_BACK_LOAD_SQL = over_views(f"FROM {loaded('stored', 'log', _FROM_APRIL)}")
+
+
+def roll_back_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo a backfill that overwrote newer state, by restoring the table's version before it."""
+    table = stored_table(spark, data_dir)
+    try_load(table, read_event_log(spark, data_dir), _FROM_APRIL)
+    before_backfill = table.files.current_version()
+    try_load(table, read_event_log(spark, data_dir), _UNTIL_APRIL)
+    table.restore(before_backfill)
+    return table.read()
+
+
+REPAIR_LOAD_SQL = over_views(f"""
+    WITH decisive AS (FROM log WHERE faults = '' AND status IS NOT NULL)
+    FROM {loaded("stored", "decisive", HISTORY, guard=_NOT_OLDER)}""")
+
+
+def repair_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring every stored status up to the log, whatever earlier loads missed, masked or undid."""
+    table = stored_table(spark, data_dir)
+    repair(table, read_payloads(spark, data_dir), HISTORY)
+    return table.read()
+
+
 TRUNCATE_AND_RELOAD_SQL = over_views(f"FROM {loaded(_NO_ROWS, 'log', CATCH_UP)}")
 
 
@@ -199,13 +257,13 @@ QUARANTINE_LOAD_SQL = over_views(f"""
 def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole history despite bad events, which are set aside with their faults."""
     table = stored_table(spark, data_dir)
-    events = spread_if_small(read_event_log(spark, data_dir))
+    events = read_payloads(spark, data_dir)
     load_with_quarantine(table, events, HISTORY, new_folder(spark, "quarantine"))
     return table.read()
 
 
 RECENCY_GUARDED_LOAD_SQL = over_views(
-    f"FROM {loaded('stored', 'log', _UNTIL_AUGUST, guard='c.updated_at >= t.updated_at')}"
+    f"FROM {loaded('stored', 'log', _UNTIL_AUGUST, guard=_NOT_OLDER)}"
 )
 
 
@@ -239,8 +297,7 @@ FOLD_PARTIAL_EVENTS_SQL = over_views(f"""
 
 def fold_partial_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each consumer's fullest profile, pieced together from the table and all partial events."""
-    events = spread_if_small(read_event_log(spark, data_dir))
-    return rebuild.fold_profiles(read_consumers(spark, data_dir), events)
+    return rebuild.fold_profiles(read_consumers(spark, data_dir), read_payloads(spark, data_dir))
 
 
 REPLAY_EVENT_BY_EVENT_SQL = over_views(f"""
@@ -265,5 +322,18 @@ def replay_event_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild.replay(read_event_log(spark, data_dir))
 
 
+CONSUMERS_AS_OF_SQL = over_views(f"""
+    WITH changes AS (
+        SELECT *, row_number() OVER (ORDER BY event_time, reason, event NULLS FIRST) AS turn
+        FROM attributed WHERE {within(_UNTIL_APRIL)})
+    FROM {_merged_in_turn("changes")}""")
+
+
+def consumers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consumers as they stood on 1 April 2024, say to prove whom a past campaign could mail."""
+    since_snapshot = in_interval(read_event_log(spark, data_dir), _UNTIL_APRIL)
+    return rebuild.roll_forward(read_consumers(spark, data_dir), since_snapshot)
+
+
 def _backlog(spark: SparkSession, data_dir: str) -> Backlog:
     return Backlog.check(read_event_log(spark, data_dir), read_load_runs(spark, data_dir))

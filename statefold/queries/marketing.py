@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from statefold.plans import audience, identity
 from statefold.queries.dates import NOW
 from statefold.queries.sql_views import address_of, over_views, well_formed
-from statefold.queries.steps import read_history, upsert_state
+from statefold.queries.steps import upsert_state
+from statefold.queries.workspace import read_history
 from statefold.sources.dataset import read_consumers
 from statefold.sources.versions import publish
 from statefold.staging import new_folder
@@ -66,8 +67,8 @@ AUDIENCE_SEGMENT_CUBE_SQL = f"""
         address_state, source, age_band, count(*) AS consumer_count,
         count(*) FILTER (status = 'enabled') AS enabled_count,
         count(DISTINCT {_MAIL_TO}) AS address_count
-    FROM (SELECT *, CASE WHEN date_of_birth <= '2025-01-01'
-              THEN date_sub('year', date_of_birth, DATE '2025-01-01') // 10 * 10 END::INT AS age_band
+    FROM (SELECT *, date_sub('year', date_of_birth, DATE '2025-01-01')::INT AS age,
+              CASE WHEN date_of_birth <= '2025-01-01' THEN age // 10 * 10 END AS age_band
           FROM consumers)
     GROUP BY CUBE (address_state, source, age_band) HAVING count(*) > 0"""
 
@@ -83,6 +84,21 @@ def campaign_holdout_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.with_holdout(addresses.select("mail_to", "id", "address_state"))
 
 
+EMAIL_DOMAIN_HEALTH_SQL = f"""
+    SELECT split_part({address_of("email")}, '@', -1) AS domain, count(*) AS account_count,
+        count(*) FILTER (email_verification_status = 'verified') AS verified_count,
+        count(*) FILTER (email_verification_status = 'failed') AS failed_count,
+        count(*) FILTER (status = 'closed') AS closed_count,
+        count(DISTINCT {_MAIL_TO}) AS address_count,
+        failed_count / nullif(verified_count + failed_count, 0) AS failure_rate
+    FROM consumers WHERE {well_formed("email")} GROUP BY 1"""
+
+
+def email_domain_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each mail domain, how many addresses campaigns reach and how often verification fails."""
+    return audience.domain_health(read_consumers(spark, data_dir))
+
+
 NEAR_DUPLICATE_CONSUMERS_SQL = """
     WITH people AS (
         SELECT id, date_of_birth, address_zip, replace(lower(name1), ' ', '') AS name

@@ -6,9 +6,9 @@ from statefold.operators.checks import schema_report
 from statefold.plans import gate, quality
 from statefold.queries.dates import NOW
 from statefold.queries.sql_views import check_results, over_views, well_formed
-from statefold.queries.steps import read_history
+from statefold.queries.workspace import read_history, read_payloads
 from statefold.schema import CONSUMER
-from statefold.sources.dataset import read_consumers, read_event_log, spread_if_small
+from statefold.sources.dataset import read_consumers, read_event_log
 
 QUALITY_REPORT_SQL = over_views(f"""
     SELECT *, violations = 0 AS passed,
@@ -44,7 +44,7 @@ CHECK_ACCURACY_SQL = over_views(f"""
 
 def check_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed email addresses in the events and in the table."""
-    events, stored = read_event_log(spark, data_dir), read_consumers(spark, data_dir)
+    events, stored = read_payloads(spark, data_dir), read_consumers(spark, data_dir)
     return quality.malformed_emails(events, stored)
 
 
@@ -57,7 +57,7 @@ CHECK_CONSISTENCY_SQL = over_views("""
 
 def check_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumers marked verified without a verification time, in the events and the table."""
-    events, stored = read_event_log(spark, data_dir), read_consumers(spark, data_dir)
+    events, stored = read_payloads(spark, data_dir), read_consumers(spark, data_dir)
     return quality.verified_without_time(events, stored)
 
 
@@ -94,7 +94,7 @@ _DECLARED_COLUMNS = " UNION ALL ".join(
 
 CHECK_SCHEMA_SQL = f"""
     SELECT column_name, declared_type, required,
-        starts_with(replace(lower(column_type), 'varchar', 'string'), declared_type) AS type_matches,
+        replace(lower(column_type), 'varchar', 'string') LIKE declared_type || '%' AS type_matches,
         null_count, type_matches AND NOT (required AND null_count > 0) AS passed
     FROM ({_DECLARED_COLUMNS}) JOIN (DESCRIBE consumers) USING (column_name)"""
 
@@ -111,7 +111,7 @@ REJECTED_EVENTS_SQL = over_views(
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every faulty event with all its faults, also those that a load would drop silently."""
-    return gate.rejected(spread_if_small(read_event_log(spark, data_dir)))
+    return gate.rejected(read_payloads(spark, data_dir))
 
 
 LIFECYCLE_AUDIT_SQL = over_views("""
@@ -149,7 +149,7 @@ PAYLOAD_KEY_DRIFT_SQL = over_views("""
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload keys and kinds of value that arrive each month, and which the table ignores."""
-    return quality.payload_keys_by_month(spread_if_small(read_event_log(spark, data_dir)))
+    return quality.payload_keys_by_month(read_payloads(spark, data_dir))
 
 
 CONFLICTING_EVENTS_SQL = over_views("""

@@ -92,6 +92,7 @@ def latest(batch: str, keys: str = "id") -> str:
 
 def check_results(batch: str, changes: str) -> str:
     """The eight checks on a batch and its changes."""
+    repeated_ids = f"(SELECT id FROM {changes} GROUP BY id HAVING count(*) > 1)"
     checks = [
         ("events", "completeness", "id", f"{batch} WHERE id IS NULL"),
         ("events", "completeness", "event", f"{batch} WHERE event IS NULL"),
@@ -100,7 +101,7 @@ def check_results(batch: str, changes: str) -> str:
         ("changes", "accuracy", "email", f"{changes} WHERE bad_email"),
         ("changes", "completeness", "id", f"{changes} WHERE id IS NULL"),
         ("changes", "consistency", "email_verified_at", f"{changes} WHERE inconsistent"),
-        ("changes", "uniqueness", "id", f"(SELECT 1 FROM {changes} GROUP BY id HAVING count() > 1)"),
+        ("changes", "uniqueness", "id", repeated_ids),
     ]
     rows = [
         f"SELECT {number} AS check_no, '{stage}' AS stage, '{name}' AS check_name, "
@@ -173,7 +174,8 @@ _VIEWS = {
     "runs": f"""(
     WITH given AS (
         SELECT run_id, {utc("started_at")} AS started_at,
-            [if(regexp_full_match(arg, '{_ARGUMENT}'), {time_of("arg")}, NULL) FOR arg IN args] AS times
+            [if(regexp_full_match(arg, '{_ARGUMENT}'), {time_of("arg")}, NULL)
+             FOR arg IN args] AS times
         FROM load_runs)
     SELECT run_id, started_at, row_number() OVER (ORDER BY started_at, run_id) AS turn,
         len(times) <= 2 AND list_count(times) = len(times) AS is_valid,

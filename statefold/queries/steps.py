@@ -10,11 +10,11 @@ from statefold.functions.values import named
 from statefold.operators import checks
 from statefold.operators.merge import RULES, UpdateRule, route, update
 from statefold.plans import events, load, state
-from statefold.queries.dates import CATCH_UP, HISTORY
+from statefold.queries.dates import CATCH_UP
 from statefold.queries.sql_views import CONSUMER_COLUMNS, over_views, within
-from statefold.queries.workspace import event_files
+from statefold.queries.workspace import event_files, read_history, read_payloads
 from statefold.schema import ADDRESS_COLUMNS, CONSUMER
-from statefold.sources.dataset import read_consumers, read_event_log, spread_if_small
+from statefold.sources.dataset import read_consumers, read_event_log
 from statefold.sources.json_lines import read_json_events
 
 SCAN_JSON_EVENTS_SQL = over_views("""
@@ -24,7 +24,7 @@ SCAN_JSON_EVENTS_SQL = over_views("""
 
 def scan_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a folder of JSON-lines files into envelopes, keeping corrupt lines visible."""
-    return read_json_events(spark, event_files(spark, data_dir))
+    return read_json_events(spark, event_files(spark, data_dir).path)
 
 
 FILTER_EVENT_INTERVAL_SQL = over_views(
@@ -115,7 +115,7 @@ TRANSFORM_EVENTS_SQL = over_views(f"SELECT {CONSUMER_COLUMNS} FROM log")
 
 def transform_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event as a typed row with the columns of the consumer table."""
-    return events.change_rows(spread_if_small(read_event_log(spark, data_dir)))
+    return events.change_rows(read_payloads(spark, data_dir))
 
 
 LATEST_PER_KEY_SQL = over_views(f"""
@@ -229,17 +229,12 @@ def latest_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.agg(F.max("event_time").alias("latest_at"))
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that a load without arguments would read."""
-    return events.in_interval(read_event_log(spark, data_dir), HISTORY)
-
-
 def _history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.latest_changes(read_history(spark, data_dir))
 
 
 def _payload_texts(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    log = spread_if_small(read_event_log(spark, data_dir))
+    log = read_payloads(spark, data_dir)
     return events.with_payload(log, *names).select("id", "timestamp", *names)
 
 

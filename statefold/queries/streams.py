@@ -17,7 +17,7 @@ from statefold.sources.dataset import (
 )
 from statefold.sources.json_lines import write_lines
 from statefold.sources.replay import deliveries
-from statefold.staging import new_folder
+from statefold.staging import ScratchFolder, new_folder
 from statefold.streaming.consumers import ConsumerSessions, SuppressionFeed, VerificationReminders
 from statefold.streaming.ingest import ChangeIngest, EventDeduplication, StateUpsert
 from statefold.streaming.job import StreamJob, stream_event_log, stream_lines
@@ -32,10 +32,11 @@ STREAM_INGEST_CHANGES_SQL = over_views(
 
 def stream_ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn arriving JSON event files into change rows, each line exactly once."""
-    job, inbox = ChangeIngest(spark, new_folder(spark, "changes")), new_folder(spark, "inbox")
-    for delivery in deliveries(read_event_lines(spark, data_dir), _DELIVERIES):
-        write_lines(spread_if_small(delivery), inbox)
-        job.catch_up(stream_lines(spark, inbox))
+    job = ChangeIngest(spark, new_folder(spark, "changes"))
+    with ScratchFolder(spark, "inbox") as inbox:
+        for delivery in deliveries(read_event_lines(spark, data_dir), _DELIVERIES):
+            write_lines(spread_if_small(delivery), inbox)
+            job.catch_up(stream_lines(spark, inbox))
     return job.result()
 
 
@@ -129,8 +130,8 @@ def stream_verification_reminders(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _replayed(job: StreamJob, data_dir: str) -> StreamJob:
-    inbox = new_folder(job.spark, "inbox")
-    for delivery in deliveries(read_event_log(job.spark, data_dir), _DELIVERIES):
-        spread_if_small(delivery).write.mode("append").parquet(inbox)
-        job.catch_up(stream_event_log(job.spark, inbox))
+    with ScratchFolder(job.spark, "inbox") as inbox:
+        for delivery in deliveries(read_event_log(job.spark, data_dir), _DELIVERIES):
+            spread_if_small(delivery).write.mode("append").parquet(inbox)
+            job.catch_up(stream_event_log(job.spark, inbox))
     return job

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statefold.plans.archive import EventArchive, without_redeliveries
+from statefold.plans.archive import without_redeliveries
 from statefold.queries.sql_views import over_views
-from statefold.queries.workspace import empty_table, event_files, stored_table
-from statefold.sources.dataset import read_event_log
-from statefold.sources.json_lines import read_json_events
+from statefold.queries.workspace import archived_events, empty_table, stored_table
+from statefold.sources.dataset import read_event_log, table_path
 from statefold.sources.table import StateTable
 from statefold.sources.versions import publish
 from statefold.staging import new_folder, stage
 
-STORED_CONSUMERS_SQL = over_views("FROM stored")
+SCAN_STATE_TABLE_SQL = over_views("FROM stored")
 
 
 def scan_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,11 +19,14 @@ def scan_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_table(spark, data_dir).read()
 
 
+WRITE_STATE_TABLE_SQL = SCAN_STATE_TABLE_SQL
+
+
 def write_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the consumers as a Parquet table, open it again, and copy it to an ORC table."""
     original = stored_table(spark, data_dir)
     reopened = StateTable.open(spark, original.name, original.location)
-    copy = empty_table(spark, file_format="orc")
+    copy = empty_table(spark, sized_for=table_path(data_dir, "consumers"), file_format="orc")
     copy.overwrite(reopened.read())
     return copy.read()
 
@@ -53,7 +55,8 @@ def truncate_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ARCHIVE_EVENTS_BY_MONTH_SQL = over_views("""
     SELECT date_trunc('month', event_time)::DATE AS event_month, count(*) AS event_count,
-        count(DISTINCT id) AS consumer_count, min(event_time) AS first_at, max(event_time) AS last_at
+        count(DISTINCT id) AS consumer_count,
+        min(event_time) AS first_at, max(event_time) AS last_at
     FROM feed WHERE is_object GROUP BY 1""")
 
 
@@ -74,12 +77,5 @@ def compact_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(compacted, new_folder(spark, "compacted-log"))
 
 
-def archived_events(spark: SparkSession, data_dir: str) -> EventArchive:
-    """A new archive of the dataset's JSON event files."""
-    archive = EventArchive(spark, new_folder(spark, "archive"))
-    archive.add(read_json_events(spark, event_files(spark, data_dir)), delivery="captured")
-    return archive
-
-
 def _rows_by_year(table: StateTable, name: str) -> DataFrame:
     return table.read().groupBy("created_at_year").agg(F.count("*").alias(name))

@@ -1,30 +1,59 @@
-"""Working copies for the jobs that write, so that the dataset itself stays as it is."""
+"""What the ready-made jobs start from. Those that write get copies, so the dataset stays as is."""
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from statefold.sources.dataset import read_consumers, read_event_lines
-from statefold.sources.json_lines import write_lines
-from statefold.sources.table import StateTable
-from statefold.staging import new_folder
+from statefold.plans.archive import EventArchive
+from statefold.plans.events import in_interval
+from statefold.queries.dates import HISTORY
+from statefold.sources.dataset import (
+    read_consumers,
+    read_event_lines,
+    read_event_log,
+    spread_if_small,
+    table_path,
+)
+from statefold.sources.json_lines import read_json_events, write_lines
+from statefold.sources.table import StateTable, bucket_count
+from statefold.staging import ScratchFolder, new_folder
+from statefold.storage import stored_bytes
 
 
-def empty_table(spark: SparkSession, file_format: str = "parquet") -> StateTable:
-    """A new consumer table."""
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that a load without arguments would read."""
+    return in_interval(read_event_log(spark, data_dir), HISTORY)
+
+
+def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log, for a job that parses the payload of most events."""
+    return spread_if_small(read_event_log(spark, data_dir))
+
+
+def empty_table(spark: SparkSession, sized_for: str, file_format: str = "parquet") -> StateTable:
+    """A new consumer table, with buckets for as much data as lies at the path ``sized_for``."""
     name, location = f"consumers_{uuid.uuid4().hex}", new_folder(spark, "consumers")
-    return StateTable.open(spark, name, location, file_format=file_format)
+    buckets = bucket_count(spark, stored_bytes(spark, sized_for))
+    return StateTable.open(spark, name, location, file_format=file_format, buckets=buckets)
 
 
 def stored_table(spark: SparkSession, data_dir: str) -> StateTable:
     """A new consumer table that holds the dataset's consumers."""
-    table = empty_table(spark)
+    table = empty_table(spark, sized_for=table_path(data_dir, "consumers"))
     table.overwrite(read_consumers(spark, data_dir))
     return table
 
 
-def event_files(spark: SparkSession, data_dir: str) -> str:
+def event_files(spark: SparkSession, data_dir: str) -> ScratchFolder:
     """A new folder that holds the dataset's captured lines as JSON-lines files."""
-    folder = new_folder(spark, "event-files")
-    write_lines(read_event_lines(spark, data_dir), folder)
+    folder = ScratchFolder(spark, "event-files")
+    write_lines(read_event_lines(spark, data_dir), folder.path)
     return folder
+
+
+def archived_events(spark: SparkSession, data_dir: str) -> EventArchive:
+    """A new archive of the dataset's JSON event files."""
+    archive = EventArchive(spark, new_folder(spark, "archive"))
+    with event_files(spark, data_dir) as folder:
+        archive.add(read_json_events(spark, folder), delivery="captured")
+    return archive

@@ -3,41 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from statefold.schema import CONSUMER, EVENT_LINES, EVENT_LOG, LOAD_RUNS
-from statefold.storage import file_size
+from statefold.storage import row_group_count
 
-_SMALL_BYTES_PER_CORE = 16 * 1024**2
+
+def table_path(data_dir: str, table: str) -> str:
+    """Where a dataset keeps a table, which may be one file or a folder of them."""
+    return f"{data_dir}/{table}.parquet"
 
 
 def read_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered events: the envelope as text, and ``received_at``."""
-    return spark.read.schema(EVENT_LOG).parquet(f"{data_dir}/consumer_events.parquet")
+    return spark.read.schema(EVENT_LOG).parquet(table_path(data_dir, "consumer_events"))
 
 
 def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A capture of delivered JSON-lines files, one row for each line."""
-    return spark.read.schema(EVENT_LINES).parquet(f"{data_dir}/event_lines.parquet")
+    return spark.read.schema(EVENT_LINES).parquet(table_path(data_dir, "event_lines"))
 
 
 def read_consumers(spark: SparkSession, data_dir: str, *, as_found: bool = False) -> DataFrame:
     """A snapshot of the consumer table; ``as_found`` takes the columns from the files."""
     reader = spark.read if as_found else spark.read.schema(CONSUMER)
-    return reader.parquet(f"{data_dir}/consumers.parquet")
+    return reader.parquet(table_path(data_dir, "consumers"))
 
 
 def read_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests to run the load: when each started, and its command-line arguments."""
-    return spark.read.schema(LOAD_RUNS).parquet(f"{data_dir}/load_runs.parquet")
+    return spark.read.schema(LOAD_RUNS).parquet(table_path(data_dir, "load_runs"))
 
 
 def spread_if_small(scan: DataFrame) -> DataFrame:
     """Deal a small table out to all cores before costly work on each row, such as parsing it.
 
-    A scan cannot split a row group, so a few small files would keep only a few cores busy. A table
-    with enough files or bytes to be scanned in parallel is returned as it is, without a shuffle.
+    A scan cannot split a row group. A table with enough of them to keep half the cores busy is
+    returned as it is, without a shuffle.
     """
     spark, files = scan.sparkSession, scan.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
-        return scan
-    is_small = sum(file_size(spark, file) for file in files) < cores * _SMALL_BYTES_PER_CORE
+    is_small = files and 2 * len(files) * row_group_count(spark, files[0]) < cores
     return scan.repartition(cores) if is_small else scan

@@ -1,4 +1,4 @@
-"""Event files: JSON lines, each an envelope with ``id``, ``reason``, ``timestamp`` and ``event``."""
+"""Event files: JSON lines, each an envelope of ``id``, ``reason``, ``timestamp`` and ``event``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from statefold.operators.flatten import with_parsed_json
 from statefold.schema import ENVELOPE
 
+# A carriage return ends no line: to JSON it is white space.
+LINE_BREAK = "\n"
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the files in ``folder``, as ``file_name`` and ``line_text``."""
-    return spark.read.text(folder).select("_metadata.file_name", F.col("value").alias("line_text"))
+    lines = spark.read.text(folder, lineSep=LINE_BREAK)
+    return lines.select("_metadata.file_name", F.col("value").alias("line_text"))
 
 
 def is_blank_line() -> Column:

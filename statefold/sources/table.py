@@ -5,6 +5,7 @@ therefore shuffles only the changes, and rewrites only the partitions that they
 go to a new version of the table's folder, and the catalog's partitions are then pointed at them.
 """
 
+import math
 import uuid
 from dataclasses import dataclass
 from posixpath import basename
@@ -20,6 +21,7 @@ from statefold.sources.versions import VersionedFolder
 from statefold.storage import list_matching
 
 FILE_FORMATS = ("parquet", "orc")
+_BUCKET_BYTES = 512 * 1024**2
 _LOCATION_PROPERTY = "statefold.location"
 
 
@@ -35,6 +37,11 @@ class TableLayout:
 CONSUMER_LAYOUT = TableLayout(CONSUMER, key="id", partition_column="created_at_year")
 
 
+def bucket_count(spark: SparkSession, expected_bytes: int = 0) -> int:
+    """Enough buckets to use every core, and to give each task of a merge a modest share."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(expected_bytes / _BUCKET_BYTES))
+
+
 @dataclass(frozen=True)
 class StateTable:
     """The current state of every key, readable by anyone as ``spark.table(name)``."""
@@ -61,12 +68,12 @@ class StateTable:
 
         The files decide what the table holds. So this also finishes a write that stopped before
         the catalog knew of it, and restores the table in a catalog that has never seen it.
-        ``buckets`` is the number of tasks that a merge runs in, by default the number of cores.
+        ``buckets`` is the number of tasks that a merge runs in; see :func:`bucket_count`.
         """
         if file_format not in FILE_FORMATS:
             raise ValueError(f"The format must be one of {FILE_FORMATS}, not {file_format!r}.")
         location = location.rstrip("/")
-        wanted = f"{file_format}-{buckets or spark.sparkContext.defaultParallelism}-buckets"
+        wanted = f"{file_format}-{buckets or bucket_count(spark)}-buckets"
         storage = _storage_in_use(spark, name, location) or wanted
         stored_format, stored_buckets, _ = storage.split("-")
         files = VersionedFolder(
@@ -95,6 +102,12 @@ class StateTable:
         self.files.replace_all(self.read().where(F.lit(False)))
         self._point_catalog_at_files()
 
+    def restore(self, version: int) -> None:
+        """Undo the writes since ``version``. This is a write as well, so it can be undone too."""
+        if version not in self.files.versions():
+            raise ValueError(f"{self.name} has no finished version {version}.")
+        self.overwrite(self.files.read(version))
+
     def merge(self, changes: DataFrame, policy: MergePolicy) -> int:
         """Upsert ``changes``, all or none, and return the number of keys that were new.
 

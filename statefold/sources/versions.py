@@ -59,6 +59,10 @@ class VersionedFolder:
         markers = list_matching(self.spark, f"{self.location}/{_VERSIONS}/_SUCCESS")
         return {_number(dirname(marker)): dirname(marker) for marker in markers}
 
+    def current_version(self) -> int:
+        """The number of the newest finished version; 0 before the first write."""
+        return max(self.versions(), default=0)
+
     def partitions(self, version: int | None = None) -> dict[str, str]:
         """The folder that holds each partition, by the partition's name, such as ``year=2024``."""
         pattern = "".join(f"/{column}=*" for column in self.partition_by)
@@ -73,11 +77,10 @@ class VersionedFolder:
         return found
 
     def obsolete_versions(self) -> list[str]:
-        """The folders that the current rows do not need, for a retention job to remove together."""
-        finished = list(self.versions().values())
-        last_reset = [folder for folder in finished if folder.endswith("-all")][-1:]
-        needed = [*self.partitions().values(), *last_reset]
-        newest = max(map(_number, finished), default=0)
+        """The folders that the current rows do not need, for a retention job to remove."""
+        resets = [folder for folder in self.versions().values() if folder.endswith("-all")]
+        needed = [*self.partitions().values(), *resets[-1:]]
+        newest = self.current_version()
         return [
             folder
             for folder in self._all_versions()

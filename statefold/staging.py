@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from statefold.storage import remove_on_exit
+from statefold.storage import resolve
 
 _WORD_BYTES = 8
 
@@ -34,6 +34,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+class ScratchFolder:
+    """A new folder in the shared one, kept until a ``with`` block or else the application ends."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self.path = new_folder(spark, label)
+        self._file_system, self._own_path = resolve(spark, self.path)
+        self._file_system.mkdirs(self._own_path)
+        self._file_system.deleteOnExit(self._own_path)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error) -> None:
+        self._file_system.delete(self._own_path, True)
+
+
 @dataclass(frozen=True)
 class Staged:
     """A stored intermediate result, and its size as measured while it was written."""
@@ -55,12 +71,11 @@ class Staged:
 def stage(frame: DataFrame) -> Staged:
     """Compute ``frame`` once and cut its lineage. The files go when the application ends."""
     spark = frame.sparkSession
-    folder = new_folder(spark, "stage")
+    folder = ScratchFolder(spark, "stage").path
     row_bytes = sum(_bytes_of(frame[field.name], field.dataType) for field in frame.schema)
     size = Observation()
     measured = frame.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
-    measured.write.parquet(folder)
-    remove_on_exit(spark, folder)
+    measured.write.mode("append").parquet(folder)
     totals = size.get
     stored = spark.read.schema(frame.schema).parquet(folder)
     return Staged(stored, totals["rows"], totals["bytes"] or 0)

@@ -7,22 +7,24 @@ from pyspark.sql import SparkSession
 
 def list_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def file_size(spark: SparkSession, file: str) -> int:
-    """The length in bytes of the file at a URI, as ``DataFrame.inputFiles`` gives it."""
-    file_system, path = _resolve(spark, unquote(file))
-    return file_system.getFileStatus(path).getLen()
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
 
 
-def remove_on_exit(spark: SparkSession, folder: str) -> None:
-    """Remove a scratch folder that this application has just made, when the application ends."""
-    file_system, path = _resolve(spark, folder)
-    file_system.deleteOnExit(path)
+def row_group_count(spark: SparkSession, file: str) -> int:
+    """The row groups of the Parquet file at a URI, as ``DataFrame.inputFiles`` gives it."""
+    file_system, path = resolve(spark, unquote(file))
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    return reader.readFooter(file_system.getConf(), path).getBlocks().size()
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's ``FileSystem`` and ``Path`` for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -56,12 +56,9 @@ class ConsumerSessions(RunningAggregate):
             .annotate(active_until=previous("last_at"))
             .annotate(session=running_sum(after_pause.cast("int")))
         )
-        return (
-            slots.rows()
-            .groupBy("id", "session")
-            .agg(*_combined_span(), ranked_status(F.max("last_change")["rank"]).alias("final_status"))
-            .drop("session")
-        )
+        final_status = ranked_status(F.max("last_change")["rank"]).alias("final_status")
+        sessions = slots.rows().groupBy("id", "session").agg(*_combined_span(), final_status)
+        return sessions.drop("session")
 
 
 class SuppressionFeed(RunningAggregate):

@@ -19,7 +19,7 @@ from statefold.plans.events import (
     timed_events,
     with_event_time,
 )
-from statefold.plans.gate import with_faults
+from statefold.plans.gate import rejected, with_faults
 from statefold.plans.state import LAST_LOAD_WINS
 from statefold.schema import CONSUMER, EVENT_LOG, text_struct
 from statefold.sources.json_lines import is_blank_line, with_envelope
@@ -56,11 +56,11 @@ class ChangeIngest(StreamJob):
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Store one batch of lines."""
-        with cached(with_event_time(with_envelope(lines.where(~is_blank_line())))) as parsed:
-            problem = F.when(F.col("is_object"), "untimed").otherwise("corrupt")
-            unusable = parsed.where("event_time IS NULL").withColumn("problem", problem)
-            self._changes.write(change_rows(timed_events(parsed)), batch_id)
-            self._unusable.write(unusable, batch_id)
+        parsed = with_event_time(with_envelope(lines.where(~is_blank_line())))
+        problem = F.when(F.col("is_object"), "untimed").otherwise("corrupt")
+        unusable = parsed.where("event_time IS NULL").withColumn("problem", problem)
+        self._changes.write(change_rows(timed_events(parsed)), batch_id)
+        self._unusable.write(unusable, batch_id)
 
     def result(self) -> DataFrame:
         return self._changes.read().drop("batch_id")
@@ -89,15 +89,13 @@ class StateUpsert(StreamJob):
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         """Merge one batch of events."""
-        with cached(with_faults(events, "source", "agent")) as examined:
-            self._rejected.write(examined.where("faults <> ''"), batch_id)
-            usable = status_events(examined.where("faults = ''"))
-            ranked = usable.withColumn("rank", status_rank(F.col("status")))
-            order = ["event_time", "rank", "source", "agent"]
-            greatest = latest_per_key(ranked, ["id"], order, carry=["reason", "event"])
-            changes = change_rows(greatest.drop("source", "agent"))
-            with cached(self._table.align(changes)) as aligned:
-                self._table.merge(aligned, GREATEST_WINS)
+        self._rejected.write(rejected(events), batch_id)
+        usable = with_faults(status_events(events), "source", "agent").where("faults = ''")
+        ranked = usable.withColumn("rank", status_rank(F.col("status")))
+        order = ["event_time", "rank", "source", "agent"]
+        greatest = latest_per_key(ranked, ["id"], order, carry=["reason", "event"])
+        with cached(self._table.align(change_rows(greatest.drop("source", "agent")))) as changes:
+            self._table.merge(changes, GREATEST_WINS)
 
     def result(self) -> DataFrame:
         return self._table.read()

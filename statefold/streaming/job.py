@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from statefold.operators.latest import latest_per_key
 from statefold.schema import EVENT_LOG
+from statefold.sources.json_lines import LINE_BREAK
 from statefold.sources.versions import VersionedFolder
 
 _STATE_ON_DISK = {
@@ -29,7 +31,7 @@ def stream_event_log(spark: SparkSession, folder: str, **options: str) -> DataFr
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The ``line_text`` of JSON-lines files as they arrive."""
-    return spark.readStream.options(**options).text(folder).withColumnRenamed("value", "line_text")
+    return spark.readStream.options(**options).text(folder, lineSep=LINE_BREAK).toDF("line_text")
 
 
 class StreamJob(ABC):
@@ -72,6 +74,10 @@ class BatchOutput:
         """Store the rows of one batch."""
         self._files.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
 
+    def condense(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows`` under one batch, in place of all batches so far."""
+        self._files.replace_all(rows.withColumn("batch_id", F.lit(batch_id)))
+
     def read(self) -> DataFrame:
         """The rows of all batches, with their ``batch_id``."""
         return self._files.read()
@@ -86,25 +92,33 @@ class RunningAggregate(StreamJob):
 
     keys: tuple[str, ...]
 
+    # After this many batches the stored rows are rewritten without the superseded ones.
+    condense_every = 100
+
     @abstractmethod
     def aggregate(self, events: DataFrame) -> DataFrame:
         """The events aggregated by ``keys``."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        updates = self._updates(stream)
-        return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(updates.write)
+        return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self.store)
+
+    def store(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the new totals of the groups that one batch changed."""
+        if batch_id and batch_id % self.condense_every == 0:
+            self._updates.condense(self.totals(), batch_id - 1)
+        self._updates.write(changed, batch_id)
 
     def totals(self) -> DataFrame:
         """The current row of each group."""
-        no_events = self.spark.read.schema(EVENT_LOG).parquet()
-        updates = self._updates(no_events).read()
-        return latest_per_key(updates, self.keys, ["batch_id"]).drop("batch_id")
+        return latest_per_key(self._updates.read(), self.keys, ["batch_id"]).drop("batch_id")
 
     def result(self) -> DataFrame:
         return self.totals()
 
-    def _updates(self, events: DataFrame) -> BatchOutput:
-        return BatchOutput(self.spark, f"{self.location}/updates", self.aggregate(events).schema)
+    @cached_property
+    def _updates(self) -> BatchOutput:
+        schema = self.aggregate(self.spark.createDataFrame([], EVENT_LOG)).schema
+        return BatchOutput(self.spark, f"{self.location}/updates", schema)
 
 
 @contextmanager
