@@ -28,12 +28,19 @@ def behaviour_segments(events: DataFrame, segments: int = 5, seed: int = 0) -> D
         return counts.frame.withColumn("segment", F.lit(0))
 
     point = [F.log1p(name) for name in tallies]
-    distinct_points = stage(counts.frame.groupBy(*tallies).count().orderBy(*tallies)).frame
+    distinct = counts.frame.groupBy(*tallies).count().orderBy(*tallies)
+    weighted = stage(distinct.select(F.array(*point).alias("point"), "count"))
+    centres = sorted(_centres(weighted, segments, seed), key=sum)
+    return counts.frame.withColumn("segment", _nearest(point, centres))
+
+
+def _centres(weighted: Staged, segments: int, seed: int) -> list[list[float]]:
+    if weighted.row_count <= segments:
+        return [row.point for row in weighted.frame.collect()]
     model = KMeans(
         k=segments, weightCol="count", seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED_WITHIN
-    ).fit(distinct_points.withColumn("features", array_to_vector(F.array(*point))))
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
-    return counts.frame.withColumn("segment", _nearest(point, centres))
+    ).fit(weighted.frame.withColumn("features", array_to_vector("point")))
+    return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:

@@ -103,8 +103,10 @@ class Timeline:
         Null is a key like any other, and without ``keys`` all rows form one sequence. The rows are
         staged here, because the slices and their summaries each read them.
         """
+        if not keys:
+            return cls.of(rows.withColumn("_all", F.lit(True)), ["_all"], order)
         staged = stage(rows)
-        key_hash, place = F.xxhash64(_key(keys)), F.struct(*order)
+        key_hash, place = F.xxhash64(*keys), F.struct(*order)
         # Rows that could be sent to every task are few enough for one task to sort.
         cuts = None if staged.fits_broadcast else _cuts(staged, key_hash, place)
         if cuts is None or not cuts.row_count:
@@ -127,7 +129,8 @@ class Timeline:
             final = {name: scan.combine(within[name], F.lit(None)) for name, scan in scans.items()}
             return self.with_columns(**final)
         own = self.sliced.withColumns(within)
-        same_slice = (_key(self.keys) == F.col("_key")) & (F.col("_slice") == F.col("_heir"))
+        # Structs are equal where their nulls are, so null keys join.
+        same_slice = (F.struct(*self.keys) == F.col("_key")) & (F.col("_slice") == F.col("_heir"))
         joined = own.join(F.broadcast(self._inherited(scans)), same_slice, "left")
         final = {
             name: scan.combine(F.col(name), F.col(f"_inherited_{name}"))
@@ -145,7 +148,7 @@ class Timeline:
 
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self.sliced.drop("_slice", "_is_cut")
+        return self.sliced.drop("_slice", "_is_cut", "_all")
 
     def _inherited(self, scans: dict[str, Scan]) -> DataFrame:
         """One row for each slice of a cut key. That is two for each cut at most."""
@@ -160,12 +163,7 @@ class Timeline:
             scan.across(F.col(name), slices).alias(f"_inherited_{name}")
             for name, scan in scans.items()
         ]
-        return summaries.select(_key(self.keys).alias("_key"), "_heir", *inherited)
-
-
-def _key(keys: Sequence[str]) -> Column:
-    """The key as one value. Structs are equal where their nulls are, so null keys join."""
-    return F.struct(*keys) if keys else F.lit(True)
+        return summaries.select(F.struct(*self.keys).alias("_key"), "_heir", *inherited)
 
 
 def _cuts(rows: Staged, key_hash: Column, place: Column) -> Staged:
