@@ -1,19 +1,20 @@
 """Comparing Spark results with DuckDB's, as typed bags of rows."""
 
 import math
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("consumer_events", "event_lines", "consumers", "load_runs")
+from tests.samples import SCHEMAS
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with the dataset's tables as views."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in SCHEMAS:
         path = Path(data_dir, f"{table}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
@@ -49,6 +50,18 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(row.values()) for row in records(result)]
 
 
+def keyed(result: DataFrame | pa.Table, *key: str) -> dict:
+    """The rows by their key, which must not repeat."""
+    rows = records(result)
+    by_key = {itemgetter(*key)(row): row for row in rows}
+    assert len(by_key) == len(rows), f"{key} is not unique"
+    return by_key
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names, types and rows, in any order; floats may differ in their last digits."""
     actual, expected = plain(actual), plain(expected)
