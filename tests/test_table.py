@@ -145,11 +145,11 @@ def test_buckets_grow_with_the_table(spark):
 def test_archive_doubles_nothing_and_keeps_corrupt_lines_apart(spark, tmp_path):
     events = [event("c1", "Enabled", time) for time in (JUNE, FEBRUARY, FEBRUARY, MARCH)]
     # The last line is made up to be corrupt.
-    (tmp_path / "day.json").write_text("\n".join([*map(json_line, events), "{}", '{"id": "cut']))
+    (tmp_path / "day.json").write_text("\n".join([*map(json_line, events), "{}", '{"cut']))
     archive = EventArchive(spark, str(tmp_path / "archive"))
     for delivery in ("monday", "monday", "tuesday"):
         archive.add(read_json_events(spark, str(tmp_path / "day.json")), delivery)
 
     assert archive.events().count() == 10
     assert archive.events(Interval(FEBRUARY, MARCH)).count() == 6
-    assert tuples(archive.corrupt_lines()) == [("monday", '{"id": "cut'), ("tuesday", '{"id": "cut')]
+    assert tuples(archive.corrupt_lines()) == [("monday", '{"cut'), ("tuesday", '{"cut')]
