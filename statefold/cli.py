@@ -10,8 +10,10 @@ from statefold.plans.load import QualityError, load, load_with_quarantine
 from statefold.plans.state import LAST_LOAD_WINS, NEWEST_WINS
 from statefold.queries.catalog import JOBS
 from statefold.session import build_session
+from statefold.sources.arrivals import stream_json_events
 from statefold.sources.json_lines import read_json_events
 from statefold.sources.table import FILE_FORMATS, StateTable
+from statefold.streaming.ingest import StateUpsert
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -50,6 +52,18 @@ def _load(options: Namespace) -> None:
     _print_version(table)
 
 
+def _follow(options: Namespace) -> None:
+    """Merge the event files that have arrived since the last time, whatever their events' times."""
+    table = _open_table(options, file_format=options.format, buckets=options.buckets)
+    job = StateUpsert(table, options.progress)
+    events = stream_json_events(table.spark, options.events)
+    if options.every:
+        job.start(events, processingTime=f"{options.every} seconds").awaitTermination()
+    else:
+        job.catch_up(events)
+    _print_version(table)
+
+
 def _truncate(options: Namespace) -> None:
     """Remove every row of the table, and keep the table."""
     table = _open_table(options)
@@ -103,22 +117,30 @@ def _parser() -> ArgumentParser:
             own.add_argument("--table", default="consumers", help="its name (default: consumers)")
         return own.add_argument
 
+    def add_source(add: Callable) -> None:
+        add("--events", required=True, metavar="FOLDER", help="the JSON-lines event files")
+        add("--format", choices=FILE_FORMATS, default="parquet", help="the format of a new table")
+        add("--buckets", type=int, help="the buckets of a new table (default: one for each core)")
+
     add = command("load", _load, on_table=True)
+    add_source(add)
     add(
         "times",
         nargs="*",
         metavar="TIME",
         help="start and end in UTC, as 'yyyy-MM-dd HH:mm:ss' (default: 2020-01-01 and now)",
     )
-    add("--events", required=True, metavar="FOLDER", help="the JSON-lines event files")
-    add("--format", choices=FILE_FORMATS, default="parquet", help="the format of a new table")
-    add("--buckets", type=int, help="the buckets of a new table (default: one for each core)")
     add("--newest-wins", action="store_true", help="never let an event overwrite a newer row")
     add("--quarantine", metavar="FOLDER", help="set faulty events aside here and load the rest")
     add("--strict", action="store_true", help="refuse nulls in the table's NOT NULL columns")
     add("--max-age", type=_hours, metavar="HOURS", help="demand an event this close to the end")
     add("--no-preview", action="store_true", help="keep rows, and so personal data, out of the log")
 
+    add = command("follow", _follow, on_table=True)
+    add_source(add)
+    add("--progress", required=True, metavar="FOLDER", help="where progress and faulty events go")
+    add("--every", type=int, metavar="SECONDS", help="keep running, and look this often")
+
     command("truncate", _truncate, on_table=True)
 
     add = command("restore", _restore, on_table=True)

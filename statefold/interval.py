@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Self
 
+# Where a load without arguments begins, and how its arguments are written: yyyy-MM-dd HH:mm:ss.
 DEFAULT_START = datetime(2020, 1, 1, tzinfo=UTC)
 ARGUMENT_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 MAX_ARGUMENTS = 2

@@ -57,32 +57,23 @@ def net_changes(changes: DataFrame, policy: MergePolicy, order: Sequence[str]) -
     """
     if policy.guard != MergePolicy.guard:
         raise ValueError("Guarded changes depend on the stored row and cannot be combined.")
-    columns = [name for name in changes.columns if name not in (policy.key, *order)]
-    position = F.struct(*order).alias("_position")
-
-    def last_under(rule: UpdateRule) -> Column:
-        assigned = F.when(F.array_contains(RULES, rule.name), F.struct(position, *rule.columns))
-        return F.max(assigned).alias(rule.name)
-
-    def final_value(column: str) -> Column:
-        writers = [F.col("_last")[rule.name] for rule in policy.rules_setting(column)]
-        writes = [
-            F.struct(change["_position"].alias("position"), change[column].alias("value"))
-            for change in (F.col("_first"), *writers)
-        ]
-        return F.array_max(F.array(*writes))["value"].alias(column)
-
-    deciding = (
+    columns_by_rules: dict[tuple[str, ...], list[str]] = {}
+    for name in changes.drop(policy.key, *order).columns:
+        rules = tuple(rule.name for rule in policy.rules_setting(name))
+        columns_by_rules.setdefault(rules, []).append(name)
+
+    followed, deciding = F.col(RULES)[0], {}
+    for rules, columns in columns_by_rules.items():
+        change = F.struct(*order, F.struct(*columns).alias("_values"))
+        last_or_first = F.coalesce(F.max(F.when(followed.isin(*rules), change)), F.min(change))
+        deciding[f"_group{len(deciding)}"] = last_or_first["_values"]
+
+    applied = [F.when(F.bool_or(followed == rule.name), rule.name) for rule in policy.rules]
+    return (
         route(changes, policy)
         .groupBy(policy.key)
-        .agg(
-            F.min(F.struct(position, *columns)).alias("_first"),
-            F.struct(*map(last_under, policy.rules)).alias("_last"),
-        )
-    )
-    applied = [F.when(F.col("_last")[rule.name].isNotNull(), rule.name) for rule in policy.rules]
-    return deciding.select(
-        policy.key, *map(final_value, columns), F.array_compact(F.array(*applied)).alias(RULES)
+        .agg(*named(deciding), F.array_compact(F.array(*applied)).alias(RULES))
+        .select(policy.key, *[f"{group}.*" for group in deciding], RULES)
     )
 
 

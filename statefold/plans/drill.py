@@ -17,13 +17,13 @@ class WriteInterrupted(Exception):
 
 
 def failing_mid_write(table: StateTable) -> StateTable:
-    """``table``, except that a merge leaves half its files behind and raises."""
+    """``table``, except that a merge leaves some of its files behind and raises."""
     return replace(table, files=_DyingFolder(**vars(table.files)))
 
 
 class _DyingFolder(VersionedFolder):
     def replace_partitions(self, rows: DataFrame, save: Save = DataFrameWriter.save) -> None:
-        """Leave what a crash would: the files of some tasks in place, and no marker."""
-        finished_tasks = rows.where(F.spark_partition_id() % 2 == 0)
+        """Leave what a crash would: the files of all tasks but one in place, and no marker."""
+        finished_tasks = rows.where(F.spark_partition_id() > 0)
         save(self.next_writer(finished_tasks, "some").option(SUCCESS_MARKER_OPTION, "false"))
         raise WriteInterrupted(f"Stopped while writing to {self.location}.")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statefold.queries.dates import NOW
 from statefold.queries.sql_views import CONSUMER_COLUMNS, address_of, over_views
 from statefold.queries.workspace import stored_table
+from statefold.sources.arrivals import stream_event_log, stream_lines
 from statefold.sources.dataset import (
     read_consumers,
     read_event_lines,
@@ -20,7 +21,7 @@ from statefold.sources.replay import deliveries
 from statefold.staging import ScratchFolder, new_folder
 from statefold.streaming.consumers import ConsumerSessions, SuppressionFeed, VerificationReminders
 from statefold.streaming.ingest import ChangeIngest, EventDeduplication, StateUpsert
-from statefold.streaming.job import StreamJob, stream_event_log, stream_lines
+from statefold.streaming.job import StreamJob
 from statefold.streaming.monitors import HourlyStatusCounts, QualityAlerts
 
 _DELIVERIES = 3

@@ -42,6 +42,7 @@ LOAD_RUNS = StructType(
 ADDRESS_COLUMNS = ("address_line1", "address_line2", "address_city", "address_state", "address_zip")
 VERIFICATION_COLUMNS = ("email_verification_status", "email_verified_at")
 
+# The columns of the consumer table. NOT NULL is declared, but only a strict load enforces it.
 CONSUMER = StructType(
     [
         StructField("id", StringType(), nullable=False),

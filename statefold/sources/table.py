@@ -120,6 +120,7 @@ class StateTable:
 
         # A key stays in the partition that it is stored in, whatever its change says.
         homes = stored.select(key, F.col(partition).alias("_home"))
+        # One number comes back for each partition that the changes touch.
         new_keys = dict(
             effective.join(homes.hint("merge"), key, "left")
             .groupBy(F.coalesce("_home", partition))

@@ -17,6 +17,12 @@ def stored_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def is_mounted(spark: SparkSession, location: str) -> bool:
+    """Whether a location is reached through the operating system, rather than HDFS or a store."""
+    file_system, _ = resolve(spark, location)
+    return file_system.getUri().getScheme() == "file"
+
+
 def row_group_count(spark: SparkSession, file: str) -> int:
     """The row groups of the Parquet file at a URI, as ``DataFrame.inputFiles`` gives it."""
     file_system, path = resolve(spark, unquote(file))

@@ -12,8 +12,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from statefold.operators.latest import latest_per_key
 from statefold.schema import EVENT_LOG
-from statefold.sources.json_lines import LINE_BREAK
 from statefold.sources.versions import VersionedFolder
+from statefold.storage import is_mounted
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,15 +23,15 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-
-def stream_event_log(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Events as they arrive in Parquet files; ``maxBytesPerTrigger`` bounds a batch."""
-    return spark.readStream.schema(EVENT_LOG).options(**options).parquet(folder)
-
-
-def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The ``line_text`` of JSON-lines files as they arrive."""
-    return spark.readStream.options(**options).text(folder, lineSep=LINE_BREAK).toDF("line_text")
+# A mounted disk has atomic renames and Hadoop's checksums as it is. Spark's own means for both
+# would start several shell commands for each small file there.
+_PROGRESS_ON_MOUNTED_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 class StreamJob(ABC):
@@ -55,7 +55,11 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job with a Spark trigger, such as ``processingTime="1 minute"``."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.location}/progress")
-        with _defaults(self.spark, _STATE_ON_DISK if self.large_state else {}):
+        settings = {
+            **(_STATE_ON_DISK if self.large_state else {}),
+            **(_PROGRESS_ON_MOUNTED_DISK if is_mounted(self.spark, self.location) else {}),
+        }
+        with _defaults(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             # No test runs long enough to repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "3",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.debug.maxToStringFields": "100",
@@ -37,6 +38,7 @@ def large_scale_spark(spark):
     """A session in which nothing counts as small, and whose time zone is not UTC."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     return session
 

@@ -152,10 +152,12 @@ def command(spark, table_name, tmp_path):
         event("c2", "Enabled", MARCH),
         event("c3", None, MARCH),
     ]
-    (tmp_path / "events.json").write_text("\n".join(map(json_line, events)))
+    folder = tmp_path / "events"
+    folder.mkdir()
+    (folder / "first.json").write_text("\n".join(map(json_line, events)))
 
     def run(name: str, *arguments) -> int:
-        source = ["--events", tmp_path / "events.json", "--buckets", 2] if name == "load" else []
+        source = ["--events", folder, "--buckets", 2] if name in ("load", "follow") else []
         target = ["--table", table_name, "--location", tmp_path / "table"]
         return main([str(argument) for argument in (name, *target, *source, *arguments)])
 
@@ -181,6 +183,18 @@ def test_command_line_reports_a_failed_check(spark, command, table_name, tmp_pat
     assert statuses(spark.table(table_name)) == {"c1": "disabled", "c2": "enabled"}
 
 
+def test_command_line_follows_arriving_files(spark, command, table_name, tmp_path):
+    assert command("follow", "--progress", tmp_path / "job") == 0
+    assert statuses(spark.table(table_name)) == {"c1": "disabled", "c2": "enabled"}
+
+    lines = [json_line(event(id, "Updated", FEBRUARY + DAY)) for id in ("c1", "c2")]
+    (tmp_path / "events" / "second.json").write_text("\n".join([*lines, "made-up corrupt line"]))
+    assert command("follow", "--progress", tmp_path / "job") == 0
+    assert statuses(spark.table(table_name)) == {"c1": "closed", "c2": "enabled"}
+    rejected = spark.read.parquet(str(tmp_path / "job" / "rejected"))
+    assert tuples(rejected.select("id", "event")) == [("c3", "{}"), (None, "made-up corrupt line")]
+
+
 @pytest.mark.parametrize("times", [["2024-02-01"], [JUNE, FEBRUARY, MARCH]])
 def test_command_line_refuses_bad_times_before_it_creates_anything(command, tmp_path, times):
     with pytest.raises(SystemExit, match="2"):

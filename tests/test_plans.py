@@ -69,3 +69,4 @@ def test_only_a_table_with_few_row_groups_is_spread(spark, data_dir, tmp_path):
     log = pq.read_table(f"{data_dir}/consumer_events.parquet")
     pq.write_table(log, tmp_path / "consumer_events.parquet", row_group_size=2)
     assert "Exchange" not in physical_plan(spread_if_small(read_event_log(spark, str(tmp_path))))
+    assert "Exchange" in physical_plan(spread_if_small(read_event_log(spark, data_dir)))

@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from statefold.schema import EVENT_LOG
+from statefold.sources.arrivals import stream_event_log, stream_lines
 from statefold.streaming.consumers import ConsumerSessions, VerificationReminders
 from statefold.streaming.ingest import ChangeIngest, EventDeduplication, StateUpsert
-from statefold.streaming.job import StreamJob, stream_event_log, stream_lines
+from statefold.streaming.job import StreamJob
 from statefold.streaming.monitors import HourlyStatusCounts
 from tests.compare import records, tuples
 from tests.samples import FEBRUARY, JUNE, MARCH, arrow_table, event, json_line, verification
