@@ -32,7 +32,7 @@ from statefold.queries.workspace import (
     stored_table,
 )
 from statefold.schema import ADDRESS_COLUMNS, VERIFICATION_COLUMNS
-from statefold.sources.dataset import read_consumers, read_event_log, read_load_runs, table_path
+from statefold.sources.dataset import read_consumers, read_event_log, read_load_runs, table_bytes
 from statefold.sources.json_lines import read_json_events
 from statefold.sources.table import StateTable
 from statefold.sources.versions import publish
@@ -72,7 +72,7 @@ INITIAL_LOAD_SQL = over_views(f"FROM {loaded(_NO_ROWS, 'feed', HISTORY)}")
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first load, without arguments: create the table and fill it from the event files."""
-    table = empty_table(spark, sized_for=table_path(data_dir, "event_lines"))
+    table = empty_table(spark, table_bytes(spark, data_dir, "event_lines"))
     with event_files(spark, data_dir) as folder:
         try_load(table, read_json_events(spark, folder), Interval.from_arguments([], NOW))
     return table.read()

@@ -10,12 +10,7 @@ from statefold.queries.dates import NOW
 from statefold.queries.sql_views import CONSUMER_COLUMNS, address_of, over_views
 from statefold.queries.workspace import stored_table
 from statefold.sources.arrivals import stream_event_log, stream_lines
-from statefold.sources.dataset import (
-    read_consumers,
-    read_event_lines,
-    read_event_log,
-    spread_if_small,
-)
+from statefold.sources.dataset import read_consumers, read_event_lines, read_event_log, table_bytes
 from statefold.sources.json_lines import write_lines
 from statefold.sources.replay import deliveries
 from statefold.staging import ScratchFolder, new_folder
@@ -34,9 +29,10 @@ STREAM_INGEST_CHANGES_SQL = over_views(
 def stream_ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn arriving JSON event files into change rows, each line exactly once."""
     job = ChangeIngest(spark, new_folder(spark, "changes"))
+    feed, size = read_event_lines(spark, data_dir), table_bytes(spark, data_dir, "event_lines")
     with ScratchFolder(spark, "inbox") as inbox:
-        for delivery in deliveries(read_event_lines(spark, data_dir), _DELIVERIES):
-            write_lines(spread_if_small(delivery), inbox)
+        for delivery in deliveries(feed, size, _DELIVERIES):
+            write_lines(delivery, inbox)
             job.catch_up(stream_lines(spark, inbox))
     return job.result()
 
@@ -131,8 +127,10 @@ def stream_verification_reminders(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _replayed(job: StreamJob, data_dir: str) -> StreamJob:
-    with ScratchFolder(job.spark, "inbox") as inbox:
-        for delivery in deliveries(read_event_log(job.spark, data_dir), _DELIVERIES):
-            spread_if_small(delivery).write.mode("append").parquet(inbox)
-            job.catch_up(stream_event_log(job.spark, inbox))
+    spark = job.spark
+    feed, size = read_event_log(spark, data_dir), table_bytes(spark, data_dir, "consumer_events")
+    with ScratchFolder(spark, "inbox") as inbox:
+        for delivery in deliveries(feed, size, _DELIVERIES):
+            delivery.write.mode("append").parquet(inbox)
+            job.catch_up(stream_event_log(spark, inbox))
     return job

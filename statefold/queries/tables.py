@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from statefold.plans.archive import without_redeliveries
 from statefold.queries.sql_views import over_views
 from statefold.queries.workspace import archived_events, empty_table, stored_table
-from statefold.sources.dataset import read_event_log, table_path
+from statefold.sources.dataset import read_event_log, table_bytes
 from statefold.sources.table import StateTable
 from statefold.sources.versions import publish
 from statefold.staging import new_folder, stage
@@ -26,7 +26,7 @@ def write_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the consumers as a Parquet table, open it again, and copy it to an ORC table."""
     original = stored_table(spark, data_dir)
     reopened = StateTable.open(spark, original.name, original.location)
-    copy = empty_table(spark, sized_for=table_path(data_dir, "consumers"), file_format="orc")
+    copy = empty_table(spark, table_bytes(spark, data_dir, "consumers"), file_format="orc")
     copy.overwrite(reopened.read())
     return copy.read()
 

@@ -12,12 +12,11 @@ from statefold.sources.dataset import (
     read_event_lines,
     read_event_log,
     spread_if_small,
-    table_path,
+    table_bytes,
 )
 from statefold.sources.json_lines import read_json_events, write_lines
 from statefold.sources.table import StateTable, bucket_count
 from statefold.staging import ScratchFolder, new_folder
-from statefold.storage import stored_bytes
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,16 +29,16 @@ def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(read_event_log(spark, data_dir))
 
 
-def empty_table(spark: SparkSession, sized_for: str, file_format: str = "parquet") -> StateTable:
-    """A new consumer table, with buckets for as much data as lies at the path ``sized_for``."""
+def empty_table(spark: SparkSession, byte_count: int, file_format: str = "parquet") -> StateTable:
+    """A new consumer table, with buckets for ``byte_count`` bytes."""
     name, location = f"consumers_{uuid.uuid4().hex}", new_folder(spark, "consumers")
-    buckets = bucket_count(spark, stored_bytes(spark, sized_for))
+    buckets = bucket_count(spark, byte_count)
     return StateTable.open(spark, name, location, file_format=file_format, buckets=buckets)
 
 
 def stored_table(spark: SparkSession, data_dir: str) -> StateTable:
     """A new consumer table that holds the dataset's consumers."""
-    table = empty_table(spark, sized_for=table_path(data_dir, "consumers"))
+    table = empty_table(spark, table_bytes(spark, data_dir, "consumers"))
     table.overwrite(read_consumers(spark, data_dir))
     return table
 

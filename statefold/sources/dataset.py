@@ -3,33 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from statefold.schema import CONSUMER, EVENT_LINES, EVENT_LOG, LOAD_RUNS
-from statefold.storage import row_group_count
-
-
-def table_path(data_dir: str, table: str) -> str:
-    """Where a dataset keeps a table, which may be one file or a folder of them."""
-    return f"{data_dir}/{table}.parquet"
+from statefold.storage import row_group_count, stored_bytes
 
 
 def read_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered events: the envelope as text, and ``received_at``."""
-    return spark.read.schema(EVENT_LOG).parquet(table_path(data_dir, "consumer_events"))
+    return spark.read.schema(EVENT_LOG).parquet(_path(data_dir, "consumer_events"))
 
 
 def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A capture of delivered JSON-lines files, one row for each line."""
-    return spark.read.schema(EVENT_LINES).parquet(table_path(data_dir, "event_lines"))
+    return spark.read.schema(EVENT_LINES).parquet(_path(data_dir, "event_lines"))
 
 
 def read_consumers(spark: SparkSession, data_dir: str, *, as_found: bool = False) -> DataFrame:
     """A snapshot of the consumer table; ``as_found`` takes the columns from the files."""
     reader = spark.read if as_found else spark.read.schema(CONSUMER)
-    return reader.parquet(table_path(data_dir, "consumers"))
+    return reader.parquet(_path(data_dir, "consumers"))
 
 
 def read_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests to run the load: when each started, and its command-line arguments."""
-    return spark.read.schema(LOAD_RUNS).parquet(table_path(data_dir, "load_runs"))
+    return spark.read.schema(LOAD_RUNS).parquet(_path(data_dir, "load_runs"))
+
+
+def table_bytes(spark: SparkSession, data_dir: str, table: str) -> int:
+    """The stored size of a table, which may be one file or a folder of them."""
+    return stored_bytes(spark, _path(data_dir, table))
 
 
 def spread_if_small(scan: DataFrame) -> DataFrame:
@@ -42,3 +42,7 @@ def spread_if_small(scan: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     is_small = files and 2 * len(files) * row_group_count(spark, files[0]) < cores
     return scan.repartition(cores) if is_small else scan
+
+
+def _path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"

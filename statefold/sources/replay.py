@@ -1,24 +1,28 @@
 """Replaying a stored feed as arriving files, to backfill a streaming job or to try one out."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SPLIT_ACCURACY = 100
+_SCAN_TASK_BYTES = 128 * 1024**2
 
 
-def deliveries(rows: DataFrame, count: int) -> Iterator[DataFrame]:
-    """All of ``rows`` in ``count`` parts of about equal size, in the order they were received."""
+def deliveries(feed: DataFrame, byte_count: int, count: int) -> list[DataFrame]:
+    """All of a ``feed`` of ``byte_count`` bytes in ``count`` even parts, in order of receipt."""
     shares = [part / count for part in range(1, count)]
     cuts = []
     if shares:
         quantiles = F.percentile_approx(F.unix_micros("received_at"), shares, _SPLIT_ACCURACY)
-        cuts = rows.agg(quantiles).first()[0] or []
+        cuts = feed.agg(quantiles).first()[0] or []
 
-    received_at, remaining = F.col("received_at"), rows
+    received_at, parts, remaining = F.col("received_at"), [], feed
     for micros in cuts:
         cut = F.timestamp_micros(F.lit(micros))
-        yield remaining.where(received_at.isNull() | (received_at <= cut))
-        remaining = rows.where(received_at > cut)
-    yield remaining
+        parts.append(remaining.where(received_at.isNull() | (received_at <= cut)))
+        remaining = feed.where(received_at > cut)
+    parts.append(remaining)
+
+    # A part of a small feed lies in a few tasks' input, and would keep only as many cores busy.
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    is_small = byte_count / count < cores * _SCAN_TASK_BYTES
+    return [part.repartition(cores) if is_small else part for part in parts]

@@ -55,17 +55,24 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job with a Spark trigger, such as ``processingTime="1 minute"``."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.location}/progress")
-        settings = {
-            **(_STATE_ON_DISK if self.large_state else {}),
-            **(_PROGRESS_ON_MOUNTED_DISK if is_mounted(self.spark, self.location) else {}),
-        }
-        with _defaults(self.spark, settings):
+        with _defaults(self.spark, self._settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the job last ran, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
+    def _settings(self) -> dict[str, str]:
+        context, settings = self.spark.sparkContext, {}
+        if self.large_state:
+            settings |= _STATE_ON_DISK
+        if is_mounted(self.spark, self.location):
+            settings |= _PROGRESS_ON_MOUNTED_DISK
+        if context.master.startswith("local"):
+            # Spark never merges the partitions of a state, and its default of 200 suits a cluster.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        return settings
+
 
 class BatchOutput:
     """Rows filed under the batch that made them, so that a replayed batch doubles nothing."""
