@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from statefold.functions.values import any_of, named
 from statefold.operators.columns import with_columns_once
@@ -68,12 +68,15 @@ def flatten_json(
 def _parse(rows: DataFrame, text: Column, data_type: DataType) -> tuple[DataFrame, Column]:
     """``rows`` with a working column, and the expression that takes the parsed value from it.
 
-    Spark stops reading after the first value and would accept any text behind it. Parsing the
-    value as the first of two array elements makes it read to the end.
+    Left to itself, Spark accepts any text behind the first value, and keeps what it read before an
+    error. Parsing the value as the first of two array elements makes it read to the end, and the
+    object around them has room for its note of an error.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = rows.withColumn("_json", F.from_json(wrapped, ArrayType(data_type), _STANDARD_JSON))
-    return parsed, F.expr("CASE WHEN size(_json) = 2 THEN _json[0] END")
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+    wrapper = StructType().add("pair", ArrayType(data_type)).add("error", "string")
+    parsed = F.from_json(wrapped, wrapper, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "error"})
+    value = F.expr("CASE WHEN _json.error IS NULL AND size(_json.pair) = 2 THEN _json.pair[0] END")
+    return rows.withColumn("_json", parsed), value
 
 
 def _if_it_may_hold(text: Column, keys: Collection[str]) -> Column:

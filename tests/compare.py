@@ -58,6 +58,10 @@ def keyed(result: DataFrame | pa.Table, *key: str) -> dict:
     return by_key
 
 
+def optimized_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().optimizedPlan().toString()
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,6 +100,23 @@ def test_payloads_of_any_shape(spark, names):
     assert {row["event"]: (row["phone"], row["address_zip"]) for row in records(flat)} == expected
 
 
+def test_damaged_payload_has_attributes_only_if_it_is_still_json(spark):
+    def phone_in(text: str) -> str | None:
+        try:
+            return json.loads(text).get("phone")
+        except ValueError:
+            return None
+
+    intact = '{"phone":"5","name1":{"a":true},"address":["x",{"zip":1.5,"city":"c"},null],"z":[0]}'
+    damaged = {intact[:place] for place in range(len(intact))} | {
+        intact[:place] + mark + intact[place + dropped :]
+        for place, mark, dropped in product(range(len(intact) + 1), ["", *'{}[]",:\\\tx'], (0, 1))
+    }
+    flat = with_payload(frame(spark, [(text,) for text in damaged], "event string"))
+    found = tuples(flat.select("event", "phone"))
+    assert [text for text, phone in found if phone != phone_in(text)] == []
+
+
 def test_full_event_becomes_a_full_row(spark):
     address = {"line1": "1 Main St", "line2": "Unit 2", "city": "Town", "state": "North"}
     payload = {

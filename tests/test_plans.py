@@ -12,7 +12,7 @@ from statefold.queries.catalog import JOBS
 from statefold.queries.dates import CATCH_UP
 from statefold.queries.workspace import archived_events, stored_table
 from statefold.sources.dataset import read_event_log, spread_if_small
-from tests.compare import physical_plan
+from tests.compare import optimized_plan, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -28,10 +28,10 @@ def plan_of(spark, data_dir):
 @pytest.mark.parametrize(
     "job", ["transform_events", "rejected_events", "quality_report", "load_change_feed"]
 )
-def test_log_is_scanned_once_and_a_payload_parsed_once(plan_of, job):
-    plan = plan_of(job)
-    assert plan.count("consumer_events.parquet") == 1
-    assert plan.count("from_json(ArrayType(StructType") == 1
+def test_log_is_scanned_once_and_a_payload_parsed_once(spark, data_dir, job):
+    result = JOBS[job](spark, data_dir)
+    assert physical_plan(result).count("consumer_events.parquet") == 1
+    assert optimized_plan(result).count("from_json(StructField(pair") == 1
 
 
 @pytest.mark.parametrize(
