@@ -1,6 +1,6 @@
 """An upsert in which the kind of a change decides which columns it may overwrite."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -101,6 +101,20 @@ def update(stored: DataFrame, changes: DataFrame, policy: MergePolicy) -> DataFr
     return paired.select(*_merged_columns(stored.columns, policy))
 
 
+def merge_statement(table: str, routed: str, columns: Sequence[str], policy: MergePolicy) -> str:
+    """:func:`upsert` in place, as SQL on a ``table`` and a view of ``routed`` changes."""
+    assignments = [
+        f"{name} = {_merged_value(name, policy)}" for name in columns if policy.rules_setting(name)
+    ]
+    return f"""
+        MERGE INTO {table} AS stored USING {routed} AS change
+        ON stored.{policy.key} = change.{policy.key}
+        WHEN MATCHED AND ({policy.guard}) THEN UPDATE SET {", ".join(assignments)}
+        WHEN NOT MATCHED THEN INSERT ({", ".join(columns)})
+        VALUES ({", ".join(f"change.{name}" for name in columns)})
+    """
+
+
 def merge_actions(
     stored: DataFrame, changes: DataFrame, policy: MergePolicy, *columns: str
 ) -> DataFrame:
@@ -133,15 +147,17 @@ def _with_rules(changes: DataFrame, policy: MergePolicy) -> DataFrame:
     return keyed.withColumn(RULES, F.when(rule.isNotNull(), F.array(rule)))
 
 
-def _merged_columns(columns: Sequence[str], policy: MergePolicy) -> Iterator[Column]:
-    is_new = f"stored.{policy.key} IS NULL"
-    for name in columns:
-        updates = [
-            f"array_contains(change.{RULES}, '{rule.name}') AND ({policy.guard})"
-            for rule in policy.rules_setting(name)
-        ]
-        overwrite = " OR ".join([is_new, *updates])
-        yield F.expr(f"if({overwrite}, change.`{name}`, stored.`{name}`) AS `{name}`")
+def _merged_columns(columns: Sequence[str], policy: MergePolicy) -> list[Column]:
+    return [F.expr(f"{_merged_value(name, policy)} AS {name}") for name in columns]
+
+
+def _merged_value(column: str, policy: MergePolicy) -> str:
+    updates = [
+        f"array_contains(change.{RULES}, '{rule.name}') AND ({policy.guard})"
+        for rule in policy.rules_setting(column)
+    ]
+    overwrite = " OR ".join([f"stored.{policy.key} IS NULL", *updates])
+    return f"if({overwrite}, change.{column}, stored.{column})"
 
 
 def _pair(stored: DataFrame, changes: DataFrame, key: str, how: str) -> DataFrame:

@@ -19,7 +19,7 @@ from statefold.plans.events import timed_events
 from statefold.plans.gate import gate, tallied_changes
 from statefold.plans.state import LAST_LOAD_WINS
 from statefold.schema import CONSUMER
-from statefold.sources.table import StateTable
+from statefold.sources.table import MergeTarget
 from statefold.staging import Staged, cached, stage
 
 RUN_ORDER = ("started_at", "run_id")
@@ -73,7 +73,7 @@ class Backlog:
         )
         return cls(stage(outcomes), changes.select("run_id", *CONSUMER.names))
 
-    def merge_into(self, table: StateTable) -> None:
+    def merge_into(self, table: MergeTarget) -> None:
         """Bring ``table`` to the state that the runs would leave, in one write."""
         net = net_changes(self._loaded_changes(), LAST_LOAD_WINS, RUN_ORDER)
         with cached(table.align(net)) as changes:

@@ -59,6 +59,7 @@ def volume_alerts(
 ) -> DataFrame:
     """Daily counts by status, flagged where they are ``factor`` times off the recent median."""
     counts = daily_event_counts(events, first_day - timedelta(days=baseline_days), last_day)
+    # This window sees one row for each day.
     recent = Window.partitionBy("status").orderBy("day").rowsBetween(-baseline_days, -1)
     count, baseline = F.col("event_count"), F.col("baseline")
     alert = F.when(count > baseline * factor, "spike").when(count < baseline / factor, "drop")
@@ -99,6 +100,7 @@ def _last_run_by_span(runs: DataFrame) -> DataFrame:
     """
     intervals = run_intervals(runs).where("start_at <= end_at")
     edges = F.explode(F.array("start_at", shifted("end_at", MICROSECOND)))
+    # This window sees two rows for each request, however many events there are.
     next_edge = F.lead("first_at").over(Window.orderBy("first_at"))
     spans = (
         intervals.select(edges.alias("first_at"))

@@ -73,7 +73,7 @@ def status_at_other_events(events: DataFrame, changes: DataFrame) -> DataFrame:
 def daily_census(changes: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """How many consumers entered, left and ended each day in each status.
 
-    Only the changes are counted; the days between them follow from a running sum.
+    Only the changes are counted; the rest follows from a running sum over one row a day.
     """
     eve = first_day - DAY
     sides = F.array(
@@ -105,6 +105,7 @@ def transitions(periods: DataFrame) -> DataFrame:
     counts = moves.groupBy(*pair).agg(
         F.count("*").alias("transition_count"), F.count_distinct("id").alias("consumer_count")
     )
+    # This window sees one row for each pair of statuses.
     leaving = F.sum("transition_count").over(Window.partitionBy("from_status"))
     shares = counts.withColumn("share", F.col("transition_count") / leaving)
     return shares.join(exact_median(moves, pair, "seconds", "median_seconds"), pair)

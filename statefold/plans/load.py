@@ -16,7 +16,7 @@ from statefold.plans.events import in_interval, status_events
 from statefold.plans.gate import accepted, gate, rejected, tallied_changes
 from statefold.plans.state import LAST_LOAD_WINS, NEWEST_WINS
 from statefold.schema import CONSUMER
-from statefold.sources.table import StateTable
+from statefold.sources.table import MergeTarget
 from statefold.sources.versions import publish
 from statefold.staging import cached
 
@@ -76,7 +76,7 @@ class QualityError(Exception):
 
 
 def load(
-    table: StateTable,
+    table: MergeTarget,
     events: DataFrame,
     interval: Interval,
     *,
@@ -125,7 +125,7 @@ def load(
     return report
 
 
-def try_load(table: StateTable, events: DataFrame, interval: Interval, **options) -> LoadReport:
+def try_load(table: MergeTarget, events: DataFrame, interval: Interval, **options) -> LoadReport:
     """Like :func:`load`, but a failed check is logged and reported instead of raised."""
     try:
         return load(table, events, interval, **options)
@@ -135,7 +135,7 @@ def try_load(table: StateTable, events: DataFrame, interval: Interval, **options
 
 
 def load_with_quarantine(
-    table: StateTable, events: DataFrame, interval: Interval, quarantine_location: str, **options
+    table: MergeTarget, events: DataFrame, interval: Interval, quarantine_location: str, **options
 ) -> tuple[LoadReport, DataFrame]:
     """Set faulty events aside and :func:`load` the rest. Returns the report and the quarantine.
 
@@ -147,7 +147,7 @@ def load_with_quarantine(
     return load(table, accepted(events), interval, **options), quarantine
 
 
-def repair(table: StateTable, events: DataFrame, interval: Interval) -> LoadReport:
+def repair(table: MergeTarget, events: DataFrame, interval: Interval) -> LoadReport:
     """Give each consumer the status that the log says, unless the table knows a newer one.
 
     This makes up for all that ordinary loads lose: late events, failed batches, backfills, and
@@ -169,7 +169,7 @@ def stage_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _missing_values(
-    table: StateTable, changes: DataFrame, policy: MergePolicy
+    table: MergeTarget, changes: DataFrame, policy: MergePolicy
 ) -> Iterator[Failure]:
     """The required columns that would be null in the rows that ``changes`` insert or update."""
     effective = route(changes, policy)

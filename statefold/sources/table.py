@@ -9,7 +9,7 @@ import math
 import uuid
 from dataclasses import dataclass
 from posixpath import basename
-from typing import Self
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from statefold.operators.merge import MergePolicy, route, upsert
 from statefold.schema import CONSUMER
 from statefold.sources.versions import VersionedFolder
-from statefold.storage import list_matching
+from statefold.storage import list_matching, make_folder, qualified
 
 FILE_FORMATS = ("parquet", "orc")
 _BUCKET_BYTES = 512 * 1024**2
@@ -37,6 +37,20 @@ class TableLayout:
 CONSUMER_LAYOUT = TableLayout(CONSUMER, key="id", partition_column="created_at_year")
 
 
+class MergeTarget(Protocol):
+    """What a load needs of a table. :class:`StateTable` explains the methods."""
+
+    spark: SparkSession
+    name: str
+    layout: TableLayout
+
+    def read(self) -> DataFrame: ...
+
+    def align(self, rows: DataFrame) -> DataFrame: ...
+
+    def merge(self, changes: DataFrame, policy: MergePolicy) -> int: ...
+
+
 def bucket_count(spark: SparkSession, expected_bytes: int = 0) -> int:
     """Enough buckets to use every core, and to give each task of a merge a modest share."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(expected_bytes / _BUCKET_BYTES))
@@ -72,7 +86,8 @@ class StateTable:
         """
         if file_format not in FILE_FORMATS:
             raise ValueError(f"The format must be one of {FILE_FORMATS}, not {file_format!r}.")
-        location = location.rstrip("/")
+        # The catalog would look for a relative path elsewhere than the file system does.
+        location = qualified(spark, location)
         wanted = f"{file_format}-{buckets or bucket_count(spark)}-buckets"
         storage = _storage_in_use(spark, name, location) or wanted
         stored_format, stored_buckets, _ = storage.split("-")
@@ -142,6 +157,7 @@ class StateTable:
         self.spark.sql(f"DROP TABLE {carrier}")
 
     def _create_if_absent(self) -> None:
+        make_folder(self.spark, self.files.location)
         location = _quoted(self.files.location)
         self.spark.sql(
             f"""

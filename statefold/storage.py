@@ -11,6 +11,18 @@ def list_matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full, with its file system and without a final slash."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, path = resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files in a folder."""
     file_system, path = resolve(spark, location)

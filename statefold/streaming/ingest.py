@@ -23,7 +23,7 @@ from statefold.plans.gate import rejected, with_faults
 from statefold.plans.state import LAST_LOAD_WINS
 from statefold.schema import CONSUMER, EVENT_LOG, text_struct
 from statefold.sources.json_lines import is_blank_line, with_envelope
-from statefold.sources.table import StateTable
+from statefold.sources.table import MergeTarget
 from statefold.staging import cached
 from statefold.storage import list_matching
 from statefold.streaming.job import BatchOutput, StreamJob
@@ -77,7 +77,7 @@ class StateUpsert(StreamJob):
     status and a replayed batch changes nothing.
     """
 
-    def __init__(self, table: StateTable, location: str) -> None:
+    def __init__(self, table: MergeTarget, location: str) -> None:
         super().__init__(table.spark, location)
         self._table = table
         self._rejected = BatchOutput(

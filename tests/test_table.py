@@ -1,5 +1,6 @@
 """Storing the consumer table and the event archive."""
 
+import os
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -98,11 +99,11 @@ def test_failing_task_leaves_the_table_as_it_was(table):
     assert records(reopened(table).read()) == ROWS
 
 
-def test_files_of_an_interrupted_write_never_show(table):
+def test_files_of_an_interrupted_write_never_show(table, tmp_path):
     ids = [f"c{number}" for number in range(1, 10)]
     with pytest.raises(WriteInterrupted):
         disable(failing_mid_write(table), *ids, *[f"never-{id}" for id in ids])
-    assert list(Path(table.files.location).glob("version=00000002-*/*/*.parquet"))
+    assert list(tmp_path.rglob("version=00000002-*/*/*.parquet"))
     assert records(reopened(table).read()) == ROWS
 
     disable(reopened(table), *ids)
@@ -121,11 +122,20 @@ def test_table_needs_neither_its_catalog_nor_its_obsolete_versions(spark, table,
     obsolete = [Path(folder).name for folder in table.files.obsolete_versions()]
     assert obsolete == ["version=00000002-some"]
 
-    shutil.copytree(table.location, tmp_path / "copy", ignore=shutil.ignore_patterns(*obsolete))
+    needed_only = shutil.ignore_patterns(*obsolete)
+    shutil.copytree(tmp_path / table.name, tmp_path / "copy", ignore=needed_only)
     copy = StateTable.open(spark, f"{table.name}_copy", str(tmp_path / "copy"))
     assert records(copy.read()) == records(table.read())
 
 
+def test_location_may_be_relative_and_hold_odd_characters(spark, tmp_path):
+    folder = tmp_path / "the shop's table"
+    table = StateTable.open(spark, "relative_consumers", os.path.relpath(folder), buckets=1)
+    table.overwrite(consumer_frame(spark, *ROWS))
+    assert records(table.read()) == ROWS
+    assert records(StateTable.open(spark, table.name, f"{folder}/").read()) == ROWS
+
+
 def test_mistakes_are_refused(spark, new_table, tmp_path):
     table = new_table()
     moving = replace(LAST_LOAD_WINS, rules=(UpdateRule("move", "true", ("created_at_year",)),))
