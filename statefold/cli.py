@@ -4,6 +4,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from inspect import getdoc
 
 from statefold.interval import ArgumentError, Interval
 from statefold.plans.load import QualityError, load, load_with_quarantine
@@ -74,14 +75,19 @@ def _truncate(options: Namespace) -> None:
 def _restore(options: Namespace) -> None:
     """Bring back the rows that the table had at an earlier version."""
     table = _open_table(options)
+    if options.version not in table.files.versions():
+        raise ArgumentError(f"The table's versions are {list(table.files.versions())}.")
     table.restore(options.version)
     _print_version(table)
 
 
 def _jobs(options: Namespace) -> None:
-    """List the ready-made jobs."""
+    """List the ready-made jobs, or describe one."""
+    if options.job:
+        print(getdoc(JOBS[options.job]))
+        return
     for name, job in JOBS.items():
-        print(f"{name:31}{job.__doc__}")
+        print(f"{name:31}{getdoc(job).splitlines()[0]}")
 
 
 def _run(options: Namespace) -> None:
@@ -146,7 +152,8 @@ def _parser() -> ArgumentParser:
     add = command("restore", _restore, on_table=True)
     add("version", type=int, help="the version, as an earlier command printed it")
 
-    command("jobs", _jobs, on_table=False)
+    add = command("jobs", _jobs, on_table=False)
+    add("job", nargs="?", choices=JOBS, metavar="JOB")
 
     add = command("run", _run, on_table=False)
     add("job", choices=JOBS, metavar="JOB", help="a name that the command 'jobs' lists")

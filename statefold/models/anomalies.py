@@ -23,7 +23,7 @@ def rank_unusual_activity(events: DataFrame) -> DataFrame:
     Each event is described as a step: what it did to the status and the contacts, and how soon
     after the event before. The model is the frequency of each two steps in a row, and the rarer
     they are, the more they surprise. ``score`` says by how many standard deviations a consumer's
-    total surprise exceeds that of as many ordinary steps, so being busy is not unusual in itself.
+    total surprise exceeds that of as many ordinary steps, so a long history is not odd in itself.
     ``main_pattern`` names the two steps that contribute most.
     """
     tallies = {name: F.count_if(f"{field}_changed") for field, name in _CHANGES.items()}
@@ -99,6 +99,7 @@ def _oddness(habits: DataFrame) -> DataFrame:
 
     A consumer votes once for a pattern, so a flood from one account cannot make itself normal.
     """
+    # This window sees one row for each pattern, of which there are 600 at most.
     all_patterns = Window.partitionBy()
     share, surprise, deviation = F.col("share"), -F.log2("share"), F.col("deviation")
     spread = F.sqrt(F.sum(share * deviation**2).over(all_patterns))

@@ -35,7 +35,11 @@ LOAD_CHANGE_FEED_SQL = over_views(f"""
 
 
 def load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For downstream users: who the merge adds, and which columns it changes or erases."""
+    """For downstream users: who the merge adds, and which columns it changes or erases.
+
+    There is one row for each consumer whose row is new or different. ``went_back`` marks those
+    where an older event overwrote newer state.
+    """
     return state.change_feed(read_consumers(spark, data_dir), read_history(spark, data_dir))
 
 
@@ -49,7 +53,11 @@ MASKED_STATUS_CHANGES_SQL = over_views(f"""
 
 
 def masked_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status changes that the catch-up load loses to a later event without status."""
+    """The status changes that the catch-up load loses to a later event without status.
+
+    There is one row for each such consumer, with the lost change, the event that hides it and the
+    stored status.
+    """
     batch = in_interval(read_event_log(spark, data_dir), CATCH_UP)
     return audits.masked_changes(read_consumers(spark, data_dir), batch)
 
@@ -65,7 +73,11 @@ DROPPED_ATTRIBUTE_AUDIT_SQL = over_views(f"""
 
 
 def dropped_attribute_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contact values that events delivered but the merge does not keep."""
+    """The contact values that events delivered but the merge does not keep.
+
+    There is one row for each consumer and attribute whose newest delivered value is not the one in
+    the merged table.
+    """
     stored, history = read_consumers(spark, data_dir), read_history(spark, data_dir)
     return audits.dropped_attributes(stored, spread_if_small(history))
 
@@ -81,7 +93,11 @@ RECONCILE_TABLE_WITH_LOG_SQL = over_views(f"""
 
 
 def reconcile_table_with_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored status beside the latest in the log, to see what a load still owes."""
+    """Each stored status beside the latest in the log, to see what a load still owes.
+
+    There is one row for each consumer on either side, with a ``verdict`` from ``in_step`` to
+    ``only_in_log``.
+    """
     return audits.reconcile(read_consumers(spark, data_dir), read_event_log(spark, data_dir))
 
 
@@ -98,7 +114,11 @@ EVENTS_MISSED_BY_RUNS_SQL = over_views("""
 
 
 def events_missed_by_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By day, the events that no requested load could see: too late, or between intervals."""
+    """By day, the events that no requested load could see: too late, or between intervals.
+
+    An event was seen if a run asked for its time and started after it was delivered, whether or not
+    that run passed its checks.
+    """
     events, runs = read_event_log(spark, data_dir), read_load_runs(spark, data_dir)
     return delivery.coverage_by_day(events, runs)
 
@@ -113,7 +133,10 @@ DELIVERY_GAPS_SQL = over_views("""
 
 
 def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spells of over twelve hours without a delivery, and the backlog that each left."""
+    """The spells of over twelve hours without a delivery, and the backlog that each left.
+
+    The backlog is the events that happened during a spell and were delivered after it.
+    """
     return delivery.outages(read_event_log(spark, data_dir), longer_than=timedelta(hours=12))
 
 
@@ -131,7 +154,11 @@ DAILY_VOLUME_ALERTS_SQL = over_views(f"""
 
 
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily event counts by status, flagged where they are far from the last four weeks' median."""
+    """Daily event counts by status, flagged where they are far from the last four weeks' median.
+
+    More than twice the median is a ``spike``, and less than half a ``drop``. Days without events
+    count as zero.
+    """
     return delivery.volume_alerts(read_event_log(spark, data_dir), FIRST_DAY, LAST_DAY)
 
 
@@ -144,5 +171,9 @@ FILE_INGEST_AUDIT_SQL = over_views("""
 
 
 def file_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every line of every delivered file, also those that a load drops silently."""
+    """Account for every line of every delivered file, also those that a load drops silently.
+
+    There is one row for each file. Each line is blank, corrupt, untimed or timed, and only the last
+    kind can be loaded.
+    """
     return delivery.line_counts_by_file(spread_if_small(read_event_lines(spark, data_dir)))

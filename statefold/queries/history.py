@@ -12,7 +12,11 @@ STATUS_HISTORY_SQL = over_views("SELECT id, period_no, status, valid_from, valid
 
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer's status periods with their validity."""
+    """Each consumer's status periods with their validity.
+
+    A period lasts from ``valid_from`` to just before ``valid_to``, which is null for the current
+    one. At one instant closing beats enabling, which beats disabling.
+    """
     return _periods(spark, data_dir).drop("next_status")
 
 
@@ -28,7 +32,10 @@ EMAIL_HISTORY_SQL = over_views(f"""
 
 
 def email_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of a consumer's email address, for mailing lists to follow."""
+    """Every change of a consumer's email address, for mailing lists to follow.
+
+    Case and outer spaces make no change, but returning to an earlier address does.
+    """
     return history.email_changes(read_consumers(spark, data_dir), read_payloads(spark, data_dir))
 
 
@@ -39,7 +46,10 @@ STATUS_AS_OF_EVENT_SQL = over_views("""
 
 
 def status_as_of_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status in force at each event that sets none, to reveal activity on inactive accounts."""
+    """The status in force at each event that sets none, to reveal activity on inactive accounts.
+
+    A status set at the same instant counts. Before a consumer's first status there is none.
+    """
     events = read_event_log(spark, data_dir)
     return history.status_at_other_events(events, history.status_changes(events))
 
@@ -58,7 +68,10 @@ DAILY_STATUS_COUNTS_SQL = over_views(f"""
 
 
 def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many consumers were enabled, disabled and closed at the end of each day."""
+    """How many consumers were enabled, disabled and closed at the end of each day.
+
+    Every day of 2020 to 2024 has a row for each status, with the consumers who entered and left it.
+    """
     return history.daily_census(_changes(spark, data_dir), FIRST_DAY, LAST_DAY)
 
 
@@ -71,7 +84,11 @@ STATUS_TRANSITIONS_SQL = over_views("""
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often consumers move from one status to another, and how long they stay before."""
+    """How often consumers move from one status to another, and how long they stay before.
+
+    There is one row for each pair of statuses, with its share of all moves out of the first and the
+    exact median stay.
+    """
     return history.transitions(_periods(spark, data_dir))
 
 
@@ -92,7 +109,11 @@ COHORT_RETENTION_SQL = over_views("""
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of the consumers first enabled in a month, how many are enabled at each later month's end."""
+    """Of the consumers first enabled in a month, how many are enabled at each later month's end.
+
+    There is one row for each cohort and month up to December 2024. Consumers who come back count
+    again.
+    """
     return history.retention(_changes(spark, data_dir), FIRST_DAY, LAST_DAY.replace(day=1))
 
 
@@ -112,7 +133,11 @@ TIME_TO_REACTIVATION_SQL = over_views("""
 
 
 def time_to_reactivation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The survival curve of disabled spells: how long until consumers are enabled again."""
+    """The survival curve of disabled spells: how long until consumers are enabled again.
+
+    ``still_disabled`` is the estimated share that has not come back after ``spell_days``. It tells
+    when waiting stops paying and a win-back campaign should start.
+    """
     return history.reactivation_curve(_periods(spark, data_dir), NOW)
 
 
@@ -126,7 +151,10 @@ STATUS_FLAPPING_SQL = over_views("""
 
 
 def status_flapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consumers whose status flips three times or more within a day."""
+    """The consumers whose status flips three times or more within a day.
+
+    Their stored status says little, as it depends on the moment at which the load ran.
+    """
     return history.flapping(_changes(spark, data_dir))
 
 
@@ -145,7 +173,10 @@ AGENT_ACTIVITY_SQL = over_views("""
 
 
 def agent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten agents who disabled or closed the most consumers."""
+    """Each month's ten agents who disabled or closed the most consumers.
+
+    A consumer counts once for an agent and month. Ties go to the agent whose name sorts first.
+    """
     return activity.top_agents(read_payloads(spark, data_dir))
 
 
@@ -166,7 +197,10 @@ VERIFICATION_FUNNEL_SQL = over_views("""
 
 
 def verification_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By starting month: from a pending verification to a verified address to being enabled."""
+    """By starting month: from a pending verification to a verified address to being enabled.
+
+    A consumer starts at its first pending event, and must take the steps in this order.
+    """
     return activity.verification_steps(read_payloads(spark, data_dir))
 
 

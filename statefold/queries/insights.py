@@ -19,33 +19,53 @@ LAST_QUARTER_START = datetime(2024, 10, 1, tzinfo=UTC)
 
 
 def approx_active_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many consumers had events on each day, and in the 30 days up to it."""
+    """About how many consumers had events on each day, and in the 30 days up to it.
+
+    The estimates are within about 1%; the number of events is exact.
+    """
     return estimates.active_consumers(read_event_log(spark, data_dir))
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly percentiles of delivery delay, for choosing how far back a load should reach."""
+    """Monthly percentiles of delivery delay, for choosing how far back a load should reach.
+
+    A delay runs from the event's time to its delivery, and is negative where a sender's clock is
+    ahead.
+    """
     return estimates.delivery_lag(read_event_log(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consumers, agents and email addresses that flood the log."""
+    """The consumers, agents and email addresses that flood the log.
+
+    Every value in 0.2% of the events or more is listed, and none in under 0.1%.
+    """
     return estimates.heavy_hitters(read_payloads(spark, data_dir))
 
 
 def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many consumers each pair of channels reaches together, and has in common."""
+    """About how many consumers each pair of channels reaches together, and has in common.
+
+    A channel is a payload's ``source``. Both estimates are off by about 0.4% of the combined reach.
+    """
     return estimates.source_overlap(read_payloads(spark, data_dir))
 
 
 def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each enabled consumer's risk of leaving in the last quarter, as known when it began."""
+    """Each enabled consumer's risk of leaving in the last quarter, as known when it began.
+
+    ``score`` is learned from earlier quarters only. ``churned`` says what then happened, so that
+    the scores can be judged.
+    """
     events = read_event_log(spark, data_dir)
     return churn_scores(events, LAST_QUARTER_START, horizon=NOW - LAST_QUARTER_START)
 
 
 def consumer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of consumers who behave alike, learned from their event counts."""
+    """Five segments of consumers who behave alike, learned from their event counts.
+
+    There is one row for each consumer. Segments are numbered from the quietest to the busiest.
+    """
     return behaviour_segments(read_event_log(spark, data_dir))
 
 
@@ -66,16 +86,27 @@ EVENT_VOLUME_FORECAST_SQL = over_views(f"""
 
 
 def event_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next four weeks' daily events by status, from the past year's trend and weekdays."""
+    """The next four weeks' daily events by status, from the past year's trend and weekdays.
+
+    There is one row for each status and day, for planning the capacity of loads and of support.
+    """
     events = read_event_log(spark, data_dir)
     return forecast_volumes(events, LAST_DAY.replace(month=1, day=1), LAST_DAY)
 
 
 def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely pairs of similar accounts are to be one person, learned without labels."""
+    """How likely pairs of similar accounts are to be one person, learned without labels.
+
+    Each pair comes with its agreement in name, birth date, address, email and phone. Unlike a
+    shared contact alone, this tells a second account from a relative's.
+    """
     return match_probabilities(read_consumers(spark, data_dir))
 
 
 def unusual_consumer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All consumers, ranked by how unusual their status flips and contact changes are."""
+    """All consumers, ranked by how unusual their status flips and contact changes are.
+
+    The top ranks are the accounts to check for abuse or a faulty sender; ``main_pattern`` says what
+    to look at.
+    """
     return rank_unusual_activity(read_payloads(spark, data_dir))

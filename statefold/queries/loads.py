@@ -49,7 +49,11 @@ INCREMENTAL_LOAD_SQL = over_views(f"FROM {loaded('stored', 'feed', CATCH_UP)}")
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The everyday job: load an interval of the JSON event files, showing each stage on the way."""
+    """The everyday job: load an interval of the JSON event files, showing each stage on the way.
+
+    The table starts as the dataset's consumers, and November 2023 to July 2024 is loaded. The
+    result is the table as read back; if a check fails, it is the table as it was.
+    """
     table = stored_table(spark, data_dir)
     interval = Interval.from_arguments(CATCH_UP_ARGUMENTS, NOW)
     with event_files(spark, data_dir) as folder:
@@ -71,7 +75,11 @@ INITIAL_LOAD_SQL = over_views(f"FROM {loaded(_NO_ROWS, 'feed', HISTORY)}")
 
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first load, without arguments: create the table and fill it from the event files."""
+    """The first load, without arguments: create the table and fill it from the event files.
+
+    The interval runs from the default start until now. A consumer gets a row only if its latest
+    event sets a status, and a failed check leaves the new table empty.
+    """
     table = empty_table(spark, table_bytes(spark, data_dir, "event_lines"))
     with event_files(spark, data_dir) as folder:
         try_load(table, read_json_events(spark, folder), Interval.from_arguments([], NOW))
@@ -97,7 +105,11 @@ OPEN_ENDED_LOAD_SQL = _outcome(_UNTIL_NOW)
 
 
 def open_ended_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load from a start until now, and report the outcome in one row."""
+    """Load from a start until now, and report the outcome in one row.
+
+    The row names the first check that failed, if any, and counts the rows of each stage. A failed
+    load writes nothing.
+    """
     table = stored_table(spark, data_dir)
     return try_load(table, read_event_log(spark, data_dir), _UNTIL_NOW).as_frame(spark)
 
@@ -113,7 +125,11 @@ STRICT_LOAD_SQL = _outcome(
 
 
 def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of a load that also refuses to write a null into a NOT NULL column."""
+    """The outcome of a load that also refuses to write a null into a NOT NULL column.
+
+    Email and phone are declared NOT NULL, but a partial event can insert a row without them or
+    erase them. This shows whether enforcing the declaration would stop the everyday load.
+    """
     table = stored_table(spark, data_dir)
     return try_load(table, read_event_log(spark, data_dir), CATCH_UP, strict=True).as_frame(spark)
 
@@ -155,7 +171,11 @@ SCHEDULED_LOADS_SQL = over_views(f"WITH {_RUN_BATCHES} FROM {_merged_in_turn('pa
 
 
 def scheduled_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after all requested loads, with their reruns, late events and failures."""
+    """The table after all requested loads, with their reruns, late events and failures.
+
+    Requests count in the order in which they started, and each sees only the events delivered by
+    then. One with bad arguments or a failed check changes nothing, and the others go on.
+    """
     table = stored_table(spark, data_dir)
     _backlog(spark, data_dir).merge_into(table)
     return table.read()
@@ -181,7 +201,11 @@ LOAD_RUN_LOG_SQL = over_views(f"""
 
 
 def load_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the monitoring log of the requested loads: interval, outcome and counts of each."""
+    """Write the monitoring log of the requested loads: interval, outcome and counts of each.
+
+    Each request is ``loaded``, ``failed`` or refused for ``bad_arguments``, and begins with the
+    number of rows that the one before left.
+    """
     run_log = _backlog(spark, data_dir).run_log(read_consumers(spark, data_dir))
     return publish(run_log, new_folder(spark, "run-log"))
 
@@ -190,7 +214,11 @@ RESUME_INTERRUPTED_LOAD_SQL = over_views(f"FROM {loaded('stored', 'log', CATCH_U
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a load in the middle of its write, then simply run it again."""
+    """A recovery drill: stop a load in the middle of its write, then simply run it again.
+
+    The second attempt knows only what is stored. It ends with the table of an undisturbed load, in
+    which the files left by the first never show.
+    """
     table = stored_table(spark, data_dir)
     with suppress(WriteInterrupted):
         try_load(failing_mid_write(table), read_event_log(spark, data_dir), CATCH_UP)
@@ -206,7 +234,10 @@ BACKFILL_OLDER_INTERVAL_SQL = over_views(f"""
 
 
 def backfill_older_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a recent interval and then an older one, which overwrites it: the last load wins."""
+    """Load a recent interval and then an older one, which overwrites it: the last load wins.
+
+    A row's ``updated_at`` can thus go back, even to before its ``created_at``.
+    """
     table = stored_table(spark, data_dir)
     for interval in (_FROM_APRIL, _UNTIL_APRIL):
         try_load(table, read_event_log(spark, data_dir), interval)
@@ -217,7 +248,10 @@ ROLL_BACK_LOAD_SQL = over_views(f"FROM {loaded('stored', 'log', _FROM_APRIL)}")
 
 
 def roll_back_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undo a backfill that overwrote newer state, by restoring the table's version before it."""
+    """Undo a backfill that overwrote newer state, by restoring the table's version before it.
+
+    The result is the table as the recent load left it.
+    """
     table = stored_table(spark, data_dir)
     try_load(table, read_event_log(spark, data_dir), _FROM_APRIL)
     before_backfill = table.files.current_version()
@@ -232,7 +266,10 @@ REPAIR_LOAD_SQL = over_views(f"""
 
 
 def repair_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring every stored status up to the log, whatever earlier loads missed, masked or undid."""
+    """Bring every stored status up to the log, whatever earlier loads missed, masked or undid.
+
+    Each consumer's latest sound event that sets a status is merged, unless the stored row is newer.
+    """
     table = stored_table(spark, data_dir)
     repair(table, read_payloads(spark, data_dir), HISTORY)
     return table.read()
@@ -242,7 +279,11 @@ TRUNCATE_AND_RELOAD_SQL = over_views(f"FROM {loaded(_NO_ROWS, 'log', CATCH_UP)}"
 
 
 def truncate_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A full refresh: empty the table and load it again from the events."""
+    """A full refresh: empty the table and load it again from the events.
+
+    No stored row survives, also in years that the load does not write. If a check fails, the table
+    stays empty.
+    """
     table = stored_table(spark, data_dir)
     table.truncate()
     try_load(table, read_event_log(spark, data_dir), CATCH_UP)
@@ -255,7 +296,11 @@ QUARANTINE_LOAD_SQL = over_views(f"""
 
 
 def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the whole history despite bad events, which are set aside with their faults."""
+    """Load the whole history despite bad events, which are set aside with their faults.
+
+    Where a consumer's latest event is faulty, its latest sound one is merged instead. The result is
+    the table; the quarantine is a folder beside it.
+    """
     table = stored_table(spark, data_dir)
     events = read_payloads(spark, data_dir)
     load_with_quarantine(table, events, HISTORY, new_folder(spark, "quarantine"))
@@ -268,7 +313,11 @@ RECENCY_GUARDED_LOAD_SQL = over_views(
 
 
 def recency_guarded_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a long interval without letting its old events overwrite newer stored rows."""
+    """Load a long interval without letting its old events overwrite newer stored rows.
+
+    A change applies if it is at least as new as the row's ``updated_at``, so intervals can be
+    replayed without setting anyone back.
+    """
     table = stored_table(spark, data_dir)
     try_load(table, read_event_log(spark, data_dir), _UNTIL_AUGUST, policy=NEWEST_WINS)
     return table.read()
@@ -296,7 +345,11 @@ FOLD_PARTIAL_EVENTS_SQL = over_views(f"""
 
 
 def fold_partial_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer's fullest profile, pieced together from the table and all partial events."""
+    """Each consumer's fullest profile, pieced together from the table and all partial events.
+
+    Every attribute takes its newest value that is not null. An address, and likewise a
+    verification, is taken whole from one record, so that two are never mixed.
+    """
     return rebuild.fold_profiles(read_consumers(spark, data_dir), read_payloads(spark, data_dir))
 
 
@@ -318,7 +371,11 @@ REPLAY_EVENT_BY_EVENT_SQL = over_views(f"""
 
 
 def replay_event_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consumer table as if every event had been loaded on its own, in time order."""
+    """The consumer table as if every event had been loaded on its own, in time order.
+
+    Unlike real loads, this does not depend on where batches were cut, which makes it a yardstick
+    for them. It starts from an empty table and runs no checks.
+    """
     return rebuild.replay(read_event_log(spark, data_dir))
 
 
@@ -330,7 +387,10 @@ CONSUMERS_AS_OF_SQL = over_views(f"""
 
 
 def consumers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consumers as they stood on 1 April 2024, say to prove whom a past campaign could mail."""
+    """The consumers as they stood on 1 April 2024, say to prove whom a past campaign could mail.
+
+    The stored snapshot is rolled forward through each event since it was taken, one at a time.
+    """
     since_snapshot = in_interval(read_event_log(spark, data_dir), _UNTIL_APRIL)
     return rebuild.roll_forward(read_consumers(spark, data_dir), since_snapshot)
 

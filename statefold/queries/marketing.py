@@ -27,7 +27,10 @@ MAILABLE_AUDIENCE_SQL = over_views(f"FROM {_mailing_list('stored')}")
 
 
 def mailable_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the addresses that marketing may email: enabled, verified, and each only once."""
+    """Export the addresses that marketing may email: enabled, verified, and each only once.
+
+    An address that several such accounts hold goes with the one updated last.
+    """
     addresses = audience.mailing_list(read_consumers(spark, data_dir))
     return publish(addresses, new_folder(spark, "mailing-list"))
 
@@ -43,7 +46,11 @@ AUDIENCE_SYNC_DELTA_SQL = over_views(f"""
 
 
 def audience_sync_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the mailing system must add, remove or reassign after the merge."""
+    """What the mailing system must add, remove or reassign after the merge.
+
+    Applying these rows to the old mailing list gives the new one, so the list need not be sent
+    again.
+    """
     stored, history = read_consumers(spark, data_dir), read_history(spark, data_dir)
     return audience.mailing_list_changes(stored, history)
 
@@ -58,7 +65,10 @@ WINBACK_AUDIENCE_SQL = over_views(f"""
 
 
 def winback_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consumers disabled for 90 days or more whom a win-back campaign may address."""
+    """The consumers disabled for 90 days or more whom a win-back campaign may address.
+
+    Each address appears once, and not at all if an enabled or closed account holds it too.
+    """
     return audience.winback_list(upsert_state(spark, data_dir), NOW)
 
 
@@ -74,12 +84,19 @@ AUDIENCE_SEGMENT_CUBE_SQL = f"""
 
 
 def audience_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of campaign segments by state, source and age band, with all subtotals."""
+    """The size of campaign segments by state, source and age band, with all subtotals.
+
+    ``rolled_up`` tells a subtotal from a null value: it adds 4 for all states, 2 for all sources
+    and 1 for all ages.
+    """
     return audience.segment_sizes(read_consumers(spark, data_dir), NOW.date())
 
 
 def campaign_holdout_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mailing list with a repeatable control group marked: a tenth of each state."""
+    """The mailing list with a repeatable control group marked: a tenth of each state.
+
+    The control group is not mailed, so comparing it with the rest shows what a campaign achieved.
+    """
     addresses = audience.mailing_list(read_consumers(spark, data_dir))
     return audience.with_holdout(addresses.select("mail_to", "id", "address_state"))
 
@@ -95,7 +112,10 @@ EMAIL_DOMAIN_HEALTH_SQL = f"""
 
 
 def email_domain_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each mail domain, how many addresses campaigns reach and how often verification fails."""
+    """For each mail domain, how many addresses campaigns reach and how often verification fails.
+
+    There is one row for each domain of a well-formed email.
+    """
     return audience.domain_health(read_consumers(spark, data_dir))
 
 
@@ -113,7 +133,11 @@ NEAR_DUPLICATE_CONSUMERS_SQL = """
 
 
 def near_duplicate_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of accounts with the same birth date and nearly the same name."""
+    """The pairs of accounts with the same birth date and nearly the same name.
+
+    Names are compared without case and spaces, and may differ by one letter. Such accounts probably
+    belong to one person.
+    """
     return identity.near_duplicates(read_consumers(spark, data_dir))
 
 
@@ -136,7 +160,11 @@ IDENTITY_CLUSTERS_SQL = over_views(f"""{_CLUSTERED}
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of accounts that shared email addresses or phone numbers link, however far."""
+    """The groups of accounts that shared email addresses or phone numbers link, however far.
+
+    Every account gets a row with its group's least id and size. Empty contacts and phones of only
+    zeros link nothing.
+    """
     return identity.clusters(read_consumers(spark, data_dir))
 
 
@@ -154,5 +182,9 @@ MERGED_CONSUMER_RECORDS_SQL = over_views(f"""{_CLUSTERED}
 
 
 def merged_consumer_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One contact record for each group of linked accounts."""
+    """One contact record for each group of linked accounts.
+
+    Each value comes from the most recently updated account that has one, so that a person is
+    addressed once and with the best data.
+    """
     return identity.merged_records(read_consumers(spark, data_dir))

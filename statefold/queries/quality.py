@@ -17,7 +17,10 @@ QUALITY_REPORT_SQL = over_views(f"""
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All checks of a load of the whole history, marking the one that would stop it."""
+    """All checks of a load of the whole history, marking the one that would stop it.
+
+    There are eight rows: four checks on the events, then four on each consumer's latest change.
+    """
     return gate.gate_report(read_history(spark, data_dir))
 
 
@@ -31,7 +34,11 @@ CHECK_COMPLETENESS_SQL = over_views("""
 
 
 def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On which delivery days required envelope fields were missing."""
+    """On which delivery days required envelope fields were missing.
+
+    There is one row for each day and field. Only null counts as missing, not empty or unreadable
+    text.
+    """
     return quality.completeness_by_day(read_event_log(spark, data_dir))
 
 
@@ -43,7 +50,11 @@ CHECK_ACCURACY_SQL = over_views(f"""
 
 
 def check_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The malformed email addresses in the events and in the table."""
+    """The malformed email addresses in the events and in the table.
+
+    There is one row for each origin, id and email. Unlike a load, this also looks at events that a
+    later one put right.
+    """
     events, stored = read_payloads(spark, data_dir), read_consumers(spark, data_dir)
     return quality.malformed_emails(events, stored)
 
@@ -56,7 +67,10 @@ CHECK_CONSISTENCY_SQL = over_views("""
 
 
 def check_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consumers marked verified without a verification time, in the events and the table."""
+    """The consumers marked verified without a verification time, in the events and the table.
+
+    There is one row for each origin and id. A time that cannot be read counts as missing.
+    """
     events, stored = read_payloads(spark, data_dir), read_consumers(spark, data_dir)
     return quality.verified_without_time(events, stored)
 
@@ -67,7 +81,10 @@ CHECK_UNIQUENESS_SQL = """
 
 
 def check_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that repeat in the log, telling successive events from redelivered copies."""
+    """The ids that repeat in the log, telling successive events from redelivered copies.
+
+    ``row_count`` counts an id's deliveries, and ``distinct_events`` its different envelopes.
+    """
     return quality.repeated_ids(read_event_log(spark, data_dir))
 
 
@@ -81,7 +98,10 @@ CHECK_TIMELINESS_SQL = over_views("""
 
 
 def check_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the newest event, delivery and stored update are under 12 and 48 hours old."""
+    """Whether the newest event, delivery and stored update are under 12 and 48 hours old.
+
+    There is one row for each subject and window. A subject without any time fails.
+    """
     events, stored = read_event_log(spark, data_dir), read_consumers(spark, data_dir)
     return quality.freshness(events, stored, NOW, window_hours=(12, 48))
 
@@ -100,7 +120,11 @@ CHECK_SCHEMA_SQL = f"""
 
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table against its declared columns, types and NOT NULL rules."""
+    """The stored table against its declared columns, types and NOT NULL rules.
+
+    There is one row for each declared column; one that is missing or mistyped is reported, not
+    raised.
+    """
     return schema_report(read_consumers(spark, data_dir, as_found=True), CONSUMER)
 
 
@@ -110,7 +134,11 @@ REJECTED_EVENTS_SQL = over_views(
 
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every faulty event with all its faults, also those that a load would drop silently."""
+    """Every faulty event with all its faults, also those that a load would drop silently.
+
+    The faults are a null id, payload or reason, an unreadable time, a malformed email, and a
+    verification without a time.
+    """
     return gate.rejected(read_payloads(spark, data_dir))
 
 
@@ -131,7 +159,11 @@ LIFECYCLE_AUDIT_SQL = over_views("""
 
 
 def lifecycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored consumers whose status and lifecycle times contradict each other."""
+    """The stored consumers whose status and lifecycle times contradict each other.
+
+    There is one row for each consumer and finding, such as ``reopened`` or
+    ``updated_before_created``.
+    """
     return quality.lifecycle_findings(read_consumers(spark, data_dir))
 
 
@@ -148,7 +180,11 @@ PAYLOAD_KEY_DRIFT_SQL = over_views("""
 
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payload keys and kinds of value that arrive each month, and which the table ignores."""
+    """The payload keys and kinds of value that arrive each month, and which the table ignores.
+
+    A key that is not ``known``, or a known one with a new kind of value, means that a sender has
+    changed.
+    """
     return quality.payload_keys_by_month(read_payloads(spark, data_dir))
 
 
@@ -162,7 +198,11 @@ CONFLICTING_EVENTS_SQL = over_views("""
 
 
 def conflicting_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Different events of one consumer at the same instant."""
+    """Different events of one consumer at the same instant.
+
+    Time cannot choose between them, so where ``is_latest`` holds, the tie-break decides the stored
+    row. Mere copies are no conflict.
+    """
     return quality.simultaneous_events(read_event_log(spark, data_dir))
 
 
@@ -182,5 +222,8 @@ CONSUMER_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 
 def consumer_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps, oversized values and stand-in values in the table's text columns."""
+    """Gaps, oversized values and stand-in values in the table's text columns.
+
+    There is one row for each column, with exact counts and the commonest value.
+    """
     return quality.text_profile(read_consumers(spark, data_dir))

@@ -23,7 +23,11 @@ SCAN_JSON_EVENTS_SQL = over_views("""
 
 
 def scan_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read a folder of JSON-lines files into envelopes, keeping corrupt lines visible."""
+    """Read a folder of JSON-lines files into envelopes, keeping corrupt lines visible.
+
+    There is one row for each line that is not blank. A corrupt line has null fields and its text in
+    ``corrupt_text``.
+    """
     return read_json_events(spark, event_files(spark, data_dir).path)
 
 
@@ -33,7 +37,10 @@ FILTER_EVENT_INTERVAL_SQL = over_views(
 
 
 def filter_event_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events of the catch-up interval, however their times are spelled."""
+    """The events of the catch-up interval, however their times are spelled.
+
+    Both ends are included. A time without a zone is UTC, and an unreadable one drops its event.
+    """
     batch = events.in_interval(read_event_log(spark, data_dir), CATCH_UP)
     return batch.select("id", "reason", "event_time", "event")
 
@@ -44,7 +51,11 @@ EXTRACT_PAYLOAD_SQL = over_views(
 
 
 def extract_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event's payload attributes as text columns."""
+    """Every event's payload attributes as text columns.
+
+    Whatever is missing or has the wrong shape is null, as is everything in a payload that is no
+    JSON object.
+    """
     return _payload_texts(spark, data_dir, *events.PAYLOAD_FIELDS)
 
 
@@ -114,7 +125,10 @@ TRANSFORM_EVENTS_SQL = over_views(f"SELECT {CONSUMER_COLUMNS} FROM log")
 
 
 def transform_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event as a typed row with the columns of the consumer table."""
+    """Every event as a typed row with the columns of the consumer table.
+
+    Nothing is filtered: a reason without status, or an unreadable time or date, gives a null.
+    """
     return events.change_rows(read_payloads(spark, data_dir))
 
 
@@ -124,7 +138,11 @@ LATEST_PER_KEY_SQL = over_views(f"""
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change row of each consumer's latest event."""
+    """The change row of each consumer's latest event.
+
+    The winner is kept whole, even if it sets no status. Ties go to the greatest reason, then the
+    greatest payload.
+    """
     return events.latest_changes(read_event_log(spark, data_dir))
 
 
@@ -172,7 +190,11 @@ UPSERT_STATE_SQL = over_views("FROM upserted")
 
 
 def upsert_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consumer table after merging each consumer's latest event, without checks or writes."""
+    """The consumer table after merging each consumer's latest event, without checks or writes.
+
+    Closing replaces the profile, enabling and disabling change only the status columns, and a new
+    consumer is inserted whole. Nulls and older events overwrite too.
+    """
     return state.apply_events(read_consumers(spark, data_dir), read_history(spark, data_dir))
 
 
@@ -187,7 +209,11 @@ MERGE_ACTION_COUNTS_SQL = over_views("""
 
 
 def merge_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the merge: how many rows each of its branches would touch in each year."""
+    """A dry run of the merge: how many rows each of its branches would touch in each year.
+
+    Every consumer counts once: as inserted or updated under one of the two rules, as ``ignored``
+    for a change without status, or as ``untouched``.
+    """
     return state.action_counts(read_consumers(spark, data_dir), read_history(spark, data_dir))
 
 

@@ -27,7 +27,10 @@ STREAM_INGEST_CHANGES_SQL = over_views(
 
 
 def stream_ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn arriving JSON event files into change rows, each line exactly once."""
+    """Turn arriving JSON event files into change rows, each line exactly once.
+
+    Corrupt and untimed lines go to a side output. The result is the stored change rows.
+    """
     job = ChangeIngest(spark, new_folder(spark, "changes"))
     feed, size = read_event_lines(spark, data_dir), table_bytes(spark, data_dir, "event_lines")
     with ScratchFolder(spark, "inbox") as inbox:
@@ -38,7 +41,11 @@ def stream_ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the consumer table current from the stream; late events never undo a newer status."""
+    """Keep the consumer table current from the stream; late events never undo a newer status.
+
+    Faulty events are set aside. Status, source, agent and ``updated_at`` end up the same however
+    the events are batched; the profile columns, as in any load, do not.
+    """
     job = StateUpsert(stored_table(spark, data_dir), new_folder(spark, "upsert"))
     return _replayed(job, data_dir).result()
 
@@ -49,7 +56,10 @@ STREAM_DEDUPLICATE_EVENTS_SQL = over_views(
 
 
 def stream_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each event downstream once, however often and however late it is delivered."""
+    """Pass each event downstream once, however often and however late it is delivered.
+
+    Copies may spell their time differently. Events without an id or a readable time are left out.
+    """
     return _replayed(EventDeduplication(spark, new_folder(spark, "unique")), data_dir).result()
 
 
@@ -61,7 +71,11 @@ STREAM_HOURLY_STATUS_COUNTS_SQL = over_views("""
 
 
 def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live counts by status and hour of event time, corrected as late events arrive."""
+    """Live counts by status and hour of event time, corrected as late events arrive.
+
+    Reasons without a status count as ``unmapped``. An event is late if its delivery took over an
+    hour.
+    """
     return _replayed(HourlyStatusCounts(spark, new_folder(spark, "hourly")), data_dir).result()
 
 
@@ -73,7 +87,10 @@ STREAM_QUALITY_ALERTS_SQL = over_views("""
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of faulty events over a sliding day of deliveries, with an alert above 5%."""
+    """The share of faulty events over a sliding day of deliveries, with an alert above 5%.
+
+    A span starts every six hours, so a broken sender shows before the next load fails on it.
+    """
     return _replayed(QualityAlerts(spark, new_folder(spark, "alerts")), data_dir).result()
 
 
@@ -91,7 +108,10 @@ STREAM_CONSUMER_SESSIONS_SQL = over_views("""
 
 
 def stream_consumer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer's bursts of activity, with the status that each ends in."""
+    """Each consumer's bursts of activity, with the status that each ends in.
+
+    A pause of over 30 minutes ends a burst, and a late event may join two into one.
+    """
     return _replayed(ConsumerSessions(spark, new_folder(spark, "sessions")), data_dir).result()
 
 
@@ -105,7 +125,11 @@ STREAM_SUPPRESSION_FEED_SQL = over_views(f"""
 
 
 def stream_suppression_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The do-not-mail list: the addresses of consumers as they are disabled or closed."""
+    """The do-not-mail list: the addresses of consumers as they are disabled or closed.
+
+    Both the address in the event and the stored one are listed. Being enabled again does not take
+    an address off the list.
+    """
     job = SuppressionFeed(read_consumers(spark, data_dir), new_folder(spark, "suppressions"))
     return _replayed(job, data_dir).result()
 
@@ -120,7 +144,11 @@ STREAM_VERIFICATION_REMINDERS_SQL = over_views("""
 
 
 def stream_verification_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reminders for the email verifications that stayed pending for three days."""
+    """Reminders for the email verifications that stayed pending for three days.
+
+    There is one row for each overdue request. An answer that was given in time counts however late
+    it is delivered.
+    """
     job = VerificationReminders(spark, new_folder(spark, "reminders"))
     _replayed(job, data_dir)
     return job.result(NOW)

@@ -23,7 +23,10 @@ WRITE_STATE_TABLE_SQL = SCAN_STATE_TABLE_SQL
 
 
 def write_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the consumers as a Parquet table, open it again, and copy it to an ORC table."""
+    """Store the consumers as a Parquet table, open it again, and copy it to an ORC table.
+
+    The result is the copy, read by name. It shows that moving to another format loses nothing.
+    """
     original = stored_table(spark, data_dir)
     reopened = StateTable.open(spark, original.name, original.location)
     copy = empty_table(spark, table_bytes(spark, data_dir, "consumers"), file_format="orc")
@@ -61,7 +64,11 @@ ARCHIVE_EVENTS_BY_MONTH_SQL = over_views("""
 
 
 def archive_events_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the JSON event files by month of event time, and sum up what each month holds."""
+    """Archive the JSON event files by month of event time, and sum up what each month holds.
+
+    A load from the archive reads only the months of its interval. Events without a readable time go
+    under the null month, and corrupt lines to a folder of their own.
+    """
     return archived_events(spark, data_dir).monthly_summary()
 
 
@@ -72,7 +79,10 @@ COMPACT_EVENT_LOG_SQL = over_views("""
 
 
 def compact_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the log with each event once, noting when and how often it was delivered."""
+    """Rewrite the log with each event once, noting when and how often it was delivered.
+
+    Rows are copies only if their four envelope fields are equal as text. Faulty events are kept.
+    """
     compacted = without_redeliveries(read_event_log(spark, data_dir))
     return publish(compacted, new_folder(spark, "compacted-log"))
 
