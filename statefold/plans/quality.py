@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
+from pyspark.sql.types import MapType, StringType
 
 from statefold.functions.contacts import is_well_formed
 from statefold.functions.status import CLOSED, STATUS_OF_REASON, STATUSES
@@ -110,19 +110,17 @@ def lifecycle_findings(stored: DataFrame) -> DataFrame:
 
 def payload_keys_by_month(events: DataFrame) -> DataFrame:
     """Which top-level payload keys arrive each month with which kind of value, and how often."""
-    any_object = MapType(StringType(), VariantType())
-    keys = F.map_keys("payload")
-    parsed = with_parsed_json(events, "payload", F.col("event"), any_object).where(keys.isNotNull())
-    spark_type = F.coalesce(F.schema_of_variant("value"), F.lit("VOID")).alias("spark_type")
+    # A space at the start of each string tells it from other values once all are text. Where the
+    # pattern meets a closing quote instead, the space falls between tokens and changes nothing.
+    marked = F.regexp_replace("event", r':\s*"', "$0 ")
+    parsed = with_parsed_json(events, "payload", marked, MapType(StringType(), StringType()))
+    keys, value_kind = F.map_keys("payload"), _json_kind(F.col("value")).alias("value_kind")
     return (
         parsed.withColumn("has_repeats", F.size(F.array_distinct(keys)) < F.size(keys))
         .select("*", F.posexplode("payload").alias("place", "payload_key", "value"))
         .where("NOT has_repeats OR array_position(map_keys(payload), payload_key) = place + 1")
-        .groupBy(utc_month("received_at").alias("received_month"), "payload_key", spark_type)
-        .count()
-        .withColumn("value_kind", _json_kind(F.col("spark_type")))
-        .groupBy("received_month", "payload_key", "value_kind")
-        .agg(F.sum("count").alias("event_count"))
+        .groupBy(utc_month("received_at").alias("received_month"), "payload_key", value_kind)
+        .agg(F.count("*").alias("event_count"))
         .withColumn("known", F.col("payload_key").isin([f.key for f in PAYLOAD_FIELDS.values()]))
     )
 
@@ -178,8 +176,10 @@ def _by_origin(events: DataFrame, stored: DataFrame, *columns: str) -> DataFrame
     )
 
 
-def _json_kind(spark_type: Column) -> Column:
-    """JSON's name for the kind of value that Spark describes as, say, ``ARRAY<BIGINT>``."""
-    name = F.lower(F.substring_index(spark_type, "<", 1))
-    same_name = name.isin("string", "boolean", "array", "object")
-    return F.when(same_name, name).when(name == "void", "null").otherwise("number")
+def _json_kind(text: Column) -> Column:
+    """JSON's name for the kind of a value, by its first character."""
+    starts = {" ": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
+    kind = F.when(text.isNull(), "null")
+    for start, name in starts.items():
+        kind = kind.when(text.startswith(start), name)
+    return kind.otherwise("number")

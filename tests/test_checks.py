@@ -14,6 +14,7 @@ from statefold.operators.checks import (
     uniqueness,
 )
 from statefold.plans.gate import accepted, gate_report, rejected
+from statefold.plans.quality import payload_keys_by_month
 from statefold.schema import CONSUMER
 from tests.compare import keyed, records, tuples
 from tests.samples import (
@@ -95,3 +96,22 @@ def test_every_event_is_either_rejected_or_accepted(spark):
         "c1": "null_reason,bad_email,missing_verified_at",
         None: "null_id,null_event,bad_time",
     }
+
+
+def test_payload_keys_are_counted_once_with_their_kind(spark):
+    payload = r"""{
+        "email": "a", "email": "b", "address" :"[1]", "": "", "a:": "true", "say: \"x\"": -1e3,
+        "nested": {"k": 1, "k": 2}, "list": ["x:"], "flag": false, "none": null
+    }"""
+    counts = payload_keys_by_month(event_frame(spark, event("c1", None) | {"event": payload}))
+    assert set(tuples(counts.drop("received_month"))) == {
+        ("email", "string", 1, True),
+        ("address", "string", 1, True),
+        ("", "string", 1, False),
+        ("a:", "string", 1, False),
+        ('say: "x"', "number", 1, False),
+        ("nested", "object", 1, False),
+        ("list", "array", 1, False),
+        ("flag", "boolean", 1, False),
+        ("none", "null", 1, False),
+    }
