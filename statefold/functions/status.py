@@ -31,6 +31,12 @@ def ranked_status(rank: Column) -> Column:
     return F.coalesce(*[F.when(rank == place, name) for place, name in enumerate(PRECEDENCE, 1)])
 
 
+def prevailing_status(last_set: Mapping[str, Column]) -> Column:
+    """The status in force, given when each was last set; null if none ever was."""
+    latest = F.greatest(*last_set.values())
+    return F.coalesce(*[F.when(last_set[name] == latest, name) for name in reversed(PRECEDENCE)])
+
+
 def audit_columns(event_time: Column) -> dict[str, Column]:
     """When a row made from this event was created and updated, and the year it is stored under."""
     return {

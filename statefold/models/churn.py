@@ -7,7 +7,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statefold.functions.status import CLOSED, DISABLED, ENABLED, STATUSES, status_of
+from statefold.functions.status import (
+    CLOSED,
+    DISABLED,
+    ENABLED,
+    STATUSES,
+    prevailing_status,
+    status_of,
+)
 from statefold.functions.times import DAY, elapsed, instant, shifted
 from statefold.functions.values import named
 from statefold.plans.events import attributed_events
@@ -41,10 +48,7 @@ def _enabled_at(events: DataFrame, cutoffs: list[datetime], horizon: timedelta)
     time, cutoff, status = F.col("event_time"), F.col("cutoff"), F.col("status")
     past = time < cutoff
     recent = past & (time >= shifted(cutoff, -horizon))
-
-    def last_time(name: str) -> Column:
-        return F.max(F.when(past & (status == name), time))
-
+    last_set = {name: F.max(F.when(past & (status == name), time)) for name in STATUSES}
     features = {
         "days_quiet": elapsed(F.max(F.when(past, time)), cutoff, DAY),
         "days_known": elapsed(F.min(time), cutoff, DAY),
@@ -54,12 +58,6 @@ def _enabled_at(events: DataFrame, cutoffs: list[datetime], horizon: timedelta)
         features[f"{name}_events"] = F.count_if(past & (status == name))
         features[f"recent_{name}_events"] = F.count_if(recent & (status == name))
 
-    # At one instant closing beats enabling, which beats disabling.
-    is_enabled = (
-        last_time(ENABLED).isNotNull()
-        & F.coalesce(last_time(ENABLED) >= last_time(DISABLED), F.lit(True))
-        & F.coalesce(last_time(ENABLED) > last_time(CLOSED), F.lit(True))
-    )
     return (
         attributed_events(events)
         .withColumn("status", F.coalesce(status_of(F.col("reason")), F.lit("other")))
@@ -67,7 +65,7 @@ def _enabled_at(events: DataFrame, cutoffs: list[datetime], horizon: timedelta)
         .where(time < shifted(cutoff, horizon))
         .groupBy("id", "cutoff")
         .agg(
-            is_enabled.alias("is_enabled"),
+            (prevailing_status(last_set) == ENABLED).alias("is_enabled"),
             F.max(~past & status.isin(DISABLED, CLOSED)).alias("churned"),
             *named({name: F.log1p(value) for name, value in features.items()}),
         )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.functions.values import named
+from statefold.operators.timeline import Timeline, following, last_known, position
 
 # The column of a routed change that lists the names of the rules it applies.
 RULES = "rules"
@@ -55,15 +56,8 @@ def net_changes(changes: DataFrame, policy: MergePolicy, order: Sequence[str]) -
     the first change, which would have inserted the row. So a sequence of merges of any length
     costs one aggregate and one join.
     """
-    if policy.guard != MergePolicy.guard:
-        raise ValueError("Guarded changes depend on the stored row and cannot be combined.")
-    columns_by_rules: dict[tuple[str, ...], list[str]] = {}
-    for name in changes.drop(policy.key, *order).columns:
-        rules = tuple(rule.name for rule in policy.rules_setting(name))
-        columns_by_rules.setdefault(rules, []).append(name)
-
     followed, deciding = F.col(RULES)[0], {}
-    for rules, columns in columns_by_rules.items():
+    for rules, columns in _columns_by_rules(changes.drop(*order), policy).items():
         change = F.struct(*order, F.struct(*columns).alias("_values"))
         last_or_first = F.coalesce(F.max(F.when(followed.isin(*rules), change)), F.min(change))
         deciding[f"_group{len(deciding)}"] = last_or_first["_values"]
@@ -77,6 +71,29 @@ def net_changes(changes: DataFrame, policy: MergePolicy, order: Sequence[str]) -
     )
 
 
+def row_versions(changes: DataFrame, policy: MergePolicy, order: Sequence[str]) -> DataFrame:
+    """The row that each change leaves, when all are merged into an empty table in ``order``.
+
+    ``order`` starts with a time and tells a key's changes apart. ``valid_to`` is the next one's
+    time, or null for the last.
+    """
+    inserts, followed, written = F.col("_turn") == 1, F.col(RULES)[0], {}
+    for rules, columns in _columns_by_rules(changes.drop(*order), policy).items():
+        writes = inserts | followed.isin(*rules)
+        written[f"_group{len(written)}"] = F.when(writes, F.struct(*columns))
+
+    earlier = {f"{group}_before": last_known(group) for group in written}
+    return (
+        Timeline.of(route(changes, policy), [policy.key], order)
+        .annotate(_turn=position(), valid_to=following(order[0]))
+        .with_columns(**written)
+        .annotate(**earlier)
+        .with_columns(**{group: F.coalesce(group, f"{group}_before") for group in written})
+        .rows()
+        .select(policy.key, *[f"{group}.*" for group in written], "valid_to")
+    )
+
+
 def upsert(
     stored: DataFrame, changes: DataFrame, policy: MergePolicy, **extra: Column
 ) -> DataFrame:
@@ -147,6 +164,16 @@ def _with_rules(changes: DataFrame, policy: MergePolicy) -> DataFrame:
     return keyed.withColumn(RULES, F.when(rule.isNotNull(), F.array(rule)))
 
 
+def _columns_by_rules(changes: DataFrame, policy: MergePolicy) -> dict[tuple[str, ...], list[str]]:
+    """The columns that successive changes overwrite together, by the rules that do so."""
+    if policy.guard != MergePolicy.guard:
+        raise ValueError("Guarded changes depend on the stored row and cannot be combined.")
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for name in changes.drop(policy.key).columns:
+        groups.setdefault(tuple(rule.name for rule in policy.rules_setting(name)), []).append(name)
+    return groups
+
+
 def _merged_columns(columns: Sequence[str], policy: MergePolicy) -> list[Column]:
     return [F.expr(f"{_merged_value(name, policy)} AS {name}") for name in columns]
 

@@ -1,11 +1,13 @@
 """Monitoring the feed: did events arrive, on time, in the usual numbers and in readable files?"""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statefold.functions.times import MICROSECOND, SECOND, elapsed, shifted, slot_of, utc_day
+from statefold.functions.times import DAY, MICROSECOND, SECOND, elapsed, shifted, slot_of, utc_day
+from statefold.functions.values import named, record
 from statefold.operators.joins import interval_join
 from statefold.plans.backlog import run_intervals
 from statefold.plans.calendar import daily_event_counts
@@ -16,7 +18,7 @@ from statefold.staging import stage
 
 def coverage_by_day(events: DataFrame, runs: DataFrame) -> DataFrame:
     """For each event day, how many events a run saw, came too late for, or never asked for."""
-    spans = _last_run_by_span(runs)
+    spans = _by_span(_asked_intervals(runs), last_run_at=F.max("started_at"))
     covered = interval_join(_times(events), "event_time", spans, "first_at", "last_at", "left")
     last_run_at = F.col("last_run_at")
     return covered.groupBy(utc_day("event_time").alias("event_day")).agg(
@@ -26,6 +28,26 @@ def coverage_by_day(events: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def missed_by_lookback(events: DataFrame, runs: DataFrame, choices: Sequence[int]) -> DataFrame:
+    """How many events no run would have seen, had each reached ``choices`` days further back."""
+    lookbacks = sorted({0, *choices})
+    starts = [record(days=days, start_at=shifted("start_at", -days * DAY)) for days in lookbacks]
+    widened = _asked_intervals(runs).select("started_at", "end_at", F.inline(F.array(*starts)))
+    last_runs = [F.max(F.when(F.col("days") == days, F.col("started_at"))) for days in lookbacks]
+    spans = _by_span(widened, last_runs=F.array(*last_runs))
+
+    missed = [
+        F.count("*") - F.count_if(F.col("last_runs")[index] >= F.col("received_at"))
+        for index in range(len(lookbacks))
+    ]
+    outcomes = [
+        record(lookback_days=days, missed_count=count, recovered_count=missed[0] - count)
+        for days, count in zip(lookbacks, missed, strict=True)
+    ]
+    covered = interval_join(_times(events), "event_time", spans, "first_at", "last_at", "left")
+    return covered.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def outages(events: DataFrame, longer_than: timedelta) -> DataFrame:
     """The spells without any delivery, and how many events of each spell were delivered after it.
 
@@ -93,12 +115,15 @@ def _times(events: DataFrame) -> DataFrame:
     return timed_events(events).select("event_time", "received_at")
 
 
-def _last_run_by_span(runs: DataFrame) -> DataFrame:
-    """Disjoint spans of event time, each with the start of the last run that asked for it.
+def _asked_intervals(runs: DataFrame) -> DataFrame:
+    return run_intervals(runs).where("start_at <= end_at")
+
+
+def _by_span(intervals: DataFrame, **aggregates: Column) -> DataFrame:
+    """Disjoint spans of event time, each with ``aggregates`` of the intervals that hold it.
 
     Resolving overlaps among the requests first means that an event meets one span at most.
     """
-    intervals = run_intervals(runs).where("start_at <= end_at")
     edges = F.explode(F.array("start_at", shifted("end_at", MICROSECOND)))
     # This window sees two rows for each request, however many events there are.
     next_edge = F.lead("first_at").over(Window.orderBy("first_at"))
@@ -110,5 +135,5 @@ def _last_run_by_span(runs: DataFrame) -> DataFrame:
     return (
         interval_join(spans, "first_at", intervals, "start_at", "end_at")
         .groupBy("first_at", "last_at")
-        .agg(F.max("started_at").alias("last_run_at"))
+        .agg(*named(aggregates))
     )

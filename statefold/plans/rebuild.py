@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.functions.values import any_of
-from statefold.operators.merge import net_changes, upsert
+from statefold.operators.merge import net_changes, row_versions, upsert
 from statefold.plans.events import EVENT_ORDER, attributed_events, change_rows, status_events
 from statefold.plans.state import LAST_LOAD_WINS
 from statefold.schema import ADDRESS_COLUMNS, CONSUMER, VERIFICATION_COLUMNS
@@ -37,6 +37,14 @@ def roll_forward(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     return upsert(snapshot, _net_effect(events), LAST_LOAD_WINS)
 
 
+def row_history(events: DataFrame) -> DataFrame:
+    """Every row that :func:`replay` passes through, valid from ``updated_at`` to ``valid_to``."""
+    distinct = status_events(attributed_events(events)).select("id", *EVENT_ORDER).distinct()
+    versions = row_versions(change_rows(distinct, keep=EVENT_ORDER), LAST_LOAD_WINS, EVENT_ORDER)
+    lasting = versions.where("valid_to IS DISTINCT FROM updated_at")
+    return lasting.select(*CONSUMER.names, "valid_to")
+
+
 def fold_profiles(stored: DataFrame, events: DataFrame) -> DataFrame:
     """Each consumer's fullest profile: the newest known value of every attribute.
 

@@ -123,6 +123,28 @@ def events_missed_by_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.coverage_by_day(events, runs)
 
 
+_LOOKBACK_DAYS = [0, 1, 3, 7, 14, 30, 60, 90]
+
+LOOKBACK_TRADEOFF_SQL = over_views(f"""
+    SELECT *, max(missed_count) OVER () - missed_count AS recovered_count
+    FROM (SELECT lookback_days,
+              (SELECT count(event_time) FROM log WHERE NOT EXISTS (
+                   FROM runs WHERE start_at <= end_at AND started_at >= received_at
+                       AND event_time BETWEEN start_at - to_days(lookback_days) AND end_at)
+              ) AS missed_count
+          FROM unnest({_LOOKBACK_DAYS}) choices(lookback_days))""")
+
+
+def lookback_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many missed events the loads would have caught by starting their intervals earlier.
+
+    There is one row for each look-back from none to 90 days, for choosing how far loads should
+    overlap. The runs keep the times at which they started, and one scan tries all the choices.
+    """
+    events, runs = read_event_log(spark, data_dir), read_load_runs(spark, data_dir)
+    return delivery.missed_by_lookback(events, runs, _LOOKBACK_DAYS)
+
+
 DELIVERY_GAPS_SQL = over_views("""
     SELECT gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS gap_seconds,
         (SELECT count(*) FROM log WHERE event_time > gap_start AND event_time < gap_end

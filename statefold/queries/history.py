@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statefold.plans import activity, history
+from statefold.plans import activity, history, rebuild
 from statefold.queries.dates import FIRST_DAY, LAST_DAY, NOW
-from statefold.queries.sql_views import address_of, over_views, status_days
+from statefold.queries.sql_views import address_of, over_views, status_days, successive_rows
 from statefold.queries.workspace import read_payloads
 from statefold.sources.dataset import read_consumers, read_event_log
 
@@ -20,6 +20,21 @@ def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _periods(spark, data_dir).drop("next_status")
 
 
+CONSUMER_ROW_HISTORY_SQL = over_views(f"""
+    SELECT * EXCLUDE (step), lead(updated_at) OVER (PARTITION BY id ORDER BY step) AS valid_to
+    FROM {successive_rows("(FROM stored WHERE false)", "in_order")}
+    QUALIFY valid_to IS DISTINCT FROM updated_at""")
+
+
+def consumer_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each consumer's whole row, for joining facts to the profile of their day.
+
+    The log is merged event by event into an empty table. A version holds from its ``updated_at``
+    to just before ``valid_to``, which is null for the current one.
+    """
+    return rebuild.row_history(read_event_log(spark, data_dir))
+
+
 EMAIL_HISTORY_SQL = over_views(f"""
     WITH sightings AS (
         SELECT id, updated_at AS changed_at, max({address_of("email")}) AS new_email

@@ -20,8 +20,8 @@ from statefold.queries.sql_views import (
     latest,
     loaded,
     merged,
-    merged_columns,
     over_views,
+    successive_rows,
     within,
 )
 from statefold.queries.workspace import (
@@ -137,16 +137,8 @@ def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def _merged_in_turn(changes: str) -> str:
     """The stored table after merging ``changes`` one by one, in the order of their ``turn``."""
     return f"""(
-    WITH RECURSIVE applied AS (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY turn) AS step
-        FROM (SELECT 0 AS turn, * FROM stored
-              UNION ALL SELECT turn, {CONSUMER_COLUMNS} FROM {changes} WHERE status IS NOT NULL)),
-    states AS (
-        SELECT step, {CONSUMER_COLUMNS} FROM applied WHERE step = 1
-        UNION ALL
-        SELECT c.step, {merged_columns()}
-        FROM states t JOIN applied c ON c.id = t.id AND c.step = t.step + 1)
-    SELECT DISTINCT ON (id) {CONSUMER_COLUMNS} FROM states ORDER BY step DESC)"""
+    SELECT DISTINCT ON (id) {CONSUMER_COLUMNS}
+    FROM {successive_rows("stored", changes)} ORDER BY step DESC)"""
 
 
 _RUN_BATCHES = f"""
@@ -380,9 +372,7 @@ def replay_event_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONSUMERS_AS_OF_SQL = over_views(f"""
-    WITH changes AS (
-        SELECT *, row_number() OVER (ORDER BY event_time, reason, event NULLS FIRST) AS turn
-        FROM attributed WHERE {within(_UNTIL_APRIL)})
+    WITH changes AS (FROM in_order WHERE {within(_UNTIL_APRIL)})
     FROM {_merged_in_turn("changes")}""")
 
 

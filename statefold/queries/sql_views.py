@@ -134,6 +134,21 @@ def merged(table: str, changes: str, guard: str = "true") -> str:
     FULL JOIN (FROM {changes} WHERE id IS NOT NULL AND status IS NOT NULL) c ON t.id = c.id)"""
 
 
+def successive_rows(table: str, changes: str) -> str:
+    """Each id's row after every ``step`` of merging ``changes`` into ``table``, by ``turn``."""
+    return f"""(
+    WITH RECURSIVE applied AS (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY turn) AS step
+        FROM (SELECT 0 AS turn, * FROM {table}
+              UNION ALL SELECT turn, {CONSUMER_COLUMNS} FROM {changes} WHERE status IS NOT NULL)),
+    states AS (
+        SELECT step, {CONSUMER_COLUMNS} FROM applied WHERE step = 1
+        UNION ALL
+        SELECT c.step, {merged_columns()}
+        FROM states t JOIN applied c ON c.id = t.id AND c.step = t.step + 1)
+    FROM states)"""
+
+
 def loaded(table: str, events: str, interval: Interval, guard: str = "true") -> str:
     """``table`` after a load of ``interval``, which does nothing if a check fails."""
     passed = f"(SELECT sum(violations) FROM {check_results('batch', 'changes')}) = 0"
@@ -150,6 +165,9 @@ _VIEWS = {
     FROM consumers)""",
     "log": parsed(f"(SELECT * REPLACE ({utc('received_at')} AS received_at) FROM consumer_events)"),
     "attributed": "(FROM log WHERE id IS NOT NULL AND event_time IS NOT NULL)",
+    "in_order": """(
+    SELECT *, row_number() OVER (ORDER BY event_time, reason, event NULLS FIRST) AS turn
+    FROM attributed)""",
     "lines": r"""(
     SELECT file_name, line_text,
         NOT regexp_matches(line_text, '\S') AS is_blank,

@@ -173,13 +173,18 @@ class StateTable:
     def _point_catalog_at_files(self) -> None:
         current = self.files.partitions()
         listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        for partition in sorted(listed | current.keys()):
-            if partition not in current:
-                change = f"DROP PARTITION ({partition})"
-            elif partition in listed:
-                change = f"PARTITION ({partition}) SET LOCATION {_quoted(current[partition])}"
+        gone = [f"PARTITION ({partition})" for partition in listed - current.keys()]
+        new, changes = [], []
+        for partition, folder in current.items():
+            if partition in listed:
+                changes.append(f"PARTITION ({partition}) SET LOCATION {_quoted(folder)}")
             else:
-                change = f"ADD PARTITION ({partition}) LOCATION {_quoted(current[partition])}"
+                new.append(f"PARTITION ({partition}) LOCATION {_quoted(folder)}")
+        if new:
+            changes.append(f"ADD {' '.join(new)}")
+        if gone:
+            changes.append(f"DROP {', '.join(gone)}")
+        for change in changes:
             self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
 

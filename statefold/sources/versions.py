@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statefold.storage import list_matching
@@ -90,7 +89,7 @@ class VersionedFolder:
     def next_writer(self, rows: DataFrame, extent: str) -> DataFrameWriter:
         """A writer of ``rows`` to a new version, which replaces ``all`` or ``some`` partitions."""
         number = max(map(_number, self._all_versions()), default=0) + 1
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        typed = rows.to(self.schema.toNullable())
         return (
             typed.write.format(self.file_format)
             .partitionBy(*self.partition_by)

@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statefold.functions.contacts import PENDING, VERIFIED, email_key
-from statefold.functions.status import CLOSED, DISABLED, ranked_status, status_of, status_rank
+from statefold.functions.status import (
+    CLOSED,
+    DISABLED,
+    STATUSES,
+    lifecycle_columns,
+    prevailing_status,
+    status_of,
+)
 from statefold.functions.times import instant, shifted, slot_of
 from statefold.operators.ordered import as_of_join
 from statefold.operators.timeline import Timeline, previous, running_sum
@@ -36,8 +43,7 @@ class ConsumerSessions(RunningAggregate):
         self._gap = gap
 
     def aggregate(self, events: DataFrame) -> DataFrame:
-        rank = status_rank(status_of(F.col("reason")))
-        status_change = F.when(rank.isNotNull(), F.struct("event_time", rank.alias("rank")))
+        status_times = lifecycle_columns(status_of(F.col("reason")), F.col("event_time"))
         return (
             attributed_events(events)
             .groupBy("id", slot_of("event_time", self._gap).alias("slot"))
@@ -45,7 +51,7 @@ class ConsumerSessions(RunningAggregate):
                 F.min("event_time").alias("first_at"),
                 F.max("event_time").alias("last_at"),
                 F.count("*").alias("event_count"),
-                F.max(status_change).alias("last_change"),
+                *[F.max(time).alias(name) for name, time in status_times.items()],
             )
         )
 
@@ -56,7 +62,8 @@ class ConsumerSessions(RunningAggregate):
             .annotate(active_until=previous("last_at"))
             .annotate(session=running_sum(after_pause.cast("int")))
         )
-        final_status = ranked_status(F.max("last_change")["rank"]).alias("final_status")
+        last_set = {status: F.max(f"{status}_at") for status in STATUSES}
+        final_status = prevailing_status(last_set).alias("final_status")
         sessions = slots.rows().groupBy("id", "session").agg(*_combined_span(), final_status)
         return sessions.drop("session")
 
