@@ -25,7 +25,7 @@ WRITE_STATE_TABLE_SQL = SCAN_STATE_TABLE_SQL
 def write_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the consumers as a Parquet table, open it again, and copy it to an ORC table.
 
-    The result is the copy, read by name. It shows that moving to another format loses nothing.
+    The result is the copy, read by name, with the same columns, types and partitioning.
     """
     original = stored_table(spark, data_dir)
     reopened = StateTable.open(spark, original.name, original.location)

@@ -1,4 +1,8 @@
-"""Streams of arriving files. In ``options``, ``maxBytesPerTrigger`` bounds a batch."""
+"""Streams of arriving files.
+
+``options`` are Spark's: ``maxBytesPerTrigger`` bounds a batch, and ``maxFileAge``, a week by
+default, is how much older than the newest file one may be when it appears and still be noticed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: their sources, how they are started, and how they store totals."""
+"""What the streaming jobs share: how they are started, and how they store their output."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
