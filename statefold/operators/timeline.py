@@ -167,7 +167,10 @@ class Timeline:
 
 
 def _cuts(rows: Staged, key_hash: Column, place: Column) -> Staged:
-    """For each heavy key, the places that divide its rows into slices of about one share."""
+    """For each heavy key, the places that divide its rows into slices of about one share.
+
+    Only the sample is sorted and gathered here, and it does not grow with the data.
+    """
     return stage(
         sample_shares(rows)
         .select(key_hash.alias("_key_hash"), place.alias("place"))
