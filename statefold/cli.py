@@ -7,6 +7,7 @@ from datetime import timedelta
 from inspect import getdoc
 
 from statefold.interval import ArgumentError, Interval
+from statefold.plans.archive import EventArchive
 from statefold.plans.load import QualityError, load, load_with_quarantine
 from statefold.plans.state import LAST_LOAD_WINS, NEWEST_WINS
 from statefold.queries.catalog import JOBS
@@ -35,7 +36,10 @@ def _load(options: Namespace) -> None:
     """Check the events of an interval, and merge each consumer's latest into the table."""
     interval = Interval.from_arguments(options.times)
     table = _open_table(options, file_format=options.format, buckets=options.buckets)
-    events = read_json_events(table.spark, options.events)
+    if options.archive:
+        events = EventArchive(table.spark, options.archive).events(interval)
+    else:
+        events = read_json_events(table.spark, options.events)
     settings = {
         "policy": NEWEST_WINS if options.newest_wins else LAST_LOAD_WINS,
         "max_age": options.max_age,
@@ -65,6 +69,13 @@ def _follow(options: Namespace) -> None:
     _print_version(table)
 
 
+def _archive(options: Namespace) -> None:
+    """Add event files to an archive by month, of which a load reads only its interval."""
+    spark = build_session()
+    archive = EventArchive(spark, options.archive)
+    archive.add(read_json_events(spark, options.events), options.delivery)
+
+
 def _truncate(options: Namespace) -> None:
     """Remove every row of the table, and keep the table."""
     table = _open_table(options)
@@ -115,21 +126,27 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("statefold", description="Keep a consumer table current from events.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: Callable[[Namespace], None], *, on_table: bool) -> Callable:
+    def command(name: str, action: Callable, *, on_table: bool) -> ArgumentParser:
         own = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         own.set_defaults(action=action)
         if on_table:
             own.add_argument("--location", required=True, help="the folder of the table")
             own.add_argument("--table", default="consumers", help="its name (default: consumers)")
-        return own.add_argument
+        return own
 
-    def add_source(add: Callable) -> None:
-        add("--events", required=True, metavar="FOLDER", help="the JSON-lines event files")
+    def add_storage(add: Callable) -> None:
         add("--format", choices=FILE_FORMATS, default="parquet", help="the format of a new table")
         add("--buckets", type=int, help="the buckets of a new table (default: one for each core)")
 
-    add = command("load", _load, on_table=True)
-    add_source(add)
+    event_files = {"metavar": "FOLDER", "help": "the JSON-lines event files"}
+    archive = {"metavar": "FOLDER", "help": "the archive of events"}
+
+    loading = command("load", _load, on_table=True)
+    source = loading.add_mutually_exclusive_group(required=True)
+    source.add_argument("--events", **event_files)
+    source.add_argument("--archive", **archive)
+    add = loading.add_argument
+    add_storage(add)
     add(
         "times",
         nargs="*",
@@ -142,20 +159,26 @@ def _parser() -> ArgumentParser:
     add("--max-age", type=_hours, metavar="HOURS", help="demand an event this close to the end")
     add("--no-preview", action="store_true", help="keep rows, and so personal data, out of the log")
 
-    add = command("follow", _follow, on_table=True)
-    add_source(add)
+    add = command("follow", _follow, on_table=True).add_argument
+    add("--events", required=True, **event_files)
+    add_storage(add)
     add("--progress", required=True, metavar="FOLDER", help="where progress and faulty events go")
     add("--every", type=int, metavar="SECONDS", help="keep running, and look this often")
 
+    add = command("archive", _archive, on_table=False).add_argument
+    add("--events", required=True, **event_files)
+    add("--archive", required=True, **archive)
+    add("--delivery", required=True, help="a name for these files, so that a rerun doubles nothing")
+
     command("truncate", _truncate, on_table=True)
 
-    add = command("restore", _restore, on_table=True)
+    add = command("restore", _restore, on_table=True).add_argument
     add("version", type=int, help="the version, as an earlier command printed it")
 
-    add = command("jobs", _jobs, on_table=False)
+    add = command("jobs", _jobs, on_table=False).add_argument
     add("job", nargs="?", choices=JOBS, metavar="JOB")
 
-    add = command("run", _run, on_table=False)
+    add = command("run", _run, on_table=False).add_argument
     add("job", choices=JOBS, metavar="JOB", help="a name that the command 'jobs' lists")
     add("--data", required=True, metavar="FOLDER", help="the dataset's Parquet tables")
     add("--output", metavar="FOLDER", help="a new folder for the result, as Parquet")

@@ -47,6 +47,9 @@ class EventArchive:
 
     def events(self, interval: Interval | None = None) -> DataFrame:
         """All archived events, or those of ``interval``, for which only its months are read."""
+        # Otherwise a mistyped location would pass for an interval without events.
+        if not self._files().versions():
+            raise FileNotFoundError(f"There is no archive at {self.location}.")
         archived = self._files().read().where("kind = 'events'").drop("kind", "corrupt_text")
         if interval is None:
             return archived

@@ -15,6 +15,13 @@ def test_dataset_gives_job_something_to_find(result):
     assert result.num_rows
 
 
+@pytest.mark.parametrize("job, dataset", [("load_run_log", "odd")])
+def test_odd_dataset_fails_loads_in_every_way(result):
+    assert set(result["outcome"].to_pylist()) == {"loaded", "failed", "bad_arguments"}
+    failed_columns = set(result["failed_column"].drop_null().to_pylist())
+    assert failed_columns == {"id", "event", "reason", "email", "email_verified_at"}
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_job_has_no_nested_loop_and_no_python_for_each_row(run):
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):

@@ -18,6 +18,7 @@ from statefold.plans.load import (
 )
 from statefold.queries.catalog import JOBS
 from statefold.schema import LOAD_RUNS
+from statefold.sources.table import StateTable
 from tests.compare import keyed, records, tuples
 from tests.samples import (
     FEBRUARY,
@@ -80,6 +81,21 @@ def test_one_bad_event_stops_the_whole_batch(spark, table):
     assert records(table.read()) == [consumer("c1")]
 
 
+def test_load_survives_losing_all_that_executors_hold(spark, table, monkeypatch):
+    merge = StateTable.merge
+
+    def merge_after_loss(*arguments) -> int:
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cache in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cache, True)
+        return merge(*arguments)
+
+    monkeypatch.setattr(StateTable, "merge", merge_after_loss)
+    load(table, event_frame(spark, event("c1", "Disabled"), event("c2", "Enabled")), INTERVAL)
+    assert statuses(table.read()) == {"c1": "disabled", "c2": "enabled"}
+
+
 def test_optional_checks(spark, table):
     events = event_frame(spark, event("c1", "Disabled"), event("c2", "Enabled", email="a@b"))
     stale = try_load(table, events, INTERVAL, max_age=MARCH - FEBRUARY)
@@ -157,7 +173,8 @@ def command(spark, table_name, tmp_path):
     (folder / "first.json").write_text("\n".join(map(json_line, events)))
 
     def run(name: str, *arguments) -> int:
-        source = ["--events", folder, "--buckets", 2] if name in ("load", "follow") else []
+        reads_files = name in ("load", "follow") and "--archive" not in arguments
+        source = ["--events", folder] if reads_files else []
         target = ["--table", table_name, "--location", tmp_path / "table"]
         return main([str(argument) for argument in (name, *target, *source, *arguments)])
 
@@ -195,6 +212,16 @@ def test_command_line_follows_arriving_files(spark, command, table_name, tmp_pat
     assert tuples(rejected.select("id", "event")) == [("c3", "{}"), (None, "made-up corrupt line")]
 
 
+def test_command_line_loads_from_an_archive(spark, command, table_name, tmp_path):
+    archive = ["--archive", str(tmp_path / "archive")]
+    with pytest.raises(FileNotFoundError, match="no archive"):
+        command("load", *archive)
+
+    assert main(["archive", *archive, "--events", str(tmp_path / "events"), "--delivery", "1"]) == 0
+    assert command("load", *archive, JUNE, JUNE) == 0
+    assert statuses(spark.table(table_name)) == {"c1": "enabled"}
+
+
 @pytest.mark.parametrize("times", [["2024-02-01"], [JUNE, FEBRUARY, MARCH]])
 def test_command_line_refuses_bad_times_before_it_creates_anything(command, tmp_path, times):
     with pytest.raises(SystemExit, match="2"):
