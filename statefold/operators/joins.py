@@ -10,6 +10,9 @@ from statefold.functions.times import slot_of
 from statefold.operators.skew import SAMPLED_PER_SHARE, sample_shares
 from statefold.staging import Staged, stage
 
+# Bins run from 1970 for this long. Earlier and later times share the first and the last bin.
+_BINNED_SPAN = timedelta(days=100 * 365)
+
 
 def lookup_join(
     facts: DataFrame,
@@ -62,9 +65,14 @@ def interval_join(
     Intervals are listed under each bin of time that they touch, which turns the range condition
     into an equi-join: a point is compared only with the intervals near it.
     """
-    bins = F.sequence(slot_of(start, bin_width), slot_of(end, bin_width))
+
+    def bin_of(column: str) -> Column:
+        return F.least(F.greatest(slot_of(column, bin_width), F.lit(0)), last_bin)
+
+    last_bin = F.lit(_BINNED_SPAN // bin_width)
+    bins = F.sequence(bin_of(start), bin_of(end))
     binned = stage(intervals.where(F.col(start) <= F.col(end)).withColumn("_bin", F.explode(bins)))
-    located = points.withColumn("_bin", slot_of(time, bin_width))
+    located = points.withColumn("_bin", bin_of(time))
     holds = F.col(time).between(F.col(start), F.col(end))
     return lookup_join(located, binned, ["_bin"], how, holds).drop("_bin")
 

@@ -53,7 +53,8 @@ class MergeTarget(Protocol):
 
 def bucket_count(spark: SparkSession, expected_bytes: int = 0) -> int:
     """Enough buckets to use every core, and to give each task of a merge a modest share."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(expected_bytes / _BUCKET_BYTES))
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(expected_bytes / _BUCKET_BYTES))
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""The data-quality checks, alone and as the gate of a load."""
+"""The data-quality checks, alone and as the gate of a load. The faulty values are made up."""
 
 from datetime import timedelta
 

@@ -1,4 +1,4 @@
-"""Whole loads, through the library and through the command line."""
+"""Whole loads, through the library and the command line. The faulty events are made up."""
 
 import uuid
 from datetime import timedelta

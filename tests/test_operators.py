@@ -105,8 +105,10 @@ def test_lookup_join_spreads_a_heavy_key_over_the_tasks(uncoalesced_spark):
 
 
 def test_interval_join_finds_every_interval_that_holds_a_point(any_spark):
-    rows = skewed_rows(300)
-    hours = [(0, 0), (0, 900), (850, 1999), (70, 60), (-9000, -1)]
+    ages = 5_000_000
+    distant = [(None, -ages - n, None, FEBRUARY + n * ages * HOUR) for n in (-2, -1, 1, 2, 3)]
+    rows = skewed_rows(300) + distant
+    hours = [(0, 0), (0, 900), (850, 1999), (70, 60), (-9000, -1), (-ages, 2 * ages), (ages, ages)]
     spans = [(n, FEBRUARY + a * HOUR, FEBRUARY + b * HOUR) for n, (a, b) in enumerate(hours)]
     intervals = frame(any_spark, [*spans, (9, None, None)], "n int, start timestamp, end timestamp")
     joined = interval_join(frame(any_spark, rows, ROWS), "time", intervals, "start", "end")

@@ -21,6 +21,12 @@ def test_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_shared_folder_that_the_cluster_names_is_left_as_it_is():
+    settings = {"spark.checkpoint.dir": "hdfs:///shared/"}
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf=settings)
+    assert shared_folder(session) == "hdfs:///shared"
+
+
 def test_broadcast_is_judged_by_the_uncompressed_size(spark):
     def texts(count: int):
         return stage(spark.range(count).select(F.array(F.repeat(F.lit("x"), 2**20)).alias("texts")))

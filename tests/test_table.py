@@ -150,6 +150,7 @@ def test_mistakes_are_refused(spark, new_table, tmp_path):
 def test_buckets_grow_with_the_table(spark):
     assert bucket_count(spark) == spark.sparkContext.defaultParallelism
     assert bucket_count(spark, 10 * 1024**4) == 20_480
+    assert bucket_count(spark, 100 * 1024**4) == 100_000
 
 
 def test_archive_doubles_nothing_and_keeps_corrupt_lines_apart(spark, tmp_path):
