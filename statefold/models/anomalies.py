@@ -36,7 +36,7 @@ def rank_unusual_activity(events: DataFrame) -> DataFrame:
 
     excess = F.col("times") * F.col("oddness")
     scored = (
-        lookup_join(habits, stage(_oddness(habits)), ["pattern"], "inner")
+        lookup_join(habits, stage(_oddness(habits)), ["pattern"], "inner", salt_by=["id"])
         .groupBy("id")
         .agg(
             F.sum("times").alias("event_count"),

@@ -14,21 +14,28 @@ from statefold.staging import Staged, stage
 _BROADCAST_HOPS = 3
 
 
-def with_component(rows: DataFrame, column: str, edges: DataFrame) -> DataFrame:
+def with_component(
+    rows: DataFrame, column: str, edges: DataFrame, salt_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace the nodes in ``column`` by a label that is equal just for connected nodes.
 
     ``edges`` has the undirected edges ``(a, b)``. In each pass every node joins its neighbour with
     the lowest hash, and the edges are renamed to run between the groups so formed. Hashes are
     drawn anew each time, so the graph loses a steady share of its nodes whatever their names are,
     and the number of passes is logarithmic (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    component analysis", 2020). ``salt_by`` tells a node's rows apart, as for ``lookup_join``.
     """
     passes: list[Staged] = []
     remaining = stage(_simple(edges))
     while remaining.row_count:
-        passes.append(stage(_leaders(remaining.frame, seed=len(passes))))
-        hops = _hops(passes[-1])
-        remaining = stage(_simple(_follow(_follow(remaining.frame, "a", hops), "b", hops)))
+        leaders = stage(_leaders(remaining.frame, seed=len(passes)))
+        passes.append(leaders)
+        renamed = remaining.frame
+        for end, other_end in ("ab", "ba"):
+            renamed = _follow(renamed, end, _hops(leaders), [other_end], leaders)
+        before, remaining = remaining, stage(_simple(renamed))
+        before.release()
+    remaining.release()
 
     # Resolving from the last, smallest pass backwards shuffles each large pass's nodes only once.
     route: list[Staged] = []
@@ -36,25 +43,38 @@ def with_component(rows: DataFrame, column: str, edges: DataFrame) -> DataFrame:
         if leaders.fits_broadcast or not route:
             route = [*_hops(leaders), *route]
         else:
-            route = [stage(_follow(leaders.frame, "leader", route))]
-    return _follow(rows, column, route)
+            resolved = stage(_follow(leaders.frame, "leader", route, ["node"], leaders))
+            for used in (leaders, *route):
+                used.release()
+            route = [resolved]
+    return _follow(rows, column, route, salt_by)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with its ``leader``, chosen among itself and its neighbours."""
+    """Each ``node``, its ``leader`` among itself and its neighbours, and the ``count`` of those."""
     ends = [record(draw=F.xxhash64(F.lit(seed), end), node=F.col(end)) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
+    return offers.groupBy("node").agg(
+        F.min("offer")["node"].alias("leader"), F.count("*").alias("count")
+    )
 
 
 def _hops(leaders: Staged) -> list[Staged]:
     return [leaders] * (_BROADCAST_HOPS if leaders.fits_broadcast else 1)
 
 
-def _follow(rows: DataFrame, column: str, route: Sequence[Staged]) -> DataFrame:
+def _follow(
+    rows: DataFrame,
+    column: str,
+    route: Sequence[Staged],
+    salt_by: Sequence[str],
+    degrees: Staged | None = None,
+) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, once for each step of ``route``."""
+    counts = degrees and degrees.frame.select(F.col("node").alias(column), "count")
     for leaders in route:
-        found = lookup_join(rows, leaders.renamed(column, "_leader"), [column])
+        step = leaders.renamed(column, "_leader")
+        found = lookup_join(rows, step, [column], salt_by=salt_by, counts=counts)
         rows = found.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
     return rows
 

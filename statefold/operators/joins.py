@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.functions.times import slot_of
-from statefold.operators.skew import SAMPLED_PER_SHARE, sample_shares
+from statefold.functions.values import any_of
+from statefold.operators.skew import heavy_keys
 from statefold.staging import Staged, stage
 
 # Bins run from 1970 for this long. Earlier and later times share the first and the last bin.
@@ -20,33 +21,35 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     condition: Column | None = None,
+    *,
+    salt_by: Sequence[str] = (),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left equi-join to a side that has few rows for each key.
 
     ``lookup`` is broadcast if its measured size allows it. Otherwise the facts of each heavy key
-    are salted into shares, and only that key's lookup rows are copied to each share.
+    are dealt into shares by the columns ``salt_by``, such as their id, and only that key's lookup
+    rows are copied to each share. Facts that no column tells apart are numbered and staged first.
+    ``counts`` has the keys and the ``count`` of their facts; without it the facts are read twice.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup join is inner or left, not {how!r}.")
     if lookup.fits_broadcast:
         return _equi_join(facts, F.broadcast(lookup.frame), on, how, condition)
 
-    # Row numbers are stored before they are used, so a retried task salts its rows the same way.
-    numbered = stage(facts.withColumn("_salt", F.monotonically_increasing_id()))
-    heavy = stage(
-        sample_shares(numbered)
-        .groupBy(F.struct(*on).alias("_heavy_key"))
-        .agg(F.ceil(F.count("*") / SAMPLED_PER_SHARE).alias("_shares"))
-        .where("_shares > 1")
-    )
-    shares = F.coalesce("_shares", F.lit(1))
+    if not salt_by:
+        # Numbers are stored before they are used, so a retried task salts its rows the same way.
+        facts = stage(facts.withColumn("_salt", F.monotonically_increasing_id())).frame
+    heavy = F.broadcast(heavy_keys(facts.groupBy(*on).count() if counts is None else counts, on))
+    shares, draw = F.coalesce("_shares", F.lit(1)), F.xxhash64(*(salt_by or ["_salt"]))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        # There are fewer heavy keys than shares, however large the data is.
-        marked = side.join(F.broadcast(heavy.frame), F.struct(*on) == F.col("_heavy_key"), "left")
+        marked = side.join(heavy, F.struct(*on) == F.col("_heavy_key"), "left")
         return marked.withColumn("_salt", salt).drop("_heavy_key", "_shares")
 
-    spread = salted(numbered.frame, F.pmod(F.xxhash64("_salt"), shares))
+    # A null key matches nothing, so its facts can go to any task.
+    is_null = any_of(F.col(key).isNull() for key in on)
+    spread = salted(facts, F.when(is_null, draw).otherwise(F.pmod(draw, shares)))
     copied = salted(lookup.frame, F.explode(F.sequence(F.lit(0), shares - 1)))
     return _equi_join(spread, copied.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
 

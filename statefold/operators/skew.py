@@ -1,10 +1,13 @@
 """Finding the keys that are too heavy for one task.
 
-Like Spark's own range partitioner, this looks at a small sample to decide where to divide the
-rows. The sample only spreads the work: every row is processed, and no result depends on it.
+Joins count their keys. Ordered work, like Spark's own range partitioner, looks at a small sample to
+decide where to divide the rows. Either only spreads the work: no result depends on it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statefold.staging import Staged
 
@@ -23,6 +26,18 @@ def share_count(spark: SparkSession) -> int:
     return _SHARES_PER_TASK * task_count(spark)
 
 
+def heavy_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``_heavy_key`` and the ``_shares`` that it fills, given the ``count`` of each key's rows.
+
+    There are fewer heavy keys than shares, however large the data is.
+    """
+    total = counts.agg(F.sum("count")).scalar()
+    shares = F.ceil(F.col("count") * share_count(counts.sparkSession) / total)
+    return counts.select(F.struct(*keys).alias("_heavy_key"), shares.alias("_shares")).where(
+        "_shares > 1"
+    )
+
+
 def sample_shares(rows: Staged) -> DataFrame:
     """About ``SAMPLED_PER_SHARE`` rows of each share: a number that does not grow with the data."""
     wanted = SAMPLED_PER_SHARE * share_count(rows.frame.sparkSession)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from statefold.functions.contacts import email_key, name_key, phone_key
 from statefold.functions.status import ENABLED
 from statefold.functions.values import is_blank, named, record
-from statefold.operators.checks import duplicate_keys
 from statefold.operators.components import with_component
 from statefold.operators.joins import lookup_join
 from statefold.operators.pairs import member_pairs, one_edit_apart
@@ -44,7 +43,8 @@ def near_duplicates(consumers: DataFrame) -> DataFrame:
 
     ends = [record(**{name: F.col(f"{name}_{side}") for name in groups.columns}) for side in "ab"]
     linked = stage(links.select(F.inline(F.array(*ends))).distinct())
-    members = stage(lookup_join(accounts, linked, person, "inner").drop(*person)).frame
+    grouped = lookup_join(accounts, linked, person, "inner", salt_by=["id"])
+    members = stage(grouped.drop(*person)).frame
     pairs = member_pairs(links.select("group_a", "size_a", "group_b", "size_b"), members, "id")
     return pairs.select(
         F.least("id_a", "id_b").alias("id_a"),
@@ -57,11 +57,15 @@ def near_duplicates(consumers: DataFrame) -> DataFrame:
 def clusters(consumers: DataFrame) -> DataFrame:
     """Each account with the least id and the size of the group that shared contacts link it to."""
     linked, alone = _split_by_links(consumers, "id")
-    totals = linked.groupBy("cluster").agg(
-        F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    totals = stage(
+        linked.groupBy("cluster").agg(
+            F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size")
+        )
     )
-    described = lookup_join(linked, stage(totals), ["cluster"]).drop("cluster")
-    return described.union(alone.select("id", F.col("id").alias("cluster_id"), F.lit(1)))
+    sizes = totals.frame.withColumnRenamed("cluster_size", "count")
+    described = lookup_join(linked, totals, ["cluster"], salt_by=["id"], counts=sizes)
+    singles = alone.select("id", F.col("id").alias("cluster_id"), F.lit(1))
+    return described.drop("cluster").union(singles)
 
 
 def merged_records(consumers: DataFrame) -> DataFrame:
@@ -114,13 +118,18 @@ def _split_by_links(consumers: DataFrame, *columns: str) -> tuple[DataFrame, Dat
         F.concat(F.lit("p"), phone_key(F.col("phone"))).alias("phone_contact"),
     )
     held = contacts.select(F.explode(F.array("email_contact", "phone_contact")).alias("contact"))
-    repeated = duplicate_keys(held.where("contact IS NOT NULL"), "contact")
+    repeated = held.where("contact IS NOT NULL").groupBy("contact").count().where("count > 1")
     # Staging fixes the numbers, so a task that is run again sees the same nodes.
-    nodes = stage(repeated.select("contact", F.monotonically_increasing_id().alias("node")))
+    nodes = stage(repeated.select("contact", F.monotonically_increasing_id().alias("node"), "count"))
 
     for contact, end in (("email_contact", "a"), ("phone_contact", "b")):
-        contacts = lookup_join(contacts, nodes.renamed(contact, end), [contact]).drop(contact)
+        holders = nodes.frame.withColumnRenamed("contact", contact)
+        contacts = lookup_join(
+            contacts, nodes.renamed(contact, end), [contact], salt_by=["id"], counts=holders
+        ).drop(contact)
     accounts = stage(contacts).frame
+    nodes.release()
     placed = accounts.select(*columns, F.coalesce("a", "b").alias("cluster"))
     linked, alone = placed.where("cluster IS NOT NULL"), placed.where("cluster IS NULL")
-    return with_component(linked, "cluster", accounts.select("a", "b")), alone.drop("cluster")
+    labelled = with_component(linked, "cluster", accounts.select("a", "b"), salt_by=["id"])
+    return labelled, alone.drop("cluster")

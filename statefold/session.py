@@ -1,9 +1,14 @@
 """A Spark session for running the jobs on their own. The library works with any other, too."""
 
+import os
+import tempfile
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from statefold.staging import LOCAL_FOLDER_VARIABLE
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,5 +21,11 @@ SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; master and resources come from spark-submit or ``settings``."""
+    provide_local_folder()
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("statefold").config(map=chosen).getOrCreate()
+
+
+def provide_local_folder() -> None:
+    """Let single-machine sessions without ``spark.checkpoint.dir`` use the temporary folder."""
+    os.environ.setdefault(LOCAL_FOLDER_VARIABLE, Path(tempfile.gettempdir(), "statefold").as_uri())

@@ -1,7 +1,7 @@
 """Intermediate results, written to the cluster's shared folder so that they outlive executors."""
 
+import os
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,19 +14,22 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from statefold.storage import resolve
 
+LOCAL_FOLDER_VARIABLE = "STATEFOLD_LOCAL_FOLDER"
 _WORD_BYTES = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; a local session without one is given one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may lack it, if ``STATEFOLD_LOCAL_FOLDER`` names a stand-in.
+    """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
+    if not folder:
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="statefold-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -47,7 +50,12 @@ class ScratchFolder:
         return self.path
 
     def __exit__(self, *error) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Delete the folder now."""
         self._file_system.delete(self._own_path, True)
+        self._file_system.cancelDeleteOnExit(self._own_path)
 
 
 @dataclass(frozen=True)
@@ -57,6 +65,7 @@ class Staged:
     frame: DataFrame
     row_count: int
     byte_count: int
+    folder: ScratchFolder
 
     @property
     def fits_broadcast(self) -> bool:
@@ -64,21 +73,29 @@ class Staged:
         return self.byte_count <= _broadcast_threshold(self.frame.sparkSession)
 
     def renamed(self, *columns: str) -> Self:
-        """The same rows under other column names."""
-        return replace(self, frame=self.frame.toDF(*columns))
+        """The same rows under other column names; columns beyond those named are left out."""
+        return self.narrowed(self.frame.select(self.frame.columns[: len(columns)]).toDF(*columns))
+
+    def narrowed(self, part: DataFrame) -> Self:
+        """Some of the rows or columns, of which the measured size is an upper bound."""
+        return replace(self, frame=part)
+
+    def release(self) -> None:
+        """Delete the files. Nothing that reads them may run afterwards."""
+        self.folder.remove()
 
 
 def stage(frame: DataFrame) -> Staged:
-    """Compute ``frame`` once and cut its lineage. The files go when the application ends."""
+    """Compute ``frame`` once and cut its lineage, until it is released or the application ends."""
     spark = frame.sparkSession
-    folder = ScratchFolder(spark, "stage").path
+    folder = ScratchFolder(spark, "stage")
     row_bytes = sum(_bytes_of(frame[field.name], field.dataType) for field in frame.schema)
     size = Observation()
     measured = frame.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
-    measured.write.mode("append").parquet(folder)
+    measured.write.mode("append").parquet(folder.path)
     totals = size.get
-    stored = spark.read.schema(frame.schema).parquet(folder)
-    return Staged(stored, totals["rows"], totals["bytes"] or 0)
+    stored = spark.read.schema(frame.schema).parquet(folder.path)
+    return Staged(stored, totals["rows"], totals["bytes"] or 0, folder)
 
 
 @contextmanager

@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from statefold.staging import ScratchFolder, shared_folder, stage
+from statefold.operators import components, joins
+from statefold.session import provide_local_folder
+from statefold.staging import LOCAL_FOLDER_VARIABLE, ScratchFolder, shared_folder, stage
 
 
 def test_stages_go_to_the_shared_folder(spark):
@@ -42,3 +44,32 @@ def test_scratch_folder_takes_only_its_own_files_with_it(spark):
         Path(folder, "file").touch()
     assert not Path(folder).exists()
     assert Path(neighbour.path).exists()
+
+
+def test_local_session_needs_a_folder_from_its_entry_point(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+    provide_local_folder()
+    assert shared_folder(session).startswith("file:")
+
+
+def test_components_stage_three_results_a_pass_and_free_them(large_scale_spark, monkeypatch):
+    staged = []
+
+    def recording_stage(rows):
+        staged.append(stage(rows))
+        return staged[-1]
+
+    for module in (components, joins):
+        monkeypatch.setattr(module, "stage", recording_stage)
+    nodes = large_scale_spark.range(30).withColumn("label", F.col("id"))
+    chain = nodes.select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    labelled = components.with_component(nodes, "label", chain, salt_by=["id"])
+
+    assert labelled.select("label").distinct().count() == 1
+    passes = sum(result.frame.columns == ["a", "b"] for result in staged) - 1
+    assert len(staged) <= 3 * passes
+    assert sum(Path(result.folder.path).exists() for result in staged) == 1
