@@ -19,9 +19,8 @@ from posixpath import basename, dirname
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from statefold.storage import list_matching
+from statefold.storage import SUCCESS_MARKER_OPTION, list_matching
 
-SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _VERSIONS = "version=*"
 
 Save = Callable[[DataFrameWriter], None]
