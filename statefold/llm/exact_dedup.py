@@ -64,7 +64,8 @@ def fingerprints(texts: DataFrame, polynomial: Polynomial = Polynomial()) -> Dat
         .groupBy("key")
         .agg(F.sum(wide(term(F.col("chunk"), F.col("index")))).alias("tail"))
     )
-    heads = texts.withColumns({"size": F.length("data"), "head": term(F.col("data"))}).drop("data")
+    head = term(F.substring("data", 1, size))
+    heads = texts.withColumns({"size": F.length("data"), "head": head}).drop("data")
     value = (wide(F.col("head")) + F.coalesce("tail", F.lit(0))) % polynomial.prime
     return (
         heads.join(tails.frame, "key", "left")
