@@ -89,7 +89,7 @@ def stage(frame: DataFrame) -> Staged:
     """Compute ``frame`` once and cut its lineage, until it is released or the application ends."""
     spark = frame.sparkSession
     folder = ScratchFolder(spark, "stage")
-    row_bytes = sum(_bytes_of(frame[field.name], field.dataType) for field in frame.schema)
+    row_bytes = sum(_bytes_of(_column(field.name), field.dataType) for field in frame.schema)
     size = Observation()
     measured = frame.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
     measured.write.mode("append").parquet(folder.path)
@@ -108,6 +108,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def _column(name: str) -> Column:
+    """The column of exactly this name, even if it holds a dot."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     """Roughly what a value takes in a row held in memory."""
     word = F.lit(_WORD_BYTES).cast("long")
