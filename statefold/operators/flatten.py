@@ -1,11 +1,12 @@
 """Turning JSON text into columns, parsing each document once."""
 
+import uuid
 from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from statefold.functions.values import any_of, named
 from statefold.operators.columns import with_columns_once
@@ -13,6 +14,8 @@ from statefold.schema import text_struct
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FEW_KEYS = 3
+# A key that no text can hold, because it is drawn anew for each run.
+_SEAL = f"seal{uuid.uuid4().hex[:16]}"
 
 
 class JsonField(NamedTuple):
@@ -23,9 +26,13 @@ class JsonField(NamedTuple):
     inner: str | None = None
 
 
-def with_parsed_json(rows: DataFrame, name: str, text: Column, data_type: DataType) -> DataFrame:
-    """Add ``text`` parsed as ``data_type``; null unless it is exactly one such JSON value."""
+def with_parsed_json(
+    rows: DataFrame, name: str, text: Column, data_type: StructType | MapType
+) -> DataFrame:
+    """Add ``text`` parsed as ``data_type``; null unless it is exactly one JSON object."""
     parsed, document = _parse(rows, text, data_type)
+    if isinstance(data_type, StructType):
+        document = document.dropFields(_SEAL)
     return with_columns_once(parsed, **{name: document}).select(*rows.columns, name)
 
 
@@ -70,12 +77,18 @@ def _parse(rows: DataFrame, text: Column, data_type: DataType) -> tuple[DataFram
 
     Left to itself, Spark accepts any text behind the first value, and keeps what it read before an
     error. Parsing the value as the first of two array elements makes it read to the end, and the
-    object around them has room for its note of an error.
+    object around them has room for its note of an error. The array's name and its second element
+    are the seal, so a text that closes the array itself cannot pass for one value.
     """
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
-    wrapper = StructType().add("pair", ArrayType(data_type)).add("error", "string")
+    is_struct = isinstance(data_type, StructType)
+    element = StructType([*data_type]).add(_SEAL, "string") if is_struct else data_type
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    wrapper = StructType().add(_SEAL, ArrayType(element)).add("error", "string")
     parsed = F.from_json(wrapped, wrapper, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "error"})
-    value = F.expr("CASE WHEN _json.error IS NULL AND size(_json.pair) = 2 THEN _json.pair[0] END")
+
+    pair = F.col("_json")[_SEAL]
+    first, is_sealed = F.get(pair, 0), F.get(pair, 1)[_SEAL].isNotNull()
+    value = F.when(F.col("_json.error").isNull() & is_sealed, first)
     return rows.withColumn("_json", parsed), value
 
 

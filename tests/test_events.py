@@ -112,6 +112,7 @@ def test_damaged_payload_has_attributes_only_if_it_is_still_json(spark):
         intact[:place] + mark + intact[place + dropped :]
         for place, mark, dropped in product(range(len(intact) + 1), ["", *'{}[]",:\\\tx'], (0, 1))
     }
+    damaged |= {intact + end for end in (",null]} x", ",{}]}", ',{}],"x":[1', ",{}", "]}")}
     flat = with_payload(frame(spark, [(text,) for text in damaged], "event string"))
     found = tuples(flat.select("event", "phone"))
     assert [text for text, phone in found if phone != phone_in(text)] == []
@@ -187,6 +188,7 @@ def test_event_files_keep_corrupt_lines_visible(spark, tmp_path):
         "{}",
         '{"id": "cut',
         "plain text",
+        '{"id": "c2"},null]} x',
     ]
     (tmp_path / "events.json").write_text("\n".join(lines))
     assert set(tuples(read_json_events(spark, str(tmp_path)))) == {
@@ -195,4 +197,5 @@ def test_event_files_keep_corrupt_lines_visible(spark, tmp_path):
         (None, None, None, None, None),
         (None, None, None, None, '{"id": "cut'),
         (None, None, None, None, "plain text"),
+        (None, None, None, None, '{"id": "c2"},null]} x'),
     }
