@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.functions.contacts import email_key, name_key, phone_key
-from statefold.functions.values import any_of
+from statefold.functions.values import any_of, digest, named
 from statefold.operators.columns import with_suffix
 from statefold.operators.joins import lookup_join
-from statefold.operators.pairs import one_edit_apart
-from statefold.plans.identity import namesakes
+from statefold.operators.pairs import member_pairs, one_edit_apart
 from statefold.staging import Staged, stage
 
 FIELDS = ("name", "date_of_birth", "address", "email", "phone")
@@ -28,8 +27,10 @@ LEVELS = ("missing", "different", "close", "common", "same")
 # A value is a stand-in if this many times more accounts hold it than the field's average value.
 _STAND_IN_FACTOR = 20
 
-# What two accounts must share to be compared: an address or a contact, or any two fields.
+# What two profiles must share to be compared: an address or a contact, or any two fields. Stand-ins
+# are shared by strangers, so a block needs a name or one value that is no stand-in.
 _BLOCKS = (("address",), ("email",), ("phone",), *combinations(FIELDS, 2))
+_LINK = ("group_a", "size_a", "group_b", "size_b")
 
 # The first guess at how often each kind of pair agrees in each of FIELDS. It says what the three
 # kinds mean, and counts as much as _GUESS_WEIGHT pairs of evidence.
@@ -46,11 +47,13 @@ _SETTLED_WITHIN = 1e-9
 def match_probabilities(consumers: DataFrame) -> DataFrame:
     """Pairs of accounts, how they compare in each field, and their ``match_probability``.
 
-    Accounts that share a block of values are each compared with the least id among them. Blocks
-    of every size are thus covered in linear time, and matches can be chained through that account.
+    Accounts that agree in every field are one profile, and are compared once. Every two profiles of
+    a block are scored, and so are those whose names are one edit apart and that share any other
+    field. Ids play no part in which pairs are found or how they score.
     """
-    accounts = stage(_comparable(consumers))
-    compared = stage(_compare(_candidates(accounts.frame), accounts)).frame
+    accounts = stage(_comparable(consumers).withColumn("group", digest(*FIELDS))).frame
+    profiles = stage(_profiles(accounts))
+    compared = stage(_compare(stage(_candidates(profiles.frame)).frame, profiles)).frame
     agreements = [f"{field}_agreement" for field in FIELDS]
 
     counted = sorted(compared.groupBy(*agreements).count().collect())
@@ -63,7 +66,17 @@ def match_probabilities(consumers: DataFrame) -> DataFrame:
         for agreement, by_level in zip(agreements, by_field, strict=True):
             likelihood *= F.map_from_arrays(F.lit(list(LEVELS)), F.lit(by_level))[F.col(agreement)]
         likelihoods.append(likelihood)
-    return compared.withColumn("match_probability", likelihoods[0] / sum(likelihoods))
+    scored = compared.withColumn("match_probability", likelihoods[0] / sum(likelihoods))
+
+    members = lookup_join(
+        accounts.select("id", "group"), profiles.renamed("group", "size"), ["group"], salt_by=["id"]
+    )
+    return member_pairs(scored, members, "id").select(
+        F.least("id_a", "id_b").alias("id_a"),
+        F.greatest("id_a", "id_b").alias("id_b"),
+        *agreements,
+        "match_probability",
+    )
 
 
 def fit_mixture(patterns: np.ndarray, counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,31 +116,27 @@ def _comparable(consumers: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprint(fields: tuple[str, ...], suffix: str = "") -> Column:
+def _fingerprint(*fields: str) -> Column:
     """A hash of the names and values of ``fields``; null unless all of them are known."""
-    values = [F.col(field + suffix) for field in fields]
-    known = ~any_of(value.isNull() for value in values)
-    return F.when(known, F.xxhash64(F.lit(" ".join(fields)), *values))
-
-
-def _candidates(accounts: DataFrame) -> DataFrame:
-    """The pairs ``(id_a, id_b)`` to compare: those in a block, and namesakes but for a typo."""
-    blocks = F.explode(F.array(*map(_fingerprint, _BLOCKS))).alias("block")
-    members = accounts.select(F.col("id").alias("id_b"), blocks).where("block IS NOT NULL")
-    anchors = stage(
-        members.groupBy("block")
-        .agg(F.min("id_b").alias("id_a"), F.count("*").alias("size"))
-        .where("size > 1")
-        .drop("size")
-    )
-    in_block = lookup_join(members, anchors, ["block"], "inner").where("id_a <> id_b")
-    misspelled = one_edit_apart(namesakes(accounts), "group", "name", within=["date_of_birth"])
-    return in_block.select("id_a", "id_b").union(misspelled.select("group_a", "group_b")).distinct()
+    known = ~any_of(F.col(field).isNull() for field in fields)
+    return F.when(known, F.xxhash64(F.lit(" ".join(fields)), *fields))
+
+
+def _profiles(accounts: DataFrame) -> DataFrame:
+    """Each ``group`` of equal accounts, its ``size``, its fields, and which are stand-ins."""
+    profiles = accounts.groupBy("group", *FIELDS).agg(F.count("*").alias("size"))
+    profiles, stand_ins = profiles.select("group", "size", *FIELDS), stage(_stand_ins(accounts))
+    for field in FIELDS:
+        valued = profiles.withColumn("value", _fingerprint(field))
+        found = lookup_join(valued, stand_ins, ["value"], salt_by=["group"], counts=stand_ins.frame)
+        is_stand_in = F.col("count").isNotNull().alias(f"common_{field}")
+        profiles = found.select(*profiles.columns, is_stand_in)
+    return profiles
 
 
 def _stand_ins(accounts: DataFrame) -> DataFrame:
-    """The fingerprints of the values that far too many accounts hold."""
-    values = F.posexplode(F.array(*[_fingerprint((field,)) for field in FIELDS]))
+    """The fingerprints of the values that far too many accounts hold, and their ``count``."""
+    values = F.posexplode(F.array(*map(_fingerprint, FIELDS)))
     holders = (
         accounts.select(values.alias("field", "value"))
         .where("value IS NOT NULL")
@@ -137,31 +146,58 @@ def _stand_ins(accounts: DataFrame) -> DataFrame:
     # One row for each field.
     usual = F.broadcast(holders.groupBy("field").agg(F.avg("count").alias("usual")))
     frequent = holders.join(usual, "field").where(f"count > usual * {_STAND_IN_FACTOR}")
-    return frequent.select("value", F.lit("common").alias("frequent"))
+    return frequent.select("value", "count")
+
+
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """The pairs of profiles to compare, as ``group_a`` and ``group_b``."""
+
+    def block(fields: tuple[str, ...]) -> Column:
+        is_telling = any_of(F.lit(field == "name") | ~F.col(f"common_{field}") for field in fields)
+        return F.when(is_telling, _fingerprint(*fields))
+
+    entries = profiles.select(
+        F.col("group").alias("profile"), F.explode(F.array(*map(block, _BLOCKS))).alias("group")
+    ).where("group IS NOT NULL")
+    blocks = stage(entries.groupBy("group").count())
+    sizes = blocks.renamed("group", "size")
+    members = lookup_join(entries, sizes, ["group"], salt_by=["profile"], counts=blocks.frame)
+    within = sizes.frame.where("size > 1").select(["group", "size"] * 2).toDF(*_LINK)
+    pairs = member_pairs(within.union(_misspellings(profiles)), stage(members).frame, "profile")
+
+    ends = ("profile_a", "profile_b")
+    with_itself = profiles.where("size > 1").select("group", "group")
+    distinct = pairs.select(F.least(*ends), F.greatest(*ends)).distinct()
+    return distinct.union(with_itself).toDF("group_a", "group_b")
+
+
+def _misspellings(profiles: DataFrame) -> DataFrame:
+    """Links between the blocks of a name and another field whose names are one edit apart."""
+    contexts = [
+        F.struct(_fingerprint("name", field).alias("group"), _fingerprint(field).alias("context"))
+        for field in FIELDS[1:]
+    ]
+    spellings = stage(
+        profiles.select("name", F.inline(F.array(*contexts)))
+        .where("group IS NOT NULL")
+        .groupBy("group", "context", "name")
+        .agg(F.count("*").alias("size"))
+    )
+    return one_edit_apart(spellings.frame, "group", "name", within=["context"]).select(*_LINK)
 
 
-def _compare(candidates: DataFrame, accounts: Staged) -> DataFrame:
-    """Each pair's level of agreement in each field."""
-    anchors = accounts.renamed(*with_suffix(accounts.frame, "a").columns)
-    pairs = lookup_join(
-        candidates.join(with_suffix(accounts.frame, "b"), "id_b"), anchors, ["id_a"], "inner"
-    )
+def _compare(pairs: DataFrame, profiles: Staged) -> DataFrame:
+    """Each pair of profiles with their sizes, and their level of agreement in each field."""
+    for side, other in ("ab", "ba"):
+        described = profiles.narrowed(with_suffix(profiles.frame, side))
+        pairs = lookup_join(pairs, described, [f"group_{side}"], salt_by=[f"group_{other}"])
 
-    def comparison(field: str) -> Column:
+    def agreement(field: str) -> Column:
         a, b = F.col(f"{field}_a"), F.col(f"{field}_b")
-        level = F.when(a.isNull() | b.isNull(), "missing").when(a == b, "same")
+        if_equal = F.when(F.col(f"common_{field}_a"), "common").otherwise("same")
+        level = F.when(a.isNull() | b.isNull(), "missing").when(a == b, if_equal)
         if field == "name":
             level = level.when(F.levenshtein(a, b, 1) == 1, "close")
-        return F.struct(
-            F.lit(field).alias("field"),
-            level.otherwise("different").alias("level"),
-            F.when(a == b, _fingerprint((field,), "_a")).alias("value"),
-        )
-
-    by_field = pairs.select("id_a", "id_b", F.inline(F.array(*map(comparison, FIELDS))))
-    level = F.coalesce("frequent", "level")
-    return (
-        lookup_join(by_field, stage(_stand_ins(accounts.frame)), ["value"])
-        .groupBy("id_a", "id_b")
-        .agg(*[F.max(F.when(F.col("field") == f, level)).alias(f"{f}_agreement") for f in FIELDS])
-    )
+        return level.otherwise("different")
+
+    return pairs.select(*_LINK, *named({f"{field}_agreement": agreement(field) for field in FIELDS}))

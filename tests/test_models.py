@@ -14,9 +14,10 @@ from statefold.models.matching import match_probabilities
 from statefold.models.segments import behaviour_segments
 from statefold.plans.audience import with_holdout
 from statefold.plans.events import timed_events
+from statefold.plans.identity import near_duplicates
 from statefold.queries.dates import NOW
 from statefold.queries.insights import LAST_QUARTER_START, churn_risk_scores
-from statefold.sources.dataset import read_event_log
+from statefold.sources.dataset import read_consumers, read_event_log
 from tests.compare import keyed, tuples
 from tests.samples import FEBRUARY, consumer, consumer_frame, event, event_frame, frame
 
@@ -63,7 +64,8 @@ def test_forecast_continues_a_trend_with_a_weekday_pattern(spark):
     }
 
 
-def test_match_model_tells_second_accounts_from_relatives_and_strangers(spark):
+def population() -> tuple[list[dict], set[tuple[str, str]]]:
+    """Accounts of people, their relatives and strangers, and the pairs that are one person."""
     random = Random(3)
 
     def person() -> dict:
@@ -90,12 +92,43 @@ def test_match_model_tells_second_accounts_from_relatives_and_strangers(spark):
         elif number % 4 == 2:
             second["email"] = "shop@example.com"
         accounts += [consumer(f"{number}a", **first), consumer(f"{number}b", **second)]
+    return accounts, same_person
+
 
+def test_match_model_tells_second_accounts_from_relatives_and_strangers(spark):
+    accounts, same_person = population()
     scored = match_probabilities(consumer_frame(spark, *accounts))
     matched = keyed(scored.where("match_probability > 0.5"), "id_a", "id_b").keys()
     assert len(matched & same_person) >= 0.95 * max(len(matched), len(same_person))
 
 
+def test_match_model_scores_a_whole_household_whatever_its_ids(spark):
+    accounts, _ = population()
+    home = {"date_of_birth": None, "email": None, "address_line1": "9 Elm", "phone": "555-0199"}
+    names = {"a": "Hanako Sato", "b": "Taro Yamada", "c": "Taro Yamado", "d": "Taro Yamado"}
+    accounts += [consumer(id, name1=name, **home) for id, name in names.items()]
+    reversed_ids = {row["id"]: f"{9999 - number}" for number, row in enumerate(accounts)}
+
+    def scores(rows: list[dict]) -> dict[frozenset, float]:
+        found = tuples(match_probabilities(consumer_frame(spark, *rows)))
+        return {frozenset(row[:2]): row[-1] for row in found}
+
+    found, renamed = scores(accounts), scores([a | {"id": reversed_ids[a["id"]]} for a in accounts])
+    assert min(found[frozenset(pair)] for pair in ("bc", "bd", "cd")) > 0.5 > found[frozenset("ab")]
+    assert renamed == {frozenset(map(reversed_ids.get, pair)): p for pair, p in found.items()}
+    # The 150 customers of one shop would be 11,175 pairs.
+    assert len(found) < 400
+
+
+def test_match_model_scores_every_near_duplicate(spark, test_data):
+    consumers = read_consumers(spark, str(test_data / "sf0.1"))
+    near, scored = (
+        set(tuples(find(consumers).select("id_a", "id_b")))
+        for find in (near_duplicates, match_probabilities)
+    )
+    assert near and near <= scored
+
+
 def test_takeover_ranks_above_an_account_that_is_merely_busy(spark):
     random = Random(5)
 
