@@ -4,7 +4,7 @@ Joins count their keys. Ordered work, like Spark's own range partitioner, looks
 decide where to divide the rows. Either only spreads the work: no result depends on it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,20 @@ def heavy_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def summarise_by_key(
+    rows: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``summarise``, an aggregation by ``key`` whose buffers are wider than the rows.
+
+    A task holds few rows of an ordinary key, so combining them would enlarge the shuffle. They are
+    shuffled as they are, once. Only the rows of heavy keys are combined before their shuffle.
+    """
+    heavy = F.broadcast(heavy_keys(rows.groupBy(key).count(), [key]))
+    is_heavy = F.struct(key) == F.col("_heavy_key")
+    ordinary = rows.join(heavy, is_heavy, "anti").repartition(key)
+    return summarise(ordinary).union(summarise(rows.join(heavy, is_heavy, "semi")))
+
+
 def sample_shares(rows: Staged) -> DataFrame:
     """About ``SAMPLED_PER_SHARE`` rows of each share: a number that does not grow with the data."""
     wanted = SAMPLED_PER_SHARE * share_count(rows.frame.sparkSession)

@@ -18,6 +18,9 @@ from statefold.operators.columns import with_columns_once
 from statefold.operators.skew import SAMPLED_PER_SHARE, sample_shares, share_count
 from statefold.staging import Staged, stage
 
+# Cuts and summaries are few, but hold values of any width.
+MAX_BROADCAST_BYTES = 64 * 1024**2
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -113,7 +116,6 @@ class Timeline:
             whole = staged.frame.withColumns({"_slice": F.lit(0), "_is_cut": F.lit(False)})
             return cls(whole, tuple(keys), tuple(order), has_cuts=False)
 
-        # There is about one cut for each share at most, however large the data is.
         marked = staged.frame.join(F.broadcast(cuts.frame), key_hash == F.col("_key_hash"), "left")
         sliced = _with_slice(marked, place).select(
             *rows.columns, "_slice", F.col("_key_hash").isNotNull().alias("_is_cut")
@@ -131,7 +133,10 @@ class Timeline:
         own = self.sliced.withColumns(within)
         # Structs are equal where their nulls are, so null keys join.
         same_slice = (F.struct(*self.keys) == F.col("_key")) & (F.col("_slice") == F.col("_heir"))
-        joined = own.join(F.broadcast(self._inherited(scans)), same_slice, "left")
+        inherited = stage(self._inherited(scans))
+        # Slices are of even size, so a shuffle by slice is not skewed either.
+        strategy = "broadcast" if inherited.byte_count <= MAX_BROADCAST_BYTES else "merge"
+        joined = own.join(inherited.frame.hint(strategy), same_slice, "left")
         final = {
             name: scan.combine(F.col(name), F.col(f"_inherited_{name}"))
             for name, scan in scans.items()
@@ -169,16 +174,22 @@ class Timeline:
 def _cuts(rows: Staged, key_hash: Column, place: Column) -> Staged:
     """For each heavy key, the places that divide its rows into slices of about one share.
 
-    Only the sample is sorted and gathered here, and it does not grow with the data.
+    Only the sample is sorted and gathered here, and it does not grow with the data. If the places
+    are too wide to broadcast, fewer are taken, which only makes the slices longer.
     """
-    return stage(
+    numbered = (
         sample_shares(rows)
         .select(key_hash.alias("_key_hash"), place.alias("place"))
         .withColumn("n", F.row_number().over(Window.partitionBy("_key_hash").orderBy("place")))
-        .where(F.col("n") % SAMPLED_PER_SHARE == 0)
-        .groupBy("_key_hash")
-        .agg(F.sort_array(F.collect_list("place")).alias("_cuts"))
     )
+    stride = SAMPLED_PER_SHARE
+    while True:
+        chosen = numbered.where(F.col("n") % stride == 0).groupBy("_key_hash")
+        cuts = stage(chosen.agg(F.sort_array(F.collect_list("place")).alias("_cuts")))
+        if cuts.byte_count <= MAX_BROADCAST_BYTES:
+            return cuts
+        cuts.release()
+        stride *= 2
 
 
 def _with_slice(rows: DataFrame, place: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from statefold.functions.status import status_of
 from statefold.functions.values import record
 from statefold.operators.latest import latest_per_key
 from statefold.operators.merge import upsert
+from statefold.operators.skew import summarise_by_key
 from statefold.plans.events import (
     EVENT_ORDER,
     attributed_events,
@@ -51,8 +52,15 @@ def masked_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def dropped_attributes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The newest contact values in ``batch`` that the table does not hold after merging it."""
+    events = attributed_events(batch).select("id", *EVENT_ORDER)
+    return summarise_by_key(events, "id", lambda own: _dropped_attributes(stored, own))
+
+
+def _dropped_attributes(stored: DataFrame, events: DataFrame) -> DataFrame:
     newest = {f"newest_{name}": newest_known([name], EVENT_ORDER) for name in CONTACT_ATTRIBUTES}
-    changes = latest_changes(with_payload(attributed_events(batch), *CONTACT_ATTRIBUTES), **newest)
+    # The payloads only settle ties, and go no further than the aggregate.
+    compact = {name: value.dropFields("reason", "event") for name, value in newest.items()}
+    changes = latest_changes(with_payload(events, *CONTACT_ATTRIBUTES), **compact)
     comparisons = [
         record(
             attribute_name=name,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statefold.functions.values import any_of
 from statefold.operators.merge import net_changes, row_versions, upsert
+from statefold.operators.skew import summarise_by_key
 from statefold.plans.events import EVENT_ORDER, attributed_events, change_rows, status_events
 from statefold.plans.state import LAST_LOAD_WINS
 from statefold.schema import ADDRESS_COLUMNS, CONSUMER, VERIFICATION_COLUMNS
@@ -51,9 +52,17 @@ def fold_profiles(stored: DataFrame, events: DataFrame) -> DataFrame:
     Unlike the merge, this never lets an event erase what it does not mention. The stored row
     counts as a record made at its ``updated_at``, before any event of that instant.
     """
-    from_events = change_rows(attributed_events(events), keep=["reason", "event"])
-    records = from_events.withColumn("is_event", F.lit(True)).unionByName(
-        stored.withColumn("is_event", F.lit(False)), allowMissingColumns=True
+    from_table = stored.select("id", F.struct(*CONSUMER.names[1:]).alias("stored"))
+    from_events = attributed_events(events).select("id", *EVENT_ORDER)
+    sources = from_events.unionByName(from_table, allowMissingColumns=True)
+    return summarise_by_key(sources, "id", _fold)
+
+
+def _fold(sources: DataFrame) -> DataFrame:
+    """The profiles from rows that each hold either an event or a ``stored`` consumer."""
+    either = {name: F.coalesce(f"stored.{name}", name) for name in CONSUMER.names[1:]}
+    records = change_rows(sources, keep=["reason", "event", "stored"]).withColumns(
+        {**either, "is_event": F.col("stored").isNull()}
     )
     order = ("updated_at", "is_event", "reason", "event")
     newest = records.groupBy("id").agg(

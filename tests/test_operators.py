@@ -24,7 +24,7 @@ from statefold.operators.timeline import (
     running_sum,
 )
 from statefold.staging import stage
-from tests.compare import assert_same, tuples
+from tests.compare import assert_same, physical_plan, tuples
 from tests.samples import FEBRUARY, frame
 
 HOUR = timedelta(hours=1)
@@ -90,6 +90,15 @@ def test_timeline_spreads_a_heavy_key_over_the_tasks(uncoalesced_spark):
     assert largest_task_share(numbered.where("number > 0")) < 0.3
 
 
+def test_timeline_broadcasts_nothing_beyond_its_bound(large_scale_spark, monkeypatch):
+    monkeypatch.setattr("statefold.operators.timeline.MAX_BROADCAST_BYTES", 150)
+    rows = frame(large_scale_spark, skewed_rows(), ROWS)
+    timeline = Timeline.of(rows, ["key"], ["turn"]).annotate(before=previous("value"))
+    plain = F.lag("value").over(Window.partitionBy("key").orderBy("turn"))
+    assert timeline.has_cuts and "SortMergeJoin" in physical_plan(timeline.rows())
+    assert_same(timeline.rows(), rows.withColumn("before", plain))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_join_equals_a_plain_join(any_spark, how):
     facts = frame(any_spark, skewed_rows(), ROWS)
@@ -102,6 +111,7 @@ def test_lookup_join_spreads_a_heavy_key_over_the_tasks(uncoalesced_spark):
     facts = frame(uncoalesced_spark, skewed_rows(), ROWS)
     lookup = stage(frame(uncoalesced_spark, [("hot", 1)], "key string, label int"))
     assert largest_task_share(lookup_join(facts, lookup, ["key"])) < 0.3
+    assert largest_task_share(lookup_join(facts, lookup, ["key"], salt_by=["turn"])) < 0.3
 
 
 def test_interval_join_finds_every_interval_that_holds_a_point(any_spark):
