@@ -52,6 +52,8 @@ def any_spark(request):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the datasets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
