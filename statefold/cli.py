@@ -11,10 +11,14 @@ from statefold.plans.archive import EventArchive
 from statefold.plans.load import QualityError, load, load_with_quarantine
 from statefold.plans.state import LAST_LOAD_WINS, NEWEST_WINS
 from statefold.queries.catalog import JOBS
+from statefold.schema import EVENT_LOG
 from statefold.session import build_session
 from statefold.sources.arrivals import stream_json_events
+from statefold.sources.existing import open_existing
 from statefold.sources.json_lines import read_json_events
-from statefold.sources.table import FILE_FORMATS, StateTable
+from statefold.sources.table import FILE_FORMATS, MergeTarget, StateTable, bucket_count
+from statefold.sources.transactional import TransactionalTable
+from statefold.storage import qualified, stored_bytes
 from statefold.streaming.ingest import StateUpsert
 
 
@@ -35,11 +39,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _load(options: Namespace) -> None:
     """Check the events of an interval, and merge each consumer's latest into the table."""
     interval = Interval.from_arguments(options.times)
-    table = _open_table(options, file_format=options.format, buckets=options.buckets)
+    source = options.events or options.archive or options.log
+    table = _open_table(options, source)
     if options.archive:
-        events = EventArchive(table.spark, options.archive).events(interval)
+        events = EventArchive(table.spark, source).events(interval)
+    elif options.log:
+        events = table.spark.read.schema(EVENT_LOG).parquet(source)
     else:
-        events = read_json_events(table.spark, options.events)
+        events = read_json_events(table.spark, source)
     settings = {
         "policy": NEWEST_WINS if options.newest_wins else LAST_LOAD_WINS,
         "max_age": options.max_age,
@@ -47,6 +54,7 @@ def _load(options: Namespace) -> None:
         "preview": not options.no_preview,
     }
     if options.quarantine:
+        settings["origin"] = qualified(table.spark, source)
         report, _ = load_with_quarantine(table, events, interval, options.quarantine, **settings)
     else:
         report = load(table, events, interval, **settings)
@@ -54,42 +62,39 @@ def _load(options: Namespace) -> None:
         f"Read {report.event_count:,} events of {report.change_count:,} consumers; "
         f"the table went from {report.rows_before:,} to {report.rows_after:,} rows."
     )
-    _print_version(table)
 
 
 def _follow(options: Namespace) -> None:
     """Merge the event files that have arrived since the last time, whatever their events' times."""
-    table = _open_table(options, file_format=options.format, buckets=options.buckets)
+    table = _open_table(options, options.events)
     job = StateUpsert(table, options.progress)
     events = stream_json_events(table.spark, options.events)
     if options.every:
         job.start(events, processingTime=f"{options.every} seconds").awaitTermination()
     else:
         job.catch_up(events)
-    _print_version(table)
 
 
 def _archive(options: Namespace) -> None:
     """Add event files to an archive by month, of which a load reads only its interval."""
     spark = build_session()
     archive = EventArchive(spark, options.archive)
-    archive.add(read_json_events(spark, options.events), options.delivery)
+    if not archive.add(read_json_events(spark, options.events), options.delivery):
+        print(f"The archive already holds the delivery {options.delivery}; nothing was added.")
 
 
 def _truncate(options: Namespace) -> None:
     """Remove every row of the table, and keep the table."""
-    table = _open_table(options)
-    table.truncate()
-    _print_version(table)
+    _open_table(options).truncate()
 
 
-def _restore(options: Namespace) -> None:
-    """Bring back the rows that the table had at an earlier version."""
+def _superseded(options: Namespace) -> None:
+    """List the folders that earlier runs wrote and that the table no longer needs."""
     table = _open_table(options)
-    if options.version not in table.files.versions():
-        raise ArgumentError(f"The table's versions are {list(table.files.versions())}.")
-    table.restore(options.version)
-    _print_version(table)
+    if not isinstance(table, StateTable):
+        raise ArgumentError(f"The files of {table.name} are its owner's or its format's business.")
+    for folder in table.files.superseded():
+        print(folder)
 
 
 def _jobs(options: Namespace) -> None:
@@ -110,12 +115,20 @@ def _run(options: Namespace) -> None:
         result.show()
 
 
-def _open_table(options: Namespace, **storage) -> StateTable:
-    return StateTable.open(build_session(), options.table, options.location, **storage)
-
-
-def _print_version(table: StateTable) -> None:
-    print(f"{table.name} is at version {table.files.current_version()}.")
+def _open_table(options: Namespace, source: str | None = None) -> MergeTarget:
+    """The table that the options name. A new one gets buckets for the size of its ``source``."""
+    spark = build_session()
+    if options.using:
+        return TransactionalTable.open(spark, options.table, options.using)
+    if not options.location:
+        if not spark.catalog.tableExists(options.table):
+            raise ArgumentError(f"There is no table {options.table}; give --location or --using.")
+        return open_existing(spark, options.table)
+    storage = {}
+    if source:
+        buckets = options.buckets or bucket_count(spark, stored_bytes(spark, source))
+        storage = {"file_format": options.format, "buckets": buckets}
+    return StateTable.open(spark, options.table, options.location, **storage)
 
 
 def _hours(text: str) -> timedelta:
@@ -130,13 +143,15 @@ def _parser() -> ArgumentParser:
         own = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         own.set_defaults(action=action)
         if on_table:
-            own.add_argument("--location", required=True, help="the folder of the table")
             own.add_argument("--table", default="consumers", help="its name (default: consumers)")
+            kind = own.add_mutually_exclusive_group()
+            kind.add_argument("--location", help="keep the table in this folder, creating it there")
+            kind.add_argument("--using", metavar="FORMAT", help="or in a format with transactions")
         return own
 
     def add_storage(add: Callable) -> None:
         add("--format", choices=FILE_FORMATS, default="parquet", help="the format of a new table")
-        add("--buckets", type=int, help="the buckets of a new table (default: one for each core)")
+        add("--buckets", type=int, help="the buckets of a new table (default: by the input's size)")
 
     event_files = {"metavar": "FOLDER", "help": "the JSON-lines event files"}
     archive = {"metavar": "FOLDER", "help": "the archive of events"}
@@ -145,6 +160,7 @@ def _parser() -> ArgumentParser:
     source = loading.add_mutually_exclusive_group(required=True)
     source.add_argument("--events", **event_files)
     source.add_argument("--archive", **archive)
+    source.add_argument("--log", metavar="FOLDER", help="a Parquet log of events")
     add = loading.add_argument
     add_storage(add)
     add(
@@ -171,9 +187,7 @@ def _parser() -> ArgumentParser:
     add("--delivery", required=True, help="a name for these files, so that a rerun doubles nothing")
 
     command("truncate", _truncate, on_table=True)
-
-    add = command("restore", _restore, on_table=True).add_argument
-    add("version", type=int, help="the version, as an earlier command printed it")
+    command("superseded", _superseded, on_table=True)
 
     add = command("jobs", _jobs, on_table=False).add_argument
     add("job", nargs="?", choices=JOBS, metavar="JOB")

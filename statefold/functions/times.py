@@ -39,6 +39,13 @@ def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment))
 
 
+def from_micros(micros: int) -> datetime:
+    """The instant so many microseconds after 1970, or the nearest that Python can hold."""
+    epoch = datetime(1970, 1, 1)
+    offset = min(max(micros * MICROSECOND, datetime.min - epoch), datetime.max - epoch)
+    return as_utc(epoch + offset)
+
+
 def slot_of(time: Column | str, width: timedelta) -> Column:
     """The number of the slot that holds ``time``, for slots of whole seconds counted from 1970."""
     return F.floor(F.unix_seconds(time) / (width // SECOND))

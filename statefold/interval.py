@@ -32,7 +32,10 @@ class Interval:
 
     @classmethod
     def from_arguments(cls, arguments: Sequence[str], now: datetime | None = None) -> Self:
-        """Read ``[start [end]]``; the start defaults to 2020-01-01 and the end to now."""
+        """Read ``[start [end]]``; the start defaults to 2020-01-01 and the end to now.
+
+        Unlike in a scheduler's requests, the seconds may have a fraction.
+        """
         if len(arguments) > MAX_ARGUMENTS:
             raise ArgumentError(f"Give a start and an end at most, not {len(arguments)} values.")
         given = [_parse_argument(text) for text in arguments]
@@ -46,8 +49,8 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def _parse_argument(text: str) -> datetime:
-    if not re.fullmatch(ARGUMENT_PATTERN, text):
-        raise ArgumentError(f"{text!r} is not written as yyyy-MM-dd HH:mm:ss.")
+    if not re.fullmatch(ARGUMENT_PATTERN + r"(\.[0-9]{1,9})?", text):
+        raise ArgumentError(f"{text!r} is not written as yyyy-MM-dd HH:mm:ss[.ffffff].")
     try:
         return datetime.fromisoformat(text)
     except ValueError as error:

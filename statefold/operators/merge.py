@@ -11,6 +11,8 @@ from statefold.operators.timeline import Timeline, following, last_known, positi
 
 # The column of a routed change that lists the names of the rules it applies.
 RULES = "rules"
+# The column of an effective change that says whether it inserts its row.
+IS_NEW = "is_new"
 
 
 @dataclass(frozen=True)
@@ -107,6 +109,26 @@ def upsert(
     return kept.select(*_merged_columns(stored.columns, policy), *named(extra))
 
 
+def effective_changes(
+    stored: DataFrame, changes: DataFrame, policy: MergePolicy, home: str
+) -> DataFrame:
+    """The routed changes that insert a row or alter a value, with ``is_new``.
+
+    The column ``home``, which no rule may set, says where the row lies and not what the change says.
+    """
+    routed = route(changes, policy)
+    alters = [f"NOT ({_merged_value(name, policy)} <=> stored.{name})" for name in stored.columns]
+    return (
+        _pair(stored.hint("merge"), routed, policy.key, "right")
+        .where(" OR ".join(alters))
+        .select(
+            *[f"change.{name}" for name in routed.columns if name != home],
+            *_merged_columns([home], policy),
+            F.col(f"stored.{policy.key}").isNull().alias(IS_NEW),
+        )
+    )
+
+
 def row_before() -> Column:
     """An extra column of :func:`upsert`: the row as it was, with null fields for a new key."""
     return F.struct("stored.*")

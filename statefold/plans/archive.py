@@ -1,6 +1,7 @@
 """Keeping the event log in a form that is cheap to load from."""
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from statefold.functions.times import instant, utc_month
 from statefold.interval import Interval
 from statefold.plans.events import in_interval, with_event_time
 from statefold.schema import ENVELOPE, text_struct
-from statefold.sources.versions import VersionedFolder
+from statefold.sources.outputs import read_folder, write_once
+from statefold.storage import exists
 
 _ARCHIVED = StructType(
     [
@@ -33,24 +35,25 @@ class EventArchive:
     spark: SparkSession
     location: str
 
-    def add(self, events: DataFrame, delivery: str) -> None:
-        """Store the output of ``read_json_events``; adding a ``delivery`` again doubles nothing."""
+    def add(self, events: DataFrame, delivery: str) -> bool:
+        """Store the output of ``read_json_events``, and return whether the ``delivery`` was new."""
         filed = with_event_time(events).withColumns(
             {
                 "kind": F.when(F.col("corrupt_text").isNull(), "events").otherwise("corrupt"),
                 "event_month": utc_month("event_time"),
-                "delivery": F.lit(delivery),
             }
         )
         # Rebalancing gathers thin months into few files and splits heavy ones over many tasks.
-        self._files().replace_partitions(filed.hint("rebalance", "event_month"))
+        balanced = filed.select(_ARCHIVED.names[:-1]).hint("rebalance", "event_month")
+        folder = f"{self.location}/delivery={quote(delivery, safe='')}"
+        return write_once(balanced, folder, "kind", "event_month")
 
     def events(self, interval: Interval | None = None) -> DataFrame:
         """All archived events, or those of ``interval``, for which only its months are read."""
         # Otherwise a mistyped location would pass for an interval without events.
-        if not self._files().versions():
+        if not exists(self.spark, self.location):
             raise FileNotFoundError(f"There is no archive at {self.location}.")
-        archived = self._files().read().where("kind = 'events'").drop("kind", "corrupt_text")
+        archived = self._rows().where("kind = 'events'").drop("kind", "corrupt_text")
         if interval is None:
             return archived
         first, last = utc_month(instant(interval.start)), utc_month(instant(interval.end))
@@ -58,7 +61,7 @@ class EventArchive:
 
     def corrupt_lines(self) -> DataFrame:
         """The lines that were no JSON objects."""
-        return self._files().read().where("kind = 'corrupt'").select("delivery", "corrupt_text")
+        return self._rows().where("kind = 'corrupt'").select("delivery", "corrupt_text")
 
     def monthly_summary(self) -> DataFrame:
         """What each month holds; events without a readable time are under the null month."""
@@ -73,9 +76,8 @@ class EventArchive:
             )
         )
 
-    def _files(self) -> VersionedFolder:
-        partition_by = ("kind", "event_month", "delivery")
-        return VersionedFolder(self.spark, self.location, _ARCHIVED, partition_by)
+    def _rows(self) -> DataFrame:
+        return read_folder(self.spark, self.location, _ARCHIVED)
 
 
 def without_redeliveries(events: DataFrame) -> DataFrame:

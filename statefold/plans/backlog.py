@@ -11,16 +11,16 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statefold.functions.times import instant, parse_instant
-from statefold.interval import ARGUMENT_PATTERN, DEFAULT_START, MAX_ARGUMENTS
+from statefold.functions.times import from_micros, instant, parse_instant
+from statefold.interval import ARGUMENT_PATTERN, DEFAULT_START, MAX_ARGUMENTS, Interval
 from statefold.operators.joins import interval_join, lookup_join
 from statefold.operators.merge import net_changes, route
-from statefold.plans.events import timed_events
+from statefold.plans.events import in_interval
 from statefold.plans.gate import gate, tallied_changes
 from statefold.plans.state import LAST_LOAD_WINS
 from statefold.schema import CONSUMER
 from statefold.sources.table import MergeTarget
-from statefold.staging import Staged, cached, stage
+from statefold.staging import Staged, stage
 
 RUN_ORDER = ("started_at", "run_id")
 
@@ -51,7 +51,8 @@ class Backlog:
     def check(cls, events: DataFrame, runs: DataFrame) -> Self:
         """Build and check every run's batch: its interval's events, delivered before it started."""
         intervals = run_intervals(runs)
-        covered = interval_join(timed_events(events), "event_time", intervals, "start_at", "end_at")
+        asked_for = _within_reach(events, intervals)
+        covered = interval_join(asked_for, "event_time", intervals, "start_at", "end_at")
         batches = covered.where("received_at <= started_at")
         changes = stage(tallied_changes(batches, by=["run_id"])).frame
 
@@ -76,7 +77,7 @@ class Backlog:
     def merge_into(self, table: MergeTarget) -> None:
         """Bring ``table`` to the state that the runs would leave, in one write."""
         net = net_changes(self._loaded_changes(), LAST_LOAD_WINS, RUN_ORDER)
-        with cached(table.align(net)) as changes:
+        with table.holding(net) as changes:
             table.merge(changes, LAST_LOAD_WINS)
 
     def run_log(self, stored: DataFrame) -> DataFrame:
@@ -100,5 +101,13 @@ class Backlog:
         )
 
     def _loaded_changes(self) -> DataFrame:
-        with_outcome = lookup_join(self.changes, self.outcomes, ["run_id"], "inner")
+        with_outcome = lookup_join(self.changes, self.outcomes, ["run_id"], "inner", salt_by=["id"])
         return with_outcome.where("outcome = 'loaded'").select(*RUN_ORDER, *CONSUMER.names)
+
+
+def _within_reach(events: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The events within the times of all runs together, by filters that reach the scan."""
+    bounds = map(F.unix_micros, (F.min("start_at"), F.max("end_at"), F.max("started_at")))
+    found = intervals.where("start_at <= end_at").agg(*bounds).first()
+    start, end, last_run = (from_micros(micros or 0) for micros in found)
+    return in_interval(events.where(F.col("received_at") <= instant(last_run)), Interval(start, end))

@@ -82,6 +82,11 @@ def with_payload(events: DataFrame, *names: str) -> DataFrame:
     return flatten_json(events, "event", fields)
 
 
+def parsed_attributes(events: DataFrame) -> list[str]:
+    """The names of all payload attributes if ``events`` has them, so that no parse is needed."""
+    return list(PAYLOAD_FIELDS) if PAYLOAD_FIELDS.keys() <= set(events.columns) else []
+
+
 def typed_payload_columns() -> dict[str, Column]:
     """The payload attributes that are not text; one that is unreadable becomes null."""
     return {
@@ -101,7 +106,9 @@ def change_rows(
         **audit_columns(event_time),
         **lifecycle_columns(status, event_time),
     }
-    flat = flatten_json(with_event_time(events), "event", PAYLOAD_FIELDS, for_filters=False)
+    flat = with_event_time(events)
+    if not parsed_attributes(events):
+        flat = flatten_json(flat, "event", PAYLOAD_FIELDS, for_filters=False)
     return flat.withColumns(derived).select(*CONSUMER.names, *keep)
 
 
@@ -111,7 +118,8 @@ def latest_changes(events: DataFrame, by: Sequence[str] = (), **tallies: Column)
     The winner is chosen on the envelope, so one payload is parsed for each consumer rather than
     for each event. ``tallies`` are aggregates over the id's events, taken in the same pass.
     """
-    winners = latest_per_key(timed_events(events), [*by, "id"], EVENT_ORDER, carry=(), **tallies)
+    carry = parsed_attributes(events)
+    winners = latest_per_key(timed_events(events), [*by, "id"], EVENT_ORDER, carry, **tallies)
     return change_rows(winners, keep=[*by, *tallies])
 
 

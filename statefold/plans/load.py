@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,12 @@ from statefold.functions.values import named
 from statefold.interval import Interval
 from statefold.operators.checks import completeness, is_timely, run_checks
 from statefold.operators.merge import MergePolicy, route, upsert
-from statefold.plans.events import in_interval, status_events
-from statefold.plans.gate import accepted, gate, rejected, tallied_changes
+from statefold.plans.events import PAYLOAD_FIELDS, in_interval, status_events
+from statefold.plans.gate import accepted, gate, tallied_changes, with_faults
 from statefold.plans.state import LAST_LOAD_WINS, NEWEST_WINS
 from statefold.schema import CONSUMER
+from statefold.sources.outputs import add_missing
 from statefold.sources.table import MergeTarget
-from statefold.sources.versions import publish
 from statefold.staging import cached
 
 log = logging.getLogger(__name__)
@@ -87,14 +88,14 @@ def load(
 ) -> LoadReport:
     """Merge the events of ``interval`` into ``table``, or raise :class:`QualityError`.
 
-    The events are scanned once. Loading the same interval again changes nothing.
+    The events are scanned once. Loading the same interval again writes nothing.
 
     ``max_age`` also demands an event younger than that at the interval's end. ``strict`` also
     demands the table's NOT NULL columns of every row that the batch writes. ``preview`` prints
     the row count and the first rows of each stage.
     """
     batch = in_interval(events, interval)
-    with cached(table.align(tallied_changes(batch))) as changes:
+    with table.holding(tallied_changes(batch)) as changes:
         rows_before = table.read().count()
         is_recent = is_timely(F.col("updated_at"), interval.end, max_age or timedelta(0))
         verdict = gate(changes, recent_count=F.count_if(is_recent)).first()
@@ -112,8 +113,11 @@ def load(
                 yield from _missing_values(table, changes, policy)
 
         failure = next(failures(), None)
-        rows_after = rows_before if failure else rows_before + table.merge(changes, policy)
+        new_keys = 0 if failure else table.merge(changes, policy)
 
+    rows_after = table.read().count()
+    if rows_after != rows_before + new_keys:
+        log.warning("%s has %d rows, not %d + %d.", table.name, rows_after, rows_before, new_keys)
     report = LoadReport(
         interval, rows_before, verdict.event_count, verdict.change_count, rows_after, failure
     )
@@ -135,16 +139,24 @@ def try_load(table: MergeTarget, events: DataFrame, interval: Interval, **option
 
 
 def load_with_quarantine(
-    table: MergeTarget, events: DataFrame, interval: Interval, quarantine_location: str, **options
+    table: MergeTarget,
+    events: DataFrame,
+    interval: Interval,
+    quarantine_location: str,
+    origin: str = "",
+    **options,
 ) -> tuple[LoadReport, DataFrame]:
     """Set faulty events aside and :func:`load` the rest. Returns the report and the quarantine.
 
     Every faulty row of ``events`` is set aside, also one whose time cannot be read. It is filed
-    under the interval of the load, so running that load again replaces its own rows only.
+    under its ``origin``, such as the folder that it was read from, unless an earlier load of any
+    interval has put it there. Each payload is parsed once, for its faults and its change alike.
     """
-    label = f"{interval.start:%Y%m%dT%H%M%S}-{interval.end:%Y%m%dT%H%M%S}"
-    quarantine = publish(rejected(events), f"{quarantine_location}/{label}")
-    return load(table, accepted(events), interval, **options), quarantine
+    folder = f"{quarantine_location}/origin=x{sha256(origin.encode()).hexdigest()[:16]}"
+    with cached(with_faults(events, *PAYLOAD_FIELDS)) as examined:
+        faulty = examined.where("faults <> ''").select(*events.columns, "faults")
+        quarantine = add_missing(faulty, folder)
+        return load(table, examined.where("faults = ''"), interval, **options), quarantine
 
 
 def repair(table: MergeTarget, events: DataFrame, interval: Interval) -> LoadReport:

@@ -1,6 +1,5 @@
 """Whole loads, each run against a working copy of the consumer table."""
 
-from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
 
@@ -9,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from statefold.interval import Interval
 from statefold.plans import rebuild
 from statefold.plans.backlog import Backlog
-from statefold.plans.drill import WriteInterrupted, failing_mid_write
 from statefold.plans.events import in_interval
 from statefold.plans.load import load_with_quarantine, repair, try_load
 from statefold.plans.state import NEWEST_WINS
@@ -28,14 +26,14 @@ from statefold.queries.workspace import (
     archived_events,
     empty_table,
     event_files,
-    read_payloads,
+    owners_table,
     stored_table,
 )
 from statefold.schema import ADDRESS_COLUMNS, VERIFICATION_COLUMNS
 from statefold.sources.dataset import read_consumers, read_event_log, read_load_runs, table_bytes
+from statefold.sources.existing import open_existing
 from statefold.sources.json_lines import read_json_events
-from statefold.sources.table import StateTable
-from statefold.sources.versions import publish
+from statefold.sources.outputs import publish
 from statefold.staging import new_folder
 
 _NO_ROWS = "(FROM stored WHERE false)"
@@ -44,6 +42,9 @@ _UNTIL_NOW = Interval.from_arguments(CATCH_UP_ARGUMENTS[:1], NOW)
 _UNTIL_AUGUST = replace(HISTORY, end=CATCH_UP.end)
 _UNTIL_APRIL = replace(CATCH_UP, end=datetime(2024, 4, 1))
 _FROM_APRIL = replace(CATCH_UP, start=datetime(2024, 4, 1))
+_TO_THE_MICROSECOND = Interval.from_arguments(
+    ["2023-11-01 00:00:00.000001", "2024-08-01 00:00:00.5"]
+)
 
 INCREMENTAL_LOAD_SQL = over_views(f"FROM {loaded('stored', 'feed', CATCH_UP)}")
 
@@ -202,22 +203,18 @@ def load_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(run_log, new_folder(spark, "run-log"))
 
 
-RESUME_INTERRUPTED_LOAD_SQL = over_views(f"FROM {loaded('stored', 'log', CATCH_UP)}")
+LOAD_INTO_EXISTING_TABLE_SQL = over_views(f"FROM {loaded('stored', 'log', _TO_THE_MICROSECOND)}")
 
 
-def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a load in the middle of its write, then simply run it again.
+def load_into_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load an interval, given to the microsecond, into a table that is known only by its name.
 
-    The second attempt knows only what is stored. It ends with the table of an undisturbed load, in
-    which the files left by the first never show.
+    The table keeps the format, location and properties that its owner gave it. The result is what
+    any reader of that name then sees.
     """
-    table = stored_table(spark, data_dir)
-    with suppress(WriteInterrupted):
-        try_load(failing_mid_write(table), read_event_log(spark, data_dir), CATCH_UP)
-
-    reopened = StateTable.open(spark, table.name, table.location)
-    try_load(reopened, read_event_log(spark, data_dir), CATCH_UP)
-    return reopened.read()
+    name = owners_table(spark, data_dir)
+    try_load(open_existing(spark, name), read_event_log(spark, data_dir), _TO_THE_MICROSECOND)
+    return spark.table(name)
 
 
 BACKFILL_OLDER_INTERVAL_SQL = over_views(f"""
@@ -240,15 +237,15 @@ ROLL_BACK_LOAD_SQL = over_views(f"FROM {loaded('stored', 'log', _FROM_APRIL)}")
 
 
 def roll_back_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undo a backfill that overwrote newer state, by restoring the table's version before it.
+    """Undo a backfill that overwrote newer state, from a backup that was taken before it.
 
     The result is the table as the recent load left it.
     """
     table = stored_table(spark, data_dir)
     try_load(table, read_event_log(spark, data_dir), _FROM_APRIL)
-    before_backfill = table.files.current_version()
+    backup = publish(table.read(), new_folder(spark, "backup"))
     try_load(table, read_event_log(spark, data_dir), _UNTIL_APRIL)
-    table.restore(before_backfill)
+    table.overwrite(backup)
     return table.read()
 
 
@@ -263,7 +260,7 @@ def repair_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Each consumer's latest sound event that sets a status is merged, unless the stored row is newer.
     """
     table = stored_table(spark, data_dir)
-    repair(table, read_payloads(spark, data_dir), HISTORY)
+    repair(table, read_event_log(spark, data_dir), HISTORY)
     return table.read()
 
 
@@ -294,7 +291,7 @@ def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     the table; the quarantine is a folder beside it.
     """
     table = stored_table(spark, data_dir)
-    events = read_payloads(spark, data_dir)
+    events = read_event_log(spark, data_dir)
     load_with_quarantine(table, events, HISTORY, new_folder(spark, "quarantine"))
     return table.read()
 
@@ -342,7 +339,7 @@ def fold_partial_events(spark: SparkSession, data_dir: str) -> DataFrame:
     Every attribute takes its newest value that is not null. An address, and likewise a
     verification, is taken whole from one record, so that two are never mixed.
     """
-    return rebuild.fold_profiles(read_consumers(spark, data_dir), read_payloads(spark, data_dir))
+    return rebuild.fold_profiles(read_consumers(spark, data_dir), read_event_log(spark, data_dir))
 
 
 REPLAY_EVENT_BY_EVENT_SQL = over_views(f"""

@@ -8,7 +8,7 @@ from statefold.queries.sql_views import address_of, over_views, well_formed
 from statefold.queries.steps import upsert_state
 from statefold.queries.workspace import read_history
 from statefold.sources.dataset import read_consumers
-from statefold.sources.versions import publish
+from statefold.sources.outputs import publish
 from statefold.staging import new_folder
 
 _MAIL_TO = f"""CASE WHEN status = 'enabled' AND email_verification_status = 'verified'

@@ -29,7 +29,7 @@ def time_of(text: str) -> str:
 
 def within(interval: Interval) -> str:
     """The condition that ``event_time`` lies in ``interval``."""
-    return f"event_time BETWEEN '{interval.start:%F %T}' AND '{interval.end:%F %T}'"
+    return f"event_time BETWEEN '{interval.start:%F %T.%f}' AND '{interval.end:%F %T.%f}'"
 
 
 def well_formed(email: str) -> str:

@@ -12,7 +12,7 @@ from statefold.operators.merge import RULES, UpdateRule, route, update
 from statefold.plans import events, load, state
 from statefold.queries.dates import CATCH_UP
 from statefold.queries.sql_views import CONSUMER_COLUMNS, over_views, within
-from statefold.queries.workspace import event_files, read_history, read_payloads
+from statefold.queries.workspace import event_files, read_history
 from statefold.schema import ADDRESS_COLUMNS, CONSUMER
 from statefold.sources.dataset import read_consumers, read_event_log
 from statefold.sources.json_lines import read_json_events
@@ -129,7 +129,7 @@ def transform_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nothing is filtered: a reason without status, or an unreadable time or date, gives a null.
     """
-    return events.change_rows(read_payloads(spark, data_dir))
+    return events.change_rows(read_event_log(spark, data_dir))
 
 
 LATEST_PER_KEY_SQL = over_views(f"""
@@ -260,7 +260,7 @@ def _history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _payload_texts(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    log = read_payloads(spark, data_dir)
+    log = read_event_log(spark, data_dir)
     return events.with_payload(log, *names).select("id", "timestamp", *names)
 
 

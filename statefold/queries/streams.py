@@ -13,6 +13,7 @@ from statefold.sources.arrivals import stream_event_log, stream_lines
 from statefold.sources.dataset import read_consumers, read_event_lines, read_event_log, table_bytes
 from statefold.sources.json_lines import write_lines
 from statefold.sources.replay import deliveries
+from statefold.sources.table import bucket_count
 from statefold.staging import ScratchFolder, new_folder
 from statefold.streaming.consumers import ConsumerSessions, SuppressionFeed, VerificationReminders
 from statefold.streaming.ingest import ChangeIngest, EventDeduplication, StateUpsert
@@ -32,9 +33,8 @@ def stream_ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Corrupt and untimed lines go to a side output. The result is the stored change rows.
     """
     job = ChangeIngest(spark, new_folder(spark, "changes"))
-    feed, size = read_event_lines(spark, data_dir), table_bytes(spark, data_dir, "event_lines")
     with ScratchFolder(spark, "inbox") as inbox:
-        for delivery in deliveries(feed, size, _DELIVERIES):
+        for delivery in deliveries(read_event_lines(spark, data_dir), _DELIVERIES):
             write_lines(delivery, inbox)
             job.catch_up(stream_lines(spark, inbox))
     return job.result()
@@ -156,9 +156,9 @@ def stream_verification_reminders(spark: SparkSession, data_dir: str) -> DataFra
 
 def _replayed(job: StreamJob, data_dir: str) -> StreamJob:
     spark = job.spark
-    feed, size = read_event_log(spark, data_dir), table_bytes(spark, data_dir, "consumer_events")
+    job.partitions = bucket_count(spark, table_bytes(spark, data_dir, "consumer_events"))
     with ScratchFolder(spark, "inbox") as inbox:
-        for delivery in deliveries(feed, size, _DELIVERIES):
+        for delivery in deliveries(read_event_log(spark, data_dir), _DELIVERIES):
             delivery.write.mode("append").parquet(inbox)
             job.catch_up(stream_event_log(spark, inbox))
     return job

@@ -7,8 +7,8 @@ from statefold.plans.archive import without_redeliveries
 from statefold.queries.sql_views import over_views
 from statefold.queries.workspace import archived_events, empty_table, stored_table
 from statefold.sources.dataset import read_event_log, table_bytes
+from statefold.sources.outputs import publish
 from statefold.sources.table import StateTable
-from statefold.sources.versions import publish
 from statefold.staging import new_folder, stage
 
 SCAN_STATE_TABLE_SQL = over_views("FROM stored")

@@ -7,13 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statefold.plans.archive import EventArchive
 from statefold.plans.events import in_interval
 from statefold.queries.dates import HISTORY
-from statefold.sources.dataset import (
-    read_consumers,
-    read_event_lines,
-    read_event_log,
-    spread_if_small,
-    table_bytes,
-)
+from statefold.sources.dataset import read_consumers, read_event_lines, read_event_log, table_bytes
 from statefold.sources.json_lines import read_json_events, write_lines
 from statefold.sources.table import StateTable, bucket_count
 from statefold.staging import ScratchFolder, new_folder
@@ -24,11 +18,6 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_interval(read_event_log(spark, data_dir), HISTORY)
 
 
-def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event log, for a job that parses the payload of most events."""
-    return spread_if_small(read_event_log(spark, data_dir))
-
-
 def empty_table(spark: SparkSession, byte_count: int, file_format: str = "parquet") -> StateTable:
     """A new consumer table, with buckets for ``byte_count`` bytes."""
     name, location = f"consumers_{uuid.uuid4().hex}", new_folder(spark, "consumers")
@@ -43,6 +32,14 @@ def stored_table(spark: SparkSession, data_dir: str) -> StateTable:
     return table
 
 
+def owners_table(spark: SparkSession, data_dir: str) -> str:
+    """The name of a new table of the dataset's consumers, made with plain Spark as anyone would."""
+    name = f"consumers_{uuid.uuid4().hex}"
+    writer = read_consumers(spark, data_dir).write.partitionBy("created_at_year")
+    writer.saveAsTable(name, "parquet", path=new_folder(spark, "consumers"))
+    return name
+
+
 def event_files(spark: SparkSession, data_dir: str) -> ScratchFolder:
     """A new folder that holds the dataset's captured lines as JSON-lines files."""
     folder = ScratchFolder(spark, "event-files")

@@ -2,7 +2,9 @@
 
 import os
 import tempfile
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -18,6 +20,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_OVERRIDING = threading.RLock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; master and resources come from spark-submit or ``settings``."""
@@ -29,3 +33,23 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def provide_local_folder() -> None:
     """Let single-machine sessions without ``spark.checkpoint.dir`` use the temporary folder."""
     os.environ.setdefault(LOCAL_FOLDER_VARIABLE, Path(tempfile.gettempdir(), "statefold").as_uri())
+
+
+@contextmanager
+def overridden(
+    spark: SparkSession, settings: Mapping[str, object], *, only_unset: bool = False
+) -> Iterator[None]:
+    """Change settings that Spark offers no option for, for a block and in one thread at a time."""
+    with _OVERRIDING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            if before[key] is None or not only_unset:
+                spark.conf.set(key, str(value))
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -1,7 +1,7 @@
 """Streams of arriving files.
 
-``options`` are Spark's: ``maxBytesPerTrigger`` bounds a batch, and ``maxFileAge``, a week by
-default, is how much older than the newest file one may be when it appears and still be noticed.
+``options`` are Spark's, such as ``maxBytesPerTrigger`` to bound a batch. A file counts however old
+its modification time is, so a backfill may be copied in with its times kept.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from statefold.schema import EVENT_LOG
 from statefold.sources.json_lines import LINE_BREAK, is_blank_line, with_envelope
 
+# By default, Spark silently skips a file that is a week older than the newest it has seen.
+_ANY_AGE = {"maxFileAge": f"{10_000 * 365}d"}
+
 
 def stream_event_log(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """Events as they arrive in Parquet files."""
-    return spark.readStream.schema(EVENT_LOG).options(**options).parquet(folder)
+    return spark.readStream.schema(EVENT_LOG).options(**_ANY_AGE | options).parquet(folder)
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The ``line_text`` of JSON-lines files as they arrive, ``received_at`` their file's time."""
-    lines = spark.readStream.options(**options).text(folder, lineSep=LINE_BREAK)
+    lines = spark.readStream.options(**_ANY_AGE | options).text(folder, lineSep=LINE_BREAK)
     return lines.selectExpr("value AS line_text", "_metadata.file_modification_time AS received_at")
 
 

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SPLIT_ACCURACY = 100
-_SCAN_TASK_BYTES = 128 * 1024**2
 
 
-def deliveries(feed: DataFrame, byte_count: int, count: int) -> list[DataFrame]:
-    """All of a ``feed`` of ``byte_count`` bytes in ``count`` even parts, in order of receipt."""
+def deliveries(feed: DataFrame, count: int) -> list[DataFrame]:
+    """All of a ``feed`` in ``count`` even parts, in order of receipt."""
     shares = [part / count for part in range(1, count)]
     cuts = []
     if shares:
@@ -20,9 +19,4 @@ def deliveries(feed: DataFrame, byte_count: int, count: int) -> list[DataFrame]:
         cut = F.timestamp_micros(F.lit(micros))
         parts.append(remaining.where(received_at.isNull() | (received_at <= cut)))
         remaining = feed.where(received_at > cut)
-    parts.append(remaining)
-
-    # A part of a small feed lies in a few tasks' input, and would keep only as many cores busy.
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    is_small = byte_count / count < cores * _SCAN_TASK_BYTES
-    return [part.repartition(cores) if is_small else part for part in parts]
+    return [*parts, remaining]

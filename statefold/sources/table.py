@@ -1,26 +1,36 @@
 """A catalog table with one row for each key, on plain Parquet or ORC files.
 
-The table is partitioned by a column that never changes for a key, and bucketed by the key. A merge
-therefore shuffles only the changes, and rewrites only the partitions that they touch. New files
-go to a new version of the table's folder, and the catalog's partitions are then pointed at them.
+The table is partitioned by a column that never changes for a key, and below that into shards of
+the key's hash. It is bucketed by the same hash. A merge therefore shuffles only the changes, and
+rewrites only the shards in which a row really changes. New files go to a fresh folder, and the
+catalog's partitions are then pointed at them.
 """
 
 import math
 import uuid
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from dataclasses import dataclass, field
 from posixpath import basename
 from typing import Protocol, Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from statefold.operators.merge import MergePolicy, route, upsert
+from statefold.functions.values import any_of
+from statefold.operators.merge import IS_NEW, MergePolicy, effective_changes, route, upsert
 from statefold.schema import CONSUMER
-from statefold.sources.versions import VersionedFolder
+from statefold.session import overridden
+from statefold.sources.orc import refusing_lossy_times
+from statefold.sources.versions import Version, VersionedFolder
+from statefold.staging import cached
 from statefold.storage import list_matching, make_folder, qualified
 
 FILE_FORMATS = ("parquet", "orc")
+SHARD = "key_shard"
+_MAX_SHARDS = 256
 _BUCKET_BYTES = 512 * 1024**2
 _LOCATION_PROPERTY = "statefold.location"
 
@@ -33,6 +43,11 @@ class TableLayout:
     key: str
     partition_column: str
 
+    def check(self, policy: MergePolicy) -> None:
+        """Refuse a policy that would move rows between partitions."""
+        if policy.key != self.key or policy.rules_setting(self.partition_column):
+            raise ValueError(f"A policy must match on {self.key} and keep {self.partition_column}.")
+
 
 CONSUMER_LAYOUT = TableLayout(CONSUMER, key="id", partition_column="created_at_year")
 
@@ -46,10 +61,12 @@ class MergeTarget(Protocol):
 
     def read(self) -> DataFrame: ...
 
-    def align(self, rows: DataFrame) -> DataFrame: ...
+    def holding(self, changes: DataFrame) -> AbstractContextManager[DataFrame]: ...
 
     def merge(self, changes: DataFrame, policy: MergePolicy) -> int: ...
 
+    def truncate(self) -> None: ...
+
 
 def bucket_count(spark: SparkSession, expected_bytes: int = 0) -> int:
     """Enough buckets to use every core, and to give each task of a merge a modest share."""
@@ -57,7 +74,20 @@ def bucket_count(spark: SparkSession, expected_bytes: int = 0) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
-@dataclass(frozen=True)
+def new_keys_by_partition(effective: DataFrame, *columns: str) -> dict[tuple, int]:
+    """Each partition that the output of ``effective_changes`` alters, and the keys that it gains."""
+    counted = effective.groupBy(*columns).agg(F.count_if(IS_NEW)).collect()
+    if any(None in row for row in counted):
+        raise ValueError(f"A new row has no {columns[0]}.")
+    return {row[:-1]: row[-1] for row in counted}
+
+
+def own_location(spark: SparkSession, name: str) -> str | None:
+    """The folder with the files of a catalog table, if :class:`StateTable` created that table."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_LOCATION_PROPERTY)
+
+
+@dataclass
 class StateTable:
     """The current state of every key, readable by anyone as ``spark.table(name)``."""
 
@@ -65,8 +95,10 @@ class StateTable:
     name: str
     location: str
     layout: TableLayout
+    file_format: str
     buckets: int
     files: VersionedFolder
+    _in_catalog: Version | None = field(default=None, init=False)
 
     @classmethod
     def open(
@@ -92,101 +124,118 @@ class StateTable:
         wanted = f"{file_format}-{buckets or bucket_count(spark)}-buckets"
         storage = _storage_in_use(spark, name, location) or wanted
         stored_format, stored_buckets, _ = storage.split("-")
-        files = VersionedFolder(
-            spark, f"{location}/{storage}", layout.schema, (layout.partition_column,), stored_format
-        )
-        table = cls(spark, name, location, layout, int(stored_buckets), files)
+        files = VersionedFolder(spark, f"{location}/{storage}", (layout.partition_column, SHARD))
+        table = cls(spark, name, location, layout, stored_format, int(stored_buckets), files)
         table._create_if_absent()
-        table._point_catalog_at_files()
+        table._catch_up()
         return table
 
     def read(self) -> DataFrame:
-        """The table's rows, read by name."""
+        """The table's current rows, whoever wrote them, read by name."""
+        self._catch_up()
         return self.spark.table(self.name).select(self.layout.schema.names)
 
     def align(self, rows: DataFrame) -> DataFrame:
         """``rows`` divided like the table's buckets, so that they join it where it lies."""
         return rows.repartition(self.buckets, self.layout.key)
 
+    @contextmanager
+    def holding(self, changes: DataFrame) -> Iterator[DataFrame]:
+        """Keep ``changes`` aligned on the executors, for their checks and their merge."""
+        with ExitStack() as stack:
+            # Caching fixes the plan. An aggregate by the key is then aligned by its own shuffle.
+            with overridden(changes.sparkSession, {"spark.sql.shuffle.partitions": self.buckets}):
+                held = stack.enter_context(cached(self.align(changes)))
+            yield held
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self.files.replace_all(self.align(rows), self._save_in_buckets)
-        self._point_catalog_at_files()
+        self._replace(self.files.current(), self.align(rows), keep_others=False)
 
     def truncate(self) -> None:
         """Remove every row; name, columns and partitioning stay."""
-        self.files.replace_all(self.read().where(F.lit(False)))
-        self._point_catalog_at_files()
-
-    def restore(self, version: int) -> None:
-        """Undo the writes since ``version``. This is a write as well, so it can be undone too."""
-        if version not in self.files.versions():
-            raise ValueError(f"{self.name} has no finished version {version}.")
-        self.overwrite(self.files.read(version))
+        self.overwrite(self.read().limit(0))
 
     def merge(self, changes: DataFrame, policy: MergePolicy) -> int:
         """Upsert ``changes``, all or none, and return the number of keys that were new.
 
-        ``changes`` is read twice, so pass it through :meth:`align` and persist it.
+        Nothing is written if no row would change. ``changes`` is read twice; see :meth:`holding`.
         """
-        key, partition = self.layout.key, self.layout.partition_column
-        if policy.key != key or policy.rules_setting(partition):
-            raise ValueError(f"A policy for this table must match on {key} and keep {partition}.")
-        stored, effective = self.read(), route(changes, policy)
-
-        # A key stays in the partition that it is stored in, whatever its change says.
-        homes = stored.select(key, F.col(partition).alias("_home"))
-        # One number comes back for each partition that the changes touch.
-        new_keys = dict(
-            effective.join(homes.hint("merge"), key, "left")
-            .groupBy(F.coalesce("_home", partition))
-            .agg(F.count_if(F.col("_home").isNull()))
-            .collect()
-        )
-        if None in new_keys:
-            raise ValueError(f"A new row has no {partition}.")
-        if new_keys:
-            touched = stored.where(F.col(partition).isin(*new_keys))
-            self.files.replace_partitions(upsert(touched, effective, policy), self._save_in_buckets)
-            self._point_catalog_at_files()
+        self.layout.check(policy)
+        base, partition = self._catch_up(), self.layout.partition_column
+        stored, routed = self.spark.table(self.name), self._sharded(route(changes, policy))
+        shards = [shard for (shard,) in routed.select(SHARD).distinct().collect()]
+        nearby = stored.where(F.col(SHARD).isin(shards))
+        with cached(effective_changes(nearby, routed, policy, partition)) as effective:
+            new_keys = new_keys_by_partition(effective, partition, SHARD)
+            altered = defaultdict(list)
+            for value, shard in new_keys:
+                altered[value].append(shard)
+            if altered:
+                is_altered = any_of(
+                    (F.col(partition) == value) & F.col(SHARD).isin(own)
+                    for value, own in altered.items()
+                )
+                merged = upsert(stored.where(is_altered), effective, policy)
+                self._replace(base, merged, keep_others=True)
         return sum(new_keys.values())
 
-    def _save_in_buckets(self, writer: DataFrameWriter) -> None:
-        """Spark writes buckets only through a table. It is external, so its files outlive it."""
+    def write_files(self, rows: DataFrame, folder: str) -> None:
+        """Write aligned rows to a new folder, which the table does not show yet."""
+        typed = rows.to(self.layout.schema.toNullable())
+        if self.file_format == "orc":
+            typed = refusing_lossy_times(typed)
+        # Spark writes buckets only through a table. It is external, so its files outlive it.
         carrier = f"{self.name}_writing_{uuid.uuid4().hex[:12]}"
-        writer.bucketBy(self.buckets, self.layout.key).sortBy(self.layout.key).saveAsTable(carrier)
+        writer = self._sharded(typed).write.partitionBy(*self.files.partition_by)
+        bucketed = writer.bucketBy(self.buckets, self.layout.key).sortBy(self.layout.key)
+        bucketed.saveAsTable(carrier, self.file_format, path=folder)
         self.spark.sql(f"DROP TABLE {carrier}")
 
+    def _replace(self, base: Version, rows: DataFrame, *, keep_others: bool) -> None:
+        self.files.switch(base, lambda new: self.write_files(rows, new), keep_others=keep_others)
+        self._catch_up()
+        self.files.discard(base)
+
+    def _sharded(self, rows: DataFrame) -> DataFrame:
+        """A shard is made of whole buckets, so sharding adds no files."""
+        return rows.withColumn(SHARD, F.pmod(F.hash(self.layout.key), self.buckets) % _MAX_SHARDS)
+
     def _create_if_absent(self) -> None:
         make_folder(self.spark, self.files.location)
-        location = _quoted(self.files.location)
+        location, columns = _quoted(self.files.location), self.layout.schema.toNullable().toDDL()
         self.spark.sql(
             f"""
-            CREATE TABLE IF NOT EXISTS {self.name} ({self.layout.schema.toNullable().toDDL()})
-            USING {self.files.file_format}
-            PARTITIONED BY ({self.layout.partition_column})
+            CREATE TABLE IF NOT EXISTS {self.name} ({columns}, {SHARD} INT)
+            USING {self.file_format}
+            PARTITIONED BY ({", ".join(self.files.partition_by)})
             CLUSTERED BY ({self.layout.key}) INTO {self.buckets} BUCKETS
             LOCATION {location}
             TBLPROPERTIES ('{_LOCATION_PROPERTY}' = {location})
             """
         )
 
-    def _point_catalog_at_files(self) -> None:
-        current = self.files.partitions()
+    def _catch_up(self) -> Version:
+        """Point the catalog at the current version, and return that."""
+        current, known = self.files.current(), self._in_catalog
+        if current == known:
+            return current
         listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        gone = [f"PARTITION ({partition})" for partition in listed - current.keys()]
         new, changes = [], []
-        for partition, folder in current.items():
-            if partition in listed:
-                changes.append(f"PARTITION ({partition}) SET LOCATION {_quoted(folder)}")
-            else:
-                new.append(f"PARTITION ({partition}) LOCATION {_quoted(folder)}")
+        for partition, folder in current.partitions.items():
+            path = _quoted(f"{self.files.location}/{folder}/{partition}")
+            if partition not in listed:
+                new.append(f"{_clause(partition)} LOCATION {path}")
+            elif not known or known.partitions.get(partition) != folder:
+                changes.append(f"{_clause(partition)} SET LOCATION {path}")
         if new:
             changes.append(f"ADD {' '.join(new)}")
-        if gone:
-            changes.append(f"DROP {', '.join(gone)}")
+        if gone := listed - current.partitions.keys():
+            changes.append(f"DROP {', '.join(map(_clause, gone))}")
         for change in changes:
             self.spark.sql(f"ALTER TABLE {self.name} {change}")
+        self._in_catalog = current
+        return current
 
 
 def _storage_in_use(spark: SparkSession, name: str, location: str) -> str | None:
@@ -194,12 +243,15 @@ def _storage_in_use(spark: SparkSession, name: str, location: str) -> str | None
     if not spark.catalog.tableExists(name):
         found = list_matching(spark, f"{location}/*-buckets")
         return basename(found[0]) if found else None
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-    parent, _, storage = properties.get(_LOCATION_PROPERTY, "").rpartition("/")
+    parent, _, storage = (own_location(spark, name) or "").rpartition("/")
     if parent != location:
         raise ValueError(f"The catalog already has a table {name} that is not kept at {location}.")
     return storage
 
 
+def _clause(partition: str) -> str:
+    return f"PARTITION ({partition.replace('/', ', ')})"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

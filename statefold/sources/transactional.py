@@ -3,6 +3,7 @@
 The format's jars and catalog are the session's business. All that is asked of it is standard SQL.
 """
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Self
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statefold.operators.merge import MergePolicy, merge_statement, route
 from statefold.sources.table import CONSUMER_LAYOUT, TableLayout
+from statefold.staging import cached
 
 
 @dataclass(frozen=True)
@@ -37,9 +39,9 @@ class TransactionalTable:
         """The table's rows, read by name."""
         return self.spark.table(self.name).select(self.layout.schema.names)
 
-    def align(self, rows: DataFrame) -> DataFrame:
-        """``rows`` as they are: the format plans its own join."""
-        return rows
+    def holding(self, changes: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Keep ``changes`` on the executors as they are: the format plans its own join."""
+        return cached(changes)
 
     def merge(self, changes: DataFrame, policy: MergePolicy) -> int:
         """Upsert ``changes``, which are read twice, and return the number of keys that were new."""
@@ -48,3 +50,7 @@ class TransactionalTable:
         statement = merge_statement(self.name, "{changes}", self.layout.schema.names, policy)
         effective.sparkSession.sql(statement, changes=effective)
         return new_keys
+
+    def truncate(self) -> None:
+        """Remove every row in one transaction; the table's definition stays."""
+        self.spark.sql(f"DELETE FROM {self.name}")

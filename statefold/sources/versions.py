@@ -1,111 +1,101 @@
-"""Output folders that a failed or repeated job cannot damage.
+"""Replacing partitions by writing to a fresh folder and then switching to it.
 
-Overwriting files in place loses data if the job dies half way. Here every write goes to a new
-numbered subfolder, and counts only once Spark has put its ``_SUCCESS`` marker there. Readers take
-each partition from the newest finished version that has it::
+Overwriting files in place loses data if the job dies half way. Here a write fills a new subfolder,
+and ends with one small file that says where each partition now lies. Only the newest such file is
+ever read::
 
-    version=00000001-all/year=2023    superseded
-    version=00000001-all/year=2024    current
-    version=00000002-some/year=2023   current
-    version=00000003-some/year=2024   no marker, so never read
-
-Nothing is ever deleted, and one job at a time may write to a folder.
+    version-00000001-4f1c/year=2024
+    version-00000002-9ab0/year=2023
+    version-00000002-9ab0/_partitions.json   2023 is here, and 2024 still in the first folder
+    version-00000003-77e2/year=2024          unfinished, so never read
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from posixpath import basename, dirname
+import json
+import uuid
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from posixpath import basename
+
+from pyspark.sql import SparkSession
+
+from statefold.storage import exists, last_first, list_matching, read_file, resolve, write_file
+
+_SWITCH_FILE = "_partitions.json"
+
+# The folders that this process has made. No others are ever deleted.
+_own_folders: set[str] = set()
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
 
-from statefold.storage import SUCCESS_MARKER_OPTION, list_matching
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote in the meantime, so this write was not applied. It can be repeated."""
+
+
+@dataclass(frozen=True)
+class Version:
+    """A finished write's subfolder, and the subfolder that held each partition after it."""
+
+    name: str = "version-0"
+    partitions: Mapping[str, str] = field(default_factory=dict)
 
-_VERSIONS = "version=*"
+    @property
+    def number(self) -> int:
+        return int(self.name.split("-")[1])
 
-Save = Callable[[DataFrameWriter], None]
+    @property
+    def needed_paths(self) -> set[str]:
+        """The subfolders that this version needs, and its partitions within them."""
+        within = [f"{folder}/{partition}" for partition, folder in self.partitions.items()]
+        return {self.name, *self.partitions.values(), *within}
 
 
 @dataclass(frozen=True)
 class VersionedFolder:
-    """Rows of one ``schema`` under ``location``, replaced by partition or as a whole."""
+    """Files under a qualified ``location``, partitioned by some columns."""
 
     spark: SparkSession
     location: str
-    schema: StructType
-    partition_by: tuple[str, ...] = ()
-    file_format: str = "parquet"
-
-    def replace_all(self, rows: DataFrame, save: Save = DataFrameWriter.save) -> None:
-        """Make ``rows`` the whole content."""
-        save(self.next_writer(rows, "all"))
-
-    def replace_partitions(self, rows: DataFrame, save: Save = DataFrameWriter.save) -> None:
-        """Replace the partitions that occur in ``rows`` and keep the others."""
-        save(self.next_writer(rows, "some"))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those as of an earlier ``version``."""
-        folders = list(self.partitions(version).values())
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        if folders:
-            reader = reader.option("basePath", self.location)
-        return reader.load(folders).select(self.schema.names)
-
-    def versions(self) -> dict[int, str]:
-        """The folders of the finished versions by number, oldest first."""
-        markers = list_matching(self.spark, f"{self.location}/{_VERSIONS}/_SUCCESS")
-        return {_number(dirname(marker)): dirname(marker) for marker in markers}
-
-    def current_version(self) -> int:
-        """The number of the newest finished version; 0 before the first write."""
-        return max(self.versions(), default=0)
-
-    def partitions(self, version: int | None = None) -> dict[str, str]:
-        """The folder that holds each partition, by the partition's name, such as ``year=2024``."""
+    partition_by: tuple[str, ...]
+
+    def current(self) -> Version:
+        """The newest finished version, at the cost of one listing and one read."""
+        for folder in last_first(self.spark, f"{self.location}/version-*"):
+            if exists(self.spark, switch := f"{folder}/{_SWITCH_FILE}"):
+                return Version(basename(folder), json.loads(read_file(self.spark, switch)))
+        return Version()
+
+    def switch(self, base: Version, write: Callable[[str], None], *, keep_others: bool) -> None:
+        """Let ``write`` fill a new folder, and switch to it unless ``base`` is no longer current."""
+        name = f"version-{base.number + 1:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.location}/{name}"
+        _own_folders.add(folder)
+        write(folder)
+        written = {path.removeprefix(f"{name}/"): name for path in self._partition_paths(name)}
+        if self.current() != base:
+            self._remove_if_own(name)
+            raise ConcurrentWriteError(f"{self.location} has changed since it was read.")
+        partitions = {**base.partitions, **written} if keep_others else written
+        write_file(self.spark, f"{folder}/{_SWITCH_FILE}", json.dumps(partitions).encode())
+
+    def discard(self, earlier: Version) -> None:
+        """Delete what only an ``earlier`` version needed, as far as this process wrote it."""
+        for path in earlier.needed_paths - self.current().needed_paths:
+            self._remove_if_own(path)
+
+    def superseded(self) -> list[str]:
+        """What other processes left and no reader needs, for a retention job to remove."""
+        current = self.current()
+        folders = map(basename, list_matching(self.spark, f"{self.location}/version-*"))
+        settled = {name for name in folders if Version(name).number <= current.number}
+        inner = [self._partition_paths(name) for name in settled & current.needed_paths]
+        return sorted(f"{self.location}/{p}" for p in settled.union(*inner) - current.needed_paths)
+
+    def _partition_paths(self, name: str) -> list[str]:
         pattern = "".join(f"/{column}=*" for column in self.partition_by)
-        found: dict[str, str] = {}
-        for number, folder in reversed(self.versions().items()):
-            if version is not None and number > version:
-                continue
-            for path in list_matching(self.spark, folder + pattern):
-                found.setdefault(path.removeprefix(folder).lstrip("/"), path)
-            if folder.endswith("-all"):
-                break
-        return found
-
-    def obsolete_versions(self) -> list[str]:
-        """The folders that the current rows do not need, for a retention job to remove."""
-        resets = [folder for folder in self.versions().values() if folder.endswith("-all")]
-        needed = [*self.partitions().values(), *resets[-1:]]
-        newest = self.current_version()
-        return [
-            folder
-            for folder in self._all_versions()
-            if _number(folder) < newest and not any(path.startswith(folder) for path in needed)
-        ]
-
-    def next_writer(self, rows: DataFrame, extent: str) -> DataFrameWriter:
-        """A writer of ``rows`` to a new version, which replaces ``all`` or ``some`` partitions."""
-        number = max(map(_number, self._all_versions()), default=0) + 1
-        typed = rows.to(self.schema.toNullable())
-        return (
-            typed.write.format(self.file_format)
-            .partitionBy(*self.partition_by)
-            .option("path", f"{self.location}/version={number:08d}-{extent}")
-            .option(SUCCESS_MARKER_OPTION, "true")
-        )
-
-    def _all_versions(self) -> list[str]:
-        return list_matching(self.spark, f"{self.location}/{_VERSIONS}")
-
-
-def publish(rows: DataFrame, location: str, file_format: str = "parquet") -> DataFrame:
-    """Store ``rows`` as the newest version of ``location`` and return them as read back."""
-    folder = VersionedFolder(rows.sparkSession, location, rows.schema, file_format=file_format)
-    folder.replace_all(rows)
-    return folder.read()
-
-
-def _number(version_folder: str) -> int:
-    return int(basename(version_folder).removeprefix("version=").partition("-")[0])
+        found = list_matching(self.spark, f"{self.location}/{name}{pattern}")
+        return [path.removeprefix(f"{self.location}/") for path in found]
+
+    def _remove_if_own(self, path: str) -> None:
+        if f"{self.location}/{path.partition('/')[0]}" in _own_folders:
+            file_system, own_path = resolve(self.spark, f"{self.location}/{path}")
+            file_system.delete(own_path, True)
+            _own_folders.discard(f"{self.location}/{path}")

@@ -4,7 +4,8 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -16,6 +17,7 @@ from statefold.storage import resolve
 
 LOCAL_FOLDER_VARIABLE = "STATEFOLD_LOCAL_FOLDER"
 _WORD_BYTES = 8
+_temporary: ContextVar[ExitStack | None] = ContextVar("temporary_stages", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,16 +34,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing uses yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """A path that nothing uses yet, by default in the shared folder."""
+    return f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 class ScratchFolder:
-    """A new folder in the shared one, kept until a ``with`` block or else the application ends."""
+    """A :func:`new_folder`, kept until a ``with`` block or else the application ends."""
 
-    def __init__(self, spark: SparkSession, label: str) -> None:
-        self.path = new_folder(spark, label)
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None) -> None:
+        self.path = new_folder(spark, label, parent)
         self._file_system, self._own_path = resolve(spark, self.path)
         self._file_system.mkdirs(self._own_path)
         self._file_system.deleteOnExit(self._own_path)
@@ -89,6 +91,8 @@ def stage(frame: DataFrame) -> Staged:
     """Compute ``frame`` once and cut its lineage, until it is released or the application ends."""
     spark = frame.sparkSession
     folder = ScratchFolder(spark, "stage")
+    if block := _temporary.get():
+        block.callback(folder.remove)
     row_bytes = sum(_bytes_of(_column(field.name), field.dataType) for field in frame.schema)
     size = Observation()
     measured = frame.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
@@ -98,6 +102,14 @@ def stage(frame: DataFrame) -> Staged:
     return Staged(stored, totals["rows"], totals["bytes"] or 0, folder)
 
 
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Release all that this thread stages in a block when the block ends, as each turn of a loop."""
+    with ExitStack() as block:
+        block.callback(_temporary.reset, _temporary.set(block))
+        yield
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for several actions. What one loses is computed again."""

@@ -1,6 +1,6 @@
 """The few file-system calls that the DataFrame API lacks, on any storage that Spark can reach."""
 
-from urllib.parse import unquote
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -9,8 +9,14 @@ SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 def list_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
+    return sorted(last_first(spark, pattern))
+
+
+def last_first(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern in descending order, each fetched only when needed."""
     file_system, path = resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+    for status in reversed(file_system.globStatus(path) or ()):
+        yield status.getPath().toString()
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -19,29 +25,49 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder at a location."""
+    file_system, path = resolve(spark, location)
+    return file_system.exists(path)
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder, unless it exists."""
     file_system, path = resolve(spark, location)
     file_system.mkdirs(path)
 
 
-def stored_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files in a folder."""
+def rename(spark: SparkSession, draft: str, location: str) -> None:
+    """Give a file or a folder a name that is still free."""
     file_system, path = resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
+    if file_system.exists(path) or not file_system.rename(resolve(spark, draft)[1], path):
+        raise FileExistsError(f"{draft} could not be renamed to {location}.")
 
 
-def is_mounted(spark: SparkSession, location: str) -> bool:
-    """Whether a location is reached through the operating system, rather than HDFS or a store."""
-    file_system, _ = resolve(spark, location)
-    return file_system.getUri().getScheme() == "file"
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file, which appears whole or not at all."""
+    file_system, draft = resolve(spark, f"{location}.draft")
+    stream = file_system.create(draft, False)
+    stream.write(content)
+    stream.close()
+    rename(spark, f"{location}.draft", location)
 
 
-def row_group_count(spark: SparkSession, file: str) -> int:
-    """The row groups of the Parquet file at a URI, as ``DataFrame.inputFiles`` gives it."""
-    file_system, path = resolve(spark, unquote(file))
-    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
-    return reader.readFooter(file_system.getConf(), path).getBlocks().size()
+def read_file(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    file_system, path = resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of the files that a path or a glob pattern names, and of those in its folders."""
+    file_system, path = resolve(spark, pattern)
+    found = file_system.globStatus(path) or ()
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in found)
 
 
 def resolve(spark: SparkSession, location: str):

@@ -1,7 +1,8 @@
 """Live views of single consumers: their sessions, suppressed addresses and overdue verifications.
 
 An event that arrives a year late may still join two sessions or answer a request. So the stream
-maintains small summaries that merge in any order, and the view is read off the current summaries.
+maintains small summaries that merge in any order, and each batch revises the stored view from
+the summaries of the consumers that it concerns.
 """
 
 from datetime import UTC, datetime, timedelta
@@ -19,14 +20,18 @@ from statefold.functions.status import (
     status_of,
 )
 from statefold.functions.times import instant, shifted, slot_of
+from statefold.operators.joins import lookup_join
 from statefold.operators.ordered import as_of_join
 from statefold.operators.timeline import Timeline, previous, running_sum
 from statefold.plans.events import attributed_events, status_events, with_payload
 from statefold.plans.gate import is_verified
-from statefold.streaming.job import RunningAggregate
+from statefold.staging import Staged, stage
+from statefold.streaming.job import RunningView
 
+_SPAN = "first_at timestamp, last_at timestamp, event_count long"
 
-class ConsumerSessions(RunningAggregate):
+
+class ConsumerSessions(RunningView):
     """Groups each consumer's events into bursts, which a pause longer than ``gap`` separates.
 
     Events in one slot as wide as the gap always share a session, so the state is one summary for
@@ -35,6 +40,8 @@ class ConsumerSessions(RunningAggregate):
 
     large_state = True
     keys = ("id", "slot")
+    result_schema = f"id string, {_SPAN}, final_status string"
+    result_keys = ("id", "first_at")
 
     def __init__(
         self, spark: SparkSession, location: str, gap: timedelta = timedelta(minutes=30)
@@ -55,10 +62,10 @@ class ConsumerSessions(RunningAggregate):
             )
         )
 
-    def result(self) -> DataFrame:
+    def derive(self, subjects: Staged) -> DataFrame:
         after_pause = F.col("first_at") > shifted("active_until", self._gap)
         slots = (
-            Timeline.of(self.totals(), ["id"], ["slot"])
+            Timeline.of(self.totals.current(subjects), ["id"], ["slot"])
             .annotate(active_until=previous("last_at"))
             .annotate(session=running_sum(after_pause.cast("int")))
         )
@@ -68,7 +75,7 @@ class ConsumerSessions(RunningAggregate):
         return sessions.drop("session")
 
 
-class SuppressionFeed(RunningAggregate):
+class SuppressionFeed(RunningView):
     """Lists the addresses of consumers who were disabled or closed, as a do-not-mail list.
 
     An event names the address in its payload and the one stored for its consumer. Stored addresses
@@ -77,10 +84,12 @@ class SuppressionFeed(RunningAggregate):
 
     large_state = True
     keys = ("id", "mail_to")
+    result_schema = f"mail_to string, {_SPAN}, any_closed boolean"
+    result_keys = ("mail_to",)
 
     def __init__(self, consumers: DataFrame, location: str) -> None:
         super().__init__(consumers.sparkSession, location)
-        self._consumers = consumers
+        self._accounts = consumers.select("id", email_key(F.col("email")).alias("mail_to"))
 
     def aggregate(self, events: DataFrame) -> DataFrame:
         status = F.col("status")
@@ -96,21 +105,29 @@ class SuppressionFeed(RunningAggregate):
             )
         )
 
-    def result(self) -> DataFrame:
+    def affected(self, changed: DataFrame) -> DataFrame:
+        of_accounts = self._accounts.join(changed.select("id").distinct(), "id", "semi")
+        return changed.select("mail_to").union(of_accounts.select("mail_to")).dropna()
+
+    def derive(self, subjects: Staged) -> DataFrame:
         combined = [*_combined_span(), F.max("any_closed").alias("any_closed")]
-        totals = self.totals()
-        stored = self._consumers.select("id", email_key(F.col("email")).alias("mail_to"))
-        via_table = totals.groupBy("id").agg(*combined).join(stored, "id")
-        via_payload_only = totals.join(stored, ["id", "mail_to"], "anti")
-        named = via_table.unionByName(via_payload_only).where("mail_to IS NOT NULL")
-        return named.groupBy("mail_to").agg(*combined)
+        holders = stage(lookup_join(self._accounts, subjects, ["mail_to"], "inner", salt_by=["id"]))
+        of_holders = self.totals.current(holders.renamed("id")).groupBy("id").agg(*combined)
+        via_table = of_holders.join(holders.frame, "id")
+        via_payload_only = self.totals.current(subjects).join(holders.frame, [*self.keys], "anti")
+        return via_table.unionByName(via_payload_only).groupBy("mail_to").agg(*combined)
 
 
-class VerificationReminders(RunningAggregate):
-    """Finds the pending email verifications that no verified one followed ``within`` a deadline."""
+class VerificationReminders(RunningView):
+    """Finds the pending email verifications that no verified one followed ``within`` a deadline.
+
+    The output holds every unanswered request with its ``due_at``, so one falls due by itself.
+    """
 
     large_state = True
     keys = ("id", "event_time")
+    result_schema = "id string, pending_at timestamp, due_at timestamp"
+    result_keys = ("id", "pending_at")
 
     def __init__(
         self, spark: SparkSession, location: str, within: timedelta = timedelta(hours=72)
@@ -126,22 +143,24 @@ class VerificationReminders(RunningAggregate):
             .agg(F.max(is_verified()).alias("is_answer"))
         )
 
-    def result(self, now: datetime | None = None) -> DataFrame:
-        """The requests that are unanswered and overdue at ``now``."""
-        totals = self.totals()
+    def derive(self, subjects: Staged) -> DataFrame:
+        totals = self.totals.current(subjects)
         answers = totals.where("is_answer").select("id", F.col("event_time").alias("answered_at"))
         requests = totals.where("NOT is_answer").select(
             "id",
             F.col("event_time").alias("pending_at"),
             shifted("event_time", self._within).alias("due_at"),
         )
-        overdue = requests.where(F.col("due_at") <= instant(now or datetime.now(UTC)))
         return (
-            as_of_join(overdue, "due_at", answers, "answered_at", ["id"])
+            as_of_join(requests, "due_at", answers, "answered_at", ["id"])
             .where("answered_at IS NULL OR answered_at < pending_at")
             .drop("answered_at")
         )
 
+    def result(self, now: datetime | None = None) -> DataFrame:
+        """The requests that are unanswered and overdue at ``now``."""
+        return super().result().where(F.col("due_at") <= instant(now or datetime.now(UTC)))
+
 
 def _combined_span() -> list[Column]:
     return [

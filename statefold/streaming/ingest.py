@@ -13,20 +13,22 @@ from statefold.functions.status import PRECEDENCE, status_rank
 from statefold.functions.values import digest
 from statefold.operators.latest import latest_per_key
 from statefold.plans.events import (
+    PAYLOAD_FIELDS,
     attributed_events,
     change_rows,
     status_events,
     timed_events,
     with_event_time,
 )
-from statefold.plans.gate import rejected, with_faults
+from statefold.plans.gate import with_faults
 from statefold.plans.state import LAST_LOAD_WINS
 from statefold.schema import CONSUMER, EVENT_LOG, text_struct
 from statefold.sources.json_lines import is_blank_line, with_envelope
+from statefold.sources.outputs import read_folder
 from statefold.sources.table import MergeTarget
 from statefold.staging import cached
-from statefold.storage import list_matching
-from statefold.streaming.job import BatchOutput, StreamJob
+from statefold.streaming.job import StreamJob
+from statefold.streaming.outputs import BatchOutput
 
 _UNIQUE_EVENT = text_struct("id", "reason").add("event_time", "timestamp").add("event", "string")
 
@@ -56,11 +58,11 @@ class ChangeIngest(StreamJob):
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Store one batch of lines."""
-        parsed = with_event_time(with_envelope(lines.where(~is_blank_line())))
         problem = F.when(F.col("is_object"), "untimed").otherwise("corrupt")
-        unusable = parsed.where("event_time IS NULL").withColumn("problem", problem)
-        self._changes.write(change_rows(timed_events(parsed)), batch_id)
-        self._unusable.write(unusable, batch_id)
+        with cached(with_event_time(with_envelope(lines.where(~is_blank_line())))) as parsed:
+            unusable = parsed.where("event_time IS NULL").withColumn("problem", problem)
+            self._changes.write(change_rows(timed_events(parsed)), batch_id)
+            self._unusable.write(unusable, batch_id)
 
     def result(self) -> DataFrame:
         return self._changes.read().drop("batch_id")
@@ -88,14 +90,16 @@ class StateUpsert(StreamJob):
         return stream.writeStream.foreachBatch(self.process)
 
     def process(self, events: DataFrame, batch_id: int) -> None:
-        """Merge one batch of events."""
-        self._rejected.write(rejected(events), batch_id)
-        usable = with_faults(status_events(events), "source", "agent").where("faults = ''")
-        ranked = usable.withColumn("rank", status_rank(F.col("status")))
-        order = ["event_time", "rank", "source", "agent"]
-        greatest = latest_per_key(ranked, ["id"], order, carry=["reason", "event"])
-        with cached(self._table.align(change_rows(greatest.drop("source", "agent")))) as changes:
-            self._table.merge(changes, GREATEST_WINS)
+        """Merge one batch of events, reading and parsing each once."""
+        with cached(with_faults(events, *PAYLOAD_FIELDS)) as examined:
+            self._rejected.write(examined.where("faults <> ''"), batch_id)
+            usable = status_events(examined.where("faults = ''"))
+            ranked = usable.withColumn("rank", status_rank(F.col("status")))
+            order = ["event_time", "rank", "source", "agent"]
+            carry = [name for name in ("reason", *PAYLOAD_FIELDS) if name not in order]
+            greatest = latest_per_key(ranked, ["id"], order, carry)
+            with self._table.holding(change_rows(greatest)) as changes:
+                self._table.merge(changes, GREATEST_WINS)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -126,8 +130,7 @@ class EventDeduplication(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        written = list_matching(self.spark, f"{self.location}/events")
-        return self.spark.read.schema(_UNIQUE_EVENT).parquet(*written)
+        return read_folder(self.spark, f"{self.location}/events", _UNIQUE_EVENT)
 
 
 def _distinct_within_tasks(rows: DataFrame) -> DataFrame:

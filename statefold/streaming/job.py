@@ -1,19 +1,17 @@
-"""What the streaming jobs share: how they are started, and how they store their output."""
+"""What the streaming jobs share: how they are started, and how they keep their output current."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from statefold.operators.latest import latest_per_key
 from statefold.schema import EVENT_LOG
-from statefold.sources.versions import VersionedFolder
-from statefold.storage import is_mounted
+from statefold.session import overridden
+from statefold.staging import Staged, stage, temporary_stages
+from statefold.streaming.outputs import KeyedOutput
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,22 +21,14 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A mounted disk has atomic renames and Hadoop's checksums as it is. Spark's own means for both
-# would start several shell commands for each small file there.
-_PROGRESS_ON_MOUNTED_DISK = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 
 class StreamJob(ABC):
     """A job that keeps its progress and its output under ``location``, and resumes from there."""
 
     # Whether the job's state grows with the number of consumers, and so must stay off the heap.
     large_state = False
+    # The shuffle partitions where the session sets none. Spark fixes them at the job's first start.
+    partitions: int | None = None
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
@@ -55,44 +45,17 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job with a Spark trigger, such as ``processingTime="1 minute"``."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.location}/progress")
-        with _defaults(self.spark, self._settings()):
+        settings = dict(_STATE_ON_DISK) if self.large_state else {}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = self.partitions
+        # A query copies the session's settings when it starts.
+        with overridden(self.spark, settings, only_unset=True):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the job last ran, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def _settings(self) -> dict[str, str]:
-        context, settings = self.spark.sparkContext, {}
-        if self.large_state:
-            settings |= _STATE_ON_DISK
-        if is_mounted(self.spark, self.location):
-            settings |= _PROGRESS_ON_MOUNTED_DISK
-        if context.master.startswith("local"):
-            # Spark never merges the partitions of a state, and its default of 200 suits a cluster.
-            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-        return settings
-
-
-class BatchOutput:
-    """Rows filed under the batch that made them, so that a replayed batch doubles nothing."""
-
-    def __init__(self, spark: SparkSession, location: str, schema: StructType) -> None:
-        filed = StructType([*schema, StructField("batch_id", LongType())])
-        self._files = VersionedFolder(spark, location, filed, partition_by=("batch_id",))
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        self._files.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
-
-    def condense(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` under one batch, in place of all batches so far."""
-        self._files.replace_all(rows.withColumn("batch_id", F.lit(batch_id)))
-
-    def read(self) -> DataFrame:
-        """The rows of all batches, with their ``batch_id``."""
-        return self._files.read()
-
 
 class RunningAggregate(StreamJob):
     """A streaming aggregate that stores only the groups that each batch changes.
@@ -115,31 +78,57 @@ class RunningAggregate(StreamJob):
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
         """Store the new totals of the groups that one batch changed."""
-        if batch_id and batch_id % self.condense_every == 0:
-            self._updates.condense(self.totals(), batch_id - 1)
-        self._updates.write(changed, batch_id)
-
-    def totals(self) -> DataFrame:
-        """The current row of each group."""
-        return latest_per_key(self._updates.read(), self.keys, ["batch_id"]).drop("batch_id")
+        if not self.totals.write(changed.withColumn("sign", F.lit(1)), batch_id):
+            # The rows of a repeated batch are there, but Spark saves its state only if it is run.
+            changed.write.format("noop").mode("append").save()
 
     def result(self) -> DataFrame:
-        return self.totals()
+        return self.totals.current()
 
     @cached_property
-    def _updates(self) -> BatchOutput:
+    def totals(self) -> KeyedOutput:
+        """The stored row of each group."""
         schema = self.aggregate(self.spark.createDataFrame([], EVENT_LOG)).schema
-        return BatchOutput(self.spark, f"{self.location}/updates", schema)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+        return self._keyed_output("totals", schema, self.keys)
+
+    def _keyed_output(self, name: str, schema: StructType, keys: tuple[str, ...]) -> KeyedOutput:
+        return KeyedOutput(self.spark, f"{self.location}/{name}", schema, keys, self.condense_every)
+
+
+class RunningView(RunningAggregate):
+    """An aggregate that also keeps a result derived from its totals stored and current.
+
+    Each batch derives the result anew only for the subjects that it affects, such as consumers,
+    and emits the rows that appear and those that are withdrawn to :attr:`output`.
+    """
+
+    # The result's columns, and its key, which starts with the subject.
+    result_schema: str
+    result_keys: tuple[str, ...]
+
+    def affected(self, changed: DataFrame) -> DataFrame:
+        """The subjects whose result may depend on the ``changed`` totals."""
+        return changed.select(self.result_keys[0])
+
+    @abstractmethod
+    def derive(self, subjects: Staged) -> DataFrame:
+        """The result for some subjects, from the current totals."""
+
+    def store(self, changed: DataFrame, batch_id: int) -> None:
+        super().store(changed, batch_id)
+        with temporary_stages():
+            subjects = stage(self.affected(self.totals.changes(batch_id)).distinct())
+            before, after = self.output.current(subjects), self.derive(subjects)
+            signed = before.withColumn("sign", F.lit(-1)).unionByName(
+                after.withColumn("sign", F.lit(1))
+            )
+            net = signed.groupBy(before.columns).agg(F.sum("sign").alias("sign"))
+            self.output.write(net.where("sign <> 0"), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.output.current()
+
+    @cached_property
+    def output(self) -> KeyedOutput:
+        """The stored result, and what each batch changed in it."""
+        return self._keyed_output("output", StructType.fromDDL(self.result_schema), self.result_keys)

@@ -18,6 +18,7 @@ from statefold.plans.load import (
 )
 from statefold.queries.catalog import JOBS
 from statefold.schema import LOAD_RUNS
+from statefold.sources.existing import open_existing
 from statefold.sources.table import StateTable
 from tests.compare import keyed, records, tuples
 from tests.samples import (
@@ -96,6 +97,11 @@ def test_load_survives_losing_all_that_executors_hold(spark, table, monkeypatch)
     assert statuses(table.read()) == {"c1": "disabled", "c2": "enabled"}
 
 
+def test_count_after_a_load_is_read_from_the_table(spark, table, monkeypatch):
+    monkeypatch.setattr(table, "merge", lambda changes, policy: 1)
+    assert load(table, event_frame(spark, event("c2", "Enabled")), INTERVAL).rows_after == 1
+
+
 def test_optional_checks(spark, table):
     events = event_frame(spark, event("c1", "Disabled"), event("c2", "Enabled", email="a@b"))
     stale = try_load(table, events, INTERVAL, max_age=MARCH - FEBRUARY)
@@ -181,23 +187,60 @@ def command(spark, table_name, tmp_path):
     return run
 
 
-def test_command_line_loads_truncates_and_restores(spark, command, table_name, capsys):
+def test_command_line_loads_and_truncates(spark, command, table_name, capsys):
     assert command("load", JUNE, FEBRUARY) == 0
     assert "went from 0 to 1 rows" in capsys.readouterr().out
     assert command("load", "--newest-wins", "--no-preview", JUNE, JUNE) == 0
     assert "|" not in capsys.readouterr().out
+    assert statuses(spark.table(table_name)) == {"c1": "disabled"}
     assert command("truncate") == 0
     assert spark.table(table_name).isEmpty()
-    assert command("restore", 2) == 0
-    assert statuses(spark.table(table_name)) == {"c1": "disabled"}
+    assert command("superseded") == 0
+    assert capsys.readouterr().out == ""
+
+
+def test_command_line_sizes_a_new_table_by_its_input(command, tmp_path, monkeypatch):
+    size = (tmp_path / "events" / "first.json").stat().st_size
+    monkeypatch.setattr("statefold.sources.table._BUCKET_BYTES", size / 4.5)
+    assert command("load", "--no-preview", JUNE, JUNE) == 0
+    assert (tmp_path / "table" / "parquet-5-buckets").exists()
+
+
+def test_command_line_loads_and_empties_an_owners_table(spark, table_name, tmp_path, capsys):
+    rows = consumer_frame(spark, consumer("c1"), consumer("c2"), consumer("c3", created_at_year=2020))
+    reordered = rows.select(sorted(rows.columns)).write.partitionBy("created_at_year")
+    reordered.saveAsTable(table_name, "orc", path=str(tmp_path / "owned"))
+    spark.sql(f"ALTER TABLE {table_name} SET TBLPROPERTIES (team = 'mail')")
+    definition = spark.sql(f"SHOW CREATE TABLE {table_name}").first()
+
+    half = timedelta(seconds=0.5)
+    times = {"c1": FEBRUARY, "c2": MARCH + half, "c4": FEBRUARY + half, "c5": MARCH + 2 * half}
+    data = write_dataset(tmp_path, consumer_events=[event(c, "Disabled", t) for c, t in times.items()])
+    source = ["--log", f"{data}/consumer_events.parquet", f"{FEBRUARY}.000001", f"{MARCH}.5"]
+    assert main(["load", "--no-preview", "--table", table_name, *source]) == 0
+    assert "went from 3 to 4 rows" in capsys.readouterr().out
+    expected = {"c1": "enabled", "c2": "disabled", "c3": "enabled", "c4": "disabled"}
+    assert statuses(spark.table(table_name)) == expected
+
+    assert main(["truncate", "--table", table_name]) == 0
+    assert spark.table(table_name).isEmpty()
+    assert spark.sql(f"SHOW CREATE TABLE {table_name}").first() == definition
+
+
+def test_owners_table_of_another_shape_is_refused(spark, table_name):
+    consumer_frame(spark, consumer("c1")).write.partitionBy("status").saveAsTable(table_name)
+    with pytest.raises(ValueError, match="created_at_year"):
+        open_existing(spark, table_name)
 
 
 def test_command_line_reports_a_failed_check(spark, command, table_name, tmp_path, capsys):
     assert command("load", "--no-preview") == 1
     assert "completeness check on reason" in capsys.readouterr().err
     assert spark.table(table_name).isEmpty()
-    assert command("load", "--no-preview", "--quarantine", tmp_path / "aside") == 0
-    assert statuses(spark.table(table_name)) == {"c1": "disabled", "c2": "enabled"}
+    for _ in range(2):
+        assert command("load", "--no-preview", "--quarantine", tmp_path / "aside") == 0
+        assert statuses(spark.table(table_name)) == {"c1": "disabled", "c2": "enabled"}
+        assert tuples(spark.read.parquet(str(tmp_path / "aside")).select("id")) == [("c3",)]
 
 
 def test_command_line_follows_arriving_files(spark, command, table_name, tmp_path):

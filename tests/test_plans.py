@@ -2,17 +2,37 @@
 
 import re
 
-import pyarrow.parquet as pq
 import pytest
 
 from statefold.operators.merge import upsert
+from statefold.plans import backlog
 from statefold.plans.events import latest_changes
+from statefold.plans.load import load_with_quarantine
 from statefold.plans.state import LAST_LOAD_WINS
 from statefold.queries.catalog import JOBS
 from statefold.queries.dates import CATCH_UP
 from statefold.queries.workspace import archived_events, stored_table
-from statefold.sources.dataset import read_event_log, spread_if_small
+from statefold.schema import LOAD_RUNS
+from statefold.sources.dataset import read_consumers, read_event_log
+from statefold.staging import stage
+from statefold.streaming.ingest import StateUpsert
 from tests.compare import optimized_plan, physical_plan
+from tests.samples import FEBRUARY, MARCH, frame
+
+PAYLOAD_PARSE = "from_json(StructField(seal"
+
+
+def shuffled_bytes(result) -> int:
+    """How much computing ``result`` writes to shuffle files."""
+    context = result.sparkSession._jsc.sc()
+
+    def written() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = written()
+    result.write.format("noop").mode("append").save()
+    return written() - before
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +51,7 @@ def plan_of(spark, data_dir):
 def test_log_is_scanned_once_and_a_payload_parsed_once(spark, data_dir, job):
     result = JOBS[job](spark, data_dir)
     assert physical_plan(result).count("consumer_events.parquet") == 1
-    assert optimized_plan(result).count("from_json(StructField(pair") == 1
+    assert optimized_plan(result).count(PAYLOAD_PARSE) == 1
 
 
 @pytest.mark.parametrize(
@@ -65,8 +85,51 @@ def test_archive_is_read_only_for_the_months_of_an_interval(spark, data_dir):
     assert re.search(r"PartitionFilters: \[[^\]]*event_month", plan)
 
 
-def test_only_a_table_with_few_row_groups_is_spread(spark, data_dir, tmp_path):
-    log = pq.read_table(f"{data_dir}/consumer_events.parquet")
-    pq.write_table(log, tmp_path / "consumer_events.parquet", row_group_size=2)
-    assert "Exchange" not in physical_plan(spread_if_small(read_event_log(spark, str(tmp_path))))
-    assert "Exchange" in physical_plan(spread_if_small(read_event_log(spark, data_dir)))
+def test_changes_cross_one_exchange_whatever_the_buckets(spark, new_table, data_dir):
+    with new_table(buckets=5).holding(latest_changes(read_event_log(spark, data_dir))) as changes:
+        changes.count()
+        executed = physical_plan(changes.select("*")).partition("Initial Plan")[0]
+    assert re.findall(r"Exchange hashpartitioning\(id#\d+, (\d+)\)", executed) == ["5"]
+    assert "partial_max" in executed
+
+
+def test_quarantined_and_streamed_payloads_are_parsed_once(spark, new_table, data_dir, tmp_path):
+    table, events, plans = new_table(), read_event_log(spark, data_dir), []
+
+    def record_plan(changes, policy) -> int:
+        plans.append(changes._jdf.queryExecution().analyzed().toString())
+        assert physical_plan(changes.select("*")).count("InMemoryRelation") >= 2
+        return 0
+
+    table.merge = record_plan
+    load_with_quarantine(table, events, CATCH_UP, str(tmp_path / "aside"))
+    StateUpsert(table, str(tmp_path / "job")).process(events, 0)
+    assert [plan.count(PAYLOAD_PARSE) for plan in plans] == [1, 1]
+
+
+def test_times_of_a_backlog_reach_the_scan(spark, data_dir, monkeypatch):
+    plans = []
+
+    def recording_stage(rows):
+        plans.append(physical_plan(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(backlog, "stage", recording_stage)
+    runs = [(1, MARCH, [str(FEBRUARY), "2024-02-10 00:00:00"]), (2, FEBRUARY, ["bad"])]
+    backlog.Backlog.check(read_event_log(spark, data_dir), frame(spark, runs, LOAD_RUNS))
+    [pushed] = re.findall(r"PushedFilters: \[([^\]]*received_at[^\]]*)", "".join(plans))
+    assert "GreaterThanOrEqual(timestamp,2024-01-31)" in pushed
+    assert "LessThanOrEqual(timestamp,2024-02-11~)" in pushed
+    assert "LessThanOrEqual(received_at," in pushed
+
+
+@pytest.mark.parametrize("job", ["fold_partial_events", "dropped_attribute_audit"])
+def test_payloads_that_settle_ties_do_not_swell_the_shuffle(spark, test_data, tmp_path, job):
+    tables = {"consumer_events": read_event_log, "consumers": read_consumers}
+    input_bytes = 0
+    for name, read in tables.items():
+        # As in a large log, a consumer's events are scattered over many files.
+        scattered = read(spark, str(test_data / "sf0.01")).repartition(12)
+        scattered.write.parquet(str(tmp_path / f"{name}.parquet"))
+        input_bytes += shuffled_bytes(read(spark, str(tmp_path)).repartition("id"))
+    assert 0 < shuffled_bytes(JOBS[job](spark, str(tmp_path))) <= input_bytes

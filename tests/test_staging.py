@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from statefold.operators import components, joins
 from statefold.session import provide_local_folder
-from statefold.staging import LOCAL_FOLDER_VARIABLE, ScratchFolder, shared_folder, stage
+from statefold.staging import (
+    LOCAL_FOLDER_VARIABLE,
+    ScratchFolder,
+    shared_folder,
+    stage,
+    temporary_stages,
+)
 
 
 def test_stages_go_to_the_shared_folder(spark):
@@ -73,3 +79,10 @@ def test_components_stage_three_results_a_pass_and_free_them(large_scale_spark,
     passes = sum(result.frame.columns == ["a", "b"] for result in staged) - 1
     assert len(staged) <= 3 * passes
     assert sum(Path(result.folder.path).exists() for result in staged) == 1
+
+
+def test_temporary_stages_go_when_their_block_ends(spark):
+    lasting = stage(spark.range(1))
+    with temporary_stages():
+        passing = stage(lasting.frame)
+    assert Path(lasting.folder.path).exists() and not Path(passing.folder.path).exists()

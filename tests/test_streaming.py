@@ -1,19 +1,32 @@
 """The streaming jobs under late events, restarts and batches that are run twice."""
 
+import os
+import time
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from statefold.cli import main
 from statefold.schema import EVENT_LOG
 from statefold.sources.arrivals import stream_event_log, stream_lines
-from statefold.streaming.consumers import ConsumerSessions, VerificationReminders
+from statefold.streaming.consumers import ConsumerSessions, SuppressionFeed, VerificationReminders
 from statefold.streaming.ingest import ChangeIngest, EventDeduplication, StateUpsert
 from statefold.streaming.job import StreamJob
 from statefold.streaming.monitors import HourlyStatusCounts
 from tests.compare import records, tuples
-from tests.samples import FEBRUARY, JUNE, MARCH, arrow_table, event, json_line, verification
+from tests.samples import (
+    FEBRUARY,
+    JUNE,
+    MARCH,
+    arrow_table,
+    consumer,
+    consumer_frame,
+    event,
+    json_line,
+    verification,
+)
 
 MINUTE = timedelta(minutes=1)
 
@@ -49,6 +62,45 @@ def lose_commit(job: StreamJob, batch_id: int) -> None:
     (commits / f".{batch_id}.crc").unlink(missing_ok=True)
 
 
+def deliver_fresh_then_old(inbox: Path, write, catch_up) -> None:
+    """Deliver c1 in a fresh file and then c2 in one a year old, with restarts in between."""
+    for id, age in (("c1", timedelta(0)), ("c2", timedelta(days=365))):
+        write(inbox / id, event(id, "Disabled"))
+        os.utime(inbox / id, (time.time() - age.total_seconds(),) * 2)
+        catch_up()
+    catch_up()
+
+
+def test_old_file_of_lines_arrives_once(spark, location, inbox):
+    job = ChangeIngest(spark, location)
+    deliver_fresh_then_old(
+        inbox,
+        lambda path, row: path.write_text(json_line(row)),
+        lambda: job.catch_up(stream_lines(spark, str(inbox))),
+    )
+    assert tuples(job.result().select("id")) == [("c1",), ("c2",)]
+
+
+def test_old_file_of_the_log_arrives_once(spark, location, inbox, deliver):
+    job = HourlyStatusCounts(spark, location)
+    deliver_fresh_then_old(
+        inbox,
+        lambda path, row: pq.write_table(arrow_table([row], EVENT_LOG), path),
+        lambda: deliver(job),
+    )
+    assert tuples(job.result()) == [(FEBRUARY, "disabled", 2, 0)]
+
+
+def test_old_file_is_followed_by_the_command_line(spark, location, inbox):
+    table = ["--table", "followed_consumers", "--location", f"{location}-table"]
+    deliver_fresh_then_old(
+        inbox,
+        lambda path, row: path.write_text(json_line(row)),
+        lambda: main(["follow", *table, "--events", str(inbox), "--progress", location]),
+    )
+    assert tuples(spark.table("followed_consumers").select("id")) == [("c1",), ("c2",)]
+
+
 def test_every_line_is_ingested_once(spark, location, inbox):
     line = json_line(event("c1", "Enabled"))
     # The cut-off line is made up to be corrupt.
@@ -110,6 +162,23 @@ def test_late_event_unites_two_sessions(spark, location, deliver):
     ]
     deliver(job, event("c1", "Disabled", FEBRUARY + 30 * MINUTE))
     assert tuples(job.result()) == [("c1", FEBRUARY, end, 3, "disabled")]
+    emitted = job.output.changes(1).select("event_count", "sign")
+    assert tuples(emitted) == [(1, -1), (1, -1), (3, 1)]
+    assert all("/output/" in file for file in job.result().inputFiles())
+
+
+def test_batch_emits_only_the_addresses_that_it_affects(spark, location, deliver):
+    accounts = consumer_frame(spark, consumer("c1", email="A@x"), consumer("c2", email="b@x"))
+    job = SuppressionFeed(accounts, location)
+    deliver(job, event("c1", "Disabled", email="a@x"), event("c2", "Disabled"))
+    deliver(job, event("c3", "Updated", MARCH, email="a@x"))
+    lose_commit(job, 1)
+    deliver(job)
+    assert tuples(job.output.changes(1).select("mail_to", "sign")) == [("a@x", -1), ("a@x", 1)]
+    assert tuples(job.result()) == [
+        ("a@x", FEBRUARY, MARCH, 2, True),
+        ("b@x", FEBRUARY, FEBRUARY, 1, False),
+    ]
 
 
 def test_late_answer_withdraws_a_reminder(spark, location, deliver):

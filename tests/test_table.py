@@ -3,6 +3,7 @@
 import os
 import shutil
 from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -11,12 +12,13 @@ from pyspark.errors import PySparkException
 from statefold.interval import Interval
 from statefold.operators.merge import UpdateRule
 from statefold.plans.archive import EventArchive
-from statefold.plans.drill import WriteInterrupted, failing_mid_write
 from statefold.plans.events import latest_changes
-from statefold.plans.state import LAST_LOAD_WINS
+from statefold.plans.state import LAST_LOAD_WINS, NEWEST_WINS
 from statefold.schema import CONSUMER
+from statefold.sources import versions
 from statefold.sources.json_lines import read_json_events
-from statefold.sources.table import StateTable, bucket_count
+from statefold.sources.outputs import publish
+from statefold.sources.table import SHARD, StateTable, bucket_count
 from tests.compare import records, tuples
 from tests.samples import (
     FEBRUARY,
@@ -68,10 +70,21 @@ def test_rows_survive_storage_and_a_second_creation(spark, new_table, file_forma
     assert all(file.endswith(file_format) for file in again.read().inputFiles())
 
 
+@pytest.mark.parametrize(
+    "lossy",
+    [{"closed_at": datetime(1969, 12, 31, 23, 59, 59, 500_000)}, {"date_of_birth": date(1582, 10, 10)}],
+)
+def test_orc_refuses_a_time_that_it_would_change(spark, new_table, lossy):
+    table = new_table(file_format="orc")
+    with pytest.raises(PySparkException, match="ORC cannot store"):
+        table.overwrite(consumer_frame(spark, consumer("c1", **lossy)))
+    assert table.read().isEmpty()
+
+
 def test_merge_rewrites_only_the_partitions_it_touches(table):
-    untouched = table.files.partitions()["created_at_year=2021"]
+    untouched = [file for file in table.read().inputFiles() if "=2021/" in file]
     assert disable(table, "c2", "c3") == 1
-    assert table.files.partitions()["created_at_year=2021"] == untouched
+    assert [file for file in table.read().inputFiles() if "=2021/" in file] == untouched != []
     assert statuses(table) == [
         ("c1", "enabled", 2021),
         ("c2", "disabled", 2022),
@@ -79,17 +92,63 @@ def test_merge_rewrites_only_the_partitions_it_touches(table):
     ]
 
 
-def test_truncated_rows_stay_away_until_they_are_restored(table):
-    filled = table.files.current_version()
+def test_five_changes_rewrite_only_their_shards(spark, new_table):
+    table, ids = new_table(buckets=16), [f"c{number}" for number in range(200)]
+    table.overwrite(consumer_frame(spark, *map(consumer, ids)))
+    before = set(table.read().inputFiles())
+    disable(table, *ids[:5])
+
+    changed = spark.table(table.name).where("status = 'disabled'")
+    assert (changed.count(), table.read().count(), len(before)) == (5, 200, 16)
+    assert len(before - set(table.read().inputFiles())) == changed.select(SHARD).distinct().count()
+
+
+def test_merge_that_changes_no_row_writes_nothing(spark, table):
+    disable(table, "c1")
+    version = table.files.current()
+    disable(table, "c1")
+    outdated = latest_changes(event_frame(spark, event("c1", "Updated", JUNE)))
+    table.merge(outdated, NEWEST_WINS)
+    assert table.files.current() == version
+
+    assert disable(table, "c1", "c2") == 0
+    assert statuses(table) == [("c1", "disabled", 2021), ("c2", "disabled", 2022)]
+
+
+def test_loads_through_two_handles_both_survive(spark, table):
+    other = StateTable.open(spark, f"{table.name}_other", table.location)
+    disable(table, "c1")
+    disable(other, "c2")
+    for handle in (table, other):
+        assert tuples(handle.read().select("status")) == [("disabled",)] * 2
+
+
+def test_write_is_refused_if_the_table_moved_meanwhile(spark, table, monkeypatch):
+    other = StateTable.open(spark, f"{table.name}_other", table.location)
+
+    def write_slowly(rows, folder: str) -> None:
+        StateTable.write_files(table, rows, folder)
+        disable(other, "c2")
+
+    monkeypatch.setattr(table, "write_files", write_slowly)
+    with pytest.raises(versions.ConcurrentWriteError):
+        disable(table, "c1")
+    assert tuples(table.read().select("id", "status")) == [("c1", "enabled"), ("c2", "disabled")]
+
+
+def test_truncated_rows_stay_away(table):
     table.truncate()
     assert statuses(table) == []
     disable(table, "c2")
     assert statuses(reopened(table)) == [("c2", "disabled", 2024)]
 
-    table.restore(filled)
-    assert records(table.read()) == ROWS
-    with pytest.raises(ValueError, match="no finished version"):
-        table.restore(99)
+
+def test_superseded_files_go_and_folders_do_not_pile_up(spark, table, tmp_path):
+    for reason in ("Disabled", "Enabled", "Updated"):
+        table.merge(latest_changes(event_frame(spark, event("c2", reason))), LAST_LOAD_WINS)
+        assert len(list(tmp_path.rglob("*.parquet"))) == len(list(tmp_path.rglob("version-*"))) == 2
+    table.truncate()
+    assert not list(tmp_path.rglob("*.parquet"))
 
 
 def test_failing_task_leaves_the_table_as_it_was(table):
@@ -99,35 +158,51 @@ def test_failing_task_leaves_the_table_as_it_was(table):
     assert records(reopened(table).read()) == ROWS
 
 
-def test_files_of_an_interrupted_write_never_show(table, tmp_path):
-    ids = [f"c{number}" for number in range(1, 10)]
-    with pytest.raises(WriteInterrupted):
-        disable(failing_mid_write(table), *ids, *[f"never-{id}" for id in ids])
-    assert list(tmp_path.rglob("version=00000002-*/*/*.parquet"))
-    assert records(reopened(table).read()) == ROWS
+def test_files_of_an_interrupted_write_never_show(table, tmp_path, monkeypatch):
+    def write_and_die(rows, folder: str) -> None:
+        StateTable.write_files(table, rows, folder)
+        raise InterruptedError
+
+    ids, survivor = [f"c{number}" for number in range(1, 10)], reopened(table)
+    monkeypatch.setattr(table, "write_files", write_and_die)
+    with pytest.raises(InterruptedError):
+        disable(table, *ids, *[f"never-{id}" for id in ids])
+    assert list(tmp_path.rglob("version-00000002-*/*/*/*.parquet"))
+    assert records(survivor.read()) == ROWS
 
-    disable(reopened(table), *ids)
+    disable(survivor, *ids)
     assert [row[:2] for row in statuses(table)] == [(id, "disabled") for id in ids]
 
 
-def test_opening_catches_the_catalog_up_with_the_files(spark, table):
-    table.files.replace_all(consumer_frame(spark))
+def test_opening_catches_the_catalog_up_with_the_files(table):
+    table.files.switch(table.files.current(), lambda folder: None, keep_others=False)
     assert len(statuses(table)) == 2
     assert statuses(reopened(table)) == []
 
 
-def test_table_needs_neither_its_catalog_nor_its_obsolete_versions(spark, table, tmp_path):
-    disable(table, "c2")
-    disable(table, "c2", "c3")
-    obsolete = [Path(folder).name for folder in table.files.obsolete_versions()]
-    assert obsolete == ["version=00000002-some"]
+def test_files_of_earlier_runs_are_listed_but_not_deleted(spark, table, tmp_path, monkeypatch):
+    for reason in ("Disabled", "Enabled"):
+        monkeypatch.setattr(versions, "_own_folders", set())
+        table.merge(latest_changes(event_frame(spark, event("c2", reason))), LAST_LOAD_WINS)
+    superseded = [Path(folder.removeprefix("file:")) for folder in table.files.superseded()]
+    assert [len(list(folder.rglob("*.parquet"))) for folder in superseded] == [1, 1]
 
-    needed_only = shutil.ignore_patterns(*obsolete)
-    shutil.copytree(tmp_path / table.name, tmp_path / "copy", ignore=needed_only)
+    def unneeded(folder: str, names: list[str]) -> list[str]:
+        return [name for name in names if Path(folder, name) in superseded]
+
+    shutil.copytree(tmp_path / table.name, tmp_path / "copy", ignore=unneeded)
     copy = StateTable.open(spark, f"{table.name}_copy", str(tmp_path / "copy"))
     assert records(copy.read()) == records(table.read())
 
 
+def test_an_export_is_never_mixed_with_an_earlier_one(spark, tmp_path):
+    folder = str(tmp_path / "list")
+    publish(spark.range(2), folder)
+    with pytest.raises(FileExistsError, match="folder of its own"):
+        publish(spark.range(1), folder)
+    assert tuples(spark.read.parquet(folder)) == [(0,), (1,)]
+
+
 def test_location_may_be_relative_and_hold_odd_characters(spark, tmp_path):
     folder = tmp_path / "the shop's table"
     table = StateTable.open(spark, "relative_consumers", os.path.relpath(folder), buckets=1)

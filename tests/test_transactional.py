@@ -5,8 +5,9 @@ Spark ships with no such format. So DuckDB runs the statement, and Spark only re
 
 import duckdb
 import pytest
-from pyspark.errors import UnsupportedOperationException
+from pyspark.errors import AnalysisException, UnsupportedOperationException
 
+from statefold.cli import main
 from statefold.interval import Interval
 from statefold.operators.merge import merge_statement, route, upsert
 from statefold.plans.events import in_interval, latest_changes
@@ -17,7 +18,7 @@ from statefold.schema import CONSUMER
 from statefold.sources.transactional import TransactionalTable
 from tests.compare import assert_same, plain
 from tests.odd_data import odd_tables
-from tests.samples import FEBRUARY, MARCH, consumer_frame, event, event_frame
+from tests.samples import FEBRUARY, MARCH, consumer_frame, event, event_frame, json_line
 
 
 @pytest.mark.parametrize("policy", [LAST_LOAD_WINS, NEWEST_WINS])
@@ -38,3 +39,12 @@ def test_load_gets_as_far_as_asking_the_format_to_merge(spark):
     events = event_frame(spark, event("c1", "Enabled"))
     with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
         load(table, events, Interval(FEBRUARY, MARCH), policy=NEWEST_WINS)
+
+
+def test_command_line_asks_the_format_to_merge_and_to_delete(spark, tmp_path):
+    (tmp_path / "day.json").write_text(json_line(event("c1", "Enabled")))
+    table = ["--table", "consumers_of_a_command", "--using", "parquet"]
+    with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
+        main(["load", *table, "--no-preview", "--events", str(tmp_path)])
+    with pytest.raises(AnalysisException, match="DELETE"):
+        main(["truncate", *table])
