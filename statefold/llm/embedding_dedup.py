@@ -107,26 +107,23 @@ def embedding_groups(
             label.alias("label"),
             vector.alias("vector"),
         )
-    ).frame
-    nodes = stage(_described(members.where("node IS NOT NULL"), threshold, index)).frame
-    found = stage(_search(nodes, threshold, index)).frame
+    )
+    nodes = stage(_described(members.frame.where("node IS NOT NULL"), threshold, index))
+    found = stage(_search(nodes.frame, threshold, index))
 
-    among_copies = nodes.where("count > 1").select("node", F.col("count") - 1, "count")
+    copied = nodes.frame.where("count > 1")
     linked = stage(
-        found.select("node", "links", F.lit(0).alias("count"))
-        .union(among_copies)
+        found.frame.select("node", "links")
+        .union(copied.select("node", F.col("count") - 1))
         .groupBy("node")
-        .agg(F.sum("links").alias("links"), F.sum("count").alias("count"))
-    )
-    counted = lookup_join(
-        members.select("id", "node"),
-        linked,
-        ["node"],
-        salt_by=["id"],
-        counts=linked.frame.where("count > 1"),
+        .agg(F.sum("links").alias("links"))
     )
-    edges = found.select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    return with_component_id(counted, edges).select(
+    rows = members.frame.select("id", "node")
+    counted = lookup_join(rows, linked, ["node"], salt_by=["id"], counts=copied)
+    grouped = with_component_id(counted, found.frame.selectExpr("node AS a", "leader AS b"))
+    for used in (members, nodes, found, linked):
+        used.release()
+    return grouped.select(
         F.col("id").alias(id_column),
         F.coalesce("links", F.lit(0)).alias("n_links"),
         "component_id",

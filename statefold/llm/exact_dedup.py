@@ -84,9 +84,9 @@ def exact_duplicates(
 ) -> DataFrame:
     """Each row's id, the ``keep_id`` that stays for it, ``group_size``, ``kept`` and ``carry``.
 
-    Texts are equal if their bytes are, and a null text is empty. Of equal texts the largest id
-    stays, and a null id is the smallest. Repeated rows each count and get the same answer. Other
-    columns are ignored, whatever their names, and no rows give no rows.
+    Texts of any length are equal if their bytes are, and a null text is empty. Of equal texts the
+    largest id stays, and a null id is the smallest. Repeated rows each count and get the same
+    answer. Other columns are ignored, whatever their names, and no rows give no rows.
     """
     key = document_key(id_column, text_column)
     texts = documents.select(
@@ -155,9 +155,8 @@ def _first_differences(chunks: Staged) -> DataFrame:
     """Where and how each text first departs from its keeper's. Only single chunks ever meet."""
     place, is_keeper = ["keeper", "index"], F.col("key") == F.col("keeper")
     originals = chunks.frame.where(is_keeper).select(*place, F.col("chunk").alias("original"))
-    met = lookup_join(
-        chunks.frame.where(~is_keeper), chunks.narrowed(originals.distinct()), place, salt_by=["key"]
-    )
+    copies = chunks.frame.where(~is_keeper)
+    met = lookup_join(copies, chunks.narrowed(originals.distinct()), place, salt_by=["key"])
     difference = F.struct("index", F.xxhash64("chunk").alias("content"))
     return met.where("chunk <> original").groupBy("key").agg(F.min(difference).alias("difference"))
 

@@ -19,6 +19,7 @@ def with_component_id(members: DataFrame, links: DataFrame) -> DataFrame:
     """Give each member ``(id, node)`` the least id that it reaches by links ``(a, b)`` of nodes.
 
     Members of one node reach each other, so copies need no links. A null node reaches nothing.
+    The result is stored, so neither input is read after this call.
     """
     placed = members.withColumn("component", F.col("node"))
     labelled = stage(with_component(placed, "component", links, salt_by=["id"])).frame

@@ -74,17 +74,17 @@ def simhash_groups(
 ) -> DataFrame:
     """Each row's id, its ``fingerprint``, and the least id that it reaches as ``component_id``.
 
-    Documents are linked if their fingerprints differ in at most ``max_distance`` bits, so all null
-    and blank texts share a group. Repeated rows get the same answer, and a group of null ids alone
-    has a null ``component_id``. Other columns are ignored, and no rows give no rows.
+    Documents are linked if the fingerprints of their whole texts, however long, differ in at most
+    ``max_distance`` bits. So all null and blank texts share a group. Repeated rows get the same
+    answer, and a group of null ids alone has a null ``component_id``. Other columns are ignored,
+    whatever their names, and no rows give no rows.
     """
-    members = stage(
-        documents.select(
-            F.col(id_column).alias("id"), simhash(text_column, shingle_words).alias("node")
-        )
-    ).frame
-    distinct = stage(members.select(F.col("node").alias("fingerprint")).distinct()).frame
-    grouped = with_component_id(members, close_pairs(distinct, max_distance))
+    fingerprint = simhash(text_column, shingle_words)
+    members = stage(documents.select(F.col(id_column).alias("id"), fingerprint.alias("node")))
+    distinct = stage(members.frame.select(F.col("node").alias("fingerprint")).distinct())
+    grouped = with_component_id(members.frame, close_pairs(distinct.frame, max_distance))
+    for used in (members, distinct):
+        used.release()
     return grouped.toDF(id_column, "fingerprint", "component_id")
 
 
@@ -101,7 +101,8 @@ def drop_near_duplicates(
     precedence = record(lacks_id=F.col(id_column).isNull(), key=key)
     ranked = documents.select(precedence.alias("doc_id"), F.col(text_column).alias("text"))
     groups = simhash_groups(ranked, shingle_words=shingle_words, max_distance=max_distance)
-    return keep_documents(documents, key, groups.where("doc_id = component_id").select("doc_id.key"))
+    survivors = groups.where("doc_id = component_id").select("doc_id.key")
+    return keep_documents(documents, key, survivors)
 
 
 def _filed(fingerprints: DataFrame) -> DataFrame:
