@@ -4,6 +4,11 @@
 
 Each stage is stored as Parquet in the shared folder and read back by the next, so a lost executor
 costs only its own tasks of the stage at hand.
+
+Every stage reads whole texts, however long, and takes a null text as empty: it is not toxic, it is
+a copy of the empty text, and if it stays it is packed as one end token. Of repeated rows one stays,
+and a row without an id stays only if no copy of it has one. Other columns, whatever their names or
+nulls, pass unchanged through all stages but the last. No documents give no pieces.
 """
 
 import argparse
@@ -16,7 +21,7 @@ from statefold.llm.secret_scan import redact_secrets
 from statefold.llm.simhash import drop_near_duplicates
 from statefold.llm.toxicity import drop_toxic
 from statefold.session import build_session, provide_local_folder
-from statefold.staging import stage
+from statefold.staging import ScratchFolder, temporary_stages
 
 provide_local_folder()
 
@@ -58,11 +63,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the result of the last."""
     docs, previous = read_table(spark, sf_dir, "documents"), None
-    for _, apply in STAGES:
-        stored = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        folder = ScratchFolder(spark, name)
+        with temporary_stages():
+            apply(spark, docs, sf_dir).write.mode("append").parquet(folder.path)
         if previous:
-            previous.release()
-        docs, previous = stored.frame, stored
+            previous.remove()
+        docs, previous = spark.read.parquet(folder.path), folder
     return docs
 
 
