@@ -1,15 +1,22 @@
-"""Creating, reading, emptying and converting the consumer table, and storing the event log."""
+"""Creating, reading, emptying, converting and purging the table, and storing the event log."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statefold.plans.archive import without_redeliveries
+from statefold.plans.retention import Feeds, purge
+from statefold.queries.dates import NOW
 from statefold.queries.sql_views import over_views
 from statefold.queries.workspace import archived_events, empty_table, stored_table
-from statefold.sources.dataset import read_event_log, table_bytes
+from statefold.sources.dataset import read_event_lines, read_event_log, table_bytes
+from statefold.sources.json_lines import is_blank_line, write_lines
 from statefold.sources.outputs import publish
 from statefold.sources.table import StateTable
-from statefold.staging import new_folder, stage
+from statefold.staging import ScratchFolder, new_folder, stage
+
+_A_YEAR_AGO = NOW.replace(year=NOW.year - 1)
 
 SCAN_STATE_TABLE_SQL = over_views("FROM stored")
 
@@ -87,5 +94,48 @@ def compact_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(compacted, new_folder(spark, "compacted-log"))
 
 
+PURGE_CLOSED_CONSUMERS_SQL = over_views(f"""
+    WITH held AS (
+        SELECT 'table' AS origin, id FROM stored
+        UNION ALL BY NAME SELECT 'events' AS origin, id, status, event_time FROM log
+        UNION ALL BY NAME SELECT 'lines' AS origin, id, status, event_time FROM feed
+            WHERE NOT is_blank),
+    due AS (
+        SELECT id, true AS is_due FROM stored t
+        WHERE status = 'closed' AND closed_at < '{_A_YEAR_AGO:%F}' AND NOT EXISTS (
+            FROM held e WHERE e.id = t.id AND e.status <> 'closed' AND e.event_time > t.closed_at))
+    SELECT origin, id, count(*) AS rows_before, count(*) - count(is_due) AS rows_after
+    FROM held LEFT JOIN due USING (id) GROUP BY origin, id""")
+
+
+def purge_closed_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the consumers closed for over a year from the table, the log and the event files.
+
+    One whom either feed has since enabled or disabled stays. The job works on stored copies, of
+    which only the purged ones remain, and counts each id's rows in each before and afterwards.
+    """
+    table = stored_table(spark, data_dir)
+    purged = Feeds(new_folder(spark, "purged-log"), new_folder(spark, "purged-lines"))
+    with ScratchFolder(spark, "feeds") as folder:
+        feeds = Feeds(f"{folder}/log", f"{folder}/lines")
+        read_event_log(spark, data_dir).write.parquet(feeds.log_folder)
+        write_lines(read_event_lines(spark, data_dir), feeds.lines_folder)
+        before = stage(_rows_by_id(table, feeds, "rows_before")).frame
+        purge(table, feeds, purged, _A_YEAR_AGO)
+    both = before.unionByName(_rows_by_id(table, purged, "rows_after"), allowMissingColumns=True)
+    totals = [F.sum(name).alias(name) for name in ("rows_before", "rows_after")]
+    return both.fillna(0).groupBy("origin", "id").agg(*totals)
+
+
+def _rows_by_id(table: StateTable, feeds: Feeds, name: str) -> DataFrame:
+    held = {
+        "table": table.read(),
+        "events": feeds.log(table.spark),
+        "lines": feeds.lines(table.spark).where(~is_blank_line()),
+    }
+    ids = [rows.select(F.lit(origin).alias("origin"), "id") for origin, rows in held.items()]
+    return reduce(DataFrame.union, ids).groupBy("origin", "id").agg(F.count("*").alias(name))
+
+
 def _rows_by_year(table: StateTable, name: str) -> DataFrame:
     return table.read().groupBy("created_at_year").agg(F.count("*").alias(name))

@@ -6,7 +6,16 @@ import pytest
 
 from statefold.queries.catalog import JOBS
 from tests.compare import tuples
-from tests.samples import FEBRUARY, JUNE, MARCH, consumer, event, verification, write_dataset
+from tests.samples import (
+    FEBRUARY,
+    JUNE,
+    MARCH,
+    consumer,
+    event,
+    json_line,
+    verification,
+    write_dataset,
+)
 
 HOUR, TICK = timedelta(hours=1), timedelta(microseconds=1)
 
@@ -94,3 +103,26 @@ def test_payloads_of_one_instant_rank_by_their_bytes_not_by_their_values(report)
     assert tuples(folded) == [("z", "n", "1", "s")]
     dropped = report("dropped_attribute_audit", events).select("attribute_name", "event_value")
     assert tuples(dropped) == [("name1", "n"), ("phone", "1")]
+
+
+def test_purge_spares_the_recently_closed_and_those_that_either_feed_reopens(spark, tmp_path):
+    cutoff = datetime(2024, 1, 1)
+    closings = {"due": cutoff - TICK, "recent": cutoff, "in log": JUNE, "in lines": JUNE}
+    # The last line is made up to be corrupt.
+    lines = [json_line(event(id, "Disabled")) for id in ("in lines", "other")] + ['{"id": "due"']
+    folder = write_dataset(
+        tmp_path,
+        consumers=[consumer(id, status="closed", closed_at=time) for id, time in closings.items()],
+        consumer_events=[
+            event("due", "Enabled", cutoff - TICK),
+            event("due", "Viewed"),
+            event("in log", "Enabled"),
+        ],
+        event_lines=[{"line_text": line} for line in lines],
+    )
+    counts = tuples(JOBS["purge_closed_consumers"](spark, folder))
+    assert [row for row in counts if row[2] != row[3]] == [
+        ("events", "due", 2, 0),
+        ("table", "due", 1, 0),
+    ]
+    assert ("lines", None, 1, 1) in counts
