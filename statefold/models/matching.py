@@ -200,4 +200,5 @@ def _compare(pairs: DataFrame, profiles: Staged) -> DataFrame:
             level = level.when(F.levenshtein(a, b, 1) == 1, "close")
         return level.otherwise("different")
 
-    return pairs.select(*_LINK, *named({f"{field}_agreement": agreement(field) for field in FIELDS}))
+    levels = {f"{field}_agreement": agreement(field) for field in FIELDS}
+    return pairs.select(*_LINK, *named(levels))

@@ -114,7 +114,7 @@ def effective_changes(
 ) -> DataFrame:
     """The routed changes that insert a row or alter a value, with ``is_new``.
 
-    The column ``home``, which no rule may set, says where the row lies and not what the change says.
+    The column ``home``, which no rule may set, is that of the stored row if there is one.
     """
     routed = route(changes, policy)
     alters = [f"NOT ({_merged_value(name, policy)} <=> stored.{name})" for name in stored.columns]

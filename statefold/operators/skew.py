@@ -27,7 +27,7 @@ def share_count(spark: SparkSession) -> int:
 
 
 def heavy_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each ``_heavy_key`` and the ``_shares`` that it fills, given the ``count`` of each key's rows.
+    """Each ``_heavy_key`` and the ``_shares`` that it fills, given each key's ``count`` of rows.
 
     There are fewer heavy keys than shares, however large the data is.
     """

@@ -110,4 +110,5 @@ def _within_reach(events: DataFrame, intervals: DataFrame) -> DataFrame:
     bounds = map(F.unix_micros, (F.min("start_at"), F.max("end_at"), F.max("started_at")))
     found = intervals.where("start_at <= end_at").agg(*bounds).first()
     start, end, last_run = (from_micros(micros or 0) for micros in found)
-    return in_interval(events.where(F.col("received_at") <= instant(last_run)), Interval(start, end))
+    delivered = events.where(F.col("received_at") <= instant(last_run))
+    return in_interval(delivered, Interval(start, end))

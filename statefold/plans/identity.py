@@ -120,7 +120,8 @@ def _split_by_links(consumers: DataFrame, *columns: str) -> tuple[DataFrame, Dat
     held = contacts.select(F.explode(F.array("email_contact", "phone_contact")).alias("contact"))
     repeated = held.where("contact IS NOT NULL").groupBy("contact").count().where("count > 1")
     # Staging fixes the numbers, so a task that is run again sees the same nodes.
-    nodes = stage(repeated.select("contact", F.monotonically_increasing_id().alias("node"), "count"))
+    number = F.monotonically_increasing_id().alias("node")
+    nodes = stage(repeated.select("contact", number, "count"))
 
     for contact, end in (("email_contact", "a"), ("phone_contact", "b")):
         holders = nodes.frame.withColumnRenamed("contact", contact)

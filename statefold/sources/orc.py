@@ -14,7 +14,7 @@ def refusing_lossy_times(rows: DataFrame) -> DataFrame:
         if type_name == "timestamp":
             # It stores the last second of 1969 like the first of 1970, from a millisecond on.
             is_lossy |= F.unix_micros(value).between(-999_000, -1)
-        message = F.format_string(f"ORC cannot store {name} = %s; use Parquet.", value.cast("string"))
+        message = F.concat(F.lit(f"Use Parquet: ORC cannot store {name} = "), value)
         return F.when(is_lossy, F.raise_error(message)).otherwise(value)
 
     times = {name: kind for name, kind in rows.dtypes if kind in ("date", "timestamp")}

@@ -75,7 +75,7 @@ def bucket_count(spark: SparkSession, expected_bytes: int = 0) -> int:
 
 
 def new_keys_by_partition(effective: DataFrame, *columns: str) -> dict[tuple, int]:
-    """Each partition that the output of ``effective_changes`` alters, and the keys that it gains."""
+    """Each partition that the output of ``effective_changes`` alters, and the keys it gains."""
     counted = effective.groupBy(*columns).agg(F.count_if(IS_NEW)).collect()
     if any(None in row for row in counted):
         raise ValueError(f"A new row has no {columns[0]}.")

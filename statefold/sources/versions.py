@@ -64,7 +64,7 @@ class VersionedFolder:
         return Version()
 
     def switch(self, base: Version, write: Callable[[str], None], *, keep_others: bool) -> None:
-        """Let ``write`` fill a new folder, and switch to it unless ``base`` is no longer current."""
+        """Let ``write`` fill a new folder, and switch to it if ``base`` is still current."""
         name = f"version-{base.number + 1:08d}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.location}/{name}"
         _own_folders.add(folder)

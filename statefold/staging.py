@@ -104,7 +104,7 @@ def stage(frame: DataFrame) -> Staged:
 
 @contextmanager
 def temporary_stages() -> Iterator[None]:
-    """Release all that this thread stages in a block when the block ends, as each turn of a loop."""
+    """When the block ends, release all that this thread has staged in it."""
     with ExitStack() as block:
         block.callback(_temporary.reset, _temporary.set(block))
         yield

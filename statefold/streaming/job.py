@@ -131,4 +131,5 @@ class RunningView(RunningAggregate):
     @cached_property
     def output(self) -> KeyedOutput:
         """The stored result, and what each batch changed in it."""
-        return self._keyed_output("output", StructType.fromDDL(self.result_schema), self.result_keys)
+        schema = StructType.fromDDL(self.result_schema)
+        return self._keyed_output("output", schema, self.result_keys)

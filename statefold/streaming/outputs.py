@@ -44,7 +44,7 @@ class KeyedOutput:
     """One current row for each key, stored as what each batch changes.
 
     A change has the ``sign`` 1 for a row that now holds, and -1 for one that no longer does. Every
-    ``condense_every`` batches the current rows start a new folder, and no earlier one is read again.
+    ``condense_every`` batches the current rows start a new folder, and only that one is read.
     """
 
     spark: SparkSession

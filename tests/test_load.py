@@ -207,7 +207,7 @@ def test_command_line_sizes_a_new_table_by_its_input(command, tmp_path, monkeypa
 
 
 def test_command_line_loads_and_empties_an_owners_table(spark, table_name, tmp_path, capsys):
-    rows = consumer_frame(spark, consumer("c1"), consumer("c2"), consumer("c3", created_at_year=2020))
+    rows = consumer_frame(spark, *map(consumer, ("c1", "c2")), consumer("c3", created_at_year=2020))
     reordered = rows.select(sorted(rows.columns)).write.partitionBy("created_at_year")
     reordered.saveAsTable(table_name, "orc", path=str(tmp_path / "owned"))
     spark.sql(f"ALTER TABLE {table_name} SET TBLPROPERTIES (team = 'mail')")
@@ -215,7 +215,8 @@ def test_command_line_loads_and_empties_an_owners_table(spark, table_name, tmp_p
 
     half = timedelta(seconds=0.5)
     times = {"c1": FEBRUARY, "c2": MARCH + half, "c4": FEBRUARY + half, "c5": MARCH + 2 * half}
-    data = write_dataset(tmp_path, consumer_events=[event(c, "Disabled", t) for c, t in times.items()])
+    events = [event(id, "Disabled", time) for id, time in times.items()]
+    data = write_dataset(tmp_path, consumer_events=events)
     source = ["--log", f"{data}/consumer_events.parquet", f"{FEBRUARY}.000001", f"{MARCH}.5"]
     assert main(["load", "--no-preview", "--table", table_name, *source]) == 0
     assert "went from 3 to 4 rows" in capsys.readouterr().out

@@ -23,7 +23,8 @@ HOUR, TICK = timedelta(hours=1), timedelta(microseconds=1)
 @pytest.fixture
 def report(spark, tmp_path):
     def run(job: str, events: list[dict], consumers: list[dict] = ()):
-        return JOBS[job](spark, write_dataset(tmp_path, consumer_events=events, consumers=consumers))
+        folder = write_dataset(tmp_path, consumer_events=events, consumers=consumers)
+        return JOBS[job](spark, folder)
 
     return run
 

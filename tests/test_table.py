@@ -72,7 +72,10 @@ def test_rows_survive_storage_and_a_second_creation(spark, new_table, file_forma
 
 @pytest.mark.parametrize(
     "lossy",
-    [{"closed_at": datetime(1969, 12, 31, 23, 59, 59, 500_000)}, {"date_of_birth": date(1582, 10, 10)}],
+    [
+        {"closed_at": datetime(1969, 12, 31, 23, 59, 59, 500_000)},
+        {"date_of_birth": date(1582, 10, 10)},
+    ],
 )
 def test_orc_refuses_a_time_that_it_would_change(spark, new_table, lossy):
     table = new_table(file_format="orc")
