@@ -41,6 +41,9 @@ _KIND_OF_BYTE = bytes(
 _WORD_LENGTHS = (3, 6, 10, 20)
 _SEGMENT_BYTES = 1024**2
 
+# The start of a URL, with its host and its first folder as groups.
+_URL = r"^[A-Za-z][\w+.-]*://(?:[^/?#]*@)?(?i:www\.)?([^/?#]+?)(?::\d*)?(?=[/?#]|$)(/[^/?#]+/)?"
+
 # The weight of the squared coefficients against the summed loss of all examples.
 _PENALTY = 1
 _EXPECTED_GOOD_SHARE = 0.9
@@ -51,7 +54,7 @@ _CERTAINTY = 1 - 1e-6
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic regression on the form of a text. Without coefficients it knows only a base rate."""
+    """A logistic regression on the form of a text. Without coefficients, only a base rate."""
 
     coefficients: np.ndarray | None
     intercept: float
@@ -88,10 +91,9 @@ def train_quality(examples: Staged) -> QualityModel:
 
 
 def site_of(url: Column | str) -> dict[str, Column]:
-    """The ``host`` of a URL without "www.", and its first folder as ``path``; null if it has none."""
-    parts = r"^[A-Za-z][\w+.-]*://(?:[^/?#]*@)?(?i:www\.)?([^/?#]+?)(?::\d*)?(?=[/?#]|$)(/[^/?#]+/)?"
-    host = F.nullif(F.lower(F.regexp_extract(url, parts, 1)), F.lit(""))
-    return {"host": host, "path": F.when(host.isNotNull(), F.regexp_extract(url, parts, 2))}
+    """The ``host`` of a URL without "www.", and its first folder as ``path``; else nulls."""
+    host = F.nullif(F.lower(F.regexp_extract(url, _URL, 1)), F.lit(""))
+    return {"host": host, "path": F.when(host.isNotNull(), F.regexp_extract(url, _URL, 2))}
 
 
 def pool_by_site(evidence: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -176,7 +178,8 @@ def _estimate_priors(sites: DataFrame) -> Priors:
     of_hosts = variance(sums.by_host - n * rate**2 - by_chance, n - sums.host_sizes / n)
 
     def strength(between: float) -> float:
-        return min(max(within / between, _MIN_STRENGTH), _MAX_STRENGTH) if between else _MAX_STRENGTH
+        ratio = within / between if between else math.inf
+        return min(max(ratio, _MIN_STRENGTH), _MAX_STRENGTH)
 
     return Priors(rate, strength(of_hosts), strength(of_paths))
 
@@ -187,7 +190,7 @@ def _logit(rate: Column) -> Column:
 
 
 def _form(text: bytes) -> np.ndarray:
-    """What a text looks like in any language: its characters, its words, and how much it repeats."""
+    """What a text looks like in any language: its characters, its words and its repetitions."""
     kinds, words = np.zeros(len(_KINDS) + 1), np.zeros(len(_WORD_LENGTHS) + 1)
     repeated = packed = 0
     for start in range(0, len(text), _SEGMENT_BYTES):

@@ -6,6 +6,7 @@ entropy of some window reaches the class's threshold, unless an allow-list expla
 Everything happens within the row, so a scan shuffles nothing.
 """
 
+import codecs
 import math
 import operator
 import re
@@ -110,7 +111,7 @@ def redact(text: Column, spans: Column, marker: str = REDACTED) -> Column:
         def between(start: Column, end: Column) -> Column:
             # Without a byte order mark in front, one that starts the part would be swallowed.
             part = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), part), "UTF-32")
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
         def up_to(span: Column, turn: Column) -> Column:
             covered = F.coalesce(F.get(reached, turn - 1), F.lit(0))

@@ -46,7 +46,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, how likely a whole text is toxic. Null and empty texts get the base score."""
+        """From 0 to 1, how likely a whole text is toxic. Null or empty, it gets the base score."""
         return sigmoid(batched_udf(self._log_odds, "double")(utf8(text)))
 
     def features(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:

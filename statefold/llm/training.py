@@ -70,5 +70,5 @@ def fit_logistic(rows: DataFrame, penalty: float, standardise: bool) -> tuple[np
 
 
 def base_log_odds(positives: int, total: int, expected_share: float) -> float:
-    """The log odds of the label 1 if texts say nothing; ``expected_share`` counts as one example."""
+    """The log odds of the label 1 if texts say nothing; ``expected_share`` weighs one example."""
     return math.log((positives + expected_share) / (total - positives + 1 - expected_share))
