@@ -5,40 +5,38 @@ each prefix of a piece has one valid last token: the one that may follow the las
 prefix before it. A *prefix table* holds that token for every byte of a text, and the ids are read
 off it backwards. An entry depends on no later byte of its piece, so appending adds entries, and an
 edit changes them only from there to the end of the word.
+
+Encoding a corpus rests on the same property. The distinct words of a batch are taken in sorted
+order, so that each is a short append to what it shares with the word before.
 """
 
-import re
-from collections.abc import Callable, Iterator, Sequence
+import string
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache
 from math import inf
 from struct import pack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from statefold.llm.columns import utf8
-from statefold.llm.vocabulary import ID_TYPE, Ranks, split_pieces
-from statefold.llm.workers import as_text, batched_udf
-
-# A word is white space and the other characters after it. No piece reaches beyond its word.
-# Unlike Unicode, Python counts the controls 1C to 1F as white space.
-_WORD = re.compile(r"[^\S\x1c-\x1f]+[\S\x1c-\x1f]*|[\S\x1c-\x1f]+")
-_WORD_END = re.compile(r"\S(?=[ \n])")
-# Two bytes between which a word certainly ends: the first is no part of any white space.
-_WORD_GAP = re.compile(rb"[!-~\xb0-\xbf][ \n]")
-_WORD_GAP_BACKWARDS = re.compile(rb"[ \n][!-~\xb0-\xbf]")
-_SEGMENT_LENGTH = 2**18
-_REMEMBERED_WORDS = 2**18
-_REMEMBERED_WORD_LENGTH = 64
-_REMEMBERED_PAIRS = 2**18
+from statefold.llm.vocabulary import ID_BYTES, ID_TYPE, Ranks, split_pieces
+from statefold.llm.workers import as_text, batched_udf, binary_array_udf
+
+_REMEMBERED_PAIRS = 2**19
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# The bytes with which a white-space character can start in UTF-8.
+_MAY_START_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 
 
 class ByteBpe:
     """Column functions that encode as the tiktoken library does, without special tokens.
 
     Ids and tables are binary, as in :mod:`statefold.llm.vocabulary`. A null text is empty and has
-    no ids, and texts of any length are encoded whole. Each row is encoded on its own, so repeated
+    no ids, and long texts are encoded whole. A row's result depends on its text alone, so repeated
     rows, empty tables and other columns make no difference.
     """
 
@@ -49,62 +47,65 @@ class ByteBpe:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a text."""
-        return self._call(PrefixCoder.encode, "binary", utf8(text))
+        return binary_array_udf(self._bound(PrefixCoder.encode), "binary")(utf8(text))
 
-    def decode(self, ids: Column) -> Column:
+    def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for; none for null. An unknown id fails the job."""
-        return self._call(PrefixCoder.decode, "binary", _or_no_bytes(ids))
+        return binary_array_udf(self._bound(PrefixCoder.decode), "binary")(_or_no_bytes(ids))
 
     def round_trip(self, text: Column | str) -> Column:
         """The ``ids`` of a text and the bytes ``decoded`` from them, in one pass."""
-        return self._call(PrefixCoder.round_trip, "ids binary, decoded binary", utf8(text))
+        both = self._bound(PrefixCoder.round_trip)
+        return binary_array_udf(both, "ids binary, decoded binary")(utf8(text))
 
     def prefix_table(self, text: Column | str) -> Column:
         """The last token of each byte prefix of a text, to store beside a text that will change."""
         return self.revise(F.lit(""), F.lit(b""), text)
 
-    def revise(self, text: Column | str, table: Column, new_text: Column | str) -> Column:
+    def revise(self, text: Column | str, table: Column | str, new_text: Column | str) -> Column:
         """The prefix table of ``new_text``, computed only near where it differs from ``text``."""
-        arguments = utf8(text), _or_no_bytes(table), utf8(new_text)
-        return self._call(PrefixCoder.revise, "binary", *arguments)
+        revised = batched_udf(self._bound(PrefixCoder.revise), "binary")
+        return revised(utf8(text), _or_no_bytes(table), utf8(new_text))
 
-    def ids_of(self, table: Column) -> Column:
+    def ids_of(self, table: Column | str) -> Column:
         """The ids of the text that has this prefix table."""
-        return self._call(PrefixCoder.ids_of, "binary", _or_no_bytes(table))
+        return batched_udf(self._bound(PrefixCoder.ids_of), "binary")(_or_no_bytes(table))
 
-    def _call(self, method: Callable, result_type: str, *arguments: Column) -> Column:
+    def _bound(self, method: Callable) -> Callable:
         coder = self._coder
-        return batched_udf(lambda *values: method(coder.value, *values), result_type)(*arguments)
+        return lambda *values: method(coder.value, *values)
 
 
 class PrefixCoder:
-    """The work of :class:`ByteBpe` on one row. It remembers recent words and pairs of tokens."""
+    """The work of :class:`ByteBpe` within a task."""
 
     def __init__(self, ranks: Ranks) -> None:
         self._ranks = ranks
         self._bytes_of = {rank: token for token, rank in ranks.items()}
 
-    def encode(self, data: bytes) -> bytes:
-        text, start, parts = as_text(data), 0, []
-        while start < len(text):
-            boundary = _WORD_END.search(text, start + _SEGMENT_LENGTH)
-            end = boundary.end() if boundary else len(text)
-            words = _WORD.findall(text, start, end)
-            all_short = max(map(len, words)) <= _REMEMBERED_WORD_LENGTH
-            parts.append(b"".join(map(self._short_word_ids if all_short else self._any_ids, words)))
-            start = end
-        return b"".join(parts)
-
-    def decode(self, ids: bytes) -> bytes:
-        numbers = np.frombuffer(ids, ID_TYPE)
-        return b"".join(
-            b"".join(map(self._bytes_of.__getitem__, numbers[at : at + _SEGMENT_LENGTH].tolist()))
-            for at in range(0, len(numbers), _SEGMENT_LENGTH)
-        )
-
-    def round_trip(self, data: bytes) -> tuple[bytes, bytes]:
-        ids = self.encode(data)
-        return ids, self.decode(ids)
+    def encode(self, texts: pa.Array) -> pa.Array:
+        data, text_bounds = _flattened(texts)
+        is_bound = _word_bounds(data)
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers).dictionary_encode()
+
+        order = pc.sort_indices(words.dictionary)
+        sorted_ids = pa.array(self._word_ids(words.dictionary.take(order).to_pylist()), pa.binary())
+        ids = sorted_ids.take(pc.sort_indices(order)).take(words.indices)
+        return _joined(ids, bounds.searchsorted(text_bounds))
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        data, bounds = _flattened(ids)
+        tokens = self._tokens.take(np.frombuffer(data, ID_TYPE))
+        if tokens.null_count:
+            raise IndexError("An id is not in the vocabulary.")
+        return _joined(tokens, bounds // ID_BYTES)
+
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
     def ids_of(self, table: bytes) -> bytes:
         return self._read_back(np.frombuffer(table, ID_TYPE))
@@ -115,9 +116,9 @@ class PrefixCoder:
         if len(known) != len(old):
             raise ValueError("The prefix table is not that of the text.")
         same = _common_length(old, new)
-        same_at_end = _common_length(old[same:][::-1], new[same:][::-1])
-        start = same - _until_word_gap(new[:same][::-1], _WORD_GAP_BACKWARDS)
-        tail = same_at_end - _until_word_gap(new[len(new) - same_at_end :], _WORD_GAP)
+        ending = new[len(new) - _common_length(old[same:][::-1], new[same:][::-1]) :]
+        start = np.flatnonzero(_word_bounds(new[:same])).max(initial=0)
+        tail = len(ending) - np.flatnonzero(_word_bounds(ending)).min(initial=len(ending))
 
         # A piece that starts where one did before keeps its entries, short of the edit and its end.
         old_ends = {at: at + len(piece) for at, piece in _pieces(old, start, len(old) - tail)}
@@ -125,6 +126,7 @@ class PrefixCoder:
         for at, piece in _pieces(new, start, len(new) - tail):
             reach = min(same, old_ends.get(at, at), at + len(piece)) - 1
             entries += self.extend(known[at : max(at, reach)].tolist(), piece)
+            entries[-1] = self._ranks.get(piece, entries[-1])
         return known[:start].tobytes() + _packed(entries) + known[len(old) - tail :].tobytes()
 
     def extend(self, table: list[int], piece: bytes) -> list[int]:
@@ -137,19 +139,21 @@ class PrefixCoder:
                 start -= 1
                 token = rank_of(piece[start:end])
             table.append(token)
-        # A piece that is a token stays whole, even if no merges lead to that token.
-        table[-1] = rank_of(piece, table[-1])
         return table
 
-    def _word_ids(self, word: str) -> bytes:
-        table = []
-        for piece in split_pieces(word):
-            table += self.extend([], piece.encode())
-        return self._read_back(table)
-
-    def _any_ids(self, word: str) -> bytes:
-        is_short = len(word) <= _REMEMBERED_WORD_LENGTH
-        return self._short_word_ids(word) if is_short else self._word_ids(word)
+    def _word_ids(self, words: Iterable[bytes]) -> Iterator[bytes]:
+        previous, table = b"", []
+        for word in words:
+            ids = []
+            for piece in map(str.encode, split_pieces(as_text(word))):
+                # A piece that is a token stays whole, even if no merges lead to that token.
+                if piece in self._ranks:
+                    ids.append(_packed([self._ranks[piece]]))
+                else:
+                    del table[_common_length(previous, piece) :]
+                    ids.append(self._read_back(self.extend(table, piece)))
+                    previous = piece
+            yield b"".join(ids)
 
     def _read_back(self, table: Sequence[int]) -> bytes:
         ids, end = [], len(table)
@@ -176,20 +180,24 @@ class PrefixCoder:
         return lru_cache(_REMEMBERED_PAIRS)(self._is_valid_pair)
 
     @cached_property
-    def _short_word_ids(self) -> Callable[[str], bytes]:
-        return lru_cache(_REMEMBERED_WORDS)(self._word_ids)
+    def _tokens(self) -> pa.Array:
+        return pa.array(map(self._bytes_of.get, range(max(self._bytes_of) + 1)), pa.binary())
 
 
-def _or_no_bytes(data: Column) -> Column:
-    return F.coalesce(data, F.lit(b""))
-
+def _word_bounds(data: bytes) -> np.ndarray:
+    """For each place up to the end, whether a text splits there whatever else it holds.
 
-def _packed(ids: Sequence[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
+    That is so before the last space in front of a word, and where a run of letters ends in ASCII.
+    """
+    codes = np.frombuffer(data, np.uint8)
+    is_letter, is_bound = _IS_LETTER[codes], np.zeros(len(codes) + 1, bool)
+    is_bound[1:-1] = is_letter[:-1] & ~is_letter[1:] & (codes[1:] < 128)
+    is_bound[:-2] |= (codes[:-1] == ord(" ")) & ~_MAY_START_SPACE[codes[1:]]
+    return is_bound
 
 
 def _pieces(data: bytes, start: int, end: int) -> Iterator[tuple[int, bytes]]:
-    """The pieces of the words between two places, each with its own place."""
+    """The pieces between two word bounds, each with its own place."""
     for piece in map(str.encode, split_pieces(data[start:end].decode())):
         yield start, piece
         start += len(piece)
@@ -197,10 +205,23 @@ def _pieces(data: bytes, start: int, end: int) -> Iterator[tuple[int, bytes]]:
 
 def _common_length(a: bytes, b: bytes) -> int:
     size = min(len(a), len(b))
-    differs = np.frombuffer(a, np.uint8)[:size] != np.frombuffer(b, np.uint8)[:size]
-    return int(differs.argmax()) if differs.any() else size
+    differing = int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])
+    return size - (differing.bit_length() + 7) // 8
+
 
+def _flattened(values: pa.Array) -> tuple[bytes, np.ndarray]:
+    """Binary values end to end, and the places where they start and end."""
+    bounds = np.cumulative_sum(pc.binary_length(values), dtype=np.int32, include_initial=True)
+    return b"".join(values.to_pylist()), bounds
 
-def _until_word_gap(data: bytes, gap: re.Pattern) -> int:
-    found = gap.search(data)
-    return found.start() + 1 if found else len(data)
+
+def _joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, parts), b"")
+
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
+def _or_no_bytes(data: Column | str) -> Column:
+    return F.coalesce(data, F.lit(b""))

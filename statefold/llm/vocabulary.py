@@ -44,6 +44,8 @@ def read_ranks(name: str, folder: str | Path | None = None) -> Ranks:
 
 def split_pieces(text: str) -> list[str]:
     """The matches of ``SPLIT_PATTERN``, which together are the whole text."""
+    if text.isascii() and text.removeprefix(" ").isalpha():
+        return [text]
     return [piece for piece, _ in _SPLITTER.pre_tokenize_str(text)]
 
 
@@ -90,7 +92,8 @@ class _Encoder:
         return self._compile("(?s).+")
 
     def _compile(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        ranks = self._ranks
+        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def _ranks_of_definition(path: Path) -> Ranks:

@@ -6,7 +6,9 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from statefold.storage import resolve
 
 # Only so many rows of an Arrow batch exist as Python objects at a time.
 SLICE_ROWS = 128
+_SLICE_BYTES = 16 * 1024**2
 _PACKAGE = Path(__file__).parents[1]
 
 
@@ -39,6 +42,22 @@ def batched_udf(function: Callable, result_type: DataType | str) -> Callable[...
     )
 
 
+def binary_array_udf(
+    function: Callable[[pa.Array], pa.Array], result_type: str
+) -> Callable[[Column], Column]:
+    """A column function that gives ``function`` binary values, none null, about 16 MB at a time."""
+    ship_library()
+
+    @F.arrow_udf(result_type)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            parts = np.cumsum(pc.binary_length(batch)) // _SLICE_BYTES
+            _, starts, sizes = np.unique(parts, return_index=True, return_counts=True)
+            yield from map(function, map(batch.slice, starts, sizes))
+
+    return apply
+
+
 def slices[Batch: (pa.Array, pa.RecordBatch)](batches: Iterator[Batch]) -> Iterator[Batch]:
     """Arrow batches cut to ``SLICE_ROWS`` rows."""
     for batch in batches:
