@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
+from posixpath import basename
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from statefold.staging import ScratchFolder
-from statefold.storage import resolve
+from statefold.storage import write_file
 
 # Only so many rows of an Arrow batch exist as Python objects at a time.
 SLICE_ROWS = 128
@@ -85,9 +86,7 @@ def _ship_once(context: SparkContext) -> None:
         for module in _PACKAGE.rglob("*.py"):
             archive.write(module, module.relative_to(_PACKAGE.parent))
     spark = SparkSession.active()
-    location = f"{ScratchFolder(spark, 'code').path}/{_PACKAGE.name}-modules.zip"
-    file_system, path = resolve(spark, location)
-    stream = file_system.create(path)
-    stream.write(packed.getvalue())
-    stream.close()
+    folder = ScratchFolder(spark, _PACKAGE.name).path
+    location = f"{folder}/{basename(folder)}.zip"
+    write_file(spark, location, packed.getvalue())
     context.addPyFile(location)
