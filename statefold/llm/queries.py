@@ -4,6 +4,7 @@ The tables are ``documents (doc_id, text, lang, source, n_chars)``, ``labels (do
 toxic)``, ``pages (page_id, url, html)`` and ``embeddings (vec_id, embedding, label)``.
 """
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from statefold.llm.simhash import simhash_groups
 from statefold.llm.toxicity import ToxicityModel, train_toxicity, with_toxicity
 from statefold.llm.training import is_held_out, labelled_texts
 from statefold.llm.vocabulary import ID_BYTES, read_ranks
-from statefold.staging import ScratchFolder, Staged
+from statefold.staging import ScratchFolder, Staged, temporary_stages
 
 MIN_COSINE = 0.93
 SIMHASH_SETTINGS = {"shingle_words": 3, "max_distance": 2}
@@ -97,7 +98,7 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The classifier that the labels outside the held-out fifth give."""
-    return train_toxicity(_training_examples(spark, data_dir, "toxic"))
+    return _trained(train_toxicity, spark, data_dir, "toxic")
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +169,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     A document's site is that of the first page whose URL ends in the document's id. For one that
     no page publishes, its source stands for the host and its language for the path.
     """
-    model = train_quality(_training_examples(spark, data_dir, "quality"))
+    model = _trained(train_quality, spark, data_dir, "quality")
     published = F.regexp_extract("url", r"^[^?#]*[^/]/(\d+)(?:\.html|/)?(?:[?#]|$)", 1)
     sites = (
         read_table(spark, data_dir, "pages")
@@ -187,6 +188,9 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("held_out", is_held_out())
 
 
-def _training_examples(spark: SparkSession, data_dir: str, label_column: str) -> Staged:
+def _trained[Model](
+    train: Callable[[Staged], Model], spark: SparkSession, data_dir: str, label_column: str
+) -> Model:
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    return labelled_texts(read_table(spark, data_dir, "documents"), labels, label_column)
+    with temporary_stages():
+        return train(labelled_texts(read_table(spark, data_dir, "documents"), labels, label_column))
