@@ -35,5 +35,7 @@ def with_component_id(members: DataFrame, links: DataFrame) -> DataFrame:
 
 def keep_documents(documents: DataFrame, key: Column, survivors: DataFrame) -> DataFrame:
     """One whole row of ``documents`` for each ``key`` that ``survivors`` lists."""
-    keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
+    # If the keys differed even in nullability, the join would cast one and shuffle the texts again.
+    alike = key.cast(survivors.schema["key"].dataType)
+    keyed = documents.select(alike.alias("key"), F.struct("*").alias("row"))
     return keyed.dropDuplicates(["key"]).join(survivors, "key", "semi").select("row.*")

@@ -11,8 +11,10 @@ from statefold.llm.exact_dedup import (
     exact_duplicates,
     fingerprints,
 )
-from statefold.llm.queries import GROUP_EXACT_COPIES_SQL, group_exact_copies
-from tests.compare import assert_same, tuples
+from statefold.llm.groups import document_key, keep_documents
+from statefold.llm.queries import GROUP_EXACT_COPIES_SQL, group_exact_copies, read_table
+from statefold.staging import stage
+from tests.compare import assert_same, physical_plan, tuples
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, run_sql, store, with_clashing_columns
 from tests.samples import frame
 
@@ -62,5 +64,12 @@ def test_dropping_leaves_one_whole_row_for_each_text(spark):
     assert_same(drop_exact_duplicates(table), with_clashing_columns(kept))
 
 
+def test_dropping_rows_shuffles_each_side_once(large_scale_spark, corpus_dir):
+    table = read_table(large_scale_spark, corpus_dir, "documents")
+    key = document_key("doc_id", "text")
+    survivors = stage(table.select(key.alias("key"))).frame
+    assert physical_plan(keep_documents(table, key, survivors)).count("Exchange") == 2
+
+
 def test_no_documents_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
