@@ -10,6 +10,7 @@ import math
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, field
 from posixpath import basename
@@ -31,8 +32,10 @@ from statefold.storage import list_matching, make_folder, qualified
 FILE_FORMATS = ("parquet", "orc")
 SHARD = "key_shard"
 _MAX_SHARDS = 256
+_CATALOG_THREADS = 8
 _BUCKET_BYTES = 512 * 1024**2
 _LOCATION_PROPERTY = "statefold.location"
+_VERSION_PROPERTY = "statefold.version"
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,7 @@ def new_keys_by_partition(effective: DataFrame, *columns: str) -> dict[tuple, in
 
 def own_location(spark: SparkSession, name: str) -> str | None:
     """The folder with the files of a catalog table, if :class:`StateTable` created that table."""
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_LOCATION_PROPERTY)
+    return _properties(spark, name).get(_LOCATION_PROPERTY)
 
 
 @dataclass
@@ -150,7 +153,9 @@ class StateTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._replace(self.files.current(), self.align(rows), keep_others=False)
+        base = self.files.current()
+        self._write(base, self.align(rows), keep_others=False)
+        self._move_on_from(base)
 
     def truncate(self) -> None:
         """Remove every row; name, columns and partitioning stay."""
@@ -177,7 +182,9 @@ class StateTable:
                     for value, own in altered.items()
                 )
                 merged = upsert(stored.where(is_altered), effective, policy)
-                self._replace(base, merged, keep_others=True)
+                self._write(base, merged, keep_others=True)
+        # While a cached plan reads the table, Spark plans it anew for each change to the catalog.
+        self._move_on_from(base)
         return sum(new_keys.values())
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
@@ -192,8 +199,10 @@ class StateTable:
         bucketed.saveAsTable(carrier, self.file_format, path=folder)
         self.spark.sql(f"DROP TABLE {carrier}")
 
-    def _replace(self, base: Version, rows: DataFrame, *, keep_others: bool) -> None:
+    def _write(self, base: Version, rows: DataFrame, *, keep_others: bool) -> None:
         self.files.switch(base, lambda new: self.write_files(rows, new), keep_others=keep_others)
+
+    def _move_on_from(self, base: Version) -> None:
         self._catch_up()
         self.files.discard(base)
 
@@ -211,31 +220,47 @@ class StateTable:
             PARTITIONED BY ({", ".join(self.files.partition_by)})
             CLUSTERED BY ({self.layout.key}) INTO {self.buckets} BUCKETS
             LOCATION {location}
-            TBLPROPERTIES ('{_LOCATION_PROPERTY}' = {location})
+            TBLPROPERTIES (
+                '{_LOCATION_PROPERTY}' = {location}, '{_VERSION_PROPERTY}' = '{Version().name}'
+            )
             """
         )
 
     def _catch_up(self) -> Version:
         """Point the catalog at the current version, and return that."""
-        current, known = self.files.current(), self._in_catalog
-        if current == known:
-            return current
+        current = self.files.current()
+        if current != self._in_catalog:
+            if _properties(self.spark, self.name).get(_VERSION_PROPERTY) != current.name:
+                self._point_catalog_at(current)
+            self._in_catalog = current
+        return current
+
+    def _point_catalog_at(self, current: Version) -> None:
+        """Move the partitions, and name the version last, so that a broken-off move is redone."""
+        known = self._in_catalog
         listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        new, changes = [], []
+        new, moves = [], []
         for partition, folder in current.partitions.items():
             path = _quoted(f"{self.files.location}/{folder}/{partition}")
             if partition not in listed:
                 new.append(f"{_clause(partition)} LOCATION {path}")
             elif not known or known.partitions.get(partition) != folder:
-                changes.append(f"{_clause(partition)} SET LOCATION {path}")
+                moves.append(f"{_clause(partition)} SET LOCATION {path}")
+        # A statement can move only one partition, and dropping it first would hide its rows.
+        with ThreadPoolExecutor(_CATALOG_THREADS) as pool:
+            list(pool.map(self._alter, moves))
         if new:
-            changes.append(f"ADD {' '.join(new)}")
+            self._alter(f"ADD {' '.join(new)}")
         if gone := listed - current.partitions.keys():
-            changes.append(f"DROP {', '.join(map(_clause, gone))}")
-        for change in changes:
-            self.spark.sql(f"ALTER TABLE {self.name} {change}")
-        self._in_catalog = current
-        return current
+            self._alter(f"DROP {', '.join(map(_clause, gone))}")
+        self._alter(f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{current.name}')")
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
+
+
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
 
 
 def _storage_in_use(spark: SparkSession, name: str, location: str) -> str | None:

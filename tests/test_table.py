@@ -183,6 +183,25 @@ def test_opening_catches_the_catalog_up_with_the_files(table):
     assert statuses(reopened(table)) == []
 
 
+def test_opening_a_current_table_alters_nothing_in_the_catalog(table, monkeypatch):
+    statements = []
+    monkeypatch.setattr(StateTable, "_alter", lambda _, change: statements.append(change))
+    assert records(reopened(table).read()) == ROWS
+    assert statements == []
+
+
+def test_catalog_that_was_left_half_moved_is_put_right(table, monkeypatch):
+    def alter_or_die(change: str) -> None:
+        if "=2022" in change:
+            raise InterruptedError
+        StateTable._alter(table, change)
+
+    monkeypatch.setattr(table, "_alter", alter_or_die)
+    with pytest.raises(InterruptedError):
+        disable(table, "c1", "c2")
+    assert statuses(reopened(table)) == [("c1", "disabled", 2021), ("c2", "disabled", 2022)]
+
+
 def test_files_of_earlier_runs_are_listed_but_not_deleted(spark, table, tmp_path, monkeypatch):
     for reason in ("Disabled", "Enabled"):
         monkeypatch.setattr(versions, "_own_folders", set())
