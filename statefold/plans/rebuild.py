@@ -39,9 +39,19 @@ def roll_forward(snapshot: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def row_history(events: DataFrame) -> DataFrame:
-    """Every row that :func:`replay` passes through, valid from ``updated_at`` to ``valid_to``."""
-    distinct = status_events(attributed_events(events)).select("id", *EVENT_ORDER).distinct()
-    versions = row_versions(change_rows(distinct, keep=EVENT_ORDER), LAST_LOAD_WINS, EVENT_ORDER)
+    """Every row that :func:`replay` passes through, valid from ``updated_at`` to ``valid_to``.
+
+    Events of one instant and reason follow the same merge rule, so only the first and the last of
+    them leave a trace. They are numbered at the outset, and no payload is stored or sorted later.
+    """
+    payload, order = F.struct("event"), ("event_time", "reason", "turn")
+    deciding = (
+        status_events(attributed_events(events))
+        .groupBy("id", "event_time", "reason")
+        .agg(F.array_distinct(F.array(F.min(payload), F.max(payload))).alias("ends"))
+        .select("id", "event_time", "reason", F.posexplode("ends.event").alias("turn", "event"))
+    )
+    versions = row_versions(change_rows(deciding, keep=order), LAST_LOAD_WINS, order)
     lasting = versions.where("valid_to IS DISTINCT FROM updated_at")
     return lasting.select(*CONSUMER.names, "valid_to")
 

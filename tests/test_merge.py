@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 
 from statefold.operators.merge import MergePolicy, UpdateRule, net_changes, upsert
 from statefold.plans.events import latest_changes
+from statefold.plans.rebuild import replay, row_history
 from statefold.plans.state import NEWEST_WINS, apply_events
 from statefold.schema import CONSUMER
-from tests.compare import keyed, records
+from tests.compare import keyed, records, tuples
 from tests.samples import FEBRUARY, JUNE, MARCH, consumer, consumer_frame, event, event_frame, frame
 
 STORED = consumer("c1")
@@ -99,6 +100,17 @@ def test_guard_lets_only_changes_that_are_not_older_through(spark):
     assert keyed(merged, "id").keys() == {"same", "newer", "new"}
 
 
+def test_row_history_orders_events_of_one_instant_by_their_payloads(any_spark):
+    tied = [event("c1", "Enabled", JUNE, phone=text, agent=text) for text in "aBbaC"]
+    events = event_frame(any_spark, *tied, event("c1", "Disabled", MARCH, agent="later"))
+    history = row_history(events)
+    assert tuples(history.select("status", "phone", "agent", "valid_to")) == [
+        ("disabled", "B", "later", None),
+        ("enabled", "B", "b", MARCH),
+    ]
+    assert records(history.where("valid_to IS NULL").drop("valid_to")) == records(replay(events))
+
+
 COLUMNS = "key int, kind string, x int, y int, z int"
 OVERWRITES = {"a": ("kind", "x", "y"), "b": ("kind", "y")}
 POLICY = MergePolicy(
