@@ -16,25 +16,12 @@ from statefold.schema import LOAD_RUNS
 from statefold.sources.dataset import read_consumers, read_event_log
 from statefold.staging import stage
 from statefold.streaming.ingest import StateUpsert
-from tests.compare import optimized_plan, physical_plan
+from tests.compare import optimized_plan, physical_plan, shuffled_bytes
 from tests.samples import FEBRUARY, MARCH, frame
 
 PAYLOAD_PARSE = "from_json(StructField(seal"
 
 
-def shuffled_bytes(result) -> int:
-    """How much computing ``result`` writes to shuffle files."""
-    context = result.sparkSession._jsc.sc()
-
-    def written() -> int:
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorSummary("driver").totalShuffleWrite()
-
-    before = written()
-    result.write.format("noop").mode("append").save()
-    return written() - before
-
-
 @pytest.fixture(scope="module")
 def data_dir(test_data) -> str:
     return str(test_data / "sf0.001")
