@@ -8,7 +8,8 @@ cosine, in double precision, reaches the threshold.
 Pivots are seeded random directions. Nothing is fitted, a flood of copies cannot draw the pivots to
 itself, and the chance of finding a pair depends on its cosine alone. Pairs never become rows: equal
 vectors are indexed once, long lists are cut into tiles, and a tile reports only each vector's
-number of links and one edge that keeps its group connected.
+number of links and one edge that keeps its group connected. The lists hold descriptions alone, and
+a vector is fetched only into the tiles where it has a candidate.
 """
 
 import math
@@ -28,6 +29,8 @@ from statefold.operators.joins import lookup_join
 from statefold.staging import stage
 
 _LIST = ["label", "dimensions", "pivot"]
+_TILE = [*_LIST, "tile"]
+_NODE_BYTES = 16
 _TRIAL_BATCHES = 8
 
 
@@ -103,7 +106,7 @@ def embedding_groups(
     members = stage(
         vectors.select(
             F.col(id_column).alias("id"),
-            F.when(is_usable, digest(label, vector)).alias("node"),
+            F.when(is_usable, F.substring(digest(label, vector), 1, _NODE_BYTES)).alias("node"),
             label.alias("label"),
             vector.alias("vector"),
         )
@@ -161,7 +164,8 @@ def _nearest_pivots(vector: Column, pivot_counts: Mapping[int, int], index: Pivo
 
 def _search(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """For each tile of each list, the nodes with ``links`` there, and their group's ``leader``."""
-    entries = nodes.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed_under)))
+    listed_under = F.explode(F.slice("pivots", 1, index.listed_under))
+    entries = nodes.drop("vector", "count").withColumn("pivot", listed_under)
     long_lists = stage(entries.groupBy(*_LIST).count().where(F.col("count") > index.tile_rows))
     sized = lookup_join(
         entries,
@@ -176,15 +180,21 @@ def _search(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("tile", F.least("block", "partner") * blocks + F.greatest("block", "partner"))
     )
+    places = tiled.select("node", "pivot", "tile", "block", "partner").schema
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, threshold, index)
+    def retrieve(tile: pa.Table) -> pa.Table:
+        ends = np.concatenate(_candidates(tile, index))
+        return tile.select(places.names).take(np.flatnonzero(np.bincount(ends)))
 
-    schema = "node binary, links long, leader binary"
-    return tiled.groupBy(*_LIST, "tile").applyInArrow(search, schema)
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verify_tile(tile, threshold, index)
 
+    retrieved = tiled.groupBy(*_TILE).applyInArrow(retrieve, places)
+    fetched = retrieved.join(nodes.hint("merge"), "node")
+    return fetched.groupBy(*_TILE).applyInArrow(verify, "node binary, links long, leader binary")
 
-def _search_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
+
+def _verify_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
     a, b = _candidates(tile, index)
     vectors, copies = _matrix(tile["vector"].combine_chunks()), tile["count"].to_numpy()
     (rows, row_of), (columns, column_of) = (np.unique(end, return_inverse=True) for end in (a, b))
