@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.llm.columns import byte_chunks, utf8
-from statefold.llm.groups import document_key, keep_documents
+from statefold.llm.groups import document_key, keep_documents, screen
 from statefold.llm.workers import batched_udf
 from statefold.operators.joins import lookup_join
 from statefold.staging import Staged, stage
@@ -25,7 +25,6 @@ from statefold.staging import Staged, stage
 _LIMB_BITS = 21
 _LIMB_SHIFTS = (0, _LIMB_BITS, 2 * _LIMB_BITS)
 _MAX_CHUNK_BYTES = 2 ** (53 - 8 - _LIMB_BITS)
-_SCREEN_WORDS = 2**21
 
 
 @dataclass(frozen=True)
@@ -117,7 +116,7 @@ def drop_exact_duplicates(
     """The whole rows that :func:`exact_duplicates` keeps; of repeated rows, only one."""
     key = document_key(id_column, text_column)
     verdicts = exact_duplicates(documents, id_column, text_column, carry=[key.alias("key")])
-    return keep_documents(documents, key, verdicts.where("kept"))
+    return keep_documents(documents, key, verdicts)
 
 
 def _with_keeper(members: DataFrame) -> DataFrame:
@@ -138,7 +137,8 @@ def _confirmed(claims: DataFrame, texts: DataFrame, chunk_bytes: int) -> DataFra
     of the next pass. Without a collision of fingerprints, there is only one pass.
     """
     cut = F.posexplode(byte_chunks(F.col("data"), chunk_bytes)).alias("index", "chunk")
-    chunks = stage(_screened(texts, claims).join(claims, "key").select("key", "keeper", cut))
+    suspects, _ = screen(texts, claims)
+    chunks = stage(suspects.join(claims, "key").select("key", "keeper", cut))
     while (refuted := stage(_first_differences(chunks))).row_count:
         regrouped = claims.join(refuted.frame, "key").select(
             "key", "copies", F.struct("keeper", "difference").alias("group")
@@ -152,19 +152,6 @@ def _confirmed(claims: DataFrame, texts: DataFrame, chunk_bytes: int) -> DataFra
     return claims
 
 
-def _screened(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The texts whose ``key`` is wanted and a few more, so that the others need not be shuffled.
-
-    Each wanted key sets one bit of a table of at most ``_SCREEN_WORDS`` words, which bounds the
-    broadcast. The fuller that table is, the more other texts pass, but no wanted one is ever lost.
-    """
-    word = F.pmod(F.shiftright(F.xxhash64("key"), 6), _SCREEN_WORDS)
-    bit = F.expr("shiftleft(1L, int(pmod(xxhash64(key), 64)))")
-    screen = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    return texts.join(F.broadcast(screen), is_set, "semi")
-
-
 def _first_differences(chunks: Staged) -> DataFrame:
     """Where and how each text first departs from its keeper's. Only single chunks ever meet."""
     place, is_keeper = ["keeper", "index"], F.col("key") == F.col("keeper")

@@ -9,6 +9,8 @@ from statefold.operators.components import with_component
 from statefold.operators.joins import lookup_join
 from statefold.staging import stage
 
+_SCREEN_WORDS = 2**21
+
 
 def document_key(id_column: str, text_column: str) -> Column:
     """A document's ``id``, and a number that tells apart texts whose id is repeated or null."""
@@ -33,9 +35,32 @@ def with_component_id(members: DataFrame, links: DataFrame) -> DataFrame:
     return found.select(*members.columns, F.coalesce("least_id", "id").alias("component_id"))
 
 
-def keep_documents(documents: DataFrame, key: Column, survivors: DataFrame) -> DataFrame:
-    """One whole row of ``documents`` for each ``key`` that ``survivors`` lists."""
+def keep_documents(documents: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+    """One whole row of ``documents`` for each ``key`` that is kept.
+
+    ``verdicts`` has ``key`` and ``kept`` for every row. A row that is neither dropped nor repeated
+    needs no decision, so it passes without a shuffle as far as :func:`screen` can tell.
+    """
+    contested = stage(
+        verdicts.groupBy("key", "kept").count().where("NOT kept OR count > 1").drop("count")
+    ).frame
     # If the keys differed even in nullability, the join would cast one and shuffle the texts again.
-    alike = key.cast(survivors.schema["key"].dataType)
+    alike = key.cast(contested.schema["key"].dataType)
     keyed = documents.select(alike.alias("key"), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(["key"]).join(survivors, "key", "semi").select("row.*")
+    doubtful, clear = screen(keyed, contested)
+    decided = doubtful.dropDuplicates(["key"]).join(contested.where("NOT kept"), "key", "anti")
+    return clear.union(decided).select("row.*")
+
+
+def screen(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle of ``rows``, those whose ``key`` may be wanted, and all the others.
+
+    Each wanted key sets one bit of a table of at most ``_SCREEN_WORDS`` words, which bounds the
+    broadcast. The fuller that table is, the more other rows pass, but no wanted one is ever lost.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64("key"), 6), _SCREEN_WORDS)
+    bit = F.expr("shiftleft(1L, int(pmod(xxhash64(key), 64)))")
+    words = stage(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    table = F.broadcast(words.frame)
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return rows.join(table, is_set, "semi"), rows.join(table, is_set, "anti")

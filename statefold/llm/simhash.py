@@ -101,8 +101,8 @@ def drop_near_duplicates(
     precedence = record(lacks_id=F.col(id_column).isNull(), key=key)
     ranked = documents.select(precedence.alias("doc_id"), F.col(text_column).alias("text"))
     groups = simhash_groups(ranked, shingle_words=shingle_words, max_distance=max_distance)
-    survivors = groups.where("doc_id = component_id").select("doc_id.key")
-    return keep_documents(documents, key, survivors)
+    verdicts = groups.selectExpr("doc_id.key", "doc_id = component_id AS kept")
+    return keep_documents(documents, key, verdicts)
 
 
 def _filed(fingerprints: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from itertools import product
 
 import pytest
 
+from statefold.llm import groups
 from statefold.llm.columns import utf8
 from statefold.llm.exact_dedup import (
     Polynomial,
@@ -13,8 +14,7 @@ from statefold.llm.exact_dedup import (
 )
 from statefold.llm.groups import document_key, keep_documents
 from statefold.llm.queries import GROUP_EXACT_COPIES_SQL, group_exact_copies, read_table
-from statefold.staging import stage
-from tests.compare import assert_same, physical_plan, tuples
+from tests.compare import assert_same, physical_plan, shuffled_bytes, tuples
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, run_sql, store, with_clashing_columns
 from tests.samples import frame
 
@@ -64,11 +64,21 @@ def test_dropping_leaves_one_whole_row_for_each_text(spark):
     assert_same(drop_exact_duplicates(table), with_clashing_columns(kept))
 
 
-def test_dropping_rows_shuffles_each_side_once(large_scale_spark, corpus_dir):
+def test_dropping_rows_shuffles_few_texts_and_those_once(large_scale_spark, corpus_dir):
     table = read_table(large_scale_spark, corpus_dir, "documents")
     key = document_key("doc_id", "text")
-    survivors = stage(table.select(key.alias("key"))).frame
-    assert physical_plan(keep_documents(table, key, survivors)).count("Exchange") == 2
+    verdicts = table.select(key.alias("key"), (table.doc_id % 20 > 0).alias("kept"))
+    kept = keep_documents(table, key, verdicts)
+    assert physical_plan(kept).count("Exchange hashpartitioning(") == 2
+    assert shuffled_bytes(kept) < shuffled_bytes(table.repartition("doc_id")) / 4
+    assert_same(kept, table.where("doc_id % 20 > 0"))
+
+
+def test_full_screen_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(groups, "_SCREEN_WORDS", 1)
+    texts = [f"text {number % 400}" for number in range(700)]
+    kept = drop_exact_duplicates(documents(spark, texts))
+    assert sorted(tuples(kept.select("doc_id"))) == [(doc_id,) for doc_id in range(300, 700)]
 
 
 def test_no_documents_give_no_rows(spark):
