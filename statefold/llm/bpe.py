@@ -86,6 +86,8 @@ class PrefixCoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = _flattened(texts)
         is_bound = _word_bounds(data)
+        # The space that ends a text does not stand in front of the next text's first word.
+        is_bound[text_bounds - 1] = False
         is_bound[text_bounds] = True
         bounds = np.flatnonzero(is_bound).astype(np.int32)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]

@@ -49,6 +49,12 @@ def test_any_texts_encode_as_in_the_library_and_back(coder, library_encoding, te
     assert [row["decoded"].decode() for row in coded] == texts
 
 
+def test_spaces_that_end_a_text_merge_whatever_text_follows():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"  ": 256}
+    ids = PrefixCoder(ranks).encode(pa.array([b"a  ", b"b", b"", b"  ", b"", b"c"]))
+    assert [*map(id_list, ids.to_pylist())] == [[97, 256], [98], [], [256], [], [99]]
+
+
 @settings(max_examples=150, deadline=None)
 @given(
     tokens=st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=30),
