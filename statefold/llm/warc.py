@@ -19,6 +19,7 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from pathlib import PurePosixPath
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -35,7 +36,6 @@ from statefold.operators.skew import task_count
 from statefold.staging import stage
 from statefold.storage import make_folder, qualified
 
-ARCHIVE_SUFFIX = ".warc.gz"
 INDEX_SUFFIX = ".index.jsonl"
 INDEX_SCHEMA = "archive string, offset long, length long, record_id string, target_uri string"
 RECORD_SCHEMA = pa.schema(
@@ -92,15 +92,21 @@ def page_id_of(record_id: Column | str) -> Column:
 
 
 def normalise(spark: SparkSession, source: str, target: str) -> int:
-    """Rewrite each ``*.gz`` archive of ``source`` into ``target``, and count the records.
+    """Rewrite each ``*.gz`` archive below the folder ``source``, and count the records.
+
+    An archive gets the same path below ``target``, so equal names in different folders stay apart.
+    If one of the two folders holds the other, that is a ``ValueError``.
 
     Records keep their bytes and order, and need not fit in memory. Files get their names only when
     they are complete, the index last, and a repeated task writes the same bytes again. So a lost
     executor or a second run does no harm. A damaged archive fails the job and gets no index.
     """
+    source, target = (posixpath.join(qualified(spark, folder), "") for folder in (source, target))
+    if source.startswith(target) or target.startswith(source):
+        raise ValueError(f"{target} must lie apart from {source}, whose archives stay as they are.")
+    files = spark.read.load(source, "binaryFile", pathGlobFilter="*.gz", recursiveFileLookup=True)
     make_folder(spark, target)
-    rewrite = batched_udf(partial(_normalise_archive, folder=qualified(spark, target)), "long")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source)
+    rewrite = batched_udf(partial(_normalise_archive, root=source, folder=target), "long")
     counts = files.select(rewrite(F.col("path")).alias("records"))
     return counts.agg(F.sum("records")).first()[0] or 0
 
@@ -109,7 +115,8 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Where each record of a normalised folder lies. Filter it to read only some records."""
     reader = spark.read.schema(INDEX_SCHEMA).option("pathGlobFilter", f"*{INDEX_SUFFIX}")
     located = F.concat(F.lit(f"{qualified(spark, folder)}/"), "archive")
-    return reader.json(folder, mode="FAILFAST").withColumn("archive", located)
+    entries = reader.json(folder, mode="FAILFAST", recursiveFileLookup=True)
+    return entries.withColumn("archive", located)
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -168,15 +175,15 @@ def _fields(header: bytes) -> dict[str, str]:
     return {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
 
 
-def _normalise_archive(location: str, folder: str) -> int:
-    name = posixpath.basename(location).removesuffix(".gz").removesuffix(".warc") + ARCHIVE_SUFFIX
+def _normalise_archive(location: str, root: str, folder: str) -> int:
+    name = str(PurePosixPath(location).relative_to(root))
     file_system, path = _locate(location)
     records = 0
     with (
         file_system.open_input_stream(path, compression=None) as compressed,
         gzip.open(compressed) as source,
-        _published(f"{folder}/{name}{INDEX_SUFFIX}") as index,
-        _published(f"{folder}/{name}") as archive,
+        _published(f"{folder}{name}{INDEX_SUFFIX}") as index,
+        _published(f"{folder}{name}") as archive,
     ):
         try:
             while header := _next_header(source):
@@ -224,7 +231,9 @@ def _copy_as_member(header: bytes, block_bytes: int, source: BinaryIO, archive:
 def _published(location: str) -> Iterator[pa.NativeFile]:
     """A stream to a hidden file, which takes the name ``location`` once it is complete."""
     file_system, path = _locate(location)
-    draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+    folder = posixpath.dirname(path)
+    file_system.create_dir(folder)
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     stream = file_system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES)
     try:
         with stream:
@@ -241,8 +250,13 @@ def _locate(location: str) -> tuple[FileSystem, str]:
 
 
 def _fetch_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records, a range of an archive at a time, so that large ones do not pile up."""
+
+    def range_of(entry: dict) -> tuple[str, int]:
+        return entry["archive"], entry["offset"] // _RANGE_BYTES
+
     for part in slices(batches):
-        for location, entries in groupby(part.to_pylist(), itemgetter("archive")):
+        for (location, _), entries in groupby(part.to_pylist(), range_of):
             file_system, path = _locate(location)
             with file_system.open_input_file(path) as archive:
                 records = [_parse(member) for member in _members(archive, list(entries))]

@@ -70,6 +70,28 @@ def test_each_record_becomes_a_member_that_the_index_locates(spark, tmp_path):
     assert fetched["payload"] == resource("inner", b"\r\n\r\n")
 
 
+def test_archives_of_the_same_name_stay_apart(spark, tmp_path):
+    names = ["a.gz", "a.warc.gz", "day=1/a.warc.gz", "day=2/a.warc.gz", "old/50% done/a.warc.gz"]
+    source, target = tmp_path / "crawl", tmp_path / "crawl seekable"
+    for name in names:
+        (source / name).parent.mkdir(parents=True, exist_ok=True)
+        (source / name).write_bytes(gzip.compress(resource(name, name.encode())))
+
+    assert warc.normalise(spark, str(source), str(target)) == len(names)
+    fetched = warc.read_records(warc.read_index(spark, str(target)))
+    assert sorted(row["payload"].decode() for row in records(fetched)) == names
+    assert all((target / name).is_file() for name in names)
+
+
+@pytest.mark.parametrize("target", ["", "/", "/new", "/.."])
+def test_archives_are_not_rewritten_among_their_originals(spark, tmp_path, target):
+    content = gzip.compress(RECORDS[0] + RECORDS[1])
+    source = source_with(tmp_path, content)
+    with pytest.raises(ValueError, match="must lie apart"):
+        warc.normalise(spark, source, source + target)
+    assert [path.read_bytes() for path in Path(source).iterdir()] == [content]
+
+
 # These archives are damaged on purpose for the test.
 @pytest.mark.parametrize(
     "content",
