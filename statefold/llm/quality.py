@@ -103,10 +103,11 @@ def pool_by_site(evidence: DataFrame, id_column: str = "doc_id") -> DataFrame:
     by the site's other documents, the final ``score``, and ``kept`` from a score of 0.5.
 
     A document alone on its host, or with a null host, keeps the score of its text. A null path is
-    the host's top level, null log odds are even, and repeated rows each count. Other columns are
-    ignored, and no rows give no rows.
+    the host's top level, log odds that are null or not a number are even, and repeated rows each
+    count. Other columns are ignored, and no rows give no rows.
     """
-    log_odds = F.coalesce(F.col("log_odds").cast("double"), F.lit(0.0))
+    even = F.lit(0.0)
+    log_odds = F.nanvl(F.coalesce(F.col("log_odds").cast("double"), even), even)
     documents = stage(
         evidence.select(
             F.col(id_column).alias("id"),

@@ -149,6 +149,14 @@ def test_odd_evidence_gives_one_probability_for_each_row(spark, rows):
     assert len(scores) == len(rows) and all(0 <= score <= 1 for score in scores)
 
 
+def test_log_odds_that_are_no_number_count_as_even(spark):
+    def pooled(unknown: float):
+        rows = [(1, "h", "a", unknown), (2, "h", "a", 3.0), (3, "i", "a", -3.0), (4, "i", "b", 1.0)]
+        return pool_by_site(frame(spark, rows, EVIDENCE))
+
+    assert_same(pooled(math.nan), pooled(0.0))
+
+
 def test_site_of_a_url(spark):
     sites = {
         "https://user@WWW.Example.com:8080/de/a/1.html?x=/y/": ("example.com", "/de/"),
