@@ -10,11 +10,9 @@ Encoding a corpus rests on the same property. The distinct words of a batch are
 order, so that each is a short append to what it shares with the word before.
 """
 
-import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache
 from math import inf
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +21,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from statefold.llm.columns import utf8
-from statefold.llm.vocabulary import ID_BYTES, ID_TYPE, Ranks, split_pieces
+from statefold.llm.vocabulary import ID_BYTES, ID_TYPE, Ranks, packed_ids, split_pieces
+from statefold.llm.words import encode_by_word, flattened, joined, word_bounds
 from statefold.llm.workers import as_text, batched_udf, binary_array_udf
 
 _REMEMBERED_PAIRS = 2**19
-_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-# The bytes with which a white-space character can start in UTF-8.
-_MAY_START_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 
 
 class ByteBpe:
@@ -84,26 +80,14 @@ class PrefixCoder:
         self._bytes_of = {rank: token for token, rank in ranks.items()}
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        data, text_bounds = _flattened(texts)
-        is_bound = _word_bounds(data)
-        # The space that ends a text does not stand in front of the next text's first word.
-        is_bound[text_bounds - 1] = False
-        is_bound[text_bounds] = True
-        bounds = np.flatnonzero(is_bound).astype(np.int32)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers).dictionary_encode()
-
-        order = pc.sort_indices(words.dictionary)
-        sorted_ids = pa.array(self._word_ids(words.dictionary.take(order).to_pylist()), pa.binary())
-        ids = sorted_ids.take(pc.sort_indices(order)).take(words.indices)
-        return _joined(ids, bounds.searchsorted(text_bounds))
+        return encode_by_word(texts, self._encode_words)[0]
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        data, bounds = _flattened(ids)
+        data, bounds = flattened(ids)
         tokens = self._tokens.take(np.frombuffer(data, ID_TYPE))
         if tokens.null_count:
             raise IndexError("An id is not in the vocabulary.")
-        return _joined(tokens, bounds // ID_BYTES)
+        return joined(tokens, bounds // ID_BYTES)
 
     def round_trip(self, texts: pa.Array) -> pa.Array:
         ids = self.encode(texts)
@@ -119,8 +103,8 @@ class PrefixCoder:
             raise ValueError("The prefix table is not that of the text.")
         same = _common_length(old, new)
         ending = new[len(new) - _common_length(old[same:][::-1], new[same:][::-1]) :]
-        start = np.flatnonzero(_word_bounds(new[:same])).max(initial=0)
-        tail = len(ending) - np.flatnonzero(_word_bounds(ending)).min(initial=len(ending))
+        start = np.flatnonzero(word_bounds(new[:same])).max(initial=0)
+        tail = len(ending) - np.flatnonzero(word_bounds(ending)).min(initial=len(ending))
 
         # A piece that starts where one did before keeps its entries, short of the edit and its end.
         old_ends = {at: at + len(piece) for at, piece in _pieces(old, start, len(old) - tail)}
@@ -129,7 +113,7 @@ class PrefixCoder:
             reach = min(same, old_ends.get(at, at), at + len(piece)) - 1
             entries += self.extend(known[at : max(at, reach)].tolist(), piece)
             entries[-1] = self._ranks.get(piece, entries[-1])
-        return known[:start].tobytes() + _packed(entries) + known[len(old) - tail :].tobytes()
+        return known[:start].tobytes() + packed_ids(entries) + known[len(old) - tail :].tobytes()
 
     def extend(self, table: list[int], piece: bytes) -> list[int]:
         """Complete the table of a piece, given the entries for its first bytes."""
@@ -143,6 +127,11 @@ class PrefixCoder:
             table.append(token)
         return table
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        order = pc.sort_indices(words)
+        sorted_ids = pa.array(self._word_ids(words.take(order).to_pylist()), pa.binary())
+        return sorted_ids.take(pc.sort_indices(order))
+
     def _word_ids(self, words: Iterable[bytes]) -> Iterator[bytes]:
         previous, table = b"", []
         for word in words:
@@ -150,7 +139,7 @@ class PrefixCoder:
             for piece in map(str.encode, split_pieces(as_text(word))):
                 # A piece that is a token stays whole, even if no merges lead to that token.
                 if piece in self._ranks:
-                    ids.append(_packed([self._ranks[piece]]))
+                    ids.append(packed_ids([self._ranks[piece]]))
                 else:
                     del table[_common_length(previous, piece) :]
                     ids.append(self._read_back(self.extend(table, piece)))
@@ -162,7 +151,7 @@ class PrefixCoder:
         while end:
             ids.append(table[end - 1])
             end -= len(self._bytes_of[ids[-1]])
-        return _packed(ids[::-1])
+        return packed_ids(ids[::-1])
 
     def _is_valid_pair(self, first: int | None, second: int) -> bool:
         """Whether merging the bytes of two tokens, lowest rank first, gives just those tokens."""
@@ -186,18 +175,6 @@ class PrefixCoder:
         return pa.array(map(self._bytes_of.get, range(max(self._bytes_of) + 1)), pa.binary())
 
 
-def _word_bounds(data: bytes) -> np.ndarray:
-    """For each place up to the end, whether a text splits there whatever else it holds.
-
-    That is so before the last space in front of a word, and where a run of letters ends in ASCII.
-    """
-    codes = np.frombuffer(data, np.uint8)
-    is_letter, is_bound = _IS_LETTER[codes], np.zeros(len(codes) + 1, bool)
-    is_bound[1:-1] = is_letter[:-1] & ~is_letter[1:] & (codes[1:] < 128)
-    is_bound[:-2] |= (codes[:-1] == ord(" ")) & ~_MAY_START_SPACE[codes[1:]]
-    return is_bound
-
-
 def _pieces(data: bytes, start: int, end: int) -> Iterator[tuple[int, bytes]]:
     """The pieces between two word bounds, each with its own place."""
     for piece in map(str.encode, split_pieces(data[start:end].decode())):
@@ -211,19 +188,5 @@ def _common_length(a: bytes, b: bytes) -> int:
     return size - (differing.bit_length() + 7) // 8
 
 
-def _flattened(values: pa.Array) -> tuple[bytes, np.ndarray]:
-    """Binary values end to end, and the places where they start and end."""
-    bounds = np.cumulative_sum(pc.binary_length(values), dtype=np.int32, include_initial=True)
-    return b"".join(values.to_pylist()), bounds
-
-
-def _joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
-    return pc.binary_join(pa.ListArray.from_arrays(bounds, parts), b"")
-
-
-def _packed(ids: Sequence[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
-
-
 def _or_no_bytes(data: Column | str) -> Column:
     return F.coalesce(data, F.lit(b""))

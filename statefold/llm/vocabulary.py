@@ -7,17 +7,22 @@ That is what training code maps into memory, and Spark cuts, joins and hashes it
 import base64
 import json
 import os
+from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
+from struct import pack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
 from statefold.llm.columns import utf8
-from statefold.llm.workers import as_text, batched_udf
+from statefold.llm.words import encode_by_word
+from statefold.llm.workers import as_text, binary_array_udf
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
@@ -26,6 +31,8 @@ ID_BYTES = ID_TYPE.itemsize
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Python's own engines follow other versions of Unicode than the tokenizer libraries do.
 _SPLITTER = Split(Regex(SPLIT_PATTERN), "isolated")
+# The pattern engine of tiktoken gives up on about a million spaces in a row.
+_LONG_WORD_BYTES = 100_000
 
 type Ranks = dict[bytes, int]
 
@@ -49,20 +56,30 @@ def split_pieces(text: str) -> list[str]:
     return [piece for piece, _ in _SPLITTER.pre_tokenize_str(text)]
 
 
+def packed_ids(ids: Sequence[int]) -> bytes:
+    """A list of ids in binary."""
+    return pack(f"<{len(ids)}I", *ids)
+
+
 def token_ids(text: Column | str, ranks: Ranks) -> Column:
     """The ids of a whole text. Null is empty, and the names of special tokens are plain text."""
     encoder = SparkSession.active().sparkContext.broadcast(_Encoder(ranks))
-    return batched_udf(lambda data: encoder.value.encode(data), "binary")(utf8(text))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        return encode_by_word(texts, encoder.value)[0]
+
+    return binary_array_udf(encode, "binary")(utf8(text))
 
 
 def token_counts(text: Column | str, vocabularies: list[Ranks]) -> Column:
     """An array of how many ids :func:`token_ids` gives with each vocabulary."""
     encoders = SparkSession.active().sparkContext.broadcast(list(map(_Encoder, vocabularies)))
 
-    def count(data: bytes) -> list[int]:
-        return [len(encoder.encode(data)) // ID_BYTES for encoder in encoders.value]
+    def count(texts: pa.Array) -> pa.Array:
+        sizes = [pc.binary_length(ids) for ids in encode_by_word(texts, *encoders.value)]
+        return pa.array((np.column_stack(sizes) // ID_BYTES).tolist(), pa.list_(pa.int64()))
 
-    return batched_udf(count, "array<long>")(utf8(text))
+    return binary_array_udf(count, "array<long>")(utf8(text))
 
 
 class _Encoder:
@@ -71,20 +88,17 @@ class _Encoder:
     def __init__(self, ranks: Ranks) -> None:
         self._ranks = ranks
 
-    def encode(self, data: bytes) -> bytes:
-        text = as_text(data)
-        try:
-            return self._ids(self._of_texts, text)
-        except ValueError:
-            # The pattern engine of tiktoken gives up on about a million spaces in a row.
-            return b"".join(self._ids(self._of_pieces, piece) for piece in split_pieces(text))
+    def __call__(self, words: pa.Array) -> pa.Array:
+        return pa.array([packed_ids(self._ids(word)) for word in words.to_pylist()], pa.binary())
 
-    @staticmethod
-    def _ids(encoding: tiktoken.Encoding, text: str) -> bytes:
-        return encoding.encode_to_numpy(text, disallowed_special=()).astype(ID_TYPE).tobytes()
+    def _ids(self, word: bytes) -> list[int]:
+        if len(word) < _LONG_WORD_BYTES:
+            return self._of_words.encode_ordinary(as_text(word))
+        by_piece = map(self._of_pieces.encode_ordinary, split_pieces(as_text(word)))
+        return [token for ids in by_piece for token in ids]
 
     @cached_property
-    def _of_texts(self) -> tiktoken.Encoding:
+    def _of_words(self) -> tiktoken.Encoding:
         return self._compile(SPLIT_PATTERN)
 
     @cached_property

@@ -46,19 +46,25 @@ def batched_udf(function: Callable, result_type: DataType | str) -> Callable[...
 def binary_array_udf(
     function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column], Column]:
-    """A column function that gives ``function`` binary values, none null, about 16 MB at a time."""
+    """A column function that gives ``function`` the :func:`byte_slices` of binary values."""
     ship_library()
 
     @F.arrow_udf(result_type)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = np.cumsum(pc.binary_length(batch)) // _SLICE_BYTES
-            _, starts, sizes = np.unique(parts, return_index=True, return_counts=True)
-            yield from map(function, map(batch.slice, starts, sizes))
+            yield from map(function, byte_slices(batch))
 
     return apply
 
 
+def byte_slices(values: pa.Array) -> Iterator[pa.Array]:
+    """Binary values, none null, about ``_SLICE_BYTES`` at a time."""
+    lengths = pc.binary_length(values).to_numpy()
+    parts = (np.cumsum(lengths) - lengths[:1]) // _SLICE_BYTES
+    _, starts, sizes = np.unique(parts, return_index=True, return_counts=True)
+    return map(values.slice, starts, sizes)
+
+
 def slices[Batch: (pa.Array, pa.RecordBatch)](batches: Iterator[Batch]) -> Iterator[Batch]:
     """Arrow batches cut to ``SLICE_ROWS`` rows."""
     for batch in batches:
