@@ -1,16 +1,16 @@
 """Passing arriving events on: as change rows, without copies, or into the consumer table."""
 
-from collections.abc import Iterator
 from dataclasses import replace
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from statefold.functions.status import PRECEDENCE, status_rank
 from statefold.functions.values import digest
+from statefold.operators.columns import with_columns_once
 from statefold.operators.latest import latest_per_key
 from statefold.plans.events import (
     PAYLOAD_FIELDS,
@@ -121,8 +121,8 @@ class EventDeduplication(StreamJob):
         events = attributed_events(stream).select(_UNIQUE_EVENT.names)
         identity = digest("id", "reason", F.unix_micros("event_time").alias("micros"), "event")
         return (
-            _distinct_within_tasks(events)
-            .withColumn("digest", identity)
+            with_columns_once(events, digest=identity)
+            .where(~_repeats_a_neighbour("digest"))
             .dropDuplicates(["digest"])
             .drop("digest")
             .writeStream.format("parquet")
@@ -133,16 +133,15 @@ class EventDeduplication(StreamJob):
         return read_folder(self.spark, f"{self.location}/events", _UNIQUE_EVENT)
 
 
-def _distinct_within_tasks(rows: DataFrame) -> DataFrame:
-    """Drop the copies that lie close together, so that a flood of one row is never shuffled.
+def _repeats_a_neighbour(column: str) -> Column:
+    """Whether one of the rows just before has the same value. Only that column leaves the JVM.
 
-    A streaming ``dropDuplicates`` has no such step of its own.
+    Dropping these keeps a flood of one row out of the shuffle. A streaming ``dropDuplicates`` has
+    no such step of its own, and a streaming aggregate would hold every payload in its state.
     """
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            groups = table.group_by(table.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+    @F.pandas_udf("boolean")
+    def is_repeated(values: pd.Series) -> pd.Series:
+        return values.duplicated()
 
-    return rows.mapInArrow(distinct, rows.schema)
+    return is_repeated.asNondeterministic()(column)

@@ -140,6 +140,19 @@ def test_copies_are_held_back_after_a_restart(spark, location, deliver):
     ]
 
 
+def test_flood_of_one_event_is_thinned_out_without_sending_payloads_to_python(spark, tmp_path):
+    flood = [event("c1", "Enabled")] * 5000 + [event("c2", "Enabled")]
+    (tmp_path / "flood").mkdir()
+    pq.write_table(arrow_table(flood, EVENT_LOG), tmp_path / "flood" / "events.parquet")
+    job = EventDeduplication(spark, str(tmp_path / "job"))
+    query = job.start(stream_event_log(spark, str(tmp_path / "flood")), availableNow=True)
+    query.awaitTermination()
+
+    assert tuples(job.result().select("id")) == [("c1",), ("c2",)]
+    _, before_shuffle = query._jsq.explainInternal(False).split("Exchange")
+    assert "ArrowEvalPython [is_repeated(digest#" in before_shuffle
+
+
 def test_totals_survive_condensing_and_replay(spark, location, deliver):
     job = HourlyStatusCounts(spark, location)
     job.condense_every = 2
