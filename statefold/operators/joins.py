@@ -13,6 +13,7 @@ from statefold.staging import Staged, stage
 
 # Bins run from 1970 for this long. Earlier and later times share the first and the last bin.
 _BINNED_SPAN = timedelta(days=100 * 365)
+_BIN_WIDTH = timedelta(days=16)
 
 
 def lookup_join(
@@ -61,25 +62,49 @@ def interval_join(
     start: str,
     end: str,
     how: str = "inner",
-    bin_width: timedelta = timedelta(days=16),
+    bin_width: timedelta = _BIN_WIDTH,
 ) -> DataFrame:
     """Join each point to the closed intervals that hold its ``time``.
 
     Intervals are listed under each bin of time that they touch, which turns the range condition
     into an equi-join: a point is compared only with the intervals near it.
     """
-
-    def bin_of(column: str) -> Column:
-        return F.least(F.greatest(slot_of(column, bin_width), F.lit(0)), last_bin)
-
-    last_bin = F.lit(_BINNED_SPAN // bin_width)
-    bins = F.sequence(bin_of(start), bin_of(end))
-    binned = stage(intervals.where(F.col(start) <= F.col(end)).withColumn("_bin", F.explode(bins)))
-    located = points.withColumn("_bin", bin_of(time))
+    binned = stage(_binned(intervals, start, end, bin_width))
+    located = points.withColumn("_bin", _bin_of(time, bin_width))
     holds = F.col(time).between(F.col(start), F.col(end))
     return lookup_join(located, binned, ["_bin"], how, holds).drop("_bin")
 
 
+def with_intervals(
+    points: DataFrame,
+    time: str,
+    intervals: DataFrame,
+    start: str,
+    end: str,
+    bin_width: timedelta = _BIN_WIDTH,
+) -> DataFrame:
+    """Each point once, with the sorted array of the ``intervals`` that hold its ``time``.
+
+    Unlike :func:`interval_join`, this does not copy a point for each interval. It suits wide
+    points, and intervals that do not multiply with the data, such as those of a schedule.
+    """
+    listed = F.sort_array(F.collect_list(F.struct(*intervals.columns))).alias("intervals")
+    binned = stage(_binned(intervals, start, end, bin_width).groupBy("_bin").agg(listed))
+    near = lookup_join(points.withColumn("_bin", _bin_of(time, bin_width)), binned, ["_bin"])
+    holding = F.filter("intervals", lambda span: F.col(time).between(span[start], span[end]))
+    return near.withColumn("intervals", F.coalesce(holding, F.array())).drop("_bin")
+
+
+def _binned(intervals: DataFrame, start: str, end: str, width: timedelta) -> DataFrame:
+    """Each interval under every ``_bin`` of time that it touches."""
+    bins = F.sequence(_bin_of(start, width), _bin_of(end, width))
+    return intervals.where(F.col(start) <= F.col(end)).withColumn("_bin", F.explode(bins))
+
+
+def _bin_of(time: str, width: timedelta) -> Column:
+    return F.least(F.greatest(slot_of(time, width), F.lit(0)), F.lit(_BINNED_SPAN // width))
+
+
 def _equi_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from statefold.functions.times import from_micros, instant, parse_instant
 from statefold.interval import ARGUMENT_PATTERN, DEFAULT_START, MAX_ARGUMENTS, Interval
-from statefold.operators.joins import interval_join, lookup_join
+from statefold.operators.columns import with_columns_once
+from statefold.operators.joins import lookup_join, with_intervals
+from statefold.operators.latest import latest_per_key
 from statefold.operators.merge import net_changes, route
-from statefold.plans.events import in_interval
-from statefold.plans.gate import gate, tallied_changes
+from statefold.plans.events import EVENT_ORDER, change_rows, in_interval
+from statefold.plans.gate import event_tallies, gate
 from statefold.plans.state import LAST_LOAD_WINS
 from statefold.schema import CONSUMER
 from statefold.sources.table import MergeTarget
@@ -40,6 +42,24 @@ def run_intervals(runs: DataFrame) -> DataFrame:
     )
 
 
+def changes_by_run(events: DataFrame, intervals: DataFrame) -> DataFrame:
+    """For each of the :func:`run_intervals`, the tallied changes of its batch, with ``run_id``.
+
+    Of an id's events that the same runs see, only the latest is copied to each of those runs, and
+    only after the last shuffle. So the shuffles do not grow with the number of overlapping runs.
+    """
+    asked_for, tallies = _within_reach(events, intervals), event_tallies()
+    covered = with_intervals(asked_for, "event_time", intervals, "start_at", "end_at")
+    seen_by = F.filter("intervals", lambda run: F.col("received_at") <= run["started_at"])
+    batched = with_columns_once(covered, run_ids=seen_by["run_id"]).where("size(run_ids) > 0")
+    shared = latest_per_key(batched, ["id", "run_ids"], EVENT_ORDER, carry=(), **tallies)
+
+    by_run = shared.repartition("id").withColumn("run_id", F.explode_outer("run_ids"))
+    totals = {name: F.sum(name) for name in tallies}
+    winners = latest_per_key(by_run, ["id", "run_id"], EVENT_ORDER, carry=(), **totals)
+    return change_rows(winners, keep=["run_id", *tallies])
+
+
 @dataclass(frozen=True)
 class Backlog:
     """Checked load requests: each run's outcome, and each consumer's latest change in each run."""
@@ -51,10 +71,7 @@ class Backlog:
     def check(cls, events: DataFrame, runs: DataFrame) -> Self:
         """Build and check every run's batch: its interval's events, delivered before it started."""
         intervals = run_intervals(runs)
-        asked_for = _within_reach(events, intervals)
-        covered = interval_join(asked_for, "event_time", intervals, "start_at", "end_at")
-        batches = covered.where("received_at <= started_at")
-        changes = stage(tallied_changes(batches, by=["run_id"])).frame
+        changes = stage(changes_by_run(events, intervals)).frame
 
         is_valid = F.col("start_at").isNotNull()
         outcome = (

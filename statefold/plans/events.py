@@ -112,15 +112,15 @@ def change_rows(
     return flat.withColumns(derived).select(*CONSUMER.names, *keep)
 
 
-def latest_changes(events: DataFrame, by: Sequence[str] = (), **tallies: Column) -> DataFrame:
-    """The change row of each id's latest event, within each group ``by``; null ids are one id.
+def latest_changes(events: DataFrame, **tallies: Column) -> DataFrame:
+    """The change row of each id's latest event; null ids are one id.
 
     The winner is chosen on the envelope, so one payload is parsed for each consumer rather than
     for each event. ``tallies`` are aggregates over the id's events, taken in the same pass.
     """
     carry = parsed_attributes(events)
-    winners = latest_per_key(timed_events(events), [*by, "id"], EVENT_ORDER, carry, **tallies)
-    return change_rows(winners, keep=[*by, *tallies])
+    winners = latest_per_key(timed_events(events), ["id"], EVENT_ORDER, carry, **tallies)
+    return change_rows(winners, keep=[*tallies])
 
 
 def _day_text(moment: datetime, days_later: int) -> str:

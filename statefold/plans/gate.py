@@ -28,13 +28,18 @@ def is_verified() -> Column:
     return F.col("email_verification_status") == VERIFIED
 
 
-def tallied_changes(batch: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each id's latest change, with the tallies of its events that :func:`gate` needs.
+def event_tallies() -> dict[str, Column]:
+    """The counts over an id's events that :func:`gate` needs. Those of parts of them add up."""
+    nulls = {f"null_{name}": completeness(name).violations for name in REQUIRED_FIELDS}
+    return {"event_count": F.count("*"), **nulls}
+
+
+def tallied_changes(batch: DataFrame) -> DataFrame:
+    """Each id's latest change, with its :func:`event_tallies`.
 
     Carrying the tallies along lets one scan of the events serve the checks and the merge.
     """
-    nulls = {f"null_{name}": completeness(name).violations for name in REQUIRED_FIELDS}
-    return latest_changes(batch, by, event_count=F.count("*"), **nulls)
+    return latest_changes(batch, **event_tallies())
 
 
 def gate(changes: DataFrame, by: Sequence[str] = (), **counts: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from statefold.operators.components import with_component
-from statefold.operators.joins import interval_join, lookup_join
+from statefold.operators.joins import interval_join, lookup_join, with_intervals
 from statefold.operators.ordered import as_of_join, exact_median, trailing_count
 from statefold.operators.pairs import member_pairs, one_edit_apart
 from statefold.operators.timeline import (
@@ -125,6 +125,10 @@ def test_interval_join_finds_every_interval_that_holds_a_point(any_spark):
     assert sorted(tuples(joined.select("turn", "n"))) == sorted(
         (turn, n) for _, turn, _, time in rows for n, start, end in spans if start <= time <= end
     )
+    listed = with_intervals(frame(any_spark, rows, ROWS), "time", intervals, "start", "end")
+    assert sorted(tuples(listed.select("turn", "intervals.n"))) == sorted(
+        (turn, [n for n, start, end in spans if start <= time <= end]) for _, turn, _, time in rows
+    )
 
 
 def test_as_of_join_takes_the_last_version_at_or_before(any_spark):

@@ -1,6 +1,7 @@
 """The properties of the physical plans that the jobs' cost on large data depends on."""
 
 import re
+from datetime import datetime
 
 import pytest
 
@@ -110,6 +111,13 @@ def test_times_of_a_backlog_reach_the_scan(spark, data_dir, monkeypatch):
     assert "LessThanOrEqual(received_at," in pushed
 
 
+def test_overlapping_runs_do_not_multiply_the_shuffle(spark, test_data):
+    events = read_event_log(spark, str(test_data / "sf0.01"))
+    runs = frame(spark, [(day, datetime(2025, 1, day), []) for day in range(1, 11)], LOAD_RUNS)
+    changes = backlog.changes_by_run(events, backlog.run_intervals(runs))
+    assert 0 < shuffled_bytes(changes) < 1.5 * shuffled_bytes(events.repartition("id"))
+
+
 @pytest.mark.parametrize("job", ["fold_partial_events", "dropped_attribute_audit"])
 def test_payloads_that_settle_ties_do_not_swell_the_shuffle(spark, test_data, tmp_path, job):
     tables = {"consumer_events": read_event_log, "consumers": read_consumers}
