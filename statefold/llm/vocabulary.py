@@ -22,7 +22,7 @@ from tokenizers.pre_tokenizers import Split
 
 from statefold.llm.columns import utf8
 from statefold.llm.words import encode_by_word
-from statefold.llm.workers import as_text, binary_array_udf
+from statefold.llm.workers import as_text, batched_udf, binary_array_udf
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
@@ -31,7 +31,7 @@ ID_BYTES = ID_TYPE.itemsize
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Python's own engines follow other versions of Unicode than the tokenizer libraries do.
 _SPLITTER = Split(Regex(SPLIT_PATTERN), "isolated")
-# The pattern engine of tiktoken gives up on about a million spaces in a row.
+# From this size on, a word is encoded like a whole text.
 _LONG_WORD_BYTES = 100_000
 
 type Ranks = dict[bytes, int]
@@ -64,20 +64,20 @@ def packed_ids(ids: Sequence[int]) -> bytes:
 def token_ids(text: Column | str, ranks: Ranks) -> Column:
     """The ids of a whole text. Null is empty, and the names of special tokens are plain text."""
     encoder = SparkSession.active().sparkContext.broadcast(_Encoder(ranks))
-
-    def encode(texts: pa.Array) -> pa.Array:
-        return encode_by_word(texts, encoder.value)[0]
-
-    return binary_array_udf(encode, "binary")(utf8(text))
+    return batched_udf(lambda data: encoder.value.encode(data), "binary")(utf8(text))
 
 
 def token_counts(text: Column | str, vocabularies: list[Ranks]) -> Column:
-    """An array of how many ids :func:`token_ids` gives with each vocabulary."""
+    """An array of how many ids :func:`token_ids` gives with each vocabulary.
+
+    A batch is cut into words once for all vocabularies, which takes less time but more memory.
+    """
     encoders = SparkSession.active().sparkContext.broadcast(list(map(_Encoder, vocabularies)))
 
     def count(texts: pa.Array) -> pa.Array:
-        sizes = [pc.binary_length(ids) for ids in encode_by_word(texts, *encoders.value)]
-        return pa.array((np.column_stack(sizes) // ID_BYTES).tolist(), pa.list_(pa.int64()))
+        encoded = encode_by_word(texts, *[encoder.encode_words for encoder in encoders.value])
+        sizes = np.column_stack([pc.binary_length(ids) for ids in encoded])
+        return pa.array((sizes // ID_BYTES).tolist(), pa.list_(pa.int64()))
 
     return binary_array_udf(count, "array<long>")(utf8(text))
 
@@ -88,17 +88,29 @@ class _Encoder:
     def __init__(self, ranks: Ranks) -> None:
         self._ranks = ranks
 
-    def __call__(self, words: pa.Array) -> pa.Array:
-        return pa.array([packed_ids(self._ids(word)) for word in words.to_pylist()], pa.binary())
+    def encode(self, data: bytes) -> bytes:
+        text = as_text(data)
+        try:
+            return self._ids(self._of_texts, text)
+        except ValueError:
+            # The pattern engine of tiktoken gives up on about a million spaces in a row.
+            return b"".join(self._ids(self._of_pieces, piece) for piece in split_pieces(text))
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        of_short = self._of_texts.encode_ordinary
+
+        def ids(word: bytes) -> bytes:
+            is_long = len(word) >= _LONG_WORD_BYTES
+            return self.encode(word) if is_long else packed_ids(of_short(as_text(word)))
+
+        return pa.array(map(ids, words.to_pylist()), pa.binary())
 
-    def _ids(self, word: bytes) -> list[int]:
-        if len(word) < _LONG_WORD_BYTES:
-            return self._of_words.encode_ordinary(as_text(word))
-        by_piece = map(self._of_pieces.encode_ordinary, split_pieces(as_text(word)))
-        return [token for ids in by_piece for token in ids]
+    @staticmethod
+    def _ids(encoding: tiktoken.Encoding, text: str) -> bytes:
+        return encoding.encode_to_numpy(text, disallowed_special=()).astype(ID_TYPE).tobytes()
 
     @cached_property
-    def _of_words(self) -> tiktoken.Encoding:
+    def _of_texts(self) -> tiktoken.Encoding:
         return self._compile(SPLIT_PATTERN)
 
     @cached_property
