@@ -117,7 +117,8 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's secrets by kind, and list their ``spans`` as ``kind:start:end``.
 
-    ``base_sha256`` is the digest of that list without the spans that only entropy found.
+    A pattern's span is its whole match, so that of an assignment starts at the name.
+    ``base_sha256`` is the digest of the list without the spans that only entropy found.
     """
 
     def of_kinds(*kinds: str) -> Column:
@@ -128,7 +129,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spelled, ",")
 
     known = [rule.kind for rule in RULES]
-    return with_secrets(read_table(spark, data_dir, "documents")).select(
+    return with_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in known],
         F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),

@@ -83,16 +83,21 @@ def find_secrets(
     rules: Sequence[Rule] = RULES,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    *,
+    whole_matches: bool = False,
 ) -> Column:
     """The secrets in a whole text, as an array of ``(kind, start, end)``.
 
     Places count code points from 0, and ends are exclusive. Spans are ordered by start, then like
     ``rules``, with the kind ``entropy`` last; those of different kinds may overlap. The allow-list
     suppresses only entropy spans. A null or empty text has no spans.
+
+    A rule's span is its group, the part to redact. With ``whole_matches`` it is all that the
+    pattern matched, such as an assignment from its name on. The same matches are found either way.
     """
 
     def scan(whole: Column) -> Column:
-        found = [_rule_matches(whole, rule) for rule in rules]
+        found = [_rule_matches(whole, rule, whole_matches) for rule in rules]
         found += [_random_runs(whole, characters, allow_list) for characters in classes]
         kinds = [*[rule.kind for rule in rules], *[ENTROPY] * len(classes)]
         spans = [
@@ -200,8 +205,8 @@ def has_random_window(run: Column, characters: CharacterClass) -> Column:
     return let(run.cast("binary"), slide)
 
 
-def _rule_matches(text: Column, rule: Rule) -> Column:
-    matches = _matches(text, rule.pattern, rule.group)
+def _rule_matches(text: Column, rule: Rule, whole: bool) -> Column:
+    matches = _matches(text, rule.pattern, rule.group, whole)
     return F.filter(matches, lambda match: F.length(match["value"]) >= rule.min_length)
 
 
@@ -215,18 +220,24 @@ def _random_runs(text: Column, characters: CharacterClass, allow_list: Sequence[
     return F.filter(_matches(text, f"(?<!{member}){member}{{{characters.window},}}"), is_secret)
 
 
-def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """The ``value`` of ``group`` and the ``end`` of each leftmost, non-overlapping match.
+def _matches(text: Column, pattern: str, group: int = 0, whole: bool = False) -> Column:
+    """The ``value`` of ``group``, ``start`` and ``end`` of each leftmost, non-overlapping match.
 
-    Spark does not say where all matches lie, so their lengths are added to those of the gaps.
+    The start is that of the group, or else of the ``whole`` match. Spark does not say where all
+    matches lie, so their lengths are added to those of the gaps.
     """
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        located = F.zip_with(
-            values, running(strides, operator.add), lambda value, end: record(value=value, end=end)
+
+        def place(value: Column, match: Column, end: Column) -> Column:
+            return record(value=value, start=end - F.length(match if whole else value), end=end)
+
+        located = let(
+            running(strides, operator.add),
+            lambda ends: F.transform(values, lambda value, at: place(value, matches[at], ends[at])),
         )
         return F.when(F.size(matches) > 0, located).otherwise(F.array())
 
@@ -237,8 +248,7 @@ def _as_spans(matches: Column, kind: str, precedence: int) -> Column:
     """Matches as spans whose fields are in the order to sort by."""
 
     def span(match: Column) -> Column:
-        start = match["end"] - F.length(match["value"])
-        return record(start=start, precedence=precedence, end=match["end"], kind=kind)
+        return record(start=match["start"], precedence=precedence, end=match["end"], kind=kind)
 
     return F.transform(matches, span)
 
