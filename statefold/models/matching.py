@@ -44,12 +44,17 @@ _MAX_ITERATIONS = 500
 _SETTLED_WITHIN = 1e-9
 
 
-def match_probabilities(consumers: DataFrame) -> DataFrame:
+def match_probabilities(consumers: DataFrame, *, expand_copies: bool = True) -> DataFrame:
     """Pairs of accounts, how they compare in each field, and their ``match_probability``.
 
     Accounts that agree in every field are one profile, and are compared once. Every two profiles of
     a block are scored, and so are those whose names are one edit apart and that share any other
     field. Ids play no part in which pairs are found or how they score.
+
+    The pairs of a profile's accounts grow with the square of their number. Without
+    ``expand_copies``, the least id stands for its profile in pairs with other profiles, and each
+    further account is listed once, as ``id_b`` beside that id in a row marked ``is_copy``. Such a
+    row holds for any two accounts of the profile, so every pair's score can still be looked up.
     """
     accounts = stage(_comparable(consumers).withColumn("group", digest(*FIELDS))).frame
     profiles = stage(_profiles(accounts))
@@ -68,14 +73,18 @@ def match_probabilities(consumers: DataFrame) -> DataFrame:
         likelihoods.append(likelihood)
     scored = compared.withColumn("match_probability", likelihoods[0] / sum(likelihoods))
 
-    members = lookup_join(
-        accounts.select("id", "group"), profiles.renamed("group", "size"), ["group"], salt_by=["id"]
-    )
-    return member_pairs(scored, members, "id").select(
+    members = accounts.select("id", "group")
+    if expand_copies:
+        sized = lookup_join(members, profiles.renamed("group", "size"), ["group"], salt_by=["id"])
+        pairs, marks = member_pairs(scored, sized, "id"), []
+    else:
+        pairs, marks = _links_and_copies(scored, members, profiles), ["is_copy"]
+    return pairs.select(
         F.least("id_a", "id_b").alias("id_a"),
         F.greatest("id_a", "id_b").alias("id_b"),
         *agreements,
         "match_probability",
+        *marks,
     )
 
 
@@ -123,9 +132,13 @@ def _fingerprint(*fields: str) -> Column:
 
 
 def _profiles(accounts: DataFrame) -> DataFrame:
-    """Each ``group`` of equal accounts, its ``size``, its fields, and which are stand-ins."""
-    profiles = accounts.groupBy("group", *FIELDS).agg(F.count("*").alias("size"))
-    profiles, stand_ins = profiles.select("group", "size", *FIELDS), stage(_stand_ins(accounts))
+    """Each ``group`` of equal accounts, its ``size``, ``least_id``, fields and stand-ins."""
+    profiles = (
+        accounts.groupBy("group", *FIELDS)
+        .agg(F.count("*").alias("size"), F.min("id").alias("least_id"))
+        .select("group", "size", "least_id", *FIELDS)
+    )
+    stand_ins = stage(_stand_ins(accounts))
     for field in FIELDS:
         valued = profiles.withColumn("value", _fingerprint(field))
         found = lookup_join(valued, stand_ins, ["value"], salt_by=["group"], counts=stand_ins.frame)
@@ -187,7 +200,7 @@ def _misspellings(profiles: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, profiles: Staged) -> DataFrame:
-    """Each pair of profiles with their sizes, and their level of agreement in each field."""
+    """Each pair of profiles with their sizes and least ids, and how they agree in each field."""
     for side, other in ("ab", "ba"):
         described = profiles.narrowed(with_suffix(profiles.frame, side))
         pairs = lookup_join(pairs, described, [f"group_{side}"], salt_by=[f"group_{other}"])
@@ -201,4 +214,20 @@ def _compare(pairs: DataFrame, profiles: Staged) -> DataFrame:
         return level.otherwise("different")
 
     levels = {f"{field}_agreement": agreement(field) for field in FIELDS}
-    return pairs.select(*_LINK, *named(levels))
+    return pairs.select(*_LINK, "least_id_a", "least_id_b", *named(levels))
+
+
+def _links_and_copies(scored: DataFrame, members: DataFrame, profiles: Staged) -> DataFrame:
+    """The pairs of different profiles by their least ids, and each copy beside its profile's."""
+    pairs = scored.withColumnsRenamed({"least_id_a": "id_a", "least_id_b": "id_b"})
+    pairs = pairs.withColumn("is_copy", F.col("group_a") == F.col("group_b"))
+    copies = lookup_join(
+        members.withColumnsRenamed({"id": "id_b", "group": "group_b"}),
+        stage(pairs.where("is_copy").drop("id_b")),
+        ["group_b"],
+        "inner",
+        F.col("id_a") < F.col("id_b"),
+        salt_by=["id_b"],
+        counts=profiles.renamed("group_b", "count").frame,
+    )
+    return pairs.where("NOT is_copy").unionByName(copies)

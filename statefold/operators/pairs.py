@@ -79,10 +79,17 @@ def member_pairs(links: DataFrame, members: DataFrame, label: str) -> DataFrame:
         .drop("size_a", "size_b")
     )
     blocked = members.withColumn("block", F.pmod(F.xxhash64(label), blocks("size"))).drop("size")
-    pairs = tiles
-    for side in ("a", "b"):
-        side_members = with_suffix(blocked, side).hint("merge")
-        pairs = pairs.join(side_members, [f"group_{side}", f"block_{side}"])
+    # Spark merges tasks by the bytes they read, unaware that the last join multiplies its rows.
+    # Its key is one text: a constant group would drop out of two keys and undo the partitioning.
+    target = F.concat(F.col("block_b").cast("string"), F.lit(":"), F.col("group_b").cast("string"))
+    partners = with_suffix(blocked, "b").withColumn("_target", target)
+    pairs = (
+        tiles.join(with_suffix(blocked, "a").hint("merge"), ["group_a", "block_a"])
+        .withColumn("_target", target)
+        .drop("group_b", "block_b")
+        .repartition(task_count(links.sparkSession), "_target")
+        .join(partners.hint("merge"), "_target")
+    )
     same_block = inside & (F.col("block_a") == F.col("block_b"))
     once = ~same_block | (F.col(f"{label}_a") < F.col(f"{label}_b"))
-    return pairs.where(once).drop("block_a", "block_b")
+    return pairs.where(once).drop("_target", "block_a", "block_b")

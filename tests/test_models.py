@@ -1,6 +1,7 @@
 """The learned models, judged on outcomes that they have not seen. All people are made up."""
 
 from datetime import date, timedelta
+from itertools import combinations, product
 from random import Random
 from string import ascii_lowercase
 
@@ -16,10 +17,18 @@ from statefold.plans.audience import with_holdout
 from statefold.plans.events import timed_events
 from statefold.plans.identity import near_duplicates
 from statefold.queries.dates import NOW
-from statefold.queries.insights import LAST_QUARTER_START, churn_risk_scores
+from statefold.queries.insights import LAST_QUARTER_START, churn_risk_scores, duplicate_match_model
 from statefold.sources.dataset import read_consumers, read_event_log
 from tests.compare import keyed, tuples
-from tests.samples import FEBRUARY, consumer, consumer_frame, event, event_frame, frame
+from tests.samples import (
+    FEBRUARY,
+    consumer,
+    consumer_frame,
+    event,
+    event_frame,
+    frame,
+    write_dataset,
+)
 
 DAY = timedelta(days=1)
 
@@ -120,6 +129,27 @@ def test_match_model_scores_a_whole_household_whatever_its_ids(spark):
     assert len(found) < 400
 
 
+def test_match_job_lists_each_copy_once_and_loses_no_pair(spark, large_scale_spark, tmp_path):
+    blank = dict.fromkeys(["name1", "date_of_birth", "address_line1", "email", "phone"])
+    accounts = [consumer(f"blank{number}", **blank) for number in range(100)]
+    accounts += [consumer(id) for id in "ace"] + [consumer(id, name1="Test Ona") for id in "bd"]
+    accounts.append(consumer("relative", name1="Other Name", date_of_birth=None))
+    folder = write_dataset(tmp_path, consumers=accounts)
+    rows = tuples(duplicate_match_model(large_scale_spark, folder))
+    assert len(rows) == 99 + 2 + 1 + 3
+
+    members, spelled_out = {}, set()
+    for a, b, *_, is_copy in rows:
+        if is_copy:
+            members.setdefault(a, [a]).append(b)
+    for a, b, *score, is_copy in rows:
+        ends = members.get(a, [a]), members.get(b, [b])
+        pairs = combinations(members[a], 2) if is_copy else product(*ends)
+        spelled_out |= {(*sorted(pair), *score) for pair in pairs}
+    assert members.keys() == {"a", "b", "blank0"}
+    assert spelled_out == set(tuples(match_probabilities(read_consumers(spark, folder))))
+
+
 def test_match_model_scores_every_near_duplicate(spark, test_data):
     consumers = read_consumers(spark, str(test_data / "sf0.1"))
     near, scored = (

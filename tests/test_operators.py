@@ -201,3 +201,13 @@ def test_member_pairs_lists_each_pair_once(spark):
     expected = [*combinations(labels["large"], 2), *product(labels["small"], labels["large"])]
     found = tuples(pairs.select("label_a", "label_b"))
     assert sorted(map(sorted, found)) == sorted(map(sorted, expected))
+
+
+def test_pairs_of_a_large_group_are_written_by_many_tasks(spark):
+    size = 2000
+    links = frame(spark, [(0, size) * 2], "group_a int, size_a int, group_b int, size_b int")
+    members = spark.range(size).withColumns({"group": F.lit(0), "size": F.lit(size)})
+    by_task = member_pairs(links, members, "id").groupBy(F.spark_partition_id()).count()
+    counts = [row["count"] for row in by_task.collect()]
+    assert sum(counts) == size * (size - 1) // 2
+    assert max(counts) < sum(counts) / 2
