@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from statefold.functions.times import slot_of
 from statefold.functions.values import any_of
-from statefold.operators.skew import heavy_keys
+from statefold.operators.skew import IS_HEAVY, heavy_keys
 from statefold.staging import Staged, stage
 
 # Bins run from 1970 for this long. Earlier and later times share the first and the last bin.
@@ -25,13 +25,19 @@ def lookup_join(
     *,
     salt_by: Sequence[str] = (),
     counts: DataFrame | None = None,
+    heavy: DataFrame | None = None,
+    keep_shares: bool = False,
 ) -> DataFrame:
     """An inner or left equi-join to a side that has few rows for each key.
 
     ``lookup`` is broadcast if its measured size allows it. Otherwise the facts of each heavy key
     are dealt into shares by the columns ``salt_by``, such as their id, and only that key's lookup
     rows are copied to each share. Facts that no column tells apart are numbered and staged first.
-    ``counts`` has the keys and the ``count`` of their facts; without it the facts are read twice.
+    ``counts`` has the keys and the ``count`` of their facts, and ``heavy`` is what ``heavy_keys``
+    makes of that; without either the facts are read twice.
+
+    Where facts are dealt, ``keep_shares`` adds ``_is_heavy`` and ``_salt``. An aggregate whose
+    keys include ``on`` and ``_salt`` then needs no shuffle of its own.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup join is inner or left, not {how!r}.")
@@ -41,18 +47,21 @@ def lookup_join(
     if not salt_by:
         # Numbers are stored before they are used, so a retried task salts its rows the same way.
         facts = stage(facts.withColumn("_salt", F.monotonically_increasing_id())).frame
-    heavy = F.broadcast(heavy_keys(facts.groupBy(*on).count() if counts is None else counts, on))
+    if heavy is None:
+        heavy = heavy_keys(facts.groupBy(*on).count() if counts is None else counts, on)
     shares, draw = F.coalesce("_shares", F.lit(1)), F.xxhash64(*(salt_by or ["_salt"]))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(heavy, F.struct(*on) == F.col("_heavy_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_heavy_key", "_shares")
+        marked = side.join(F.broadcast(heavy), F.struct(*on) == F.col("_heavy_key"), "left")
+        share = {IS_HEAVY: F.col("_shares").isNotNull(), "_salt": salt}
+        return marked.withColumns(share).drop("_heavy_key", "_shares")
 
     # A null key matches nothing, so its facts can go to any task.
     is_null = any_of(F.col(key).isNull() for key in on)
     spread = salted(facts, F.when(is_null, draw).otherwise(F.pmod(draw, shares)))
-    copied = salted(lookup.frame, F.explode(F.sequence(F.lit(0), shares - 1)))
-    return _equi_join(spread, copied.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
+    copied = salted(lookup.frame, F.explode(F.sequence(F.lit(0), shares - 1))).drop(IS_HEAVY)
+    joined = _equi_join(spread, copied.hint("merge"), [*on, "_salt"], how, condition)
+    return joined if keep_shares else joined.drop(IS_HEAVY, "_salt")
 
 
 def interval_join(

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from statefold.staging import Staged
 
+# The column that marks the rows of heavy keys, for the steps after the one that counted them.
+IS_HEAVY = "_is_heavy"
 SAMPLED_PER_SHARE = 16
 _SHARES_PER_TASK = 8
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from statefold.operators.columns import with_columns_once
-from statefold.operators.skew import SAMPLED_PER_SHARE, sample_shares, share_count
+from statefold.operators.skew import IS_HEAVY, SAMPLED_PER_SHARE, sample_shares, share_count
 from statefold.staging import Staged, stage
 
 # Cuts and summaries are few, but hold values of any width.
@@ -104,21 +104,26 @@ class Timeline:
         """Order ``rows`` ascending, nulls first; ``order`` must tell a key's rows apart.
 
         Null is a key like any other, and without ``keys`` all rows form one sequence. The rows are
-        staged here, because the slices and their summaries each read them.
+        staged here, because the slices and their summaries each read them. If ``_is_heavy`` marks
+        the rows of the heavy keys already, only those are read for the cuts and the summaries.
         """
         if not keys:
             return cls.of(rows.withColumn("_all", F.lit(True)), ["_all"], order)
-        staged = stage(rows)
+        if IS_HEAVY in rows.columns:
+            staged, may_cut = stage(rows, IS_HEAVY), F.col(IS_HEAVY)
+        else:
+            staged, may_cut = stage(rows), F.lit(True)
+        candidates = staged.narrowed(staged.frame.where(may_cut))
         key_hash, place = F.xxhash64(*keys), F.struct(*order)
         # Rows that could be sent to every task are few enough for one task to sort.
-        cuts = None if staged.fits_broadcast else _cuts(staged, key_hash, place)
+        cuts = None if staged.fits_broadcast else _cuts(candidates, key_hash, place)
         if cuts is None or not cuts.row_count:
             whole = staged.frame.withColumns({"_slice": F.lit(0), "_is_cut": F.lit(False)})
             return cls(whole, tuple(keys), tuple(order), has_cuts=False)
 
         marked = staged.frame.join(F.broadcast(cuts.frame), key_hash == F.col("_key_hash"), "left")
         sliced = _with_slice(marked, place).select(
-            *rows.columns, "_slice", F.col("_key_hash").isNotNull().alias("_is_cut")
+            *rows.columns, "_slice", (may_cut & F.col("_key_hash").isNotNull()).alias("_is_cut")
         )
         return cls(sliced, tuple(keys), tuple(order), has_cuts=True)
 
@@ -153,7 +158,7 @@ class Timeline:
 
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self.sliced.drop("_slice", "_is_cut", "_all")
+        return self.sliced.drop("_slice", "_is_cut", "_all", IS_HEAVY)
 
     def _inherited(self, scans: dict[str, Scan]) -> DataFrame:
         """One row for each slice of a cut key. That is two for each cut at most."""

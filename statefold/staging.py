@@ -87,8 +87,11 @@ class Staged:
         self.folder.remove()
 
 
-def stage(frame: DataFrame) -> Staged:
-    """Compute ``frame`` once and cut its lineage, until it is released or the application ends."""
+def stage(frame: DataFrame, *partition_by: str) -> Staged:
+    """Compute ``frame`` once and cut its lineage, until it is released or the application ends.
+
+    A filter on the columns ``partition_by`` then reads only the rows that meet it.
+    """
     spark = frame.sparkSession
     folder = ScratchFolder(spark, "stage")
     if block := _temporary.get():
@@ -96,7 +99,7 @@ def stage(frame: DataFrame) -> Staged:
     row_bytes = sum(_bytes_of(_column(field.name), field.dataType) for field in frame.schema)
     size = Observation()
     measured = frame.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
-    measured.write.mode("append").parquet(folder.path)
+    measured.write.parquet(folder.path, mode="append", partitionBy=partition_by or None)
     totals = size.get
     stored = spark.read.schema(frame.schema).parquet(folder.path)
     return Staged(stored, totals["rows"], totals["bytes"] or 0, folder)

@@ -62,10 +62,15 @@ class ConsumerSessions(RunningView):
             )
         )
 
-    def derive(self, subjects: Staged) -> DataFrame:
+    def before_and_after(self, subjects: Staged) -> tuple[DataFrame, DataFrame]:
+        # A stored slot gives at most one session and its withdrawal, so one count serves both.
+        heavy = None if subjects.fits_broadcast else stage(self.totals.heavy("id")).frame
+        return self.output.current(subjects, heavy), self.derive(subjects, heavy)
+
+    def derive(self, subjects: Staged, heavy: DataFrame | None = None) -> DataFrame:
         after_pause = F.col("first_at") > shifted("active_until", self._gap)
         slots = (
-            Timeline.of(self.totals.current(subjects), ["id"], ["slot"])
+            Timeline.of(self.totals.current(subjects, heavy, marked=True), ["id"], ["slot"])
             .annotate(active_until=previous("last_at"))
             .annotate(session=running_sum(after_pause.cast("int")))
         )

@@ -114,11 +114,15 @@ class RunningView(RunningAggregate):
     def derive(self, subjects: Staged) -> DataFrame:
         """The result for some subjects, from the current totals."""
 
+    def before_and_after(self, subjects: Staged) -> tuple[DataFrame, DataFrame]:
+        """The result for some subjects as it is stored, and as it should now be."""
+        return self.output.current(subjects), self.derive(subjects)
+
     def store(self, changed: DataFrame, batch_id: int) -> None:
         super().store(changed, batch_id)
         with temporary_stages():
             subjects = stage(self.affected(self.totals.changes(batch_id)).distinct())
-            before, after = self.output.current(subjects), self.derive(subjects)
+            before, after = self.before_and_after(subjects)
             signed = before.withColumn("sign", F.lit(-1)).unionByName(
                 after.withColumn("sign", F.lit(1))
             )

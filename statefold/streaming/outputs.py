@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from statefold.operators.joins import lookup_join
 from statefold.operators.latest import latest_per_key
+from statefold.operators.skew import heavy_keys
 from statefold.sources.outputs import read_folder, write_once
 from statefold.staging import Staged
 from statefold.storage import last_first
@@ -64,13 +65,29 @@ class KeyedOutput:
         """What a batch since the last condensing changed."""
         return self._batches().read_batch(batch_id)
 
-    def current(self, among: Staged | None = None) -> DataFrame:
-        """The current rows, or only those that match one of the distinct rows ``among``."""
-        rows = self._batches().read()
+    def current(
+        self, among: Staged | None = None, heavy: DataFrame | None = None, *, marked: bool = False
+    ) -> DataFrame:
+        """The current rows, or only those that match one of the distinct rows ``among``.
+
+        If ``among`` is too large to broadcast, the stored rows are counted first, unless the
+        ``heavy`` keys are given. ``marked`` then adds ``_is_heavy``, for a timeline to use.
+        """
+        rows = stored = self._batches().read()
         if among:
-            rows = lookup_join(rows, among, among.frame.columns, "inner", salt_by=self.keys)
-        latest = latest_per_key(rows, self.keys, ["batch_id", "sign"])
-        return latest.where("sign > 0").select(self.schema.names)
+            on = among.frame.columns
+            rows = lookup_join(
+                stored, among, on, "inner", salt_by=self.keys, heavy=heavy, keep_shares=marked
+            )
+        # A key's rows lie in one share, so they are reduced where the join left them. With the
+        # mark in front, the same sort also puts them in order for being staged by it.
+        share = [name for name in rows.columns if name not in stored.columns]
+        latest = latest_per_key(rows, [*share, *self.keys], ["batch_id", "sign"])
+        return latest.where("sign > 0").select(*self.schema.names, *share).drop("_salt")
+
+    def heavy(self, *columns: str) -> DataFrame:
+        """The values of ``columns`` that have too many stored rows for one task."""
+        return heavy_keys(self._batches().read().groupBy(*columns).count(), columns)
 
     def _batches(self) -> BatchOutput:
         newest = next(last_first(self.spark, f"{self.location}/since-*"), self._folder(0))

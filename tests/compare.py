@@ -1,12 +1,13 @@
 """Comparing Spark results with DuckDB's, as typed bags of rows."""
 
 import math
+from collections.abc import Callable
 from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.samples import SCHEMAS
 
@@ -93,3 +94,15 @@ def shuffled_bytes(result) -> int:
     before = written()
     result.write.format("noop").mode("append").save()
     return written() - before
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows ``action`` reads from files. A cached batch of rows counts as one."""
+    context = spark._jsc.sc()
+    first = context.dagScheduler().nextJobId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first, context.dagScheduler().nextJobId())
+    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)

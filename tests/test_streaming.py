@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from statefold.cli import main
+from statefold.queries.streams import STREAM_CONSUMER_SESSIONS_SQL
 from statefold.schema import EVENT_LOG
 from statefold.sources.arrivals import stream_event_log, stream_lines
 from statefold.streaming.consumers import ConsumerSessions, SuppressionFeed, VerificationReminders
 from statefold.streaming.ingest import ChangeIngest, EventDeduplication, StateUpsert
 from statefold.streaming.job import StreamJob
 from statefold.streaming.monitors import HourlyStatusCounts
-from tests.compare import records, tuples
+from tests.compare import assert_same, records, rows_read, run_sql, tuples
 from tests.samples import (
     FEBRUARY,
     JUNE,
@@ -26,6 +27,7 @@ from tests.samples import (
     event,
     json_line,
     verification,
+    write_dataset,
 )
 
 MINUTE = timedelta(minutes=1)
@@ -180,6 +182,29 @@ def test_late_event_unites_two_sessions(spark, location, deliver):
     assert all("/output/" in file for file in job.result().inputFiles())
 
 
+def test_sessions_of_a_heavy_consumer_do_not_reread_the_others(
+    large_scale_spark, location, deliver, tmp_path
+):
+    job = ConsumerSessions(large_scale_spark, location)
+    light = [event(f"c{n % 200}", "Enabled", JUNE + n * MINUTE) for n in range(4000)]
+    heavy = [event("bot", "Viewed", JUNE + 20 * n * MINUTE) for n in range(500) if n % 100]
+    assert rows_read(job.spark, lambda: deliver(job, *light, *heavy)) < 6 * len(light + heavy)
+
+    # The heavy consumer is quiet in this batch. The broken time is made up for the test.
+    late = [event("bot", "Disabled", JUNE + 2000 * MINUTE)] * 2 + [
+        event(None, "Enabled"),
+        event("", None),
+        event("c1", "Updated") | {"timestamp": "soon"},
+    ]
+    assert rows_read(job.spark, lambda: deliver(job, *late)) < 4 * len(light + heavy)
+    emitted = job.output.changes(1).select("id", "event_count", "sign")
+    assert tuples(emitted) == [("", 1, 1), ("bot", 200, 1), ("bot", 99, -1), ("bot", 99, -1)]
+
+    deliver(job, event(None, "Enabled"))
+    data_dir = write_dataset(tmp_path, consumer_events=light + heavy + late)
+    assert_same(job.result(), run_sql(STREAM_CONSUMER_SESSIONS_SQL, data_dir))
+
+
 def test_batch_emits_only_the_addresses_that_it_affects(spark, location, deliver):
     accounts = consumer_frame(spark, consumer("c1", email="A@x"), consumer("c2", email="b@x"))
     job = SuppressionFeed(accounts, location)
