Quarantined load (quarantine_load): write a new quarantine directly

Symptom: The faulty events were shuffled with their payloads to subtract a quarantine that did not exist yet, which also sent all copies of one faulty event to one task.
Evidence: On 1,000,000 events the load ran 23 stages with 11 exchanges and read 757 MB; the subtraction's own stage over the cached events made up 328 MB of that.
Fix: Subtract only if the folder exists. Otherwise the tasks that examine the events write the faulty ones themselves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 815 -> 723 s, shuffle 0.97 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 8.76 -> 5.48 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3670 -> 3590 s, shuffle 6.13 -> 5.97 GB, spill 8.92 -> 8.82 GB, read 40.99 -> 27.02 GB, longest task 65 -> 69 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 864 -> 821 s, shuffle 0.92 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 8.68 -> 5.43 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -33,7 +33,9 @@ def publish(rows: DataFrame, folder: str) -> DataFrame:
 def add_missing(rows: DataFrame, folder: str) -> DataFrame:
     """Add the rows, repeats counted, that ``folder`` lacks, and return all that it then holds."""
     spark = rows.sparkSession
-    rows.exceptAll(read_folder(spark, folder, rows.schema)).write.mode("append").parquet(folder)
+    if exists(spark, folder):
+        rows = rows.exceptAll(read_folder(spark, folder, rows.schema))
+    rows.write.mode("append").parquet(folder)
     return read_folder(spark, folder, rows.schema)
 
 

@@ -85,14 +85,19 @@ def _equal(found, wanted) -> bool:
 
 def shuffled_bytes(result) -> int:
     """How much computing ``result`` writes to shuffle files."""
-    context = result.sparkSession._jsc.sc()
+    return bytes_shuffled_by(result.sparkSession, result.write.format("noop").mode("append").save)
+
+
+def bytes_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How much ``action`` writes to shuffle files."""
+    context = spark._jsc.sc()
 
     def written() -> int:
         context.listenerBus().waitUntilEmpty()
         return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
     before = written()
-    result.write.format("noop").mode("append").save()
+    action()
     return written() - before
 
 

@@ -19,8 +19,9 @@ from statefold.plans.load import (
 from statefold.queries.catalog import JOBS
 from statefold.schema import LOAD_RUNS
 from statefold.sources.existing import open_existing
+from statefold.sources.outputs import add_missing
 from statefold.sources.table import StateTable
-from tests.compare import keyed, records, tuples
+from tests.compare import assert_same, bytes_shuffled_by, keyed, records, tuples
 from tests.samples import (
     FEBRUARY,
     JUNE,
@@ -120,6 +121,18 @@ def test_quarantine_lets_an_earlier_sound_event_win_and_doubles_nothing(spark, t
         assert statuses(table.read()) == {"c1": "disabled"}
 
 
+def test_new_quarantine_is_filled_without_a_shuffle(spark, tmp_path):
+    odd = [event(None, None)] * 2 + [event("", "Enabled") | {"event": None, "timestamp": None}]
+    folder, rows = str(tmp_path / "aside"), event_frame(spark, *odd)
+    assert bytes_shuffled_by(spark, lambda: add_missing(rows, folder)) == 0
+    assert_same(spark.read.parquet(folder), rows)
+
+    with_third_copy = event_frame(spark, *odd, odd[0])
+    assert_same(add_missing(with_third_copy, folder), with_third_copy)
+    assert add_missing(event_frame(spark), f"{folder}-empty").isEmpty()
+    assert_same(add_missing(rows, f"{folder}-empty"), rows)
+
+
 def test_repair_applies_a_masked_change(spark, table):
     events = event_frame(spark, event("c1", "Updated"), event("c1", "Viewed", MARCH))
     repair(table, events, INTERVAL)
